@@ -1,0 +1,32 @@
+"""IPv4 addresses as numbers, and the networks that hold them."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BITS = 32
+
+_OCTET = r"(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_DOTTED_QUAD = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
+_OCTET_SHIFTS = (24, 16, 8, 0)
+
+
+def ipv4_number(ip: Column) -> Column:
+    """An address as a number, or null unless it is four plain octets without padding or port."""
+    octets = F.split(ip, r"\.")
+    number = sum(
+        F.shiftleft(F.get(octets, position).try_cast("bigint"), shift)
+        for position, shift in enumerate(_OCTET_SHIFTS)
+    )
+    return F.when(ip.rlike(_DOTTED_QUAD), number)
+
+
+def network_of(number: Column, prefix_length: Column) -> Column:
+    """The address with all bits after the prefix cleared."""
+    host_bits = BITS - prefix_length
+    return F.call_function("shiftleft", F.call_function("shiftright", number, host_bits), host_bits)
+
+
+def dotted(number: Column) -> Column:
+    """An address number in dotted notation."""
+    octets = [F.shiftright(number, shift).bitwiseAND(255) for shift in _OCTET_SHIFTS]
+    return F.concat_ws(".", *(octet.cast("string") for octet in octets))

@@ -1,0 +1,5 @@
+SELECT field, value, count(*) AS approx_count
+FROM (SELECT unnest(['ip', 'agent']) AS field, unnest([ip, agent]) AS value FROM lake_logs)
+WHERE value IS NOT NULL
+GROUP BY field, value
+QUALIFY count(*) * 1000 >= sum(count(*)) OVER (PARTITION BY field)

@@ -1,0 +1,16 @@
+"""What each named query must return, stated in plain DuckDB SQL over the tables of a capture.
+
+The statements take the shortest route and ignore scale, so they share no logic with the jobs.
+"""
+
+from importlib.resources import files
+
+
+def expected_sql(query: str) -> str | None:
+    """The complete statement for a query, or None if its result is not fixed by its input."""
+    folder = files(__package__) / "sql"
+    statement = folder / f"{query}.sql"
+    if not statement.is_file():
+        return None
+    terms = (folder / "shared_terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
