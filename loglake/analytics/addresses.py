@@ -6,10 +6,12 @@ Any non-null text counts as an address. Windows over an address see one row per
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglake.functions.addresses import canonical_ip
 from loglake.functions.time import monday_of, utc_date
 from loglake.operators.ranking import top_by_count
 from loglake.operators.records import sightings
 from loglake.schemas import LOG_FIELDS
+from loglake.session import materialize
 
 ACTIVE_DAYS = 7
 _SAMPLE_TICKETS = 1_000_000
@@ -87,6 +89,18 @@ def sample_whole_ips(logs: DataFrame, fraction: float = 0.1, seed: int = 0) -> D
     return logs.where(chosen).select(*LOG_FIELDS)
 
 
+def spelling_variants(logs: DataFrame) -> DataFrame:
+    """The texts that are another spelling of an address, and so split its counts.
+
+    Each has its own ``count``, its ``canonical_ip``, and that address's count over all spellings.
+    """
+    counts = logs.groupBy("ip").count()
+    spellings = materialize(counts.withColumn("canonical_ip", canonical_ip(F.col("ip"))))
+    totals = spellings.groupBy("canonical_ip").agg(F.sum("count").alias("canonical_count"))
+    variants = spellings.where(F.col("ip") != F.col("canonical_ip")).join(totals, "canonical_ip")
+    return variants.select("ip", "canonical_ip", "count", "canonical_count")
+
+
 def daily_loads(logs: DataFrame) -> DataFrame:
     """The ``count`` of connections per UTC ``date`` and ``ip``."""
     return sightings(logs).groupBy(utc_date("event_time").alias("date"), "ip").count()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loglake.functions.agents import agent_major, agent_product
 from loglake.functions.time import utc_date
+from loglake.operators.counts import side_by_side
 from loglake.operators.records import sightings, timed, with_event_time
 
 # The levels of the cube, in the order of Spark's grouping ids.
@@ -31,7 +32,7 @@ def day_agent_cube(logs: DataFrame) -> DataFrame:
 
 def version_share(logs: DataFrame) -> DataFrame:
     """Each day's share of every agent product and major version; both are null if unreadable."""
-    per_agent = timed(logs).groupBy(utc_date("event_time").alias("date"), "agent").count()
+    per_agent = _daily_agent_counts(logs)
     product = agent_product(F.col("agent")).alias("product")
     major = agent_major(F.col("agent")).alias("major")
     versions = per_agent.groupBy("date", product, major).agg(F.sum("count").alias("count"))
@@ -74,3 +75,63 @@ def ip_agent_history(logs: DataFrame) -> DataFrame:
         F.lead("date").over(by_date).cast("string").alias("valid_to"),
         (next_day_no - F.col("day_no")).alias("active_days"),
     )
+
+
+def upgrade_flows(logs: DataFrame) -> DataFrame:
+    """How many addresses moved from one major version of a product to another, and when.
+
+    An address's version on a day is the highest it used, so two devices behind one address do not
+    look like constant switching. A move is a change from one of its active days to the next.
+    """
+    product = agent_product(F.col("agent")).alias("product")
+    versions = (
+        sightings(logs)
+        .select("ip", utc_date("event_time").alias("date"), "agent")
+        .distinct()
+        .groupBy("ip", product, "date")
+        .agg(F.max(agent_major(F.col("agent")).try_cast("bigint")).alias("to_major"))
+        .where(F.col("to_major").isNotNull())
+    )
+    by_date = Window.partitionBy("ip", "product").orderBy("date")
+    return (
+        versions.withColumn("from_major", F.lag("to_major").over(by_date))
+        .where(F.col("from_major") != F.col("to_major"))
+        .groupBy("product", "from_major", "to_major")
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("ip").alias("ips"),
+            F.min("date").cast("string").alias("first_day"),
+            F.max("date").cast("string").alias("last_day"),
+        )
+    )
+
+
+def mix_drift(logs: DataFrame) -> DataFrame:
+    """How far each day's mix of agents is from that of the day before, if that had traffic.
+
+    ``drift`` is the share of connections that would have to change their agent to make the two
+    mixes equal: 0 for the same mix, 1 if no agent occurs on both days.
+    """
+    counts = _daily_agent_counts(logs)
+    shifted = counts.withColumn("date", F.date_add("date", 1))
+    pairs = side_by_side({"today": counts, "before": shifted}, ["date", "agent"])
+    today, before = F.col("today"), F.col("before")
+    totals = (
+        pairs.groupBy("date")
+        .agg(F.sum(today).alias("connections"), F.sum(before).alias("all_before"))
+        .where((F.col("connections") > 0) & (F.col("all_before") > 0))
+    )
+    moved = F.abs(today / F.col("connections") - before / F.col("all_before"))
+    return (
+        pairs.join(totals, "date")
+        .groupBy(F.col("date").cast("string").alias("day"), "connections")
+        .agg(
+            F.count_if(before == 0).alias("appeared_agents"),
+            F.count_if(today == 0).alias("vanished_agents"),
+            F.round(F.sum(moved) / 2, 9).alias("drift"),
+        )
+    )
+
+
+def _daily_agent_counts(logs: DataFrame) -> DataFrame:
+    return timed(logs).groupBy(utc_date("event_time").alias("date"), "agent").count()

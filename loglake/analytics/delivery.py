@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.time import (
+    DAY,
     HOUR,
+    LATENESS,
     MICROS,
     MINUTE,
     WINDOW,
@@ -16,12 +18,15 @@ from loglake.functions.time import (
 )
 from loglake.operators.ordering import rows_after_gaps, with_max_before
 from loglake.operators.ranking import exact_percentiles
-from loglake.operators.records import parse_records, timed
+from loglake.operators.records import parse_records, sightings, timed
 from loglake.session import materialize
 
 # Candidate lateness allowances, in minutes.
 ALLOWANCES = (0, 1, 10, 60, 360, 1440)
 
+# Resends are classed by the first of these delays, in seconds, that they stay within.
+RESEND_DELAYS = (1, 10, MINUTE, 10 * MINUTE, HOUR, DAY)
+
 # A topic partition is searched for gaps in independent blocks of 2**18 offsets.
 OFFSET_BLOCK_BITS = 18
 
@@ -96,6 +101,50 @@ def lateness_tradeoff(records: DataFrame, allowances: Sequence[int] = ALLOWANCES
     )
 
 
+def fast_clocks(records: DataFrame, lateness: int = LATENESS) -> DataFrame:
+    """The addresses that sent event times later than their arrival, and by how much.
+
+    All keys share one watermark. A single record that is more than ``lateness`` ahead therefore
+    closes windows which others are still sending to; ``closing_records`` counts such records.
+    """
+    ahead = F.unix_micros("event_time") - F.unix_micros("broker_time")
+    return (
+        sightings(parse_records(records, keep=["broker_time"]))
+        .groupBy("ip")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(ahead > 0).alias("early_records"),
+            F.count_if(ahead > lateness * MICROS).alias("closing_records"),
+            (F.max(ahead) / MICROS).alias("max_seconds_ahead"),
+            F.max(F.when(ahead > 0, F.col("broker_time"))).alias("last_early_arrival"),
+        )
+        .where(F.col("early_records") > 0)
+    )
+
+
+def resend_delays(records: DataFrame, bounds: Sequence[int] = RESEND_DELAYS) -> DataFrame:
+    """How long after its first copy a payload comes again, to size de-duplication's memory.
+
+    One row per class of delay that occurs. ``within_seconds`` is null beyond the last bound.
+    """
+    sent = records.where(F.col("value").isNotNull())
+    arrivals = sent.groupBy("value", F.unix_micros("broker_time").alias("arrival")).count()
+    resent = (
+        arrivals.groupBy("value")
+        .agg(F.min("arrival").alias("first"), F.sum("count").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    delay = F.col("arrival") - F.col("first")
+    within = F.coalesce(*(F.when(delay <= bound * MICROS, bound) for bound in sorted(bounds)))
+    return (
+        arrivals.join(resent, "value")
+        .withColumn("resends", F.col("count") - (delay == 0).cast("int"))
+        .where(F.col("resends") > 0)
+        .groupBy(within.alias("within_seconds"))
+        .agg(F.sum("resends").alias("resends"), F.count_distinct("value").alias("payloads"))
+    )
+
+
 def newest_before_each_delivery(cells: DataFrame) -> DataFrame:
     """Per numbered ``delivery``, ``max_before``: the greatest ``newest`` of all earlier ones."""
     deliveries = cells.groupBy("delivery").agg(F.max("newest").alias("newest"))

@@ -1,8 +1,6 @@
 """Answers from summaries whose size does not grow with the number of distinct values."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.analytics.addresses import daily_loads
@@ -13,6 +11,12 @@ from loglake.operators.records import sightings
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
+# A frequent-items sketch has this many counters for each value that could be heavy.
+COUNTERS_PER_HEAVY_VALUE = 10
+
+# The sketches of a scan's tasks are first merged in this many lanes, so no task merges them all.
+MERGE_LANES = 512
+
 
 def daily_sketches(logs: DataFrame) -> DataFrame:
     """Per ``date``: its ``connections`` and a mergeable ``sketch`` of its addresses, to store."""
@@ -41,8 +45,31 @@ def distinct_ips_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(logs: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The addresses and agents that make up at least one in ``one_in`` of their field's values."""
-    return reduce(DataFrame.union, (_heavy_values(logs, name, one_in) for name in ("ip", "agent")))
+    """The addresses and agents that make up at least one in ``one_in`` of their field's values.
+
+    One scan fills a frequent-items sketch in each task. A count is never too low, and too high by
+    less than a third of the bar, so no heavy value is missed and none far below it is reported.
+    """
+    counters = F.lit(COUNTERS_PER_HEAVY_VALUE * one_in)
+    heaviest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    return (
+        logs.unpivot([], ["ip", "agent"], "field", "value")
+        .where(F.col("value").isNotNull())
+        .withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)))
+        .groupBy("field", "lane")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col("value"), counters).alias("sketch"),
+            F.count("*").alias("total"),
+        )
+        .groupBy("field")
+        .agg(
+            F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+            F.sum("total").alias("total"),
+        )
+        .select("field", "total", F.inline(heaviest).alias("value", "approx_count"))
+        .where(F.col("approx_count") * one_in >= F.col("total"))
+        .drop("total")
+    )
 
 
 def load_quantiles(logs: DataFrame) -> DataFrame:
@@ -59,22 +86,3 @@ def load_quantiles(logs: DataFrame) -> DataFrame:
     )
     loads = (F.get("loads", index).alias(f"p{percent}") for index, percent in enumerate(percents))
     return days.select(F.col("date").cast("string").alias("day"), "ips", *loads)
-
-
-def _heavy_values(logs: DataFrame, field: str, one_in: int) -> DataFrame:
-    """Two scans with ``2 * one_in`` counters a task, and no shuffle of the distinct values.
-
-    The first finds candidates with a frequent-items summary, which misses no heavy value. The
-    second counts only those, and everything else as one remainder.
-    """
-    values = logs.select(F.col(field).alias("value")).where(F.col("value").isNotNull())
-    summary = values.freqItems(["value"], support=1 / (2 * one_in))
-    candidates = summary.select(F.explode("value_freqItems").alias("candidate"))
-    return (
-        values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
-        .groupBy(F.lit(field).alias("field"), F.col("candidate").alias("value"))
-        .agg(F.count("*").alias("approx_count"))
-        .withColumn("total", F.sum("approx_count").over(Window.partitionBy("field")))
-        .where(F.col("value").isNotNull() & (F.col("approx_count") * one_in >= F.col("total")))
-        .drop("total")
-    )

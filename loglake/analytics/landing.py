@@ -6,12 +6,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
-from loglake.functions.evaluation import once
-from loglake.functions.json_lines import json_type, json_values, sole_object
+from loglake.functions.json_lines import field_types
 from loglake.functions.time import HOUR, slot_of, utc_day
 from loglake.operators.ordering import with_sum_before
+from loglake.schemas import LOG_FIELDS
 
 # The files of one hour are numbered in this many independent shards.
 _SHARDS = 256
@@ -22,17 +21,9 @@ def field_census(lines: DataFrame) -> DataFrame:
 
     Lines that are not a complete object are ignored. Of a repeated name, the first value counts.
     """
-    values = once(json_values(F.col("json_line"), MapType(StringType(), VariantType())))
-    members = sole_object(F.col("values"))
     return (
-        lines.select("file_name", values.alias("values"))
-        .select(
-            "file_name",
-            F.map_keys(members).alias("names"),
-            F.posexplode(members).alias("position", "field", "value"),
-        )
-        .where(F.array_position("names", F.col("field")) == F.col("position") + 1)
-        .groupBy("field", json_type(F.col("value")).alias("json_type"))
+        lines.select("file_name", F.inline(field_types(F.col("json_line"), usual=LOG_FIELDS)))
+        .groupBy("field", "json_type")
         .agg(F.count("*").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
     )
 

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglake.functions.addresses import IPV4_BITS, dotted, ipv4_number, network_of
 from loglake.functions.evaluation import once
-from loglake.functions.ipv4 import BITS, dotted, ipv4_number, network_of
 from loglake.session import materialize_and_measure
 
-_REPORTED = "array<struct<prefix_length: int, network: bigint, total_count: bigint, own_count: bigint>>"
+_REPORTED = (
+    "array<struct<prefix_length: int, network: bigint, total_count: bigint, own_count: bigint>>"
+)
 
 
 def subnet_counts(logs: DataFrame, prefix_lengths: Sequence[int] = (8, 16, 24)) -> DataFrame:
@@ -32,17 +34,16 @@ def heavy_prefixes(logs: DataFrame, one_in: int = 100) -> DataFrame:
     addresses, total = materialize_and_measure(_address_counts(logs), F.sum("count"))
     bar = max(1, -(-(total or 0) // one_in))
     candidates = (
-        _in_networks(addresses, range(BITS + 1))
+        _in_networks(addresses, range(IPV4_BITS + 1))
         .groupBy("prefix_length", "network")
         .agg(F.sum("count").alias("total_count"))
         .where(F.col("total_count") >= bar)
     )
 
     def consider(reported: Column, prefix: Column) -> Column:
-        inside = F.filter(
-            reported, lambda other: network_of(other.network, prefix.prefix_length) == prefix.network
-        )
-        own = F.aggregate(inside, prefix.total_count, lambda rest, other: rest - other.own_count)
+        length = prefix.prefix_length
+        inside = F.filter(reported, lambda sub: network_of(sub.network, length) == prefix.network)
+        own = F.aggregate(inside, prefix.total_count, lambda rest, sub: rest - sub.own_count)
         extended = F.array_append(reported, prefix.withField("own_count", own))
         return F.when(own >= bar, extended).otherwise(reported)
 

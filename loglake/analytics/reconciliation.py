@@ -1,57 +1,44 @@
 """Comparisons between the stages of the lake, to find rows that were lost or doubled."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.analytics.delivery import is_closed, newest_before_each_delivery
-from loglake.functions.time import LATENESS, MICROS, WINDOW, slot_end_micros
-from loglake.operators.records import with_day, with_event_time
+from loglake.functions.time import LATENESS, MICROS, WINDOW, slot_end_micros, utc_date
+from loglake.operators.counts import side_by_side
+from loglake.operators.records import with_event_time
 from loglake.schemas import LOG_FIELDS
-from loglake.session import materialize_and_measure
-
-
-def side_by_side(counts: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Per key, the summed ``count`` of each input in a column of the input's name, or 0.
-
-    One grouping takes the place of a chain of outer joins, and lets null keys match.
-    """
-    tagged = (
-        rows.select(*keys, "count", F.lit(side).alias("side"))
-        for side, rows in enumerate(counts.values())
-    )
-    sums = (
-        F.sum(F.when(F.col("side") == side, F.col("count")).otherwise(0)).alias(name)
-        for side, name in enumerate(counts)
-    )
-    return reduce(DataFrame.unionByName, tagged).groupBy(*keys).agg(*sums)
+from loglake.session import materialize, materialize_and_measure
 
 
 def reconcile_stages(topic: DataFrame, landed: DataFrame, lake: DataFrame) -> DataFrame:
     """Per day, the log rows that went missing or multiplied from topic to landing zone to lake.
 
-    Rows have no id, so the numbers of copies of each distinct row are compared.
+    Rows have no id, so the numbers of copies of each distinct row are compared. On a day without
+    landed rows there is nothing to compare, so most of the lake is counted but never shuffled.
     """
-    stages = {"topic_rows": topic, "landed_rows": landed, "lake_rows": lake}
-    copies = side_by_side(
-        {name: logs.withColumn("count", F.lit(1)) for name, logs in stages.items()}, LOG_FIELDS
+    landed = materialize(_dated(landed))
+    # One row per day, which four-digit years keep to a few million whatever the clocks say.
+    landed_dates = F.broadcast(
+        landed.select(F.col("date").alias("landed_date"), F.lit(True).alias("compared")).distinct()
     )
 
+    def comparable(logs: DataFrame) -> DataFrame:
+        rows = _dated(logs).join(landed_dates, F.expr("date <=> landed_date"), "left")
+        return rows.withColumns({name: F.when(rows.compared, rows[name]) for name in LOG_FIELDS})
+
+    stages = {"topic_rows": comparable(topic), "landed_rows": landed, "lake_rows": comparable(lake)}
+    copies = side_by_side(stages, ["date", *LOG_FIELDS])
+
     def surplus(more: str, fewer: str) -> Column:
         return F.greatest(F.col(more) - F.col(fewer), F.lit(0))
 
     reloaded = F.when(F.col("landed_rows") > 0, surplus("lake_rows", "landed_rows")).otherwise(0)
-    return (
-        with_day(copies)
-        .groupBy("day")
-        .agg(
-            *(F.sum(name).alias(name) for name in stages),
-            F.sum(surplus("topic_rows", "landed_rows")).alias("not_landed"),
-            F.sum(surplus("landed_rows", "lake_rows")).alias("not_loaded"),
-            F.sum(reloaded).alias("reloaded"),
-        )
+    return copies.groupBy(F.col("date").cast("string").alias("day")).agg(
+        *(F.sum(name).alias(name) for name in stages),
+        F.sum(surplus("topic_rows", "landed_rows")).alias("not_landed"),
+        F.sum(surplus("landed_rows", "lake_rows")).alias("not_loaded"),
+        F.sum(reloaded).alias("reloaded"),
     )
 
 
@@ -82,3 +69,8 @@ def explain_stream_shortfall(
         "still_open": cells.where(is_open),
     }
     return side_by_side(parts, ["agent"])
+
+
+def _dated(logs: DataFrame) -> DataFrame:
+    date = utc_date("event_time").alias("date")
+    return with_event_time(logs).select(date, *LOG_FIELDS, F.lit(1).alias("count"))

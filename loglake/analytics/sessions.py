@@ -4,12 +4,15 @@ None of these sorts an address's connections in one task. They are reduced to ti
 a gateway with a third of all rows brings no more slots than any address that is always on.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglake.functions.time import DAY, MICROS, MINUTE, slot_of
+from loglake.functions.time import DAY, MICROS, MINUTE, WINDOW, slot_of, slot_start
 from loglake.operators.ordering import with_trailing_sum
 from loglake.operators.records import sightings
+from loglake.operators.verdicts import with_sender
 from loglake.session import materialize
 
 SESSION_GAP = 30 * MINUTE
@@ -17,29 +20,19 @@ SESSION_GAP = 30 * MINUTE
 # A gap counts as regular if it is within this many seconds of the address's median gap.
 REGULAR_WITHIN = 2
 
+# Candidate rate limits, in connections per clock minute.
+RATE_LIMITS = (2, 5, 10, 20, 60)
+
 
 def ip_sessions(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each address's sessions, which end after more than ``gap`` idle seconds."""
-    # A slot is as long as the gap, so all of an address's rows in one slot share a session.
-    pieces = materialize(
-        sightings(logs)
-        .groupBy("ip", slot_of("event_time", gap).alias("slot"), "agent")
-        .agg(
-            F.min("event_time").alias("first"),
-            F.max("event_time").alias("last"),
-            F.count("*").alias("connections"),
-        )
-    )
-    in_order = Window.partitionBy("ip").orderBy("slot")
-    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    slots = (
-        pieces.groupBy("ip", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("opens_at", F.when(idle.isNull() | (idle > gap * MICROS), F.col("first")))
-        .select("ip", "slot", F.max("opens_at").over(in_order).alias("session_start"))
+    pieces = materialize(_activity(logs, gap, "agent"))
+    slots = pieces.groupBy("ip", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
     )
+    starts = _with_session_start(slots, gap).select("ip", "slot", "session_start")
     return (
-        pieces.join(slots, ["ip", "slot"])
+        pieces.join(starts, ["ip", "slot"])
         .groupBy("ip", "session_start")
         .agg(
             F.max("last").alias("session_end"),
@@ -49,6 +42,62 @@ def ip_sessions(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def concurrent_sessions(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Per 10-minute window, how many sessions were under way, and how many started and ended."""
+    spans = (
+        _with_session_start(_activity(logs, gap), gap)
+        .groupBy("ip", "session_start")
+        .agg(slot_of(F.max("last"), WINDOW).alias("last_window"))
+        .groupBy(slot_of("session_start", WINDOW).alias("first_window"), "last_window")
+        .count()
+    )
+
+    def sessions_at(edge: str) -> Column:
+        return F.sum(F.when(F.col("window") == F.col(edge), F.col("count")).otherwise(0))
+
+    return (
+        spans.withColumn("window", F.explode(F.sequence("first_window", "last_window")))
+        .groupBy(slot_start(F.col("window"), WINDOW).alias("window_start"))
+        .agg(
+            F.sum("count").alias("sessions"),
+            sessions_at("first_window").alias("started"),
+            sessions_at("last_window").alias("ended"),
+        )
+    )
+
+
+def rate_limit_tradeoff(
+    logs: DataFrame, labels: DataFrame, limits: Sequence[int] = RATE_LIMITS
+) -> DataFrame:
+    """What each limit per address and clock minute would have refused to robots and to people."""
+    rates = (
+        sightings(logs)
+        .groupBy("ip", slot_of("event_time", MINUTE))
+        .agg(F.count("*").alias("rate"))
+        .groupBy("ip", "rate")
+        .agg(F.count("*").alias("minutes"))
+    )
+    excess = F.greatest(F.col("rate") - F.col("limit_per_minute"), F.lit(0))
+    per_address = (
+        rates.withColumn("limit_per_minute", F.explode(F.lit(list(limits))))
+        .groupBy("ip", "limit_per_minute")
+        .agg(
+            F.sum(F.col("rate") * F.col("minutes")).alias("connections"),
+            F.sum(excess * F.col("minutes")).alias("refused"),
+        )
+    )
+    return (
+        with_sender(per_address, labels)
+        .groupBy("limit_per_minute", "sender")
+        .agg(
+            F.count("*").alias("ips"),
+            F.count_if(F.col("refused") > 0).alias("limited_ips"),
+            F.sum("connections").alias("connections"),
+            F.sum("refused").alias("refused"),
+        )
+    )
+
+
 def rate_profile(logs: DataFrame) -> DataFrame:
     """Peak rate and regularity, in whole seconds, of each address with at least two connections.
 
@@ -63,6 +112,7 @@ def rate_profile(logs: DataFrame) -> DataFrame:
 
     middle_two = gap_at(F.floor((total + 1) / 2)) + gap_at(F.floor(total / 2) + 1)
     is_regular = F.abs(F.col("gap") - F.col("median_gap")) <= REGULAR_WITHIN
+    regular_gaps = F.sum(F.col("times") * is_regular.cast("int"))
     return (
         _gap_histogram(logs)
         .withColumn("total", F.sum("times").over(by_ip))
@@ -73,11 +123,32 @@ def rate_profile(logs: DataFrame) -> DataFrame:
             (F.sum("times") + 1).alias("connections"),
             F.max("peak").alias("peak_per_minute"),
             F.max("median_gap").alias("median_gap"),
-            (F.sum(F.col("times") * is_regular.cast("int")) / F.sum("times")).alias("regular_share"),
+            (regular_gaps / F.sum("times")).alias("regular_share"),
         )
     )
 
 
+def _activity(logs: DataFrame, gap: int, *details: str) -> DataFrame:
+    """A slot is as long as the gap, so all of an address's rows in one slot share a session."""
+    return (
+        sightings(logs)
+        .groupBy("ip", slot_of("event_time", gap).alias("slot"), *details)
+        .agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count("*").alias("connections"),
+        )
+    )
+
+
+def _with_session_start(slots: DataFrame, gap: int) -> DataFrame:
+    in_order = Window.partitionBy("ip").orderBy("slot")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opens_at = F.when(idle.isNull() | (idle > gap * MICROS), F.col("first"))
+    marked = slots.withColumn("opens_at", opens_at)
+    return marked.withColumn("session_start", F.max("opens_at").over(in_order))
+
+
 def _gap_histogram(logs: DataFrame) -> DataFrame:
     """Per address and day, how many ``times`` each ``gap`` occurs, and the ``peak`` rate at them.
 
@@ -97,7 +168,8 @@ def _gap_histogram(logs: DataFrame) -> DataFrame:
         )
     )
     # A day's first second has no gap yet; it follows the last second of the earlier days.
-    earlier_days = Window.partitionBy("ip").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("ip").orderBy("block")
+    earlier_days = by_day.rangeBetween(Window.unboundedPreceding, -1)
     gap = F.coalesce("gap", F.col("latest") - F.max("latest").over(earlier_days))
     entries = F.array(
         F.struct("gap", "times"),

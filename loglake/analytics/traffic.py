@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loglake.functions.time import DAY, HOUR, MICROS, WINDOW, local_date, slot_of, slot_start
 from loglake.operators.ordering import rows_after_gaps, with_trailing_sum
 from loglake.operators.records import timed, with_event_time
+from loglake.session import materialize
 
 SLOTS_PER_HOUR = HOUR // WINDOW
 SLOTS_PER_DAY = DAY // WINDOW
@@ -23,7 +24,9 @@ def counts_by_local_day(logs: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def filled_series(logs: DataFrame) -> DataFrame:
     """All windows of each day with traffic, with a moving hourly mean and a running day total."""
-    slots = with_trailing_sum(_filled_slots(logs), [], "slot", "count", SLOTS_PER_HOUR, SLOTS_PER_DAY)
+    slots = with_trailing_sum(
+        _filled_slots(logs), [], "slot", "count", reach=SLOTS_PER_HOUR, block_size=SLOTS_PER_DAY
+    )
     return slots.select(
         slot_start(F.col("slot"), WINDOW).alias("window_start"),
         "count",
@@ -51,6 +54,33 @@ def spikes(logs: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
+def spike_sources(logs: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Who caused each spike: per ``field``, ip or agent, the leading value and its ``share``.
+
+    A large share points to one sender, and many ``distinct_values`` to a crowd. Ties go to the
+    smaller text, and null values count only towards the window's total.
+    """
+    spiking = materialize(spikes(logs, threshold).select("window_start", "count"))
+    start = slot_start(slot_of("event_time", WINDOW), WINDOW)
+    top_count = -F.col("leader.negated_count")
+    return (
+        timed(logs)
+        .withColumn("window_start", start)
+        .join(spiking, "window_start")
+        .unpivot(["window_start", "count"], ["ip", "agent"], "field", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("window_start", "count", "field", "value")
+        .agg((-F.count("*")).alias("negated_count"))
+        .groupBy("window_start", "count", "field")
+        .agg(
+            F.count("*").alias("distinct_values"),
+            F.min(F.struct("negated_count", "value")).alias("leader"),
+        )
+        .withColumns({"top_value": F.col("leader.value"), "share": top_count / F.col("count")})
+        .drop("leader")
+    )
+
+
 def silences(logs: DataFrame, longer_than: int = WINDOW) -> DataFrame:
     """The periods of more than ``longer_than`` seconds without any connection."""
     # No such period fits inside a slot of that length, so only each slot's extremes matter.

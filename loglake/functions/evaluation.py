@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates an expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,11 @@ def once(costly: Column) -> Column:
     whole column of ``select`` or ``withColumn``.
     """
     return F.explode(F.array(costly))
+
+
+def given(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` computed once however often ``use`` refers to it.
+
+    Spark shares repeated expressions by itself, but not inside the branches of a condition.
+    """
+    return F.get(F.transform(F.array(costly), use), 0)

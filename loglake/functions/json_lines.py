@@ -1,34 +1,66 @@
 """Strict reading of one line of a JSON Lines file."""
 
+import json
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
+from loglake.functions.evaluation import given
 from loglake.functions.time import ASCII_SPACE
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_TEXT_WITHOUT_ESCAPES = r'"[^"\\\x00-\x1f]*+"'
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but white space."""
-    return F.ltrim(line, F.lit(ASCII_SPACE)) == ""
+    return ~line.startswith("{") & (F.ltrim(line, F.lit(ASCII_SPACE)) == "")
 
 
-def json_values(line: Column, schema: StructType | MapType) -> Column:
-    """Parse a line for ``sole_object``.
+def text_fields(line: Column, names: Sequence[str]) -> Column:
+    """A struct of a line's named fields as text, or null unless the line is exactly one object.
 
-    Spark's parser stops after the first value, so two glued lines would pass as one good line.
-    Parsing the line as the head of an array with an end marker makes it read to the end.
+    Nearly all lines are plain, and cutting those at their quotes is twice as fast as parsing.
+    """
+    pieces = F.split(line, '"')
+
+    def cut(parts: Column) -> Column:
+        return F.struct(*(F.get(parts, 4 * at + 3).alias(name) for at, name in enumerate(names)))
+
+    schema = StructType([StructField(name, StringType()) for name in names])
+    plain = F.when(_is_plain(line, names), given(pieces, cut))
+    return plain.otherwise(_sole_object(line, schema))
+
+
+def field_types(line: Column, usual: Sequence[str]) -> Column:
+    """Each top-level ``field`` of a line with its ``json_type``, or null unless it is one object.
+
+    Plain lines of the ``usual`` fields need no parsing. Of a repeated name, the first value counts.
     """
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), ArrayType(schema), STRICT_JSON)
 
+    def entry(name: Column, type_name: Column) -> Column:
+        return F.struct(name.alias("field"), type_name.alias("json_type"))
 
-def sole_object(values: Column) -> Column:
-    """The object of a line parsed by ``json_values``, or null unless it was exactly one object."""
-    return F.when(F.array_size(values) == 2, F.get(values, 0))
+    def entries(members: Column) -> Column:
+        names = F.array_distinct(F.map_keys(members))
+        return F.transform(names, lambda name: entry(name, _json_type(members[name])))
 
+    all_text = F.array(*(entry(F.lit(name), F.lit("string")) for name in usual))
+    parsed = given(_sole_object(line, MapType(StringType(), VariantType())), entries)
+    return F.when(_is_plain(line, usual), all_text).otherwise(parsed)
 
-def json_type(value: Column) -> Column:
+
+def _is_plain(line: Column, names: Sequence[str]) -> Column:
+    """Whether a line is as Spark writes it: just these fields, in order, as unescaped text."""
+    members = ",".join(f"{re.escape(json.dumps(name))}:{_TEXT_WITHOUT_ESCAPES}" for name in names)
+    return line.rlike(rf"^\{{{members}\}}\z")
+
+
+def _json_type(value: Column) -> Column:
     """The JSON name for the type of a variant value."""
     spark_type = F.schema_of_variant(value)
     return (
@@ -39,3 +71,12 @@ def json_type(value: Column) -> Column:
         .when(spark_type.startswith("OBJECT"), "object")
         .otherwise("number")
     )
+
+
+def _sole_object(line: Column, schema: StructType | MapType) -> Column:
+    """Spark's parser stops after the first value, so two glued lines would pass as one good line.
+
+    Parsing the line as the head of an array with an end marker makes it read to the end.
+    """
+    values = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), ArrayType(schema), STRICT_JSON)
+    return given(values, lambda parsed: F.when(F.array_size(parsed) == 2, F.get(parsed, 0)))

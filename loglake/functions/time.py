@@ -16,6 +16,9 @@ MICROS = 1_000_000
 WINDOW = 10 * MINUTE
 LATENESS = 10 * MINUTE
 
+# How senders write a time: UTC, in whole seconds.
+USUAL_SPELLING = "yyyy-MM-dd HH:mm:ss"
+
 ASCII_SPACE = " \t\n\v\f\r"
 _ISO_TIME = r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?\z"
 _ZONE_SUFFIX = r"(Z|[+-]\d\d:\d\d)\z"
@@ -28,11 +31,7 @@ def event_time(text: Column) -> Column:
     White space around the text is ignored, a date alone is midnight, and a time without an offset
     is UTC. The usual spelling is recognised by its length, which spares it the patterns.
     """
-    since_epoch = text.try_cast("timestamp_ntz") - F.expr(_WALL_CLOCK_EPOCH)
-    usual = F.when(
-        F.octet_length(text) == len("yyyy-MM-dd HH:mm:ss"),
-        F.timestamp_seconds(since_epoch.cast("bigint")),
-    )
+    usual = F.when(F.octet_length(text) == len(USUAL_SPELLING), _wall_clock_in_utc(text))
     trimmed = F.btrim(text, F.lit(ASCII_SPACE))
     missing_part = (
         F.when(F.length(trimmed) == len("yyyy-MM-dd"), "T00:00:00Z")
@@ -43,6 +42,17 @@ def event_time(text: Column) -> Column:
     return F.coalesce(usual, other)
 
 
+def respelled(text: Column) -> Column:
+    """A time in the usual spelling, in UTC. Text that gives no event time stays as it is."""
+    # Text of the usual shape comes out unchanged whether or not it is a real time.
+    is_usual = (
+        (F.octet_length(text) == len(USUAL_SPELLING))
+        & (F.substring(text, 11, 1) == " ")
+        & (F.substring(text, 17, 1) == ":")
+    )
+    return F.when(is_usual, text).otherwise(F.coalesce(utc_text(event_time(text)), text))
+
+
 def slot_of(time: Column | str, seconds: int) -> Column:
     """The number of the epoch-aligned slot of the given length that holds ``time``."""
     return F.floor(F.unix_seconds(time) / seconds)
@@ -92,3 +102,10 @@ def as_utc(moment: datetime) -> datetime:
 def duration(seconds: int) -> str:
     """A length of time as Spark's window and watermark functions spell it."""
     return f"{seconds} seconds"
+
+
+def _wall_clock_in_utc(text: Column) -> Column:
+    """A plain cast is quickest but reads the session's zone. The planner keeps only one branch."""
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr(_WALL_CLOCK_EPOCH)
+    in_utc_session = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text.try_cast("timestamp"))
+    return in_utc_session.otherwise(F.timestamp_seconds(since_epoch.cast("bigint")))

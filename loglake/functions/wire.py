@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglake.functions.time import event_time, utc_text
+from loglake.functions.time import respelled
 from loglake.schemas import LOG_FIELDS
 
 SEPARATOR = ","
@@ -22,9 +22,8 @@ def payload_fields(value: Column, keep_agent_commas: bool = False) -> Column:
 
 
 def payload(timestamp: Column, ip: Column, agent: Column) -> Column:
-    """A connection's wire bytes. A readable time is respelled in UTC; nulls become empty fields."""
-    time = F.coalesce(utc_text(event_time(timestamp)), timestamp)
-    fields = [F.coalesce(field, F.lit("")) for field in (time, ip, agent)]
+    """A connection's wire bytes. A readable time is respelled in UTC; a null is an empty field."""
+    fields = [F.coalesce(field, F.lit("")) for field in (respelled(timestamp), ip, agent)]
     return F.concat_ws(SEPARATOR, *fields).cast("binary")
 
 

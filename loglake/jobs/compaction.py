@@ -1,14 +1,12 @@
-"""Rewriting many small files as few large ones."""
+"""Rewriting the landing zone's many small files as few large ones."""
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loglake.sources.landing import LandingZone
-from loglake.sources.tables import FolderTable, Table, partition_of
+from loglake.sources.outputs import Output, RunFolder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 MERGED_SCHEMA = "timestamp string, ip string, agent string, run_no int"
@@ -18,37 +16,24 @@ def compact_landing(
     spark: SparkSession,
     landing: str,
     merged: str,
-    wait_for: Sequence[Table] = (),
+    wait_for: Sequence[Output] = (),
     target_bytes: int = TARGET_FILE_BYTES,
-    run_no: int | None = None,
-) -> FolderTable:
-    """Append the new landing files to the merged JSON table as few large files, and retire them.
-
-    Rows are unchanged, and carry the ``run_no`` that took them: the scheduler's number if it gives
-    one, else the table's next version. A file is retired only after its rows are committed here
-    and in every table of ``wait_for``, such as the lake table. A run that stopped between the two
-    steps is finished by the next one.
+) -> None:
+    """Add the new landing files to the merged JSON folder as few large files, and retire them.
+
+    Rows are unchanged. A file is retired only after its rows are published here and in every
+    output of ``wait_for``, such as the lake table. A run that stopped between the two steps is
+    finished by the next one.
     """
-    zone = LandingZone(spark, landing)
-    table = FolderTable(spark, merged, "json")
-    run = F.lit(table.version + 1 if run_no is None else run_no)
-    for files in zone.new_files_for(table):
+    zone, folder = LandingZone(spark, landing), RunFolder(spark, merged, "json")
+    if files := zone.new_files_for(folder):
         file_count = math.ceil(files.size_bytes / target_bytes) or 1
-        table.append(files.logs.repartition(file_count).withColumn("run_no", run), files.notes)
-    zone.retire([table, *wait_for])
-    return table
-
+        folder.append(files.logs.repartition(file_count), files.notes)
+    else:
+        folder.append(None)
+    zone.retire([folder, *wait_for])
 
-def consolidate_table(table: FolderTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge the small folders that frequent appends leave in a table; returns how many went.
 
-    Large folders, and small ones that are alone in their partition, are not rewritten.
-    """
-    small = defaultdict(list)
-    for folder in table.folders:
-        if table.folder_size(folder) < target_bytes:
-            small[partition_of(folder)].append(folder)
-    crowded = {folder for folders in small.values() if len(folders) > 1 for folder in folders}
-    if crowded:
-        table.replace_folders(crowded, table.read_folders(crowded).hint("rebalance"))
-    return len(crowded)
+def read_merged(spark: SparkSession, merged: str) -> DataFrame:
+    """All compacted rows, each with the ``run_no`` of the compaction that took it."""
+    return RunFolder(spark, merged, "json").read(MERGED_SCHEMA)

@@ -20,9 +20,9 @@ from loglake.sources.tables import Table, open_table
 PREVIEW_ROWS = 20
 
 
-def open_lake_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
+def open_lake_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
     """The lake table at ``path``. If it is absent, the first write creates it by day."""
-    return open_table(spark, path, file_format, partition_by="day")
+    return open_table(spark, path, table_format, partition_by="day")
 
 
 def append_logs(table: Table, logs: DataFrame) -> None:
@@ -32,7 +32,7 @@ def append_logs(table: Table, logs: DataFrame) -> None:
 
 def load_landing(table: Table, landing: str) -> None:
     """Append the rows of each committed landing file that the table has not taken before."""
-    for files in LandingZone(table.spark, landing).new_files_for(table):
+    if files := LandingZone(table.spark, landing).new_files_for(table):
         table.append(_as_stored(table, files.logs), files.notes)
 
 

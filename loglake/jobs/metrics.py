@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from loglake.operators.counts import (
     METRIC_KEYS,
+    count_by,
     metric_counts,
-    split_metrics,
     stack_metrics,
     window_metric_counts,
 )
 from loglake.operators.upsert import AggregateTable
-from loglake.session import cached, run_together
 from loglake.sources.landing import LandingZone
-from loglake.sources.storage import join
-from loglake.sources.tables import FolderTable, Increment
+from loglake.sources.outputs import Increment, replace_folder, replacing
+from loglake.sources.storage import join, literal_path
 
+# The three kinds of metrics. Each is a folder with the JSON folders ip, agent and daily in it.
 BATCH = "batch"
+STREAMING = "streaming"
 BACKFILL = "backfill"
 
 
@@ -26,22 +27,33 @@ def recount_landing(spark: SparkSession, landing: str, metrics: str) -> None:
 
 
 def write_batch_metrics(logs: DataFrame, metrics: str) -> None:
-    """Replace the JSON tables ``batch/ip``, ``batch/agent`` and ``batch/daily`` in ``metrics``."""
-    _replace_each(metric_counts(logs), join(metrics, BATCH))
+    """Replace the JSON folders ``batch/ip``, ``batch/agent`` and ``batch/daily`` in ``metrics``."""
+    _replace_metric_folders(metric_counts(logs), join(metrics, BATCH))
+
+
+def write_counts(logs: DataFrame, key: str, folder: str) -> None:
+    """Replace a JSON folder with the counts by one column of choice."""
+    replace_folder(count_by(logs, key), folder)
 
 
 def backfill_window_metrics(logs: DataFrame, metrics: str) -> None:
-    """Replace the three JSON tables in ``backfill`` with window counts over stored history.
+    """Replace the three JSON folders in ``backfill`` with window counts over stored history.
 
     The rows look like those of the streaming metrics, but nothing is late and no window is open.
     """
-    _replace_each(window_metric_counts(logs), join(metrics, BACKFILL))
+    _replace_metric_folders(window_metric_counts(logs), join(metrics, BACKFILL))
+
+
+def read_metric(spark: SparkSession, metrics: str, kind: str, metric: str) -> DataFrame:
+    """One metric's key and ``count``; all kinds but ``BATCH`` have a nested ``window`` too."""
+    window = "" if kind == BATCH else "window struct<start: timestamp, end: timestamp>, "
+    schema = f"{window}{METRIC_KEYS[metric]} string, count bigint"
+    return spark.read.schema(schema).json(literal_path(join(metrics, kind, metric)))
 
 
 def read_metrics(spark: SparkSession, metrics: str, kind: str = BATCH) -> DataFrame:
-    """The three ``BATCH`` or ``BACKFILL`` tables, stacked by ``metric`` and ``label``."""
-    tables = {name: FolderTable(spark, join(metrics, kind, name)).read() for name in METRIC_KEYS}
-    return stack_metrics(tables)
+    """The three metrics of one kind, stacked by ``metric`` and ``label``."""
+    return stack_metrics({name: read_metric(spark, metrics, kind, name) for name in METRIC_KEYS})
 
 
 def add_to_running_metrics(logs: DataFrame, path: str, increment: str) -> bool:
@@ -68,9 +80,20 @@ def read_running_metrics(spark: SparkSession, path: str) -> DataFrame:
     return table.read().select("metric", "label", "count", change.alias("change"))
 
 
-def _replace_each(stacked: DataFrame, folder: str) -> None:
-    def replace(metric: str, counts: DataFrame) -> None:
-        FolderTable(counts.sparkSession, join(folder, metric), "json").replace(counts)
+def _replace_metric_folders(stacked: DataFrame, folder: str) -> None:
+    """Write all three metrics in one pass, and let them replace the earlier three together.
 
-    with cached(stacked):
-        run_together(stacked.sparkSession, replace, split_metrics(stacked).items())
+    A row's label goes into the column of its own metric's key. JSON leaves out the other two,
+    which are null, so each folder holds just its key.
+    """
+    keys = [
+        F.when(F.col("metric") == metric, F.col("label")).alias(key)
+        for metric, key in METRIC_KEYS.items()
+    ]
+    rows = stacked.select(*stacked.drop("label", "count").columns, *keys, "count")
+    with replacing(stacked.sparkSession, folder) as draft:
+        writer = rows.write.partitionBy("metric").option("timeZone", "UTC")
+        writer.json(draft.uri, ignoreNullFields=True)
+        for metric in METRIC_KEYS:
+            draft.make_folder(f"metric={metric}")
+            draft.rename(f"metric={metric}", metric)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loglake.operators.records import sightings
 from loglake.operators.upsert import AggregateTable
-from loglake.sources.tables import Increment
+from loglake.sources.outputs import Increment
 
 
 def add_to_registry(logs: DataFrame, path: str, increment: str) -> bool:

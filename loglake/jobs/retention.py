@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.time import as_utc
-from loglake.sources.storage import join
-from loglake.sources.tables import FolderTable, Table
+from loglake.sources.tables import Table
 
 _ARCHIVE_SCHEMA = "day string, agent string, count bigint"
-_ARCHIVE_VERSION = "archive version"
+_ARCHIVE = "archived counts"
 
 
 def expire_before(table: Table, cutoff: datetime) -> None:
     """Move the rows with an event time before ``cutoff`` into the table's archive of counts.
 
-    The counts are written first, as a new version of the archive. The commit that drops the rows
-    also points the table to that version, so a run that stops in between has changed nothing.
-    Only a day that the cutoff divides is rewritten, and rows without event time stay.
+    The counts are written first, as a new archive. The commit that drops the rows also points the
+    table to that archive, so a run that stops in between has changed nothing. Only a day that the
+    cutoff divides is rewritten, and rows without event time stay.
     """
     if table.partition_by != "day":
         raise ValueError(f"{table.path} must be stored by day before it can expire days")
@@ -31,8 +30,7 @@ def expire_before(table: Table, cutoff: datetime) -> None:
         return
     rows = table.read().where(F.col("day").isin(days))
     expired = F.col("event_time") < F.lit(cutoff)
-    archive = FolderTable(table.spark, _archive_path(table))
-    archive.replace(
+    archive = (
         rows.where(expired)
         .select("day", "agent", F.lit(1).alias("count"))
         .unionByName(read_archive(table))
@@ -40,13 +38,12 @@ def expire_before(table: Table, cutoff: datetime) -> None:
         .agg(F.sum("count").alias("count"))
     )
     rest_of_day = rows.where((F.col("day") == cutoff_day) & ~expired)
-    table.replace_partitions(days, rest_of_day, {_ARCHIVE_VERSION: archive.version})
+    table.replace_partitions(days, rest_of_day, table.attach(_ARCHIVE, archive))
 
 
 def read_archive(table: Table) -> DataFrame:
     """The ``count`` of expired connections per ``day`` and ``agent``."""
-    version = table.notes.get(_ARCHIVE_VERSION, 0)
-    return FolderTable(table.spark, _archive_path(table), version=version).read(_ARCHIVE_SCHEMA)
+    return table.attachment(_ARCHIVE, _ARCHIVE_SCHEMA)
 
 
 def counts_by_store(table: Table) -> DataFrame:
@@ -54,7 +51,3 @@ def counts_by_store(table: Table) -> DataFrame:
     archived = read_archive(table).select(F.lit("archive").alias("store"), "*")
     present = table.read().groupBy("day", "agent").count()
     return archived.unionByName(present.select(F.lit("table").alias("store"), "*"))
-
-
-def _archive_path(table: Table) -> str:
-    return join(table.path, "_archive")

@@ -1,9 +1,10 @@
-"""Removal of incomplete and repeated log rows.
+"""Removal of incomplete, repeated and already stored log rows.
 
 A connection has no id, so two real hits in one second look like a repeat. No job therefore
 removes repeats unless that is its stated purpose.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.schemas import LOG_FIELDS
-from loglake.session import materialize_and_measure
 
-# Up to this many 8-byte row hashes are sent to every executor: a hash table of about 100 MB.
+# Up to this many 8-byte hashes are sent to every executor: a hash table of about 100 MB.
 MAX_BROADCAST_HASHES = 2_000_000
 
 
@@ -32,9 +32,23 @@ def clean(logs: DataFrame) -> DataFrame:
     return drop_repeats(drop_incomplete(logs))
 
 
-def row_hash() -> Column:
-    """A 64-bit hash of a log row. Spark's hash skips nulls, so their places are hashed too."""
-    return F.xxhash64(*LOG_FIELDS, *(F.col(name).isNull() for name in LOG_FIELDS))
+def row_hash(columns: Sequence[str] = LOG_FIELDS) -> Column:
+    """A 64-bit hash of a row. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
+
+
+def possible_matches(
+    stored: DataFrame, offered: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES
+) -> DataFrame:
+    """At least those ``stored`` rows that equal an offered row in all of their columns.
+
+    If few rows are offered, their hashes screen the stored side during its scan, so that an exact
+    comparison has little to shuffle. If there are too many for that, all stored rows are returned.
+    """
+    if offered.count() > max_broadcast:
+        return stored
+    hashes = offered.select(row_hash(stored.columns).alias("hash"))
+    return stored.join(F.broadcast(hashes), row_hash(stored.columns) == F.col("hash"), "left_semi")
 
 
 def rows_not_in(
@@ -42,18 +56,14 @@ def rows_not_in(
 ) -> DataFrame:
     """One copy of each offered log row that equals no stored row, null being equal to null.
 
-    When few rows are offered, their hashes screen the stored side during its scan, so that only
-    possible matches are shuffled. The exact comparison is a grouping rather than a join, which
-    collapses a much-repeated row before the shuffle.
+    The comparison is a grouping rather than a join, so a much-repeated row collapses before the
+    shuffle.
     """
-    fresh, count = materialize_and_measure(drop_repeats(offered), F.count("*"))
-    stored = stored.select(*LOG_FIELDS)
-    if count <= max_broadcast:
-        hashes = F.broadcast(fresh.select(row_hash().alias("hash")))
-        stored = stored.join(hashes, row_hash() == F.col("hash"), "left_semi")
+    offered = offered.select(*LOG_FIELDS)
+    rivals = possible_matches(stored.select(*LOG_FIELDS), offered, max_broadcast)
     return (
-        fresh.withColumn("stored", F.lit(False))
-        .unionByName(stored.withColumn("stored", F.lit(True)))
+        offered.withColumn("stored", F.lit(False))
+        .unionByName(rivals.withColumn("stored", F.lit(True)))
         .groupBy(*LOG_FIELDS)
         .agg(F.bool_or("stored").alias("stored"))
         .where(~F.col("stored"))

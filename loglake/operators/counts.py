@@ -4,14 +4,14 @@ Counts are combined inside each task before they are shuffled, so a key that hol
 rows costs no more than any other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions.time import WINDOW, duration, slot_of, slot_start
-from loglake.operators.records import timed, with_day
+from loglake.functions.time import WINDOW, duration, slot_of, slot_start, utc_date
+from loglake.operators.records import timed, with_day, with_event_time
 
 # The three standard metrics, and the column that each one counts by.
 METRIC_KEYS = {"ip": "ip", "agent": "agent", "daily": "day"}
@@ -19,7 +19,10 @@ METRIC_KEYS = {"ip": "ip", "agent": "agent", "daily": "day"}
 
 def count_by(logs: DataFrame, key: str) -> DataFrame:
     """Rows per value of any column, or per derived ``day``. Null is a value of its own."""
-    return (with_day(logs) if key == "day" else logs).groupBy(key).count()
+    if key != "day" or key in logs.columns:
+        return logs.groupBy(key).count()
+    dates = with_event_time(logs).groupBy(utc_date("event_time").alias("day")).count()
+    return dates.withColumn("day", F.col("day").cast("string"))
 
 
 def count_by_window(
@@ -47,18 +50,8 @@ def window_metric_counts(logs: DataFrame, size: int = WINDOW) -> DataFrame:
     return counts.select("metric", window.alias("window"), "label", "count")
 
 
-def split_metrics(stacked: DataFrame) -> dict[str, DataFrame]:
-    """One table per metric, with the label under the name of the metric's key."""
-    return {
-        metric: stacked.where(F.col("metric") == metric)
-        .drop("metric")
-        .withColumnRenamed("label", key)
-        for metric, key in METRIC_KEYS.items()
-    }
-
-
 def stack_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The inverse of ``split_metrics``."""
+    """One table from a table per metric, with each one's key as its ``label``."""
     labelled = (
         table.withColumnRenamed(METRIC_KEYS[metric], "label").select(
             F.lit(metric).alias("metric"), "*"
@@ -68,6 +61,22 @@ def stack_metrics(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def side_by_side(counts: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Per key, the summed ``count`` of each input in a column of the input's name, or 0.
+
+    One grouping takes the place of a chain of outer joins, and lets null keys match.
+    """
+    tagged = (
+        rows.select(*keys, "count", F.lit(side).alias("side"))
+        for side, rows in enumerate(counts.values())
+    )
+    sums = (
+        F.sum(F.when(F.col("side") == side, F.col("count")).otherwise(0)).alias(name)
+        for side, name in enumerate(counts)
+    )
+    return reduce(DataFrame.unionByName, tagged).groupBy(*keys).agg(*sums)
+
+
 def flatten_window(rows: DataFrame) -> DataFrame:
     """Replace the nested ``window`` by ``window_start`` and ``window_end``, in its place."""
     bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglake.operators.cleaning import drop_repeats, row_hash
 from loglake.schemas import LOG_FIELDS
-from loglake.sources.tables import FolderTable
+from loglake.sources.tables import ParquetTable
 
 # A byte and a half per row, for about 0.6% of false alarms.
 BITS_PER_ROW = 12
@@ -23,12 +23,12 @@ def store_membership(logs: DataFrame, path: str) -> None:
     blocks = logs.count() * BITS_PER_ROW // (len(_WORDS) * _WORD_BITS) + 1
     words = (F.bit_or(_mask(number)).alias(word) for number, word in enumerate(_WORDS))
     summary = _with_hashes(logs, blocks).groupBy("block").agg(*words)
-    FolderTable(logs.sparkSession, path).replace(summary, {"blocks": blocks})
+    ParquetTable(logs.sparkSession, path).replace(summary, {"blocks": blocks})
 
 
 def screen(backlog: DataFrame, path: str) -> DataFrame:
     """Each distinct backlog row with ``maybe_loaded``, which is false only if it is surely new."""
-    summary = FolderTable(backlog.sparkSession, path)
+    summary = ParquetTable(backlog.sparkSession, path)
     blocks = summary.read()
     probes = _with_hashes(drop_repeats(backlog), summary.notes["blocks"])
     has_all_bits = F.lit(True)

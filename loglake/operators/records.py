@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.evaluation import once
-from loglake.functions.time import event_time, utc_day
+from loglake.functions.time import LATENESS, duration, event_time, utc_day
 from loglake.functions.wire import payload, payload_fields, payload_text, record_status
 from loglake.schemas import LOG_FIELDS, TOPIC_POSITION
 
@@ -57,7 +57,7 @@ def with_day(logs: DataFrame) -> DataFrame:
 
 
 def between_days(logs: DataFrame, first: date, last: date) -> DataFrame:
-    """The rows of the UTC days ``first`` through ``last``. A table stored by day reads no others."""
+    """The rows of the UTC days ``first`` through ``last``. A table by day reads no others."""
     return with_day(logs).where(F.col("day").between(str(first), str(last)))
 
 
@@ -69,3 +69,8 @@ def timed(logs: DataFrame) -> DataFrame:
 def sightings(logs: DataFrame) -> DataFrame:
     """The rows that place an address in time: both ``ip`` and ``event_time`` are present."""
     return timed(logs.where(F.col("ip").isNotNull()))
+
+
+def watermarked(logs: DataFrame, lateness: int = LATENESS) -> DataFrame:
+    """A stream's rows that have an event time, with a watermark that trails the greatest one."""
+    return timed(logs).withWatermark("event_time", duration(lateness))

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.session import materialize_and_measure
-from loglake.sources.tables import FolderTable, Increment
+from loglake.session import cached
+from loglake.sources.outputs import Increment
+from loglake.sources.tables import ParquetTable
 
 
 class AggregateTable:
@@ -16,7 +17,7 @@ class AggregateTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._table = FolderTable(spark, path, partition_by="bucket")
+        self._table = ParquetTable(spark, path, partition_by="bucket")
         default = buckets or spark.sparkContext.defaultParallelism
         self._buckets = self._table.notes.get("buckets", default)
 
@@ -44,8 +45,9 @@ class AggregateTable:
         if not self._table.exists:
             self._table.append(changes, notes)
             return True
-        changes, touched = materialize_and_measure(changes, F.collect_set("bucket"))
-        stored = self._table.read().where(F.col("bucket").isin(touched))
-        merged = stored.unionByName(changes).groupBy(*keys, "bucket").agg(*merge)
-        self._table.replace_partitions({str(bucket) for bucket in touched}, merged, notes)
+        with cached(changes):
+            (touched,) = changes.agg(F.collect_set("bucket")).first()
+            stored = self._table.read().where(F.col("bucket").isin(touched))
+            merged = stored.unionByName(changes).groupBy(*keys, "bucket").agg(*merge)
+            self._table.replace_partitions({str(bucket) for bucket in touched}, merged, notes)
         return True

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglake.analytics import delivery, landing, quality, reconciliation
 from loglake.jobs.lake_table import preview
+from loglake.jobs.metrics import STREAMING, read_metric
 from loglake.operators.records import parse_records
 from loglake.plans.rehearsal import (
     restore_flat_table,
@@ -13,10 +14,10 @@ from loglake.plans.rehearsal import (
     write_lines,
 )
 from loglake.sources.capture import read_captured
-from loglake.sources.folders import parse_lines, read_json_folder
+from loglake.sources.folders import parse_json_lines, read_json_folder
 from loglake.sources.storage import join
 from loglake.streaming.runner import await_all
-from loglake.streaming.window_metrics import read_window_metric, start_window_metrics
+from loglake.streaming.window_metrics import start_window_metrics
 
 COMPACTION_UNIT_BYTES = 128 * 1024
 
@@ -66,6 +67,16 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lateness_tradeoff(read_captured(spark, data_dir, "topic_records"))
 
 
+def sender_fast_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses whose clocks run ahead of the broker's, and may close windows too early."""
+    return delivery.fast_clocks(read_captured(spark, data_dir, "topic_records"))
+
+
+def topic_resend_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their first copy payloads were sent again."""
+    return delivery.resend_delays(read_captured(spark, data_dir, "topic_records"))
+
+
 def lake_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any 20 rows of the lake table."""
     table = restore_flat_table(spark, data_dir, scratch_lake(spark))
@@ -88,7 +99,7 @@ def reconcile_topic_landing_lake(spark: SparkSession, data_dir: str) -> DataFram
     commits = read_captured(spark, data_dir, "landing_commits")
     return reconciliation.reconcile_stages(
         topic=parse_records(read_captured(spark, data_dir, "topic_records")),
-        landed=parse_lines(lines.join(commits, "file_name", "left_semi")),
+        landed=parse_json_lines(lines.join(commits, "file_name", "left_semi")),
         lake=read_captured(spark, data_dir, "lake_logs"),
     )
 
@@ -97,7 +108,8 @@ def reconcile_batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agent, what the window metrics wrote across a restart, and why a batch counts more."""
     lake = scratch_lake(spark)
     for topic in topic_in_two_runs(spark, data_dir, lake):
-        await_all(start_window_metrics(spark, topic, lake, metrics=["agent"]))
+        await_all(start_window_metrics(spark, topic, lake, metrics={"agent": "agent"}))
     records = read_captured(spark, data_dir, "topic_records")
     logs = parse_records(records.withColumn("delivery", run_of("broker_time")), keep=["delivery"])
-    return reconciliation.explain_stream_shortfall(logs, read_window_metric(spark, lake, "agent"))
+    written = read_metric(spark, lake.metrics, STREAMING, "agent")
+    return reconciliation.explain_stream_shortfall(logs, written)

@@ -4,17 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.wire import VALID
-from loglake.operators.records import decode_records, encode_records, parse_records
+from loglake.operators.records import (
+    decode_records,
+    encode_records,
+    parse_records,
+    validate_records,
+    with_day,
+)
+from loglake.operators.salvage import salvage_records
 from loglake.plans.rehearsal import scratch_lake, scratch_topic, topic_in_two_runs
 from loglake.schemas import TOPIC_POSITION
 from loglake.sources.capture import captured_topic, read_captured
 from loglake.sources.landing import LandingZone
+from loglake.sources.outputs import RunFolder
 from loglake.sources.storage import join
-from loglake.sources.tables import FolderTable
 from loglake.sources.topics import DEFAULT_TOPIC
 from loglake.streaming import ingest
 from loglake.streaming.runner import await_all
 
+_SHOWN_SCHEMA = "delivery int, timestamp string, ip string, agent string"
+
 
 def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's position and its three fields, the agent being cut at its first comma."""
@@ -27,6 +36,11 @@ def parse_keep_agent_commas(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_records(records, keep=TOPIC_POSITION, keep_agent_commas=True)
 
 
+def derive_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each backlog row with its event time and UTC day, which are null for an unreadable time."""
+    return with_day(read_captured(spark, data_dir, "staged_logs"))
+
+
 def ingest_topic_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing zone after ingesting the topic with a restart in between: each record once."""
     lake = scratch_lake(spark)
@@ -44,18 +58,24 @@ def ingest_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.withColumn("status", F.lit(VALID)).unionByName(refused.drop("value"))
 
 
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record that fails validation, with the log row that a known repair makes of it."""
+    checked = validate_records(read_captured(spark, data_dir, "topic_records"))
+    return salvage_records(checked.where(F.col("status") != VALID))
+
+
 def stream_console_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print up to ten parsed records of each delivery, and return the rows that were printed."""
-    shown = FolderTable(spark, join(scratch_lake(spark).root, "shown"))
+    shown = RunFolder(spark, join(scratch_lake(spark).root, "shown"))
 
     def keep_and_print(rows: DataFrame, number: int) -> None:
         shown.append(rows.select(F.lit(number).alias("delivery"), "*"))
-        kept = shown.read().where(F.col("delivery") == number)
+        kept = shown.read(_SHOWN_SCHEMA).where(F.col("delivery") == number)
         ingest.print_delivery(kept.drop("delivery"), number)
 
     topic = captured_topic(spark, data_dir)
     await_all(ingest.start_console_tail(spark, topic, show=keep_and_print))
-    return shown.read("delivery int, timestamp string, ip string, agent string")
+    return shown.read(_SHOWN_SCHEMA)
 
 
 def replay_lake_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

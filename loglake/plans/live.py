@@ -1,12 +1,15 @@
 """Queries that run the live views and return what they wrote."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglake.operators.upsert import AggregateTable
 from loglake.plans.rehearsal import RESTART_AT, scratch_lake, topic_in_two_runs
 from loglake.sources.capture import captured_topic, read_captured
-from loglake.sources.tables import FolderTable
+from loglake.sources.outputs import RunFolder
 from loglake.streaming import running_totals, views
+from loglake.streaming.deduplication import CLEAN_SCHEMA, start_clean_records
 from loglake.streaming.late_records import LATE_SCHEMA, start_late_records
 from loglake.streaming.new_addresses import ANNOUNCEMENT_SCHEMA, start_new_addresses
 from loglake.streaming.rankings import RANKING_SCHEMA, start_window_rankings
@@ -22,7 +25,11 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete records without resends, recognised across a restart."""
-    return _view_across_restart(spark, data_dir, views.clean_records)
+    lake = scratch_lake(spark)
+    output = lake.stream_output("live", "clean_records")
+    for topic in topic_in_two_runs(spark, data_dir, lake):
+        await_all(start_clean_records(spark, topic, output))
+    return RunFolder(spark, output.path).read(CLEAN_SCHEMA)
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +57,17 @@ def stream_approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view_at_once(spark, data_dir, views.distinct_ip_estimates)
 
 
+def stream_sender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each closed window's traffic from robots, from people and from unlabelled addresses."""
+    labels = read_captured(spark, data_dir, "ip_labels")
+    return _view_at_once(spark, data_dir, partial(views.sender_counts, labels=labels))
+
+
 def stream_top_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest addresses of each closed window."""
     output = scratch_lake(spark).stream_output("live", "rankings")
     await_all(start_window_rankings(spark, captured_topic(spark, data_dir), output))
-    return FolderTable(spark, output.path).read(RANKING_SCHEMA)
+    return RunFolder(spark, output.path).read(RANKING_SCHEMA)
 
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +76,7 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     output = lake.stream_output("live", "late_records")
     for topic in topic_in_two_runs(spark, data_dir, lake):
         await_all(start_late_records(spark, topic, output))
-    return FolderTable(spark, output.path).read(LATE_SCHEMA)
+    return RunFolder(spark, output.path).read(LATE_SCHEMA)
 
 
 def stream_new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +86,7 @@ def stream_new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_captured(spark, data_dir, "lake_logs")
     for topic in topic_in_two_runs(spark, data_dir, lake):
         await_all(start_new_addresses(spark, topic, output, history))
-    return FolderTable(spark, output.path).read(ANNOUNCEMENT_SCHEMA)
+    return RunFolder(spark, output.path).read(ANNOUNCEMENT_SCHEMA)
 
 
 def stream_running_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +107,14 @@ def serving_view_batch_plus_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _view_at_once(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
-    output = scratch_lake(spark).stream_output("live", view.__name__)
+    output = scratch_lake(spark).stream_output("live", "view")
     await_all(views.start_view(spark, captured_topic(spark, data_dir), output, view))
     return views.read_view(spark, output.path, view)
 
 
 def _view_across_restart(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
     lake = scratch_lake(spark)
-    output = lake.stream_output("live", view.__name__)
+    output = lake.stream_output("live", "view")
     for topic in topic_in_two_runs(spark, data_dir, lake):
         await_all(views.start_view(spark, topic, output, view))
     return views.read_view(spark, output.path, view)

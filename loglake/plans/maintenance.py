@@ -4,13 +4,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglake.analytics.reconciliation import side_by_side
 from loglake.jobs import compaction, lake_table, retention
 from loglake.jobs.cycle import run_cycle
 from loglake.jobs.metrics import read_metrics
+from loglake.jobs.privacy import mask_personal_addresses
 from loglake.jobs.registry import add_to_registry
 from loglake.operators.cleaning import drop_incomplete, drop_repeats
-from loglake.operators.counts import metric_counts
+from loglake.operators.counts import metric_counts, side_by_side
 from loglake.operators.records import parse_records
 from loglake.operators.upsert import AggregateTable
 from loglake.plans.rehearsal import (
@@ -24,7 +24,6 @@ from loglake.plans.rehearsal import (
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA
 from loglake.sources.capture import captured_path, read_captured
 from loglake.sources.storage import join
-from loglake.sources.tables import FolderTable
 
 DAMAGED_DAYS = (date(2024, 3, 26), date(2024, 3, 28))
 RETENTION_CUTOFF = datetime(2024, 3, 11, tzinfo=UTC)
@@ -33,16 +32,17 @@ RETENTION_CUTOFF = datetime(2024, 3, 11, tzinfo=UTC)
 def compact_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged folder after one compaction of the whole landing zone."""
     lake = scratch_lake(spark)
-    merged = compaction.compact_landing(spark, restore_landing(spark, data_dir, lake), lake.merged)
-    return merged.read(compaction.MERGED_SCHEMA).select(*LOG_FIELDS)
+    compaction.compact_landing(spark, restore_landing(spark, data_dir, lake), lake.merged)
+    return compaction.read_merged(spark, lake.merged).select(*LOG_FIELDS)
 
 
 def compact_landing_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged folder after a compaction for each of two arrivals, and one with nothing new."""
     lake = scratch_lake(spark)
-    for run_no, landing in enumerate(landing_in_two_runs(spark, data_dir, lake), start=1):
-        compaction.compact_landing(spark, landing, lake.merged, run_no=run_no)
-    return compaction.compact_landing(spark, landing, lake.merged).read(compaction.MERGED_SCHEMA)
+    for landing in landing_in_two_runs(spark, data_dir, lake):
+        compaction.compact_landing(spark, landing, lake.merged)
+    compaction.compact_landing(spark, landing, lake.merged)
+    return compaction.read_merged(spark, lake.merged)
 
 
 def load_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def topic_to_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         run_cycle(spark, topic, lake)
     counts = {
         "count": read_metrics(spark, lake.metrics),
-        "lake_count": metric_counts(FolderTable(spark, lake.table).read(LOG_SCHEMA)),
-        "merged_count": metric_counts(FolderTable(spark, lake.merged).read(LOG_SCHEMA)),
+        "lake_count": metric_counts(lake_table.open_lake_table(spark, lake.table).read(LOG_SCHEMA)),
+        "merged_count": metric_counts(compaction.read_merged(spark, lake.merged)),
     }
     return side_by_side(counts, ["metric", "label"])
 
@@ -79,6 +79,13 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeats(read_captured(spark, data_dir, "staged_logs"))
 
 
+def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake table after appending the backlog as it is, with its nulls and repeats."""
+    table = restore_flat_table(spark, data_dir, scratch_lake(spark))
+    lake_table.append_logs(table, read_captured(spark, data_dir, "staged_logs"))
+    return table.read().select(*LOG_FIELDS)
+
+
 def clean_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake table after appending the backlog's distinct complete rows."""
     table = restore_flat_table(spark, data_dir, scratch_lake(spark))
@@ -121,6 +128,22 @@ def lake_expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.counts_by_store(table)
 
 
+def lake_consolidate_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table by day that took the backlog and the topic, after merging each day's small files."""
+    table = lake_table.open_lake_table(spark, scratch_lake(spark).table)
+    lake_table.append_logs(table, read_captured(spark, data_dir, "staged_logs"))
+    lake_table.append_logs(table, parse_records(read_captured(spark, data_dir, "topic_records")))
+    table.consolidate(compaction.TARGET_FILE_BYTES)
+    return table.read().select(*LOG_FIELDS, "day")
+
+
+def lake_mask_personal_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake table after masking every spelling of the addresses judged to be a person's."""
+    table = restore_flat_table(spark, data_dir, scratch_lake(spark))
+    mask_personal_addresses(table, read_captured(spark, data_dir, "ip_labels"))
+    return table.read().select(*LOG_FIELDS)
+
+
 def ip_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address registry, built from the lake table and then updated from the backlog."""
     path = join(scratch_lake(spark).root, "registry")

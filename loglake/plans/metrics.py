@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loglake.jobs import metrics
-from loglake.operators.counts import count_by, flatten_window
-from loglake.plans.rehearsal import restore_landing, scratch_lake, topic_in_two_runs
+from loglake.operators.counts import count_by, count_by_window, flatten_window
+from loglake.operators.records import timed
+from loglake.plans.rehearsal import (
+    landing_in_two_runs,
+    restore_landing,
+    scratch_lake,
+    topic_in_two_runs,
+)
 from loglake.sources.capture import captured_topic, read_captured
+from loglake.sources.outputs import RunFolder
 from loglake.sources.storage import join
-from loglake.sources.tables import FolderTable
 from loglake.streaming.late_records import LATE_SCHEMA, corrected_window_metrics, start_late_records
 from loglake.streaming.runner import await_all
-from loglake.streaming.window_metrics import read_window_metrics, start_window_metrics
+from loglake.streaming.window_metrics import start_window_metrics
 
 
 def count_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +34,12 @@ def count_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by(read_captured(spark, data_dir, "lake_logs"), "day")
 
 
+def window_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored connections per 10-minute window and agent."""
+    events = timed(read_captured(spark, data_dir, "lake_logs"))
+    return flatten_window(count_by_window(events, "agent"))
+
+
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three batch metrics after a recount of the landing zone's committed files."""
     lake = scratch_lake(spark)
@@ -35,6 +47,14 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.read_metrics(spark, lake.metrics)
 
 
+def batch_metrics_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch metrics after two recounts, the second of which replaces the first."""
+    lake = scratch_lake(spark)
+    for landing in landing_in_two_runs(spark, data_dir, lake):
+        metrics.recount_landing(spark, landing, lake.metrics)
+    return metrics.read_metrics(spark, lake.metrics)
+
+
 def metrics_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running metrics of the lake table after the backlog was offered to them twice."""
     path = join(scratch_lake(spark).metrics, "running")
@@ -54,15 +74,16 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed 10-minute windows of the three metrics after streaming the topic at once."""
     lake = scratch_lake(spark)
     await_all(start_window_metrics(spark, captured_topic(spark, data_dir), lake))
-    return flatten_window(read_window_metrics(spark, lake))
+    return flatten_window(metrics.read_metrics(spark, lake.metrics, metrics.STREAMING))
 
 
 def stream_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window metrics across a restart: open windows carry over and late records are dropped."""
+    """The window metrics after a restart with new records, some of them late, and one without."""
     lake = scratch_lake(spark)
     for topic in topic_in_two_runs(spark, data_dir, lake):
         await_all(start_window_metrics(spark, topic, lake))
-    return flatten_window(read_window_metrics(spark, lake))
+    await_all(start_window_metrics(spark, topic, lake))
+    return flatten_window(metrics.read_metrics(spark, lake.metrics, metrics.STREAMING))
 
 
 def window_metrics_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +91,8 @@ def window_metrics_late_correction(spark: SparkSession, data_dir: str) -> DataFr
     lake = scratch_lake(spark)
     saved = lake.stream_output("live", "late_records")
     for topic in topic_in_two_runs(spark, data_dir, lake):
-        await_all(start_window_metrics(spark, topic, lake) + start_late_records(spark, topic, saved))
-    late = FolderTable(spark, saved.path).read(LATE_SCHEMA)
-    return flatten_window(corrected_window_metrics(read_window_metrics(spark, lake), late))
+        counting = start_window_metrics(spark, topic, lake)
+        await_all(counting + start_late_records(spark, topic, saved))
+    late = RunFolder(spark, saved.path).read(LATE_SCHEMA)
+    written = metrics.read_metrics(spark, lake.metrics, metrics.STREAMING)
+    return flatten_window(corrected_window_metrics(written, late))

@@ -14,14 +14,14 @@ from loglake.layout import Lake
 from loglake.session import scratch_folder
 from loglake.sources.capture import captured_path, read_captured
 from loglake.sources.storage import join
-from loglake.sources.tables import FolderTable, Table
+from loglake.sources.tables import ParquetTable, Table
 from loglake.sources.topics import DEFAULT_TOPIC, FolderTopic
 from loglake.streaming.runner import append_to_folder, await_all
 
 # Rehearsals of a restart stop their job at this moment, and resume it when the rest has arrived.
 RESTART_AT = datetime(2024, 3, 28, 12, tzinfo=UTC)
 
-LINES_PER_LANDING_FILE = 20_000
+LINES_PER_LANDING_FILE = 10_000
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
@@ -61,7 +61,7 @@ def landing_in_two_runs(spark: SparkSession, data_dir: str, lake: Lake) -> Itera
 
 def restore_flat_table(spark: SparkSession, data_dir: str, lake: Lake) -> Table:
     """A lake table that starts with the captured rows, without copying them."""
-    table = FolderTable(spark, lake.table)
+    table = ParquetTable(spark, lake.table)
     table.adopt(captured_path(data_dir, "lake_logs"))
     return table
 
@@ -74,9 +74,8 @@ def restore_table_by_day(spark: SparkSession, data_dir: str, lake: Lake) -> Tabl
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Add captured lines to a folder as plain files, which no commit log names."""
-    writer = lines.select("json_line").write.option("maxRecordsPerFile", LINES_PER_LANDING_FILE)
-    writer.mode("append").text(folder)
+    """Write captured lines to a new folder as plain files, which no commit log names."""
+    lines.select("json_line").write.option("maxRecordsPerFile", LINES_PER_LANDING_FILE).text(folder)
 
 
 def _before_and_after_restart(arrival: str) -> list[Column]:
@@ -85,14 +84,19 @@ def _before_and_after_restart(arrival: str) -> list[Column]:
 
 
 def _land(spark: SparkSession, data_dir: str, lake: Lake, arrivals: list[Column]) -> Iterator[str]:
-    """Committed lines go through Spark's file sink; the others lie beside them as orphan files."""
+    """Replay the commits as a stream, whose file sink lands and commits their lines.
+
+    The lines of files that were never committed lie beside them as orphans.
+    """
     landing = lake.landing(DEFAULT_TOPIC)
-    inbox = join(lake.root, "inbox")
+    inbox = join(lake.root, "commits")
     lines = read_captured(spark, data_dir, "landing_lines")
     commits = read_captured(spark, data_dir, "landing_commits")
     write_lines(lines.join(commits, "file_name", "left_anti"), landing.path)
     for arrived in arrivals:
-        write_lines(lines.join(commits.where(arrived), "file_name", "left_semi"), inbox)
-        arriving = spark.readStream.text(inbox, lineSep="\n")
-        await_all([append_to_folder(arriving, landing, "text")])
+        commits.where(arrived).select("file_name").distinct().write.mode("append").parquet(inbox)
+        names = spark.readStream.schema("file_name string").parquet(inbox)
+        landed = lines.join(names, "file_name").select("json_line")
+        sink = append_to_folder(landed, landing, "text", maxRecordsPerFile=LINES_PER_LANDING_FILE)
+        await_all([sink])
         yield landing.path

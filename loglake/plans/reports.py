@@ -7,7 +7,7 @@ from loglake.operators import membership
 from loglake.plans.rehearsal import scratch_lake
 from loglake.sources.capture import read_captured
 from loglake.sources.storage import join
-from loglake.sources.tables import FolderTable
+from loglake.sources.tables import ParquetTable
 
 REPORTING_ZONE = "America/New_York"
 
@@ -27,6 +27,11 @@ def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.spikes(_logs(spark, data_dir))
 
 
+def traffic_spike_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading address and agent of each spike, and their shares of it."""
+    return traffic.spike_sources(_logs(spark, data_dir))
+
+
 def traffic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than 10 minutes without any connection."""
     return traffic.silences(_logs(spark, data_dir))
@@ -42,6 +47,16 @@ def agent_version_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.version_share(_logs(spark, data_dir))
 
 
+def agent_upgrade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How addresses move between the major versions of each product."""
+    return agents.upgrade_flows(_logs(spark, data_dir))
+
+
+def agent_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the mix of agents changes from one day to the next."""
+    return agents.mix_drift(_logs(spark, data_dir))
+
+
 def ip_agent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which agent each address mainly used, with validity periods."""
     return agents.ip_agent_history(_logs(spark, data_dir))
@@ -62,6 +77,11 @@ def ip_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return addresses.retention_cohorts(_logs(spark, data_dir))
 
 
+def ip_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded, upper-case and port-bearing spellings that split an address's counts."""
+    return addresses.spelling_variants(_logs(spark, data_dir))
+
+
 def sample_whole_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the addresses, each with its complete history."""
     return addresses.sample_whole_ips(_logs(spark, data_dir))
@@ -72,11 +92,22 @@ def ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.ip_sessions(_logs(spark, data_dir))
 
 
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions under way, started and ended in each 10-minute window."""
+    return sessions.concurrent_sessions(_logs(spark, data_dir))
+
+
 def ip_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's peak rate and regularity."""
     return sessions.rate_profile(_logs(spark, data_dir))
 
 
+def rate_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each candidate rate limit would have refused to robots, people and unknown senders."""
+    labels = read_captured(spark, data_dir, "ip_labels")
+    return sessions.rate_limit_tradeoff(_logs(spark, data_dir), labels)
+
+
 def subnet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections and addresses per /8, /16 and /24 network."""
     return networks.subnet_counts(_logs(spark, data_dir))
@@ -105,7 +136,7 @@ def automation_score_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses per day, week and overall, from stored daily sketches."""
-    sketches = FolderTable(spark, join(scratch_lake(spark).root, "sketches"))
+    sketches = ParquetTable(spark, join(scratch_lake(spark).root, "sketches"))
     sketches.replace(estimates.daily_sketches(_logs(spark, data_dir)))
     return estimates.distinct_ips_by_period(sketches.read())
 

@@ -69,6 +69,12 @@ WITH decoded AS (
     SELECT *, max(event_time) OVER () - INTERVAL 10 MINUTE AS watermark
     FROM topic
     WHERE ip IS NOT NULL AND event_time IS NOT NULL
+), verdicts AS (
+    SELECT ip, if(first(automated ORDER BY reviewed_at DESC, automated DESC), 'robot', 'person')
+                   AS sender
+    FROM ip_labels
+    WHERE automated IS NOT NULL
+    GROUP BY ip
 ), filled_windows AS (
     SELECT day, window_start, count(event_time) AS count
     FROM (SELECT day, unnest(range(day::TIMESTAMP, day::TIMESTAMP + INTERVAL 1 DAY,

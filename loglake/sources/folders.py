@@ -1,4 +1,4 @@
-"""Plain folders of log files."""
+"""Reading plain folders of log files."""
 
 from collections.abc import Sequence
 
@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglake.functions.evaluation import once
-from loglake.functions.json_lines import STRICT_JSON, is_blank, json_values, sole_object
+from loglake.functions.json_lines import STRICT_JSON, is_blank, text_fields
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA, require_same_columns
+from loglake.sources.storage import literal_path
 
+CORRUPT_LINE = "corrupt_line"
 
-def read_lines(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
-    """Every line of the files as ``json_line``, with its ``file_name``."""
-    text = spark.read.options(lineSep="\n", **options).text(list(paths))
-    return text.select("_metadata.file_name", F.col("value").alias("json_line"))
 
+def read_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Every line of a folder as ``json_line``, with its ``file_path`` and ``modified_at``."""
+    text = spark.read.options(lineSep="\n", **options).text(literal_path(folder))
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    return text.select("_metadata.file_path", modified_at, F.col("value").alias("json_line"))
 
-def parse_lines(lines: DataFrame, schema: StructType = LOG_SCHEMA) -> DataFrame:
+
+def parse_json_lines(lines: DataFrame, names: Sequence[str] = LOG_FIELDS) -> DataFrame:
     """One row per non-blank line: its fields, or nulls and the line itself as ``corrupt_line``."""
-    line = F.col("json_line")
-    parsed = lines.where(~is_blank(line)).withColumn("values", once(json_values(line, schema)))
-    row = sole_object(F.col("values"))
+    line, fields = F.col("json_line"), F.col("fields")
+    parsed = lines.where(~is_blank(line)).withColumn("fields", once(text_fields(line, names)))
     return parsed.select(
-        *(row.getField(name).alias(name) for name in schema.names),
-        F.when(row.isNull(), line).alias("corrupt_line"),
+        *(fields.getField(name).alias(name) for name in names),
+        F.when(fields.isNull(), line).alias(CORRUPT_LINE),
     )
 
 
@@ -34,24 +37,21 @@ def read_json_folder(spark: SparkSession, folder: str, infer: bool = False) -> D
     With ``infer``, a first pass over the files finds further fields and adds them as text
     columns. The rows and their log fields are the same either way.
     """
-    schema = _infer_schema(spark, folder) if infer else LOG_SCHEMA
-    return parse_lines(read_lines(spark, [folder]), schema)
+    further = _further_fields(spark, folder) if infer else []
+    return parse_json_lines(read_lines(spark, folder), [*LOG_FIELDS, *further])
 
 
 def read_parquet_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The log fields of a Parquet folder. A missing field is an error, not a column of nulls."""
-    logs = spark.read.schema(LOG_SCHEMA).parquet(folder)
-    if not spark.read.format("binaryFile").load(folder).isEmpty():
-        stored = spark.read.parquet(folder).schema
+    path = literal_path(folder)
+    if not spark.read.format("binaryFile").load(path).isEmpty():
+        stored = spark.read.parquet(path).schema
         log_part = StructType([field for field in stored if field.name in LOG_FIELDS])
         require_same_columns(log_part, LOG_SCHEMA, folder)
-    return logs.select(*LOG_FIELDS)
+    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_FIELDS)
 
 
-def _infer_schema(spark: SparkSession, folder: str) -> StructType:
-    reader = spark.read.options(columnNameOfCorruptRecord="corrupt_line", **STRICT_JSON)
-    schema = StructType(list(LOG_SCHEMA))
-    for name in reader.json(folder).columns:
-        if name.lower() not in (*LOG_FIELDS, "corrupt_line"):
-            schema.add(name, "string")
-    return schema
+def _further_fields(spark: SparkSession, folder: str) -> list[str]:
+    reader = spark.read.options(columnNameOfCorruptRecord=CORRUPT_LINE, **STRICT_JSON)
+    found = reader.json(literal_path(folder)).columns
+    return [name for name in found if name.lower() not in (*LOG_FIELDS, CORRUPT_LINE)]

@@ -3,128 +3,118 @@
 Spark's file sink keeps a commit log in the folder, and Spark's readers follow it, so files of
 failed attempts are never seen. In a folder without such a log every file counts as committed.
 
-A file is *retired* once all its consumers hold its rows. Retired files are no longer part of the
-zone and are not opened again. They are not deleted here: ``retired_files`` lists them for the
-storage's own clean-up, and all readers cope whether or not that has happened.
+A file is *retired* once all its consumers hold its rows, and is then no longer part of the zone.
+It is not deleted here: ``retired_files`` lists it for whoever looks after the storage, and all
+readers cope whether or not it is still there.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.schemas import LOG_FIELDS, LOG_SCHEMA
-from loglake.sources.folders import parse_lines, read_lines
+from loglake.schemas import LOG_FIELDS, LOG_SCHEMA, no_rows
+from loglake.sources.folders import parse_json_lines, read_lines
+from loglake.sources.outputs import Notes, Output
 from loglake.sources.storage import Storage, join, literal_path
-from loglake.sources.tables import FolderTable, Notes, Table, no_rows
+from loglake.sources.tables import ParquetTable
 
-# The most file names that are handed to one scan. A longer backlog is taken in several steps.
-MAX_FILES_PER_SCAN = 100_000
+# Up to this many file paths, about 100 MB, are sent to every executor.
+MAX_BROADCAST_FILES = 500_000
 
-_FILE_LIST = "path string"
+_FILE_LIST = "file_path string"
 
 
 @dataclass(frozen=True)
-class NewFiles:
-    """Landing files that a table has not taken yet. Commit ``notes`` together with ``logs``."""
+class LandedFiles:
+    """A fixed set of landing files. A consumer writes ``notes`` together with ``logs``."""
 
     logs: DataFrame
     size_bytes: int
-    notes: Notes
+    notes: Notes = field(default_factory=dict)
 
 
 class LandingZone:
     """The committed files of one landing folder, and the record of who has taken which."""
 
-    def __init__(self, spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_SCAN):
+    def __init__(self, spark: SparkSession, path: str, max_broadcast: int = MAX_BROADCAST_FILES):
         self._spark = spark
         self._storage = Storage(spark, path)
-        self._max_files = max_files
+        self._max_broadcast = max_broadcast
         self.path = self._storage.uri
+        self._ledger = f"files taken from {self.path}"
 
     def read(self) -> DataFrame:
-        """The log rows of all committed files that are not retired; a malformed line is all null."""
-        if not self._storage.exists():
-            return no_rows(self._spark, LOG_SCHEMA)
-        if not self._retired().exists:
-            return _logs(read_lines(self._spark, [self.path]))
-        live = self._committed_files().join(self.retired_files(), "path", "left_anti")
-        listed = live.limit(self._max_files + 1).collect()
-        if len(listed) <= self._max_files:
-            return self._read_files([file.path for file in listed])
-        names = self.retired_files().select(F.substring_index("path", "/", -1).alias("file_name"))
-        lines = read_lines(self._spark, [self.path], ignoreMissingFiles="true")
-        return _logs(lines.join(names, "file_name", "left_anti"))
-
-    def new_files_for(self, table: Table) -> Iterator[NewFiles]:
-        """Offer the files committed by now that ``table`` has not taken, in steps of bounded size.
-
-        The list of taken files is written beside the table first, and the notes point to that
-        version of it. Rows and list thus take effect in one commit, wherever the job stops.
+        """The rows of all committed files that are not retired; a malformed line is all null."""
+        if self._storage.exists() and not self._retired().exists:
+            return _logs(self._lines())
+        files = self._open_all_but(self._committed_files(), self.retired_files())
+        return files.logs if files else no_rows(self._spark, LOG_SCHEMA)
+
+    def new_files_for(self, consumer: Output) -> LandedFiles | None:
+        """The files committed by now that ``consumer`` has not taken yet, if there are any.
+
+        The list of these and all earlier files is attached to the consumer, and counts only once
+        its note is written with the rows. Rows and list thus agree wherever the job stops.
         """
         committed = self._committed_files()
-        while True:
-            taken = self._taken_by(table)
-            files = committed.join(taken, "path", "left_anti").limit(self._max_files).collect()
-            if not files:
-                return
-            paths = [file.path for file in files]
-            ledger = FolderTable(self._spark, _ledger_path(table))
-            still_present = taken.join(committed, "path", "left_semi")
-            ledger.replace(still_present.union(self._file_list(paths)).hint("rebalance"))
-            size = sum(file.length for file in files)
-            yield NewFiles(self._read_files(paths), size, {self._ledger_note: ledger.version})
-            if len(files) < self._max_files:
-                return
-
-    def retire(self, consumers: Sequence[Table]) -> None:
-        """Retire exactly the files whose rows every one of ``consumers`` has committed."""
-        progress = {table.path: table.notes.get(self._ledger_note) for table in consumers}
+        files = self._open_all_but(committed, self._taken_by(consumer))
+        if files is None:
+            return None
+        ledger = committed.select("file_path").hint("rebalance")
+        return replace(files, notes=consumer.attach(self._ledger, ledger))
+
+    def retire(self, consumers: Sequence[Output]) -> None:
+        """Retire exactly the files whose rows every one of ``consumers`` holds."""
+        progress = {consumer.path: consumer.notes.get(self._ledger) for consumer in consumers}
         retired = self._retired()
         if all(progress.values()) and progress != retired.notes.get("consumers"):
             taken_by_all = reduce(DataFrame.intersect, map(self._taken_by, consumers))
             retired.replace(taken_by_all, {"consumers": progress})
 
     def retired_files(self) -> DataFrame:
-        """The ``path`` of each retired file. These are safe to delete."""
+        """The ``file_path`` of each retired file, as a URI. No job needs these any more."""
         return self._retired().read(_FILE_LIST)
 
-    @property
-    def _ledger_note(self) -> str:
-        return f"ledger of {self.path}"
-
-    def _retired(self) -> FolderTable:
-        return FolderTable(self._spark, join(self.path, "_retired"))
+    def _retired(self) -> ParquetTable:
+        return ParquetTable(self._spark, join(self.path, "_retired"))
 
-    def _taken_by(self, table: Table) -> DataFrame:
-        """A table that has taken nothing yet starts after the retired files."""
-        version = table.notes.get(self._ledger_note)
-        if version is None:
-            return self.retired_files()
-        return FolderTable(self._spark, _ledger_path(table), version=version).read()
+    def _taken_by(self, consumer: Output) -> DataFrame:
+        """A consumer that has taken nothing yet starts after the retired files."""
+        if self._ledger in consumer.notes:
+            return consumer.attachment(self._ledger, _FILE_LIST)
+        return self.retired_files()
 
     def _committed_files(self) -> DataFrame:
         """The files committed at this moment that still exist. Their content is not read."""
         if not self._storage.exists():
-            return no_rows(self._spark, "path string, length bigint")
+            return no_rows(self._spark, f"{_FILE_LIST}, modified_at timestamp, length bigint")
         reader = self._spark.read.format("binaryFile").option("ignoreMissingFiles", "true")
-        return reader.load(self.path).select("path", "length")
-
-    def _read_files(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self._spark, LOG_SCHEMA)
-        return _logs(read_lines(self._spark, [literal_path(path) for path in paths]))
-
-    def _file_list(self, paths: Sequence[str]) -> DataFrame:
-        return self._spark.createDataFrame(pa.table({"path": paths}))
+        modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+        listing = reader.load(literal_path(self.path))
+        files = listing.select("_metadata.file_path", modified_at, "length")
+        return files.coalesce(self._spark.sparkContext.defaultParallelism)
+
+    def _open_all_but(self, committed: DataFrame, done: DataFrame) -> LandedFiles | None:
+        """Spark skips the files older than the oldest wanted one; a join sorts out the rest."""
+        wanted = committed.join(done, "file_path", "left_anti")
+        count, size, oldest = wanted.agg(
+            F.count("*"), F.sum("length"), F.unix_micros(F.min("modified_at"))
+        ).first()
+        if not count:
+            return None
+        paths = wanted.select("file_path")
+        if count <= self._max_broadcast:
+            paths = F.broadcast(paths)
+        recent = self._lines().where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
+        return LandedFiles(_logs(recent.join(paths, "file_path", "left_semi")), size)
+
+    def _lines(self) -> DataFrame:
+        """The commit log goes on naming files that were cleared away, so those are passed over."""
+        return read_lines(self._spark, self.path, ignoreMissingFiles="true")
 
 
 def _logs(lines: DataFrame) -> DataFrame:
-    return parse_lines(lines).select(*LOG_FIELDS)
-
-
-def _ledger_path(table: Table) -> str:
-    return join(table.path, "_taken_files")
+    return parse_json_lines(lines).select(*LOG_FIELDS)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = "_draft-"
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -16,12 +18,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def draft_name() -> str:
+    """A new name that readers skip, for something that is still being written."""
+    return f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
+
+
 class Storage:
     """One folder of a Hadoop-compatible file system. Names are relative to that folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._hadoop_path(folder)
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(path).toString()
@@ -50,6 +56,20 @@ class Storage:
         """The bytes stored in or below the named path."""
         return self._fs.getContentSummary(self._path(*names)).getLength()
 
+    def last_numbered(self, pattern: str) -> int:
+        """The last of the names ``pattern.format(1)``, ``pattern.format(2)``, ..., or 0.
+
+        The numbers must have no gaps. Growing and shrinking strides then find the last one in a
+        few probes, where a listing would slow down with every name that is added.
+        """
+        number, stride = 0, 1
+        while stride:
+            if self.exists(pattern.format(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(name))
@@ -58,26 +78,35 @@ class Storage:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
-        target = self._path(name)
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that does not exist yet."""
+        stream = self._fs.create(self._path(name), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(target.toString())
+
+    def make_folder(self, name: str) -> None:
+        """Create a folder unless it exists."""
+        self._fs.mkdirs(self._path(name))
 
     def make_temporary_folder(self, name: str) -> str:
         """Create a folder that did not exist before; it is cleared away when the JVM exits."""
-        path = self._path(name)
-        if self._fs.exists(path):
-            raise FileExistsError(path.toString())
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-        return path.toString()
+        if self.exists(name):
+            raise FileExistsError(join(self.uri, name))
+        self.make_folder(name)
+        self._fs.deleteOnExit(self._path(name))
+        return join(self.uri, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or folder, in one step, a name that is still free."""
+        source, target = self._path(old), self._path(new)
+        if self._fs.exists(target):
+            raise FileExistsError(join(self.uri, new))
+        # If another job has just made the target folder, Hadoop puts the source inside it.
+        if not self._fs.rename(source, target) or self.exists(new, source.getName()):
+            error = FileExistsError if self._fs.exists(target) else OSError
+            raise error(f"could not rename {join(self.uri, old)} to {new}")
 
     def _path(self, *names: str):
         return self._hadoop_path(join(self.uri, *names))

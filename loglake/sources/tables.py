@@ -1,9 +1,9 @@
-"""Tables addressed by path, whose changes appear completely or not at all.
+"""Columnar tables addressed by path, whose changes appear completely or not at all.
 
-Spark's plain writer cannot promise that: a failed append may leave some of its files, and an
-overwrite destroys the old rows before the new ones exist. ``FolderTable`` therefore lets Spark
-write every change to a new folder, and then publishes a small list of the folders that now make
-up the table. ``DeltaTable`` offers the same operations where Delta Lake is installed.
+Delta Lake gives that guarantee, and ``DeltaTable`` uses it where it is installed. Spark's plain
+writer does not: a failed append may leave some of its files, and an overwrite destroys the old
+rows before the new ones exist. ``ParquetTable`` is the stand-in for clusters without Delta. Spark
+writes each change to a new folder, and a small file then names the folders that are current.
 
 Neither ever deletes a file, so a reader that is under way is never disturbed.
 """
@@ -12,7 +12,6 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -20,31 +19,26 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglake.schemas import require_same_columns
-from loglake.sources.storage import Storage, join, literal_path
+from loglake.schemas import no_rows, require_same_columns
+from loglake.sources.outputs import ConcurrentChangeError, Notes, Output
+from loglake.sources.storage import Storage, draft_name, join, literal_path
 
-Notes = Mapping[str, Any]
+TABLE_FORMATS = ("parquet", "delta")
 
+_VERSIONS_FOLDER = "_versions"
+_VERSION_FILE = _VERSIONS_FOLDER + "/{:010d}.json"
+_WRITE_FOLDER = "write=v{:010d}"
+_DELTA_LOG = "_delta_log"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another job changed the table after it was opened. Nothing was changed; run again."""
+class Table(Output, ABC):
+    """A table as of the moment it was opened, plus the changes made through this object."""
 
-
-class Table(ABC):
-    """A table as of the moment it was opened, plus the changes made through this object.
-
-    ``notes`` are small JSON facts, such as the last delivery applied. They are committed together
-    with the rows, which is what lets a job resume without doing its work twice.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        super().__init__(spark, path)
         self.partition_by = partition_by
         self.schema: StructType | None = None
-        self.notes: Notes = {}
 
     @property
     def exists(self) -> bool:
@@ -77,6 +71,10 @@ class Table(ABC):
     ) -> None:
         """Make ``rows`` the content of the given partitions, and rewrite no other."""
 
+    @abstractmethod
+    def consolidate(self, target_bytes: int) -> None:
+        """Merge the small files that frequent appends leave behind. No row changes."""
+
     @abstractmethod
     def _read(self) -> DataFrame:
         """The rows of a table that exists."""
@@ -91,60 +89,29 @@ class Table(ABC):
         return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
 
 
-@dataclass(frozen=True)
-class Increment:
-    """Names one piece of input, so that a table can tell whether it holds it already."""
-
-    source: str
-    number: int = 0
-
-    @property
-    def note(self) -> Notes:
-        """The note to commit with the increment's rows."""
-        return {f"applied {self.source}": self.number}
-
-    def is_in(self, table: Table) -> bool:
-        """Whether this increment, or a later one of the same source, was committed."""
-        return all(table.notes.get(key, -1) >= number for key, number in self.note.items())
-
-
-class FolderTable(Table):
-    """A table in one of Spark's file formats: ``_versions/N.json`` lists its current folders.
-
-    ``file_format`` and ``partition_by`` apply when the table is created. ``version`` opens an
-    earlier state for reading, 0 being the absent table.
-    """
+class ParquetTable(Table):
+    """Parquet folders, of which the latest file in ``_versions`` names the current ones."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        partition_by: str | None = None,
-        version: int | None = None,
-    ):
-        self._storage = Storage(spark, path)
-        super().__init__(spark, self._storage.uri, partition_by)
-        self.file_format = file_format
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        super().__init__(spark, path, partition_by)
         self.folders: list[str] = []
         self.adopted: list[str] = []
-        self.version = self._latest_version() if version is None else version
+        self.version = self._storage.last_numbered(_VERSION_FILE)
         if self.version:
-            self._load(json.loads(self._storage.read_text(_version_file(self.version))))
+            self._load(json.loads(self._storage.read_text(_VERSION_FILE.format(self.version))))
 
     def adopt(self, files: str) -> None:
         """Create the table from existing unpartitioned files, which stay where they are."""
         if self.exists or self.partition_by:
             raise ValueError("only a new, unpartitioned table can adopt files")
         location = Storage(self.spark, files).uri
-        schema = self.spark.read.format(self.file_format).load(literal_path(location)).schema
-        self._commit(schema, [], [location], None)
+        self._commit(self.spark.read.parquet(literal_path(location)).schema, [], [location], None)
 
     def partitions(self) -> set[str]:
-        return {partition_of(folder) for folder in self.folders} - {None}
+        return {_partition_of(folder) for folder in self.folders} - {None}
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self.replace_folders((), rows, notes)
+        self._commit(rows.schema, self.folders + self._write(rows), self.adopted, notes)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self._commit(rows.schema, self._write(rows), [], notes)
@@ -155,35 +122,33 @@ class FolderTable(Table):
         if self.partition_by is None:
             raise ValueError(f"{self.path} is not partitioned")
         written = self._write(rows)
-        if strays := {partition_of(folder) for folder in written} - set(values):
+        if strays := {_partition_of(folder) for folder in written} - set(values):
             raise ValueError(f"rows lie outside the partitions being replaced: {strays}")
-        kept = [folder for folder in self.folders if partition_of(folder) not in values]
+        kept = [folder for folder in self.folders if _partition_of(folder) not in values]
         self._commit(rows.schema, kept + written, [], notes)
 
-    def replace_folders(
-        self, folders: Collection[str], rows: DataFrame, notes: Notes | None = None
-    ) -> None:
-        """Put ``rows`` in the place of some of the table's folders."""
-        kept = [folder for folder in self.folders if folder not in folders]
-        self._commit(rows.schema, kept + self._write(rows), self.adopted, notes)
-
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some of the table's folders."""
-        return self._scan([join(self.path, folder) for folder in folders])
-
-    def folder_size(self, folder: str) -> int:
-        """The bytes in one of the table's folders."""
-        return self._storage.size(folder)
+    def consolidate(self, target_bytes: int) -> None:
+        """Large folders, and small ones that are alone in their partition, are not rewritten."""
+        small: dict[str | None, list[str]] = {}
+        for folder in self.folders:
+            if self._storage.size(folder) < target_bytes:
+                small.setdefault(_partition_of(folder), []).append(folder)
+        crowded = {folder for group in small.values() if len(group) > 1 for folder in group}
+        if crowded:
+            rows = self._scan([join(self.path, folder) for folder in crowded]).hint("rebalance")
+            kept = [folder for folder in self.folders if folder not in crowded]
+            self._commit(rows.schema, kept + self._write(rows), self.adopted, None)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, whose space can be reclaimed."""
-        written = [
+        """The folders of replaced or failed writes, which the table no longer needs."""
+        in_progress = _WRITE_FOLDER.format(self.version + 1)
+        written = {
             folder
             for name in self._storage.subfolders()
-            if name.startswith("write=") and name < _write_prefix(self.version + 1)
+            if _WRITE_FOLDER.format(0) < name < in_progress
             for folder in self._folders_of(name) or [name]
-        ]
-        return [join(self.path, folder) for folder in sorted(set(written) - set(self.folders))]
+        }
+        return [join(self.path, folder) for folder in sorted(written - set(self.folders))]
 
     def _read(self) -> DataFrame:
         return self._scan(self.adopted + [join(self.path, folder) for folder in self.folders])
@@ -191,15 +156,14 @@ class FolderTable(Table):
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", self.path)
-        return reader.load([literal_path(path) for path in paths]).select(*self.schema.names)
+        return reader.parquet(*map(literal_path, paths)).select(*self.schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = f"{_write_prefix(self.version + 1)}-{uuid.uuid4().hex[:12]}"
-        writer = self._writer(rows).format(self.file_format).option("timeZone", "UTC")
-        writer.save(join(self.path, name))
+        name = f"{_WRITE_FOLDER.format(self.version + 1)}-{uuid.uuid4().hex[:12]}"
+        self._writer(rows).parquet(join(self.path, name))
         return self._folders_of(name)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -211,38 +175,28 @@ class FolderTable(Table):
         self, schema: StructType, folders: list[str], adopted: list[str], notes: Notes | None
     ) -> None:
         state = {
-            "format": self.file_format,
             "schema": (self.schema or schema.toNullable()).jsonValue(),
             "partition_by": self.partition_by,
             "folders": folders,
             "adopted": adopted,
             "notes": {**self.notes, **(notes or {})},
         }
+        draft = join(_VERSIONS_FOLDER, draft_name())
+        self._storage.write_text(draft, json.dumps(state))
         try:
-            self._storage.publish_text(_version_file(self.version + 1), json.dumps(state))
+            self._storage.rename(draft, _VERSION_FILE.format(self.version + 1))
         except FileExistsError as error:
-            raise ConcurrentChangeError(f"{self.path} was changed by another job") from error
+            raise ConcurrentChangeError(f"another job has changed {self.path}") from error
         self.version += 1
         self._load(state)
 
     def _load(self, state: Mapping[str, Any]) -> None:
-        self.file_format = state["format"]
         self.schema = StructType.fromJson(state["schema"])
         self.partition_by = state["partition_by"]
         self.folders = state["folders"]
         self.adopted = state["adopted"]
         self.notes = state["notes"]
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so growing and shrinking strides find the last without a listing."""
-        version, stride = 0, 1
-        while stride:
-            if self._storage.exists(_version_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        return version
-
 
 class DeltaTable(Table):
     """A Delta Lake table; the session must have Delta's connector and SQL extension.
@@ -251,14 +205,13 @@ class DeltaTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
-        storage = Storage(spark, path)
-        super().__init__(spark, storage.uri, partition_by)
-        if storage.exists("_delta_log"):
-            name = "delta.`" + self.path.replace("`", "``") + "`"
+        super().__init__(spark, path, partition_by)
+        self._sql_name = "delta.`" + self.path.replace("`", "``") + "`"
+        if self._storage.exists(_DELTA_LOG):
             self.schema = self._read().schema
-            detail = spark.sql(f"DESCRIBE DETAIL {name}").first()
+            detail = spark.sql(f"DESCRIBE DETAIL {self._sql_name}").first()
             self.partition_by = next(iter(detail.partitionColumns), None)
-            history = spark.sql(f"DESCRIBE HISTORY {name}")
+            history = spark.sql(f"DESCRIBE HISTORY {self._sql_name}")
             ours = history.where(F.col("userMetadata").startswith('{"loglake"'))
             if latest := ours.orderBy(F.desc("version")).first():
                 self.notes = json.loads(latest.userMetadata)["loglake"]
@@ -280,6 +233,10 @@ class DeltaTable(Table):
         condition = f"{self.partition_by} IN ({listed})" if values else "false"
         self._save(rows, "overwrite", notes, replaceWhere=condition)
 
+    def consolidate(self, target_bytes: int) -> None:
+        """Delta takes its file size from its own settings."""
+        self.spark.sql(f"OPTIMIZE {self._sql_name}")
+
     def _read(self) -> DataFrame:
         return self.spark.read.format("delta").load(self.path)
 
@@ -292,31 +249,23 @@ class DeltaTable(Table):
 
 
 def open_table(
-    spark: SparkSession, path: str, file_format: str = "parquet", partition_by: str | None = None
+    spark: SparkSession, path: str, table_format: str = "parquet", partition_by: str | None = None
 ) -> Table:
     """The table at ``path``. Format and partitioning matter only if it is yet to be created."""
-    storage = Storage(spark, path)
-    if storage.exists("_delta_log") or (file_format == "delta" and not storage.exists("_versions")):
-        return DeltaTable(spark, path, partition_by)
-    return FolderTable(spark, path, file_format, partition_by)
+    if table_format not in TABLE_FORMATS:
+        raise ValueError(f"a table's format is one of {TABLE_FORMATS}, not {table_format!r}")
+    kind = DeltaTable if (format_at(spark, path) or table_format) == "delta" else ParquetTable
+    return kind(spark, path, partition_by)
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the planner knows to be empty, so joins and unions with it vanish."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).limit(0)
+def format_at(spark: SparkSession, path: str) -> str | None:
+    """The format of the table at ``path``, or None if there is no table."""
+    storage = Storage(spark, path)
+    if storage.exists(_DELTA_LOG):
+        return "delta"
+    return "parquet" if storage.exists(_VERSIONS_FOLDER) else None
 
 
-def partition_of(folder: str) -> str | None:
-    """The partition value of a ``FolderTable`` folder, or None if it has none."""
+def _partition_of(folder: str) -> str | None:
     value = folder.partition("/")[2].partition("=")[2]
     return unquote(value) if value and value != _NULL_PARTITION else None
-
-
-def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
-
-
-def _write_prefix(version: int) -> str:
-    return f"write=v{version:010d}"

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglake.functions.time import LATENESS, MICROS, WINDOW, slot_end_micros
 from loglake.layout import StreamOutput
-from loglake.operators.counts import window_metric_counts
+from loglake.operators.counts import side_by_side, window_metric_counts
 from loglake.operators.records import parse_records, timed
 from loglake.schemas import TOPIC_POSITION
 from loglake.session import cached
-from loglake.sources.tables import FolderTable, Increment
+from loglake.sources.outputs import Notes, RunFolder
 from loglake.sources.topics import Topic
-from loglake.streaming.runner import for_each_delivery
+from loglake.streaming.runner import append_each_delivery
 
 LATE_SCHEMA = (
     "partition_id bigint, msg_offset bigint, event_time timestamp, ip string, agent string, "
@@ -28,37 +28,29 @@ def start_late_records(
     every: int | None = None,
     lateness: int = LATENESS,
 ) -> list[StreamingQuery]:
-    """Append to a table each record whose window had closed before its delivery.
+    """Append to a side folder each record whose window had closed before its delivery.
 
     Spark does not expose the rows that it drops, so this stream follows the same rule with a
-    watermark of its own, which is committed together with the late rows. It finds exactly the
-    rows that the window metrics drop when both streams see the same deliveries.
+    watermark of its own, which is published together with the late rows. It finds exactly the
+    rows that the window metrics drop when both streams run once for each delivery.
     """
 
-    def save(events: DataFrame, delivery: Increment) -> None:
-        table = FolderTable(events.sparkSession, output.path)
-        if delivery.is_in(table):
-            return
-        watermark = F.lit(table.notes.get(_WATERMARK)).cast("bigint")
+    def save_late(folder: RunFolder, events: DataFrame, notes: Notes) -> None:
+        watermark = F.lit(folder.notes.get(_WATERMARK)).cast("bigint")
         candidate = F.unix_micros(F.max("event_time")) - lateness * MICROS
         with cached(events):
             (advanced,) = events.agg(F.greatest(watermark, candidate)).first()
             late = events.where(slot_end_micros("event_time", WINDOW) <= watermark)
             stamped = late.withColumn("watermark", F.timestamp_micros(watermark))
-            table.append(stamped, {**delivery.note, _WATERMARK: advanced})
+            folder.append(stamped, {**notes, _WATERMARK: advanced})
 
     logs = timed(parse_records(topic.stream(spark), keep=TOPIC_POSITION))
     events = logs.select(*TOPIC_POSITION, "event_time", "ip", "agent")
-    return [for_each_delivery(events, output.checkpoint, save, every)]
+    return [append_each_delivery(events, output, save_late, every)]
 
 
 def corrected_window_metrics(written: DataFrame, late: DataFrame) -> DataFrame:
     """Add saved late records to the stacked window metrics, without recounting any history."""
-    zero = F.lit(0).cast("bigint")
-    on_time = written.withColumns({"on_time": F.col("count"), "late": zero})
-    missed = window_metric_counts(late).withColumns({"on_time": zero, "late": F.col("count")})
-    return (
-        on_time.unionByName(missed)
-        .groupBy("metric", "window", "label")
-        .agg(*(F.sum(name).alias(name) for name in ("on_time", "late", "count")))
-    )
+    parts = {"on_time": written, "late": window_metric_counts(late)}
+    both = side_by_side(parts, ["metric", "window", "label"])
+    return both.withColumn("count", F.col("on_time") + F.col("late"))

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglake.layout import StreamOutput
+from loglake.operators.cleaning import possible_matches
 from loglake.operators.records import parse_records
 from loglake.schemas import TOPIC_POSITION
-from loglake.sources.storage import join
-from loglake.sources.tables import FolderTable, Increment
+from loglake.session import cached
+from loglake.sources.outputs import Notes, RunFolder
 from loglake.sources.topics import Topic
-from loglake.streaming.runner import for_each_delivery
+from loglake.streaming.runner import append_each_delivery
 
 ANNOUNCEMENT_SCHEMA = "ip string, first_arrival timestamp, agent string"
 _ARRIVAL_ORDER = ("broker_time", *TOPIC_POSITION)
+_ADDRESSES = "ip string"
+_HISTORY = "addresses in history"
 
 
 def start_new_addresses(
@@ -23,23 +26,22 @@ def start_new_addresses(
     history: DataFrame,
     every: int | None = None,
 ) -> list[StreamingQuery]:
-    """Append to a table, once, the first record of each address that ``history`` lacks.
+    """Append to a folder, once, the first record of each address that ``history`` lacks.
 
     History is scanned only at the first start, for its distinct addresses. From then on, those
-    and the table of announcements itself are the stream's memory.
+    and the folder of announcements itself are the stream's memory.
     """
-    known = FolderTable(spark, join(output.path, "_known"))
-    if not known.exists:
-        known.append(history.select("ip").dropna().distinct())
+    folder = RunFolder(spark, output.path)
+    if _HISTORY not in folder.notes:
+        folder.append(None, folder.attach(_HISTORY, history.select("ip").dropna().distinct()))
+    logs = parse_records(topic.stream(spark), keep=_ARRIVAL_ORDER).where(F.col("ip").isNotNull())
+    return [append_each_delivery(logs.drop("timestamp"), output, _announce, every)]
 
-    def announce(logs: DataFrame, delivery: Increment) -> None:
-        table = FolderTable(logs.sparkSession, output.path)
-        if not delivery.is_in(table):
-            seen = known.read().union(table.read(ANNOUNCEMENT_SCHEMA).select("ip"))
-            table.append(_first_records(logs).join(seen, "ip", "left_anti"), delivery.note)
 
-    logs = parse_records(topic.stream(spark), keep=_ARRIVAL_ORDER).where(F.col("ip").isNotNull())
-    return [for_each_delivery(logs.drop("timestamp"), output.checkpoint, announce, every)]
+def _announce(folder: RunFolder, logs: DataFrame, notes: Notes) -> None:
+    seen = folder.attachment(_HISTORY, _ADDRESSES).union(folder.read(_ADDRESSES))
+    with cached(_first_records(logs)) as arrivals:
+        folder.append(arrivals.join(possible_matches(seen, arrivals), "ip", "left_anti"), notes)
 
 
 def _first_records(logs: DataFrame) -> DataFrame:

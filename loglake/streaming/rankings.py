@@ -7,12 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from loglake.layout import StreamOutput
 from loglake.operators.counts import count_by_window
 from loglake.operators.ranking import top_by_count
-from loglake.operators.records import parse_records, sightings
+from loglake.operators.records import parse_records, sightings, watermarked
 from loglake.session import cached
-from loglake.sources.tables import FolderTable, Increment
+from loglake.sources.outputs import Notes, RunFolder
 from loglake.sources.topics import Topic
-from loglake.streaming.runner import for_each_delivery
-from loglake.streaming.window_metrics import watermarked
+from loglake.streaming.runner import append_each_delivery
 
 RANKING_SCHEMA = "window_start timestamp, rank int, ip string, count bigint, window_total bigint"
 
@@ -20,22 +19,20 @@ RANKING_SCHEMA = "window_start timestamp, rank int, ip string, count bigint, win
 def start_window_rankings(
     spark: SparkSession, topic: Topic, output: StreamOutput, every: int | None = None, top: int = 3
 ) -> list[StreamingQuery]:
-    """Append the ``top`` addresses of each closed 10-minute window to a table, once.
+    """Append the ``top`` addresses of each closed 10-minute window to a folder, once.
 
     All counts of a window leave the stream's state in the same delivery, so they can be ranked
     there as an ordinary batch, and no state row has to hold a whole window.
     """
 
-    def publish(closed: DataFrame, delivery: Increment) -> None:
-        table = FolderTable(closed.sparkSession, output.path)
+    def publish(folder: RunFolder, closed: DataFrame, notes: Notes) -> None:
         with cached(closed):
             # Spark saves the stream's state only when the delivery is read to its end.
-            if closed.count() and not delivery.is_in(table):
+            if closed.count():
                 ranked = top_by_count(closed, "window_start", "ip", top)
                 total = F.col("total").alias("window_total")
-                ranking = ranked.select("window_start", "rank", "ip", "count", total)
-                table.append(ranking, delivery.note)
+                folder.append(ranked.select("window_start", "rank", "ip", "count", total), notes)
 
     counts = count_by_window(watermarked(sightings(parse_records(topic.stream(spark)))), "ip")
     flat = counts.select(F.col("window.start").alias("window_start"), "ip", "count")
-    return [for_each_delivery(flat, output.checkpoint, publish, every)]
+    return [append_each_delivery(flat, output, publish, every)]

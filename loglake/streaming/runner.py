@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglake.layout import StreamOutput
+from loglake.sources.outputs import Increment, Notes, RunFolder
 from loglake.sources.storage import Storage
-from loglake.sources.tables import Increment
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +26,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Merge sessions before the shuffle, so that a busy address sends few rows to its task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -42,7 +44,11 @@ _starting = Lock()
 
 
 def append_to_folder(
-    rows: DataFrame, output: StreamOutput, file_format: str, every: int | None = None, **options: str
+    rows: DataFrame,
+    output: StreamOutput,
+    file_format: str,
+    every: int | None = None,
+    **options: str | int,
 ) -> StreamingQuery:
     """Append a stream's rows to a folder, each exactly once across restarts."""
     writer = rows.writeStream.format(file_format).options(path=output.path, **options)
@@ -54,13 +60,38 @@ def for_each_delivery(
     checkpoint: str,
     handle: Callable[[DataFrame, Increment], object],
     every: int | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each delivery to ``handle``. After a crash the last one comes again, named the same."""
 
-    def handle_batch(delivery: DataFrame, batch_id: int) -> None:
-        handle(delivery, Increment("stream", batch_id))
+    def handle_batch(delivered: DataFrame, batch_id: int) -> None:
+        handle(delivered, Increment("stream", batch_id))
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+    return _start(rows.sparkSession, writer, checkpoint, every)
+
+
+def append_each_delivery(
+    rows: DataFrame,
+    output: StreamOutput,
+    append: Callable[[RunFolder, DataFrame, Notes], None] = RunFolder.append,
+    every: int | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Let ``append`` add what it makes of each delivery to a ``RunFolder``, exactly once.
+
+    It is given the folder, the delivery's rows, and the notes that it must write with its result.
+    """
+
+    def handle(delivered: DataFrame, delivery: Increment) -> None:
+        folder = RunFolder(delivered.sparkSession, output.path)
+        if delivery.is_in(folder):
+            # Spark saves a stream's state only when the delivery is read to its end.
+            delivered.write.format("noop").mode("append").save()
+        else:
+            append(folder, delivered, delivery.note)
 
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle_batch), checkpoint, every)
+    return for_each_delivery(rows, output.checkpoint, handle, every, output_mode)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

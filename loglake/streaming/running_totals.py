@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglake.functions.time import as_utc
 from loglake.layout import StreamOutput
+from loglake.operators.counts import side_by_side
 from loglake.operators.records import parse_records, with_day, with_event_time
 from loglake.operators.upsert import AggregateTable
+from loglake.sources.outputs import Increment
 from loglake.sources.storage import join
-from loglake.sources.tables import FolderTable, Increment
+from loglake.sources.tables import ParquetTable
 from loglake.sources.topics import Topic
 from loglake.streaming.runner import for_each_delivery
 
@@ -54,7 +56,7 @@ def start_serving_view(
     """
     cutoff = as_utc(cutoff)
     before_cutoff = F.col("event_time") < F.lit(cutoff)
-    batch = FolderTable(spark, join(output.path, "batch"))
+    batch = ParquetTable(spark, join(output.path, "batch"))
     if not batch.exists:
         past = with_day(history).where((F.col("day") <= str(cutoff.date())) & before_cutoff)
         batch.append(past.groupBy(*_SERVED_KEYS).count(), {"cutoff": cutoff.isoformat()})
@@ -72,10 +74,7 @@ def start_serving_view(
 
 def read_serving_view(spark: SparkSession, path: str) -> DataFrame:
     """Per day and agent: ``batch_count``, ``stream_count`` and their sum, ``count``."""
-    batch = FolderTable(spark, join(path, "batch")).read()
+    batch = ParquetTable(spark, join(path, "batch")).read()
     live = AggregateTable(spark, join(path, "stream")).read(_SERVED_SCHEMA)
-    both = batch.withColumn("batch_count", F.col("count")).unionByName(
-        live.withColumn("stream_count", F.col("count")), allowMissingColumns=True
-    )
-    sums = (F.zeroifnull(F.sum(n)).alias(n) for n in ("batch_count", "stream_count", "count"))
-    return both.groupBy(*_SERVED_KEYS).agg(*sums)
+    both = side_by_side({"batch_count": batch, "stream_count": live}, _SERVED_KEYS)
+    return both.withColumn("count", F.col("batch_count") + F.col("stream_count"))

@@ -14,14 +14,12 @@ from loglake.analytics.sessions import SESSION_GAP
 from loglake.functions.sketches import address_sketch
 from loglake.functions.time import DAY, HOUR, MINUTE, WINDOW, duration, utc_day
 from loglake.layout import StreamOutput
-from loglake.operators.cleaning import drop_incomplete
 from loglake.operators.counts import count_by_window, flatten_window
-from loglake.operators.records import parse_records, sightings
-from loglake.schemas import LOG_FIELDS, LOG_SCHEMA
-from loglake.sources.tables import no_rows
+from loglake.operators.records import parse_records, sightings, watermarked
+from loglake.operators.verdicts import with_sender
+from loglake.schemas import LOG_SCHEMA, no_rows
 from loglake.sources.topics import Topic
 from loglake.streaming.runner import append_to_folder
-from loglake.streaming.window_metrics import watermarked
 
 View = Callable[[DataFrame], DataFrame]
 
@@ -64,13 +62,6 @@ def hourly_agent_rollup(logs: DataFrame) -> DataFrame:
     )
 
 
-def clean_records(logs: DataFrame) -> DataFrame:
-    """Complete records without resends. Each is remembered until the watermark passes it."""
-    # The texts decide the event time, so adding it to the key only serves to let state expire.
-    unique = watermarked(drop_incomplete(logs)).dropDuplicates([*LOG_FIELDS, "event_time"])
-    return unique.select(*LOG_FIELDS)
-
-
 def sessions(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each address's sessions, which end after more than ``gap`` idle seconds."""
     return (
@@ -106,3 +97,14 @@ def distinct_ip_estimates(logs: DataFrame) -> DataFrame:
         )
         .select(F.col("window.start").alias("window_start"), "count", "approx_ips")
     )
+
+
+def sender_counts(logs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each 10-minute window's connections and addresses, split into robots, people and unknown."""
+    # Counting per address first leaves the join one row per window, however busy the address is.
+    return (
+        with_sender(count_by_window(watermarked(logs), "ip"), labels)
+        .groupBy("window", "sender")
+        .agg(F.sum("count").alias("count"), F.count("ip").alias("ips"))
+        .select(F.col("window.start").alias("window_start"), "sender", "count", "ips")
+    )

@@ -4,63 +4,42 @@ A window is written once, when the greatest event time seen is ``LATENESS`` past
 then forgotten. Later records for it are dropped; ``late_records`` can save them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loglake.functions.time import LATENESS, WINDOW, duration
-from loglake.layout import Lake, StreamOutput
-from loglake.operators.counts import METRIC_KEYS, count_by_window, stack_metrics
-from loglake.operators.records import parse_records, timed, with_day
+from loglake.functions.time import LATENESS, WINDOW
+from loglake.jobs.metrics import STREAMING
+from loglake.layout import Lake
+from loglake.operators.counts import METRIC_KEYS, count_by_window
+from loglake.operators.records import parse_records, watermarked, with_day
 from loglake.sources.topics import Topic
 from loglake.streaming.runner import append_to_folder
 
 
-def watermarked(logs: DataFrame, lateness: int = LATENESS) -> DataFrame:
-    """The rows that have an event time, with a watermark that trails the greatest of them."""
-    return timed(logs).withWatermark("event_time", duration(lateness))
-
-
 def start_window_metrics(
     spark: SparkSession,
     topic: Topic,
     lake: Lake,
     every: int | None = None,
-    metrics: Iterable[str] = METRIC_KEYS,
+    metrics: Mapping[str, str] = METRIC_KEYS,
     size: int = WINDOW,
     lateness: int = LATENESS,
 ) -> list[StreamingQuery]:
     """Append closed windows to the JSON folders ``metrics/streaming/<metric>``.
 
-    Each metric is a query with its own checkpoint, so one can be rebuilt without the others.
-    ``daily`` is each window's total, labelled with its day.
+    ``metrics`` names each folder and the column that it counts by. Each is a query with its own
+    checkpoint, so one can be added or rebuilt without the others. ``daily`` is each window's
+    total, labelled with its day.
     """
     events = with_day(watermarked(parse_records(topic.stream(spark)), lateness))
     return [
         append_to_folder(
-            count_by_window(events, METRIC_KEYS[metric], size=size),
-            _output(lake, metric),
+            count_by_window(events, key, size=size),
+            lake.stream_output("metrics", STREAMING, metric),
             "json",
             every,
         )
-        for metric in metrics
+        for metric, key in metrics.items()
     ]
-
-
-def read_window_metric(spark: SparkSession, lake: Lake, metric: str) -> DataFrame:
-    """What one metric has written: nested ``window``, the metric's key and ``count``."""
-    schema = (
-        f"window struct<start: timestamp, end: timestamp>, {METRIC_KEYS[metric]} string, "
-        "count bigint"
-    )
-    return spark.read.schema(schema).json(_output(lake, metric).path)
-
-
-def read_window_metrics(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All three metrics, stacked by ``metric`` and ``label``."""
-    return stack_metrics({name: read_window_metric(spark, lake, name) for name in METRIC_KEYS})
-
-
-def _output(lake: Lake, metric: str) -> StreamOutput:
-    return lake.stream_output("metrics", "streaming", metric)
