@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loglake.functions.addresses import canonical_ip
 from loglake.functions.time import monday_of, utc_date
+from loglake.operators.joins import look_up
 from loglake.operators.ranking import top_by_count
 from loglake.operators.records import sightings
 from loglake.schemas import LOG_FIELDS
@@ -97,8 +98,10 @@ def spelling_variants(logs: DataFrame) -> DataFrame:
     counts = logs.groupBy("ip").count()
     spellings = materialize(counts.withColumn("canonical_ip", canonical_ip(F.col("ip"))))
     totals = spellings.groupBy("canonical_ip").agg(F.sum("count").alias("canonical_count"))
-    variants = spellings.where(F.col("ip") != F.col("canonical_ip")).join(totals, "canonical_ip")
-    return variants.select("ip", "canonical_ip", "count", "canonical_count")
+    variants = spellings.where(F.col("ip") != F.col("canonical_ip"))
+    return look_up(variants, totals, "canonical_ip").select(
+        "ip", "canonical_ip", "count", "canonical_count"
+    )
 
 
 def daily_loads(logs: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loglake.functions.agents import agent_major, agent_product
 from loglake.functions.time import utc_date
-from loglake.operators.counts import side_by_side
 from loglake.operators.records import sightings, timed, with_event_time
 
 # The levels of the cube, in the order of Spark's grouping ids.
@@ -112,9 +111,13 @@ def mix_drift(logs: DataFrame) -> DataFrame:
     ``drift`` is the share of connections that would have to change their agent to make the two
     mixes equal: 0 for the same mix, 1 if no agent occurs on both days.
     """
-    counts = _daily_agent_counts(logs)
-    shifted = counts.withColumn("date", F.date_add("date", 1))
-    pairs = side_by_side({"today": counts, "before": shifted}, ["date", "agent"])
+    count, days_ago = F.col("count"), F.col("days_ago")
+    pairs = (
+        _daily_agent_counts(logs)
+        .withColumn("days_ago", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_add("date", days_ago).alias("date"), "agent")
+        .agg(F.sum(count * (1 - days_ago)).alias("today"), F.sum(count * days_ago).alias("before"))
+    )
     today, before = F.col("today"), F.col("before")
     totals = (
         pairs.groupBy("date")

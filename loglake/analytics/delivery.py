@@ -16,6 +16,7 @@ from loglake.functions.time import (
     slot_of,
     slot_start,
 )
+from loglake.operators.joins import look_up
 from loglake.operators.ordering import rows_after_gaps, with_max_before
 from loglake.operators.ranking import exact_percentiles
 from loglake.operators.records import parse_records, sightings, timed
@@ -137,9 +138,9 @@ def resend_delays(records: DataFrame, bounds: Sequence[int] = RESEND_DELAYS) ->
     delay = F.col("arrival") - F.col("first")
     within = F.coalesce(*(F.when(delay <= bound * MICROS, bound) for bound in sorted(bounds)))
     return (
-        arrivals.join(resent, "value")
+        look_up(arrivals, resent, "value")
+        .where((delay > 0) | (F.col("count") > 1))
         .withColumn("resends", F.col("count") - (delay == 0).cast("int"))
-        .where(F.col("resends") > 0)
         .groupBy(within.alias("within_seconds"))
         .agg(F.sum("resends").alias("resends"), F.count_distinct("value").alias("payloads"))
     )

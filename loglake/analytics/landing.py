@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from loglake.functions.json_lines import field_types
 from loglake.functions.time import HOUR, slot_of, utc_day
 from loglake.operators.ordering import with_sum_before
-from loglake.schemas import LOG_FIELDS
 
 # The files of one hour are numbered in this many independent shards.
 _SHARDS = 256
@@ -22,7 +21,9 @@ def field_census(lines: DataFrame) -> DataFrame:
     Lines that are not a complete object are ignored. Of a repeated name, the first value counts.
     """
     return (
-        lines.select("file_name", F.inline(field_types(F.col("json_line"), usual=LOG_FIELDS)))
+        lines.withColumn("fields", field_types(F.col("json_line")))
+        .select("file_name", F.inline_outer("fields"))
+        .where(F.col("field").isNotNull())
         .groupBy("field", "json_type")
         .agg(F.count("*").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
     )

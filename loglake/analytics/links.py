@@ -1,10 +1,11 @@
 """Addresses that belong together: by shared agents, or by being active at the same times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.time import MINUTE, slot_of
 from loglake.operators.components import connected_components
+from loglake.operators.joins import look_up
 from loglake.operators.records import sightings
 from loglake.operators.similarity import similar_sets
 from loglake.session import materialize
@@ -27,16 +28,20 @@ def linked_groups(logs: DataFrame, max_ips: int = 5) -> DataFrame:
     An agent is rare if at most ``max_ips`` addresses use it. Each of them is linked to the
     smallest, which connects them just as well as all their pairs would.
     """
-    uses = _agent_uses(logs)
-    rare = (
-        uses.groupBy("agent")
-        .agg(F.count("*").alias("ips"), F.min("ip").alias("anchor"))
-        .where(F.col("ips").between(2, max_ips))
+    by_agent = Window.partitionBy("agent")
+    # One address too many proves that an agent is not rare. Spark applies this limit before the
+    # shuffle, so a popular agent's addresses never come together.
+    links = (
+        _agent_uses(logs)
+        .withColumn("place", F.row_number().over(by_agent.orderBy("ip")))
+        .where(F.col("place") <= max_ips + 1)
+        .withColumns({"ips": F.count("*").over(by_agent), "anchor": F.min("ip").over(by_agent)})
+        .where(F.col("ips") <= max_ips)
+        .select("ip", "anchor")
     )
-    links = uses.join(rare, "agent").select("ip", "anchor")
     groups = connected_components(links).toDF("ip", "group_ip")
     sizes = groups.groupBy("group_ip").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_ip").select("ip", "group_ip", "group_size")
+    return look_up(groups, sizes, "group_ip").select("ip", "group_ip", "group_size")
 
 
 def spread_automation_scores(
@@ -54,11 +59,12 @@ def spread_automation_scores(
     scores = uses.select("ip", "seed", F.col("seed").alias("score")).distinct()
     for number in range(1, passes + 1):
         agent_scores = (
-            uses.join(scores.drop("seed"), "ip")
+            look_up(uses, scores.drop("seed"), "ip")
             .groupBy("agent")
             .agg(F.avg("score").alias("agent_score"))
         )
-        scores = uses.join(agent_scores, "agent").groupBy("ip", "seed").agg(mixed.alias("score"))
+        received = look_up(uses, agent_scores, "agent")
+        scores = received.groupBy("ip", "seed").agg(mixed.alias("score"))
         if number % PASSES_PER_PLAN == 0 and number < passes:
             scores = materialize(scores)
     return scores.select("ip", (F.col("seed") == 1).alias("seeded"), "score")

@@ -1,19 +1,18 @@
 """Strict reading of one line of a JSON Lines file."""
 
-import json
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
 from loglake.functions.evaluation import given
 from loglake.functions.time import ASCII_SPACE
+from loglake.schemas import LOG_FIELDS
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_TEXT_WITHOUT_ESCAPES = r'"[^"\\\x00-\x1f]*+"'
+# A plain line is what ingest writes for most records: the log fields, in order, without escapes.
+_PLAIN_MEMBERS = ",".join(rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in LOG_FIELDS)
+_PLAIN_LINE = rf"^\{{{_PLAIN_MEMBERS}\}}\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -21,25 +20,30 @@ def is_blank(line: Column) -> Column:
     return ~line.startswith("{") & (F.ltrim(line, F.lit(ASCII_SPACE)) == "")
 
 
-def text_fields(line: Column, names: Sequence[str]) -> Column:
-    """A struct of a line's named fields as text, or null unless the line is exactly one object.
+def plain_pieces(line: Column) -> Column:
+    """A plain line cut at its quotes, or null for any other line."""
+    return F.when(line.rlike(_PLAIN_LINE), F.split(line, '"'))
+
+
+def plain_field(pieces: Column, position: int) -> Column:
+    """The value of the field at a position among ``plain_pieces``."""
+    return F.get(pieces, 4 * position + 3)
 
-    Nearly all lines are plain, and cutting those at their quotes is twice as fast as parsing.
-    """
-    pieces = F.split(line, '"')
 
-    def cut(parts: Column) -> Column:
-        return F.struct(*(F.get(parts, 4 * at + 3).alias(name) for at, name in enumerate(names)))
+def sole_object(line: Column, schema: StructType | MapType) -> Column:
+    """A line's content, or null unless the line is exactly one JSON object.
 
-    schema = StructType([StructField(name, StringType()) for name in names])
-    plain = F.when(_is_plain(line, names), given(pieces, cut))
-    return plain.otherwise(_sole_object(line, schema))
+    Spark's parser stops after the first value, so two glued lines would pass as one good line.
+    Parsing the line as the head of an array with an end marker makes it read to the end.
+    """
+    values = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), ArrayType(schema), _STRICT)
+    return given(values, lambda parsed: F.when(F.array_size(parsed) == 2, F.get(parsed, 0)))
 
 
-def field_types(line: Column, usual: Sequence[str]) -> Column:
+def field_types(line: Column) -> Column:
     """Each top-level ``field`` of a line with its ``json_type``, or null unless it is one object.
 
-    Plain lines of the ``usual`` fields need no parsing. Of a repeated name, the first value counts.
+    Of a repeated name, the first value counts.
     """
 
     def entry(name: Column, type_name: Column) -> Column:
@@ -49,15 +53,9 @@ def field_types(line: Column, usual: Sequence[str]) -> Column:
         names = F.array_distinct(F.map_keys(members))
         return F.transform(names, lambda name: entry(name, _json_type(members[name])))
 
-    all_text = F.array(*(entry(F.lit(name), F.lit("string")) for name in usual))
-    parsed = given(_sole_object(line, MapType(StringType(), VariantType())), entries)
-    return F.when(_is_plain(line, usual), all_text).otherwise(parsed)
-
-
-def _is_plain(line: Column, names: Sequence[str]) -> Column:
-    """Whether a line is as Spark writes it: just these fields, in order, as unescaped text."""
-    members = ",".join(f"{re.escape(json.dumps(name))}:{_TEXT_WITHOUT_ESCAPES}" for name in names)
-    return line.rlike(rf"^\{{{members}\}}\z")
+    all_text = F.array(*(entry(F.lit(name), F.lit("string")) for name in LOG_FIELDS))
+    parsed = given(sole_object(line, MapType(StringType(), VariantType())), entries)
+    return F.when(line.rlike(_PLAIN_LINE), all_text).otherwise(parsed)
 
 
 def _json_type(value: Column) -> Column:
@@ -71,12 +69,3 @@ def _json_type(value: Column) -> Column:
         .when(spark_type.startswith("OBJECT"), "object")
         .otherwise("number")
     )
-
-
-def _sole_object(line: Column, schema: StructType | MapType) -> Column:
-    """Spark's parser stops after the first value, so two glued lines would pass as one good line.
-
-    Parsing the line as the head of an array with an end marker makes it read to the end.
-    """
-    values = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), ArrayType(schema), STRICT_JSON)
-    return given(values, lambda parsed: F.when(F.array_size(parsed) == 2, F.get(parsed, 0)))

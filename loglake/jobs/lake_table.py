@@ -15,7 +15,7 @@ from loglake.operators.records import between_days, with_day
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA
 from loglake.sources.folders import read_parquet_logs
 from loglake.sources.landing import LandingZone
-from loglake.sources.tables import Table, open_table
+from loglake.sources.tables import Table, format_at, open_table
 
 PREVIEW_ROWS = 20
 
@@ -25,6 +25,13 @@ def open_lake_table(spark: SparkSession, path: str, table_format: str = "parquet
     return open_table(spark, path, table_format, partition_by="day")
 
 
+def read_logs(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the lake table at ``path``, or of a plain Parquet folder there."""
+    if format_at(spark, path):
+        return open_table(spark, path).read()
+    return read_parquet_logs(spark, path)
+
+
 def append_logs(table: Table, logs: DataFrame) -> None:
     """Add rows as they are, nulls and repeats included."""
     table.append(_as_stored(table, logs))

@@ -34,6 +34,16 @@ class Lake:
         """The parent of the batch, streaming and backfilled metric folders."""
         return join(self.root, "metrics")
 
+    @property
+    def running_metrics(self) -> str:
+        """The table of counts that increments are added to."""
+        return join(self.metrics, "running")
+
+    @property
+    def registry(self) -> str:
+        """The table with one record per address."""
+        return join(self.root, "registry")
+
     def landing(self, topic: str) -> StreamOutput:
         """Where the records of a topic land as JSON Lines."""
         return self.stream_output(topic)
@@ -42,6 +52,10 @@ class Lake:
         """Where the records of a topic go that fail validation."""
         return self.stream_output("quarantine", topic)
 
+    def live(self, view: str) -> StreamOutput:
+        """Where a live view writes."""
+        return self.stream_output("live", view)
+
     def stream_output(self, *names: str) -> StreamOutput:
         """The folder ``names`` under the root, and the same folder under ``checkpoints``."""
         return StreamOutput(join(self.root, *names), join(self.root, "checkpoints", *names))

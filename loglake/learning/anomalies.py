@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.time import utc_date
-from loglake.learning.features import behaviour
+from loglake.learning.features import behaviour, log_moments
 from loglake.operators.records import sightings
 from loglake.session import materialize_and_measure
 
@@ -33,11 +33,9 @@ def anomaly_scores(logs: DataFrame, threshold: float = 4.0) -> DataFrame:
     the baseline, and ``is_anomaly`` marks scores above ``threshold``.
     """
     events = sightings(logs).withColumn("date", utc_date("event_time"))
-    moments = [
-        F.array(F.zeroifnull(F.avg(F.log1p(name))), F.zeroifnull(F.var_pop(F.log1p(name))))
-        for name in MEASURES
-    ]
-    days, population = materialize_and_measure(behaviour(events, ["ip", "date"]), F.array(*moments))
+    days, population = materialize_and_measure(
+        behaviour(events, ["ip", "date"]), log_moments(MEASURES)
+    )
     own = Window.partitionBy("ip")
 
     def blended(own_figure: Column, population_figure: float) -> Column:

@@ -1,14 +1,13 @@
 """Behaviour groups of addresses, found by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.learning.features import behaviour
+from loglake.learning.features import behaviour, log_moments
 from loglake.operators.records import sightings
-from loglake.session import materialize_and_measure
+from loglake.session import cached, materialize_and_measure
 
 MEASURES = ("connections", "distinct_agents", "active_days", "peak_count")
 
@@ -16,15 +15,22 @@ MEASURES = ("connections", "distinct_agents", "active_days", "peak_count")
 def behaviour_clusters(logs: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Each address with its four measures and its ``cluster``.
 
-    The measures span orders of magnitude, so their logarithms are standardised and compared.
+    The measures span orders of magnitude, so their logarithms are standardised and compared. Many
+    addresses have the very same measures, and are fitted as one weighted point.
     """
-    profiles, addresses = materialize_and_measure(
-        behaviour(sightings(logs), ["ip"]).select("ip", *MEASURES), F.count("*")
+    profiles, moments = materialize_and_measure(
+        behaviour(sightings(logs), ["ip"]).select("ip", *MEASURES), log_moments(MEASURES)
     )
-    if not addresses:
-        return profiles.withColumn("cluster", F.lit(0))
-    logged = profiles.withColumn("logs", array_to_vector(F.array(*map(F.log1p, MEASURES))))
-    scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features")
-    points = scaler.fit(logged).transform(logged)
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster")
-    return k_means.fit(points).transform(points).select("ip", *MEASURES, "cluster")
+    standardised = [
+        (F.log1p(name) - mean) / variance**0.5
+        for name, (mean, variance) in zip(MEASURES, moments)
+        if variance
+    ]
+    with cached(profiles.groupBy(*MEASURES).count()) as points:
+        if points.count() < 2:
+            return profiles.withColumn("cluster", F.lit(0))
+        features = array_to_vector(F.array(*standardised))
+        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, weightCol="count")
+        model = k_means.fit(points.withColumn("features", features))
+    assigned = model.transform(profiles.withColumn("features", features))
+    return assigned.select("ip", *MEASURES, F.col("prediction").alias("cluster"))

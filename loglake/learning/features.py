@@ -34,6 +34,12 @@ def behaviour(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def log_moments(measures: Sequence[str]) -> Column:
+    """An aggregate: for each measure, the mean and variance of ``ln(1 + x)``, or 0 without rows."""
+    logged = map(F.log1p, measures)
+    return F.array(*(F.array(F.zeroifnull(F.avg(x)), F.zeroifnull(F.var_pop(x))) for x in logged))
+
+
 def is_night(slot: Column, seconds: int) -> Column:
     """Whether a slot of the given length starts during the night."""
     return F.pmod(slot * seconds, F.lit(DAY)) < NIGHT_ENDS * HOUR

@@ -28,7 +28,8 @@ def forecast_next_week(logs: DataFrame, first: date, last: date) -> DataFrame:
     if last < first:
         raise ValueError(f"the training period {first} to {last} is empty")
     start, end = _first_hour(first), _first_hour(last) + HOURS_PER_DAY
-    hours = materialize(_hourly_counts(logs, min(start, end - HOURS_PER_WEEK), end + HOURS_PER_WEEK))
+    earliest = min(start, end - HOURS_PER_WEEK)
+    hours = materialize(_hourly_counts(logs, earliest, end + HOURS_PER_WEEK))
     training = hours.where(F.col("hour").between(start, end - 1))
     shape = _shape(training)
     intercept, slope = _trend(training.join(shape, ["hour_of_day", "weekend"]))

@@ -11,6 +11,7 @@ All work is on distinct texts with their counts. Each step maps the present temp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglake.operators.joins import look_up
 from loglake.session import materialize
 
 WILDCARD = "*"
@@ -37,10 +38,10 @@ def agent_templates(logs: DataFrame) -> DataFrame:
     counts = logs.where(F.col("agent").isNotNull()).groupBy("agent").count()
     agents = materialize(counts.withColumn("template", _masked(F.col("agent"))))
     for step in (_unicode_variants, _misspelt_names, _varying_places):
-        renamed = agents.join(step(_totals(agents)), "template", "left")
+        renamed = look_up(agents, step(_totals(agents)), "template", "left")
         template = F.coalesce("better", "template").alias("template")
         agents = materialize(renamed.select("agent", template, "count"))
-    return agents.join(_totals(agents), "template").select(
+    return look_up(agents, _totals(agents), "template").select(
         "agent", "template", "count", "template_agents", "template_count"
     )
 
@@ -91,7 +92,7 @@ def _misspelt_names(templates: DataFrame) -> DataFrame:
         .agg(F.max("leader").getField("name").alias("proper"))
     )
     better = F.overlay("template", "proper", F.position(name, "template"), F.length(name))
-    return named.join(corrections, "name").select("template", better.alias("better"))
+    return look_up(named, corrections, "name").select("template", better.alias("better"))
 
 
 def _varying_places(templates: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def _varying_places(templates: DataFrame) -> DataFrame:
     shown = F.when(F.col("varies") & is_rare, WILDCARD).otherwise(F.col("token")).alias("shown")
     in_order = F.sort_array(F.collect_list(F.struct("place", shown))).getField("shown")
     rebuilt = (
-        tokens.join(uses.join(places, ["family", "place"]), ["family", "place", "token"])
+        look_up(tokens, look_up(uses, places, ["family", "place"]), ["family", "place", "token"])
         .groupBy("digest")
         .agg(F.array_join(in_order, "").alias("better"))
     )

@@ -8,6 +8,7 @@ gathered, so a node may have any degree.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglake.operators.joins import look_up
 from loglake.session import materialize, materialize_and_measure
 
 
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach every child to the smallest neighbour of its parent."""
-    return links.join(_smallest_parents(links, "parent"), "parent", "left").select(
+    return look_up(links, _smallest_parents(links, "parent"), "parent", "left").select(
         "child",
         F.coalesce("smallest", "parent").alias("parent"),
         F.col("smallest").isNotNull().alias("moved"),
@@ -41,7 +42,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every child with its smallest parent, and attach its other parents to that one."""
     is_other = F.col("parent") != F.col("smallest")
-    return links.join(_smallest_parents(links, "child"), "child").select(
+    return look_up(links, _smallest_parents(links, "child"), "child").select(
         F.when(is_other, F.col("parent")).otherwise(F.col("child")).alias("child"),
         F.col("smallest").alias("parent"),
         (F.col("moved") | is_other).alias("moved"),

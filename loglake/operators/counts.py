@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.time import WINDOW, duration, slot_of, slot_start, utc_date
-from loglake.operators.records import timed, with_day, with_event_time
+from loglake.operators.records import timed, with_event_time
 
 # The three standard metrics, and the column that each one counts by.
 METRIC_KEYS = {"ip": "ip", "agent": "agent", "daily": "day"}
@@ -19,10 +19,9 @@ METRIC_KEYS = {"ip": "ip", "agent": "agent", "daily": "day"}
 
 def count_by(logs: DataFrame, key: str) -> DataFrame:
     """Rows per value of any column, or per derived ``day``. Null is a value of its own."""
-    if key != "day" or key in logs.columns:
+    if key != "day":
         return logs.groupBy(key).count()
-    dates = with_event_time(logs).groupBy(utc_date("event_time").alias("day")).count()
-    return dates.withColumn("day", F.col("day").cast("string"))
+    return _with_day_key(logs).groupBy(key).count().withColumn(key, F.col(key).cast("string"))
 
 
 def count_by_window(
@@ -35,9 +34,15 @@ def count_by_window(
 
 def metric_counts(logs: DataFrame, *within: str) -> DataFrame:
     """All standard metrics from one scan and one shuffle: ``metric``, ``label`` and ``count``."""
-    labels = [F.col(key).alias(metric) for metric, key in METRIC_KEYS.items()]
-    stacked = with_day(logs).unpivot(list(within), labels, "metric", "label")
-    return stacked.groupBy("metric", *within, "label").count()
+    keys = list(METRIC_KEYS.values())
+    metric = F.coalesce(*(F.when(F.grouping(key) == 0, name) for name, key in METRIC_KEYS.items()))
+    label = F.coalesce(*(F.col(key).cast("string") for key in keys))
+    return (
+        _with_day_key(logs)
+        .groupingSets([[*within, key] for key in keys], *within, *keys)
+        .agg(metric.alias("metric"), F.count("*").alias("count"))
+        .select("metric", *within, label.alias("label"), "count")
+    )
 
 
 def window_metric_counts(logs: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -82,3 +87,10 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
     place = rows.columns.index("window")
     return rows.select(*rows.columns[:place], *bounds, *rows.columns[place + 1 :])
+
+
+def _with_day_key(logs: DataFrame) -> DataFrame:
+    """Add ``day`` as a date unless it is stored. Spelling out each row's day would cost more."""
+    if "day" in logs.columns:
+        return logs
+    return with_event_time(logs).withColumn("day", utc_date("event_time"))

@@ -10,7 +10,7 @@ BIN_BITS = 16
 
 
 def top_by_count(counts: DataFrame, group: str, item: str, limit: int) -> DataFrame:
-    """Each group's ``limit`` rows of highest ``count``, with their ``rank`` and the group ``total``.
+    """Each group's ``limit`` rows of highest ``count``, with ``rank`` and the group's ``total``.
 
     Ties go to the smaller item. Spark applies a limit on ``row_number`` inside every map task, so
     a group's task sees only the few leaders of each. The total is a separate aggregate because a
@@ -18,7 +18,9 @@ def top_by_count(counts: DataFrame, group: str, item: str, limit: int) -> DataFr
     """
     order = Window.partitionBy(group).orderBy(F.desc("count"), item)
     leaders = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
-    return leaders.join(counts.groupBy(group).agg(F.sum("count").alias("total")), group)
+    totals = counts.groupBy(F.col(group).alias("_group")).agg(F.sum("count").alias("total"))
+    # A plain join would add a null filter to one side only, and Spark would count twice.
+    return leaders.join(totals, F.col(group).eqNullSafe(F.col("_group"))).drop("_group")
 
 
 def exact_percentiles(

@@ -1,14 +1,16 @@
 """A Jaccard similarity join that finds the close pairs among many sets without trying all pairs.
 
-1. Identical sets collapse into one *kind*, and only one member of each kind goes on.
-2. MinHash bands put kinds into buckets; only kinds that share a bucket become candidates.
-3. Crowded buckets are split by their sets' rarest items. This loses no qualifying pair.
-4. Candidates are verified on their real items, and kinds are expanded into their members.
+1. Each set becomes the 64-bit words of a bitmap, one row per word that is not empty.
+2. Identical sets collapse into one *kind*, and only one member of each kind goes on.
+3. MinHash bands put kinds into buckets; only kinds that share a bucket become candidates.
+4. Crowded buckets are split by their sets' rarest items. This loses no qualifying pair.
+5. Candidates are verified on their bitmaps, and kinds are expanded into their members.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglake.operators.joins import look_up
 from loglake.session import materialize, materialize_and_measure
 
 # A pair of similarity s shares a bucket with probability 1 - (1 - s**6)**16: 99.2% at 0.8.
@@ -18,22 +20,26 @@ HASHES_PER_BAND = 6
 # The size from which a bucket is split, and the most partners that a row meets under one join key.
 CROWDED = 128
 
+_WORD_SHIFT = 6
+_WORD_BITS = 1 << _WORD_SHIFT
+
 
 def similar_sets(
     members: DataFrame, threshold: float, min_size: int = 1, crowded: int = CROWDED
 ) -> DataFrame:
     """Pairs ``id_a`` < ``id_b`` with their exact ``shared`` items and Jaccard ``similarity``.
 
-    ``members`` has one row per ``id`` and ``item``. No reported pair is below ``threshold``.
-    The bands suit thresholds of 0.8 and more, where under 1% of the pairs are missed.
+    ``members`` has an ``id`` and a whole-numbered ``item`` from a limited range, such as the
+    minutes of a calendar; rows may repeat. No reported pair is below ``threshold``. The bands suit
+    thresholds of 0.8 and more, where under 1% of the pairs are missed.
     """
-    members = materialize(members)
-    signatures = materialize(_signatures(members).where(F.col("size") >= min_size))
-    kinds = signatures.groupBy("kind", "size", "bands").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies")
-    )
-    unlike = _verified(_candidates(kinds, members, threshold, crowded), members, threshold)
-    alike = kinds.where(F.col("copies") > 1).select(
+    words = materialize(_bitmaps(members).where(F.col("size") >= min_size))
+    signatures = materialize(_signatures(words))
+    first_of_kind = signatures.groupBy("kind").agg(F.min("id").alias("id")).select("id")
+    kinds = signatures.join(first_of_kind, "id", "left_semi")
+    unlike = _verified(_candidates(kinds, words, threshold, crowded), words, threshold)
+    repeated_kinds = signatures.groupBy("kind", "size").count().where(F.col("count") > 1)
+    alike = repeated_kinds.select(
         F.col("kind").alias("kind_a"),
         F.col("kind").alias("kind_b"),
         F.col("size").alias("shared"),
@@ -52,7 +58,24 @@ def similar_sets(
     )
 
 
-def _signatures(members: DataFrame) -> DataFrame:
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """The ``bits`` of each ``word`` of each set, beside the ``size`` of the whole set."""
+    place = F.col("item").bitwiseAND(_WORD_BITS - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return (
+        members.groupBy("id", F.shiftright("item", _WORD_SHIFT).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .withColumn("size", F.sum(F.bit_count("bits")).over(Window.partitionBy("id")))
+    )
+
+
+def _items(words: DataFrame) -> DataFrame:
+    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+    item = (F.col("word") * _WORD_BITS + F.col("place")).alias("item")
+    return places.where(F.getbit("bits", "place") == 1).select("id", "size", item)
+
+
+def _signatures(words: DataFrame) -> DataFrame:
     """Each set's ``size``, its MinHash ``bands``, and a 128-bit fingerprint as its ``kind``."""
 
     def band(number: int) -> Column:
@@ -64,23 +87,21 @@ def _signatures(members: DataFrame) -> DataFrame:
         F.bit_xor("mixed").alias("low"), F.bit_xor(F.xxhash64("mixed")).alias("high")
     )
     return (
-        members.withColumn("mixed", F.xxhash64("item"))
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("size"),
-            fingerprint.alias("kind"),
-            F.array(*map(band, range(BANDS))).alias("bands"),
-        )
+        _items(words)
+        .withColumn("mixed", F.xxhash64("item"))
+        .groupBy("id", "size")
+        .agg(fingerprint.alias("kind"), F.array(*map(band, range(BANDS))).alias("bands"))
     )
 
 
-def _candidates(kinds: DataFrame, members: DataFrame, threshold: float, crowded: int) -> DataFrame:
+def _candidates(kinds: DataFrame, words: DataFrame, threshold: float, crowded: int) -> DataFrame:
     """The distinct pairs of kinds that share a bucket and whose sizes allow the threshold."""
     entries = kinds.select("id", "kind", "size", F.explode("bands").alias("bucket"))
     loads = entries.groupBy("bucket").agg(F.count("*").alias("load")).where(F.col("load") > 1)
-    entries, greatest_load = materialize_and_measure(entries.join(loads, "bucket"), F.max("load"))
+    sharing = look_up(entries, loads, "bucket")
+    entries, greatest_load = materialize_and_measure(sharing, F.max("load"))
     if (greatest_load or 0) > crowded:
-        split = _split_by_rare_items(entries.where(F.col("load") > crowded), members, threshold)
+        split = _split_by_rare_items(entries.where(F.col("load") > crowded), words, threshold)
         entries = materialize(entries.where(F.col("load") <= crowded).unionByName(split))
     left, right = (_suffixed(entries.drop("load"), side, "bucket") for side in "ab")
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
@@ -92,32 +113,43 @@ def _candidates(kinds: DataFrame, members: DataFrame, threshold: float, crowded:
     )
 
 
-def _split_by_rare_items(entries: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+def _split_by_rare_items(entries: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
     """Refine each bucket by the rarest items of its sets (prefix filtering).
 
     A set of size n shares at least ``threshold * n`` items with any partner, so the two meet in
     one of its ``n - threshold * n + 1`` rarest. Sets that share only popular items no longer do.
+    Among sets that are all nearly the same, this would repeat each pair for many items, so a
+    bucket is split only if that lowers the number of its comparisons.
     """
-    items = members.join(entries.select("id").distinct(), "id", "left_semi")
-    rarest_first = Window.partitionBy("id").orderBy("count", "item")
-    ranked = items.join(items.groupBy("item").count(), "item").select(
-        "id", "item", F.row_number().over(rarest_first).alias("rank")
-    )
-    return (
-        entries.join(ranked, "id")
+    items = _items(words.join(entries.select("id").distinct(), "id", "left_semi"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("count", "item"))
+    rarest = (
+        look_up(items, items.groupBy("item").count(), "item")
+        .withColumn("rank", rank)
         .where((F.col("size") - F.col("rank") + 1) / F.col("size") >= threshold)
-        .withColumn("bucket", F.xxhash64("bucket", "item"))
-        .select(*entries.columns)
+        .select("id", "item")
+    )
+    parts = materialize(entries.join(rarest, "id"))
+    worth_splitting = (
+        parts.groupBy("bucket", "load", "item")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum((F.col("count") / F.col("load")) ** 2).alias("relative_cost"))
+        .where(F.col("relative_cost") < 1)
     )
+    split = look_up(parts, worth_splitting, "bucket", "left_semi")
+    refined = split.withColumn("bucket", F.xxhash64("bucket", "item")).drop("item")
+    return look_up(entries, worth_splitting, "bucket", "left_anti").unionByName(refined)
 
 
-def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+def _verified(candidates: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    left, right = (_suffixed(words.drop("size"), side, "word") for side in "ab")
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
-        candidates.join(_suffixed(members, "a", "item"), "id_a")
-        .join(_suffixed(members, "b", "item"), ["id_b", "item"], "left_semi")
+        candidates.join(left, "id_a")
+        .join(right, ["id_b", "word"])
         .groupBy("kind_a", "kind_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))).alias("shared"))
         .select("kind_a", "kind_b", "shared", (F.col("shared") / either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
@@ -126,8 +158,10 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: float) -> Da
 def _join_in_lanes(left: DataFrame, right: DataFrame, key: str, by: str, width: int) -> DataFrame:
     """An inner join that deals a key's right rows into lanes of about ``width``, one task each."""
     lanes = right.groupBy(key).agg(F.ceil(F.count("*") / width).alias("lanes"))
-    dealt = right.join(lanes, key).withColumn("lane", F.pmod(F.xxhash64(by), F.col("lanes")) + 1)
-    repeated = left.join(lanes, key).withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
+    own_lane = F.pmod(F.xxhash64(by), F.col("lanes")) + 1
+    every_lane = F.explode(F.sequence(F.lit(1), "lanes"))
+    dealt = look_up(right, lanes, key).withColumn("lane", own_lane)
+    repeated = look_up(left, lanes, key).withColumn("lane", every_lane)
     return repeated.join(dealt, [key, "lanes", "lane"]).drop("lanes", "lane")
 
 

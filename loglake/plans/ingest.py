@@ -54,7 +54,7 @@ def ingest_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, topic = scratch_lake(spark), captured_topic(spark, data_dir)
     await_all(ingest.start_validating_ingest(spark, topic, lake))
     landed = spark.read.schema(ingest.ACCEPTED_SCHEMA).json(lake.landing(topic.name).path)
-    refused = spark.read.schema(ingest.QUARANTINE_SCHEMA).parquet(lake.quarantine(topic.name).path)
+    refused = ingest.read_quarantine(spark, lake, topic.name)
     return landed.withColumn("status", F.lit(VALID)).unionByName(refused.drop("value"))
 
 

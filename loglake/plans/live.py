@@ -26,7 +26,7 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete records without resends, recognised across a restart."""
     lake = scratch_lake(spark)
-    output = lake.stream_output("live", "clean_records")
+    output = lake.live("clean_records")
     for topic in topic_in_two_runs(spark, data_dir, lake):
         await_all(start_clean_records(spark, topic, output))
     return RunFolder(spark, output.path).read(CLEAN_SCHEMA)
@@ -65,7 +65,7 @@ def stream_sender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest addresses of each closed window."""
-    output = scratch_lake(spark).stream_output("live", "rankings")
+    output = scratch_lake(spark).live("rankings")
     await_all(start_window_rankings(spark, captured_topic(spark, data_dir), output))
     return RunFolder(spark, output.path).read(RANKING_SCHEMA)
 
@@ -73,7 +73,7 @@ def stream_top_ips_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records after a restart whose windows had closed before it."""
     lake = scratch_lake(spark)
-    output = lake.stream_output("live", "late_records")
+    output = lake.live("late_records")
     for topic in topic_in_two_runs(spark, data_dir, lake):
         await_all(start_late_records(spark, topic, output))
     return RunFolder(spark, output.path).read(LATE_SCHEMA)
@@ -82,7 +82,7 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each address that the lake table lacks, announced once."""
     lake = scratch_lake(spark)
-    output = lake.stream_output("live", "new_addresses")
+    output = lake.live("new_addresses")
     history = read_captured(spark, data_dir, "lake_logs")
     for topic in topic_in_two_runs(spark, data_dir, lake):
         await_all(start_new_addresses(spark, topic, output, history))
@@ -92,7 +92,7 @@ def stream_new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of totals per address after upserting two deliveries into it."""
     lake = scratch_lake(spark)
-    output = lake.stream_output("live", "address_totals")
+    output = lake.live("address_totals")
     for topic in topic_in_two_runs(spark, data_dir, lake):
         await_all(running_totals.start_address_totals(spark, topic, output))
     return AggregateTable(spark, output.path).read(running_totals.ADDRESS_TOTALS_SCHEMA)
@@ -100,21 +100,21 @@ def stream_running_counts_upsert(spark: SparkSession, data_dir: str) -> DataFram
 
 def serving_view_batch_plus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by day and agent: the lake table before the cutoff plus the stream after it."""
-    output = scratch_lake(spark).stream_output("live", "serving_view")
+    output = scratch_lake(spark).live("serving_view")
     topic, history = captured_topic(spark, data_dir), read_captured(spark, data_dir, "lake_logs")
     await_all(running_totals.start_serving_view(spark, topic, output, history, SERVING_CUTOFF))
     return running_totals.read_serving_view(spark, output.path)
 
 
 def _view_at_once(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
-    output = scratch_lake(spark).stream_output("live", "view")
+    output = scratch_lake(spark).live("view")
     await_all(views.start_view(spark, captured_topic(spark, data_dir), output, view))
     return views.read_view(spark, output.path, view)
 
 
 def _view_across_restart(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
     lake = scratch_lake(spark)
-    output = lake.stream_output("live", "view")
+    output = lake.live("view")
     for topic in topic_in_two_runs(spark, data_dir, lake):
         await_all(views.start_view(spark, topic, output, view))
     return views.read_view(spark, output.path, view)

@@ -23,7 +23,6 @@ from loglake.plans.rehearsal import (
 )
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA
 from loglake.sources.capture import captured_path, read_captured
-from loglake.sources.storage import join
 
 DAMAGED_DAYS = (date(2024, 3, 26), date(2024, 3, 28))
 RETENTION_CUTOFF = datetime(2024, 3, 11, tzinfo=UTC)
@@ -146,7 +145,7 @@ def lake_mask_personal_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address registry, built from the lake table and then updated from the backlog."""
-    path = join(scratch_lake(spark).root, "registry")
+    path = scratch_lake(spark).registry
     for increment in ("lake_logs", "staged_logs"):
         add_to_registry(read_captured(spark, data_dir, increment), path, increment)
     return AggregateTable(spark, path).read()

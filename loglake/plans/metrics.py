@@ -13,7 +13,6 @@ from loglake.plans.rehearsal import (
 )
 from loglake.sources.capture import captured_topic, read_captured
 from loglake.sources.outputs import RunFolder
-from loglake.sources.storage import join
 from loglake.streaming.late_records import LATE_SCHEMA, corrected_window_metrics, start_late_records
 from loglake.streaming.runner import await_all
 from loglake.streaming.window_metrics import start_window_metrics
@@ -57,7 +56,7 @@ def batch_metrics_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running metrics of the lake table after the backlog was offered to them twice."""
-    path = join(scratch_lake(spark).metrics, "running")
+    path = scratch_lake(spark).running_metrics
     for increment in ("lake_logs", "staged_logs", "staged_logs"):
         metrics.add_to_running_metrics(read_captured(spark, data_dir, increment), path, increment)
     return metrics.read_running_metrics(spark, path)
@@ -89,7 +88,7 @@ def stream_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_metrics_late_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window metrics across a restart, with the saved late records added back."""
     lake = scratch_lake(spark)
-    saved = lake.stream_output("live", "late_records")
+    saved = lake.live("late_records")
     for topic in topic_in_two_runs(spark, data_dir, lake):
         counting = start_window_metrics(spark, topic, lake)
         await_all(counting + start_late_records(spark, topic, saved))

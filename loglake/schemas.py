@@ -16,6 +16,9 @@ TOPIC_SCHEMA = (
     "timestamp_type int, msg_key binary, value binary"
 )
 
+# A verdict on whether an address is a robot; null if undecided.
+LABEL_SCHEMA = "ip string, automated boolean, reviewed_at timestamp"
+
 
 class SchemaMismatchError(ValueError):
     """Rows do not have the columns that their destination requires."""

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -12,11 +12,20 @@ from loglake.sources.storage import Storage, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+JOB_SETTINGS = {
+    # Results do not depend on the zone, but times are shown in it and parsed fastest in UTC.
+    "spark.sql.session.timeZone": "UTC",
+    # Scheduled jobs run unattended, and many at a time.
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression takes longer than planning it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def open_session(app_name: str) -> SparkSession:
+
+def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session of a command-line job. Master, sizing and connectors come from spark-submit."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return builder.config(map={**JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -5,7 +5,7 @@ A capture lets every job be rehearsed, and every report be run, away from the li
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglake.schemas import LOG_SCHEMA, TOPIC_SCHEMA
+from loglake.schemas import LABEL_SCHEMA, LOG_SCHEMA, TOPIC_SCHEMA
 from loglake.sources.storage import Storage, join
 from loglake.sources.topics import FolderTopic
 
@@ -21,8 +21,8 @@ SCHEMAS = {
     # The lake table, and a backlog that waits to be added to it.
     "lake_logs": LOG_SCHEMA,
     "staged_logs": LOG_SCHEMA,
-    # Verdicts on whether an address is a robot; null if undecided.
-    "ip_labels": "ip string, automated boolean, reviewed_at timestamp",
+    # Verdicts on which addresses are robots.
+    "ip_labels": LABEL_SCHEMA,
 }
 
 

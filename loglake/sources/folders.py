@@ -4,11 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loglake.functions.evaluation import once
-from loglake.functions.json_lines import STRICT_JSON, is_blank, text_fields
-from loglake.schemas import LOG_FIELDS, LOG_SCHEMA, require_same_columns
+from loglake.functions.json_lines import (
+    field_types,
+    is_blank,
+    plain_field,
+    plain_pieces,
+    sole_object,
+)
+from loglake.schemas import LABEL_SCHEMA, LOG_FIELDS, LOG_SCHEMA, require_same_columns
 from loglake.sources.storage import literal_path
 
 CORRUPT_LINE = "corrupt_line"
@@ -21,13 +27,24 @@ def read_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return text.select("_metadata.file_path", modified_at, F.col("value").alias("json_line"))
 
 
-def parse_json_lines(lines: DataFrame, names: Sequence[str] = LOG_FIELDS) -> DataFrame:
-    """One row per non-blank line: its fields, or nulls and the line itself as ``corrupt_line``."""
-    line, fields = F.col("json_line"), F.col("fields")
-    parsed = lines.where(~is_blank(line)).withColumn("fields", once(text_fields(line, names)))
-    return parsed.select(
-        *(fields.getField(name).alias(name) for name in names),
-        F.when(fields.isNull(), line).alias(CORRUPT_LINE),
+def parse_json_lines(lines: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """One row per non-blank line: its fields, or nulls and the line itself as ``corrupt_line``.
+
+    Nearly all lines are plain, and cutting those at their quotes is three times as fast as
+    parsing them. The two ways are separate steps so that the first stays in generated code.
+    """
+    line, pieces, parsed = F.col("json_line"), F.col("pieces"), F.col("parsed")
+    names = [*LOG_FIELDS, *further]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    fields = [
+        F.coalesce(plain_field(pieces, position), parsed.getField(name)).alias(name)
+        for position, name in enumerate(names)
+    ]
+    return (
+        lines.where(~is_blank(line))
+        .withColumn("pieces", once(plain_pieces(line)))
+        .withColumn("parsed", F.when(pieces.isNull(), sole_object(line, schema)))
+        .select(*fields, F.when(pieces.isNull() & parsed.isNull(), line).alias(CORRUPT_LINE))
     )
 
 
@@ -37,21 +54,33 @@ def read_json_folder(spark: SparkSession, folder: str, infer: bool = False) -> D
     With ``infer``, a first pass over the files finds further fields and adds them as text
     columns. The rows and their log fields are the same either way.
     """
-    further = _further_fields(spark, folder) if infer else []
-    return parse_json_lines(read_lines(spark, folder), [*LOG_FIELDS, *further])
+    lines = read_lines(spark, folder)
+    return parse_json_lines(lines, _further_fields(lines) if infer else ())
 
 
 def read_parquet_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The log fields of a Parquet folder. A missing field is an error, not a column of nulls."""
     path = literal_path(folder)
-    if not spark.read.format("binaryFile").load(path).isEmpty():
+    if _has_files(spark, folder):
         stored = spark.read.parquet(path).schema
         log_part = StructType([field for field in stored if field.name in LOG_FIELDS])
         require_same_columns(log_part, LOG_SCHEMA, folder)
     return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_FIELDS)
 
 
-def _further_fields(spark: SparkSession, folder: str) -> list[str]:
-    reader = spark.read.options(columnNameOfCorruptRecord=CORRUPT_LINE, **STRICT_JSON)
-    found = reader.json(literal_path(folder)).columns
-    return [name for name in found if name.lower() not in (*LOG_FIELDS, CORRUPT_LINE)]
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """A Parquet folder of verdicts on addresses."""
+    return spark.read.schema(LABEL_SCHEMA).parquet(literal_path(folder))
+
+
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    """Spark cannot find out the schema of a folder that has none."""
+    return not spark.read.format("binaryFile").load(literal_path(folder)).isEmpty()
+
+
+def _further_fields(lines: DataFrame) -> list[str]:
+    """Columns cannot differ by case alone, so only the first spelling of a name is taken."""
+    fields = lines.select(F.inline(field_types(F.col("json_line"))))
+    (names,) = fields.agg(F.collect_set("field")).first()
+    spellings = {name.lower(): name for name in sorted(names, reverse=True)}
+    return sorted(spellings[name] for name in spellings.keys() - {*LOG_FIELDS, CORRUPT_LINE})

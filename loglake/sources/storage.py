@@ -45,6 +45,10 @@ class Storage:
         """Whether an existing name is a file rather than a folder."""
         return self._fs.getFileStatus(self._path(name)).isFile()
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any name fits a glob pattern."""
+        return bool(self._fs.globStatus(self._hadoop_path(join(literal_path(self.uri), pattern))))
+
     def subfolders(self, *names: str) -> list[str]:
         """The names of the folders directly inside the named one, which may be absent."""
         if not self.exists(*names):

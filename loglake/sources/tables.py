@@ -99,6 +99,8 @@ class ParquetTable(Table):
         self.version = self._storage.last_numbered(_VERSION_FILE)
         if self.version:
             self._load(json.loads(self._storage.read_text(_VERSION_FILE.format(self.version))))
+        elif self._storage.matches("{*.parquet,day=*}"):
+            raise ValueError(f"{self.path} holds plain files; append them to a table elsewhere")
 
     def adopt(self, files: str) -> None:
         """Create the table from existing unpartitioned files, which stay where they are."""

@@ -14,7 +14,9 @@ from loglake.sources.topics import Topic
 from loglake.streaming.runner import append_to_folder, for_each_delivery
 
 CONSOLE_ROWS = 10
-ACCEPTED_SCHEMA = "partition_id bigint, msg_offset bigint, timestamp string, ip string, agent string"
+ACCEPTED_SCHEMA = (
+    "partition_id bigint, msg_offset bigint, timestamp string, ip string, agent string"
+)
 QUARANTINE_SCHEMA = f"{ACCEPTED_SCHEMA}, status string, value binary"
 
 
@@ -28,7 +30,7 @@ def start_ingest(
 
 
 def start_validating_ingest(
-    spark: SparkSession, topic: Topic, lake: Lake, every: int | None = None
+    spark: SparkSession, topic: Topic, lake: Lake, every: int | None = None, console: bool = False
 ) -> list[StreamingQuery]:
     """Land the good records, and quarantine the others with their status and raw bytes.
 
@@ -41,9 +43,15 @@ def start_validating_ingest(
     return [
         append_to_folder(accepted, lake.landing(topic.name), "json", every),
         append_to_folder(checked.where(~is_valid), lake.quarantine(topic.name), "parquet", every),
+        *(start_console_tail(spark, topic, every) if console else []),
     ]
 
 
+def read_quarantine(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
+    """The records of a topic that failed validation, with their ``status`` and raw ``value``."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(lake.quarantine(topic).path)
+
+
 def print_delivery(rows: DataFrame, number: int) -> None:
     """Print the rows picked from a delivery, untruncated."""
     print(f"Delivery {number}")
