@@ -3,14 +3,19 @@
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loglake.layout import Lake
 from loglake.schemas import LOG_FIELDS
 from loglake.sources.topics import FolderTopic
+from loglake.streaming.ingest import start_ingest
+from loglake.streaming.runner import await_all
 
 TEXT, LONG, TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 LOG_COLUMNS = dict.fromkeys(LOG_FIELDS, TEXT)
@@ -67,6 +72,39 @@ def deliver(topic: FolderTopic, payloads: list[str | bytes | None]) -> None:
     pq.write_table(arrow_table(COLUMNS["topic_records"], records), folder / f"{first:06}.parquet")
 
 
+def land(spark: SparkSession, topic: FolderTopic, lake: Lake, payloads: list) -> str:
+    """Send records through the real ingest stream, and return the landing folder."""
+    deliver(topic, payloads)
+    await_all(start_ingest(spark, topic, lake))
+    return lake.landing(topic.name).path
+
+
+def write_logs(folder: Path, rows: list[tuple], columns: dict = LOG_COLUMNS) -> str:
+    folder.mkdir(parents=True)
+    pq.write_table(arrow_table(columns, rows), folder / "rows.parquet")
+    return str(folder)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows of the same shape whose computation fails in the tasks."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0).isNull())
+
+
+def data_files(folder: str) -> set[Path]:
+    """The files below a folder that an ordinary reader would open."""
+    return {
+        path
+        for path in Path(folder).rglob("*")
+        if path.is_file() and not any(part[0] in "._" for part in path.relative_to(folder).parts)
+    }
+
+
+def json_rows(folder: str) -> list[dict]:
+    """What a tool other than Spark finds in a folder of JSON Lines."""
+    lines = [line for path in data_files(folder) for line in path.read_text().splitlines()]
+    return [json.loads(line) for line in sorted(lines)]
+
+
 def write_capture(folder: Path, **tables: list[tuple]) -> str:
     """Write a capture in which the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -94,9 +132,27 @@ ODD_TIMES = [
     "2024-03-11 00:00:00",
     "2000-01-01 00:00:00",
 ]
-ODD_IPS = [None, "", "-", " 10.0.0.1", "010.0.0.1", "10.0.0.256", "10.0.0.1:80", "10.0.0.1\n", "::1"]
+ODD_IPS = [
+    None,
+    "",
+    "-",
+    " 10.0.0.1",
+    "010.0.0.1",
+    "10.0.0.256",
+    "10.0.0.1:80",
+    "10.0.0.1\n",
+    "::1",
+]
 ODD_AGENTS = [None, "", "null", '"A/1', " a/01", "B (x, y)", "é/1", "é/1", "🦎/2", "Ｚ/3", "A/1\r\n"]
-ODD_PAYLOADS = [None, b"", b"junk", b",", b",,", b"2024-03-28 11:00:00,10.0.0.1", b"x,\xff,\xe2\x82"]
+ODD_PAYLOADS = [
+    None,
+    b"",
+    b"junk",
+    b",",
+    b",,",
+    b"2024-03-28 11:00:00,10.0.0.1",
+    b"x,\xff,\xe2\x82",
+]
 ODD_LINES = [
     "",
     " \t",
@@ -110,6 +166,11 @@ ODD_LINES = [
 ]
 
 
+def odd_logs() -> list[tuple]:
+    """Rows that hold every odd value at least once, with a repeated all-null row."""
+    return [*zip(ODD_TIMES, cycle(ODD_IPS[::-1]), cycle(ODD_AGENTS)), *[(None, None, None)] * 2]
+
+
 def awkward_capture(folder: Path, seed: int = 0) -> str:
     """A capture full of nulls, repeats, ties and times that lie exactly on boundaries."""
     rng = random.Random(seed)
@@ -118,7 +179,8 @@ def awkward_capture(folder: Path, seed: int = 0) -> str:
         return rng.choice(odd) if rng.random() < 0.2 else usual
 
     def connection(minute: int) -> tuple:
-        second = 60 * (minute - rng.choice([0, 0, 0, 10, 20, 30, 1500])) + rng.choice([0, 0, -1, 59])
+        delay = rng.choice([0, 0, 0, 10, 20, 30, 1500])
+        second = 60 * (minute - delay) + rng.choice([0, 0, -1, 59])
         ip = rng.choice(["10.0.0.1", "10.0.0.1", f"10.{rng.randrange(3)}.7.{rng.randrange(9)}"])
         agent = rng.choice(["A/1", "A/2.0 (x)", f"App/3 (build {rng.randrange(60)})"])
         fields = (clock(second, NOON), ip, agent)

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

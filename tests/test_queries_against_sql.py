@@ -1,37 +1,51 @@
 """Every named query that SQL can state returns exactly what its statement returns."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from loglake.plans import health, ingest, live, maintenance, metrics, models, reports
-from loglake.plans.statements import expected_sql
+from loglake.plans.catalog import expected_sql, named_queries
 from tests.builders import awkward_capture, write_capture
 from tests.comparison import assert_same_table, run_sql
 
-QUERIES = {
-    name: function
-    for module in (ingest, metrics, maintenance, live, health, reports, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = named_queries()
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def capture(request, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(request.getfixturevalue("data_root") / "sf0.001")
-    build = awkward_capture if request.param == "awkward" else write_capture
-    return build(tmp_path_factory.mktemp(request.param))
+@pytest.fixture(scope="module")
+def captures(data_root, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": str(data_root / "sf0.001"),
+        "awkward": awkward_capture(tmp_path_factory.mktemp("awkward")),
+        "empty": write_capture(tmp_path_factory.mktemp("empty")),
+    }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, captures):
+    """The selected queries' results. On little data they mostly wait, so several run at once."""
+
+    def run(capture: str, name: str):
+        return QUERIES[name](spark, captures[capture]).toArrow()
+
+    cases = [
+        (item.callspec.params["capture"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("capture", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
-def test_query_matches_its_statement(spark, capture, name):
-    result = QUERIES[name](spark, capture).toArrow()
-    assert_same_table(result, run_sql(capture, expected_sql(name)))
+def test_query_matches_its_statement(results, captures, capture, name):
+    expected = run_sql(captures[capture], expected_sql(name))
+    assert_same_table(results[capture, name].result(), expected)
 
 
+@pytest.mark.parametrize("capture", ["empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if not expected_sql(name)])
-def test_open_query_accepts_empty_tables(spark, tmp_path, name):
-    rows = QUERIES[name](spark, write_capture(tmp_path)).count()
+def test_query_without_statement_accepts_empty_tables(results, capture, name):
+    rows = results[capture, name].result().num_rows
     assert rows == (168 if name == "hourly_traffic_forecast" else 0)
