@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loglake.functions.agents import agent_major, agent_product
 from loglake.functions.time import utc_date
+from loglake.operators.joins import look_up
 from loglake.operators.records import sightings, timed, with_event_time
 
 # The levels of the cube, in the order of Spark's grouping ids.
@@ -36,7 +37,7 @@ def version_share(logs: DataFrame) -> DataFrame:
     major = agent_major(F.col("agent")).alias("major")
     versions = per_agent.groupBy("date", product, major).agg(F.sum("count").alias("count"))
     totals = per_agent.groupBy("date").agg(F.sum("count").alias("total"))
-    return versions.join(totals, "date").select(
+    return look_up(versions, totals, "date").select(
         F.col("date").cast("string").alias("day"),
         "product",
         "major",
@@ -126,7 +127,7 @@ def mix_drift(logs: DataFrame) -> DataFrame:
     )
     moved = F.abs(today / F.col("connections") - before / F.col("all_before"))
     return (
-        pairs.join(totals, "date")
+        look_up(pairs, totals, "date")
         .groupBy(F.col("date").cast("string").alias("day"), "connections")
         .agg(
             F.count_if(before == 0).alias("appeared_agents"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loglake.analytics.delivery import is_closed, newest_before_each_delivery
 from loglake.functions.time import LATENESS, MICROS, WINDOW, slot_end_micros, utc_date
 from loglake.operators.counts import side_by_side
+from loglake.operators.joins import broadcast_if_few
 from loglake.operators.records import with_event_time
 from loglake.schemas import LOG_FIELDS
 from loglake.session import materialize, materialize_and_measure
@@ -18,10 +19,8 @@ def reconcile_stages(topic: DataFrame, landed: DataFrame, lake: DataFrame) -> Da
     landed rows there is nothing to compare, so most of the lake is counted but never shuffled.
     """
     landed = materialize(_dated(landed))
-    # One row per day, which four-digit years keep to a few million whatever the clocks say.
-    landed_dates = F.broadcast(
-        landed.select(F.col("date").alias("landed_date"), F.lit(True).alias("compared")).distinct()
-    )
+    dates = landed.select(F.col("date").alias("landed_date")).distinct()
+    landed_dates = broadcast_if_few(dates.withColumn("compared", F.lit(True)), dates.count())
 
     def comparable(logs: DataFrame) -> DataFrame:
         rows = _dated(logs).join(landed_dates, F.expr("date <=> landed_date"), "left")

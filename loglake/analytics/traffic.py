@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.time import DAY, HOUR, MICROS, WINDOW, local_date, slot_of, slot_start
+from loglake.operators.joins import broadcast_if_few
 from loglake.operators.ordering import rows_after_gaps, with_trailing_sum
 from loglake.operators.records import timed, with_event_time
-from loglake.session import materialize
+from loglake.session import materialize_and_measure
 
 SLOTS_PER_HOUR = HOUR // WINDOW
 SLOTS_PER_DAY = DAY // WINDOW
@@ -60,13 +61,15 @@ def spike_sources(logs: DataFrame, threshold: float = 5.0) -> DataFrame:
     A large share points to one sender, and many ``distinct_values`` to a crowd. Ties go to the
     smaller text, and null values count only towards the window's total.
     """
-    spiking = materialize(spikes(logs, threshold).select("window_start", "count"))
+    spiking, windows = materialize_and_measure(
+        spikes(logs, threshold).select("window_start", "count"), F.count("*")
+    )
     start = slot_start(slot_of("event_time", WINDOW), WINDOW)
     top_count = -F.col("leader.negated_count")
     return (
         timed(logs)
         .withColumn("window_start", start)
-        .join(spiking, "window_start")
+        .join(broadcast_if_few(spiking, windows), "window_start")
         .unpivot(["window_start", "count"], ["ip", "agent"], "field", "value")
         .where(F.col("value").isNotNull())
         .groupBy("window_start", "count", "field", "value")

@@ -9,6 +9,7 @@ from loglake.functions.time import ASCII_SPACE
 from loglake.schemas import LOG_FIELDS
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARKER = "end of line"
 
 # A plain line is what ingest writes for most records: the log fields, in order, without escapes.
 _PLAIN_MEMBERS = ",".join(rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in LOG_FIELDS)
@@ -31,13 +32,17 @@ def plain_field(pieces: Column, position: int) -> Column:
 
 
 def sole_object(line: Column, schema: StructType | MapType) -> Column:
-    """A line's content, or null unless the line is exactly one JSON object.
+    """A log line's content, or null unless the line is exactly one JSON object.
 
     Spark's parser stops after the first value, so two glued lines would pass as one good line.
     Parsing the line as the head of an array with an end marker makes it read to the end.
     """
-    values = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), ArrayType(schema), _STRICT)
-    return given(values, lambda parsed: F.when(F.array_size(parsed) == 2, F.get(parsed, 0)))
+
+    def before_marker(values: Column) -> Column:
+        return F.when(F.get(values, 1)["ip"].cast("string") == _END_MARKER, F.get(values, 0))
+
+    marked = F.concat(F.lit("["), line, F.lit(f',{{"ip":"{_END_MARKER}"}}]'))
+    return given(F.from_json(marked, ArrayType(schema), _STRICT), before_marker)
 
 
 def field_types(line: Column) -> Column:

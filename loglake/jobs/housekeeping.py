@@ -6,29 +6,30 @@ from pyspark.sql import functions as F
 
 from loglake.layout import Lake
 from loglake.sources.landing import LandingZone
-from loglake.sources.outputs import REPLACED_FOLDER
+from loglake.sources.outputs import RunFolder, replaced_folders
 from loglake.sources.storage import Storage, join
-from loglake.sources.tables import ParquetTable, format_at
+from loglake.sources.tables import format_at, open_table
 
 
 def unused_paths(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
-    """The ``kind`` and ``path`` of retired landing files and of replaced table and metric folders.
+    """The ``kind`` and ``path`` of each retired landing file and each superseded folder.
 
     A reader that began before a change may still be using them, so give it time to finish.
     """
-    replaced = Storage(spark, join(lake.metrics, REPLACED_FOLDER))
-    folders = [
-        join(replaced.uri, kind, dated)
-        for kind in replaced.subfolders()
-        for dated in replaced.subfolders(kind)
-    ]
-    for table in (lake.table, lake.running_metrics, lake.registry):
-        if format_at(spark, table) == "parquet":
-            folders += ParquetTable(spark, table).superseded_folders()
-    superseded = spark.createDataFrame(pa.table({"path": pa.array(folders, pa.string())}))
+    folders = pa.array(_superseded_folders(spark, lake), pa.string())
+    superseded = spark.createDataFrame(pa.table({"path": folders}))
     # A file's URI is percent-encoded, but a plus sign in it stands for itself.
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("path")
     retired = LandingZone(spark, lake.landing(topic).path).retired_files()
     return retired.select(F.lit("retired file").alias("kind"), path).union(
         superseded.select(F.lit("superseded folder"), "path")
     )
+
+
+def _superseded_folders(spark: SparkSession, lake: Lake) -> list[str]:
+    views = [lake.live(view).path for view in Storage(spark, join(lake.root, "live")).subfolders()]
+    folders = replaced_folders(spark, lake.metrics)
+    for path in (lake.table, lake.merged, lake.running_metrics, lake.registry, *views):
+        output = open_table(spark, path) if format_at(spark, path) else RunFolder(spark, path)
+        folders += output.superseded_folders()
+    return folders

@@ -1,8 +1,9 @@
 """Days on which an address behaves unlike itself, found without labels.
 
-An address's normal day is the median of its active days, and its usual variation is the median
-distance from that, both on a logarithmic scale. Each is blended with the figure of the whole
-population, so a newcomer is compared with everybody and a regular with its own past.
+Each day is compared, on a logarithmic scale, with the mean and variation of the address's *other*
+days. A single outburst thus cannot hide in its own baseline, while a habit, even an occasional
+one, becomes part of it. Both figures are blended with those of the whole population, so a newcomer
+is compared with everybody and a regular with its own past.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +22,6 @@ POPULATION_DAYS = 1
 # No address is expected to be steadier than about 20% from day to day.
 MIN_SPREAD = 0.2
 
-# The standard deviation of a normal distribution, in median absolute deviations.
-_SIGMA_PER_MAD = 1.4826
-
 
 def anomaly_scores(logs: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score each active ``day`` of each ``ip``.
@@ -36,32 +34,43 @@ def anomaly_scores(logs: DataFrame, threshold: float = 4.0) -> DataFrame:
     days, population = materialize_and_measure(
         behaviour(events, ["ip", "date"]), log_moments(MEASURES)
     )
-    own = Window.partitionBy("ip")
-
-    def blended(own_figure: Column, population_figure: float) -> Column:
-        weighted = F.col("own_days") * own_figure + POPULATION_DAYS * population_figure
-        return weighted / (F.col("own_days") + POPULATION_DAYS)
-
-    def deviation(name: str, mean: float, variance: float) -> Column:
-        value, median = F.log1p(name), F.col(f"median_{name}")
-        own_spread = _SIGMA_PER_MAD * F.median(F.abs(value - median)).over(own)
-        spread = F.greatest(F.sqrt(blended(own_spread**2, variance)), F.lit(MIN_SPREAD))
-        excess = value - blended(median, mean)
-        reason = F.when(excess >= 0, f"high {name}").otherwise(f"low {name}")
-        return F.struct((F.abs(excess) / spread).alias("score"), reason.alias("reason"))
-
-    deviations = [deviation(name, *figures) for name, figures in zip(MEASURES, population)]
-    medians = {f"median_{name}": F.median(F.log1p(name)).over(own) for name in MEASURES}
+    baselines = {
+        f"baseline_{name}": _baseline(F.log1p(name), mean, variance)
+        for name, (mean, variance) in zip(MEASURES, population)
+    }
     return (
-        days.withColumns({"own_days": F.count("*").over(own), **medians})
-        .withColumn("worst", F.greatest(*deviations))
+        days.withColumns(baselines)
+        .withColumn("worst", F.greatest(*map(_deviation, MEASURES)))
         .select(
             "ip",
             F.col("date").cast("string").alias("day"),
             *MEASURES,
-            F.expm1("median_connections").alias("usual_connections"),
+            F.expm1("baseline_connections.usual").alias("usual_connections"),
             "worst.score",
             "worst.reason",
             (F.col("worst.score") > threshold).alias("is_anomaly"),
         )
     )
+
+
+def _baseline(value: Column, population_mean: float, population_variance: float) -> Column:
+    """The ``usual`` value and its ``variance`` over an address's other days and the population."""
+    own = Window.partitionBy("ip")
+    weight = F.count("*").over(own) - 1 + POPULATION_DAYS
+
+    def mean_of(term: Column, in_population: float) -> Column:
+        return (F.sum(term).over(own) - term + POPULATION_DAYS * in_population) / weight
+
+    usual = mean_of(value, population_mean)
+    variance = mean_of(value * value, population_variance + population_mean**2) - usual * usual
+    return F.struct(usual.alias("usual"), variance.alias("variance"))
+
+
+def _deviation(measure: str) -> Column:
+    baseline = F.col(f"baseline_{measure}")
+    # Small counts vary by chance alone: the logarithm of a count near n has a variance near 1 / n.
+    by_chance = F.exp(-baseline.usual)
+    spread = F.sqrt(F.greatest(baseline.variance, by_chance, F.lit(MIN_SPREAD**2)))
+    excess = F.log1p(measure) - baseline.usual
+    reason = F.when(excess >= 0, f"high {measure}").otherwise(f"low {measure}")
+    return F.struct((F.abs(excess) / spread).alias("score"), reason.alias("reason"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglake.learning.features import behaviour, log_moments
 from loglake.operators.records import sightings
-from loglake.session import cached, materialize_and_measure
+from loglake.session import materialize_and_measure
 
 MEASURES = ("connections", "distinct_agents", "active_days", "peak_count")
 
@@ -26,11 +26,11 @@ def behaviour_clusters(logs: DataFrame, clusters: int = 5, seed: int = 0) -> Dat
         for name, (mean, variance) in zip(MEASURES, moments)
         if variance
     ]
-    with cached(profiles.groupBy(*MEASURES).count()) as points:
-        if points.count() < 2:
-            return profiles.withColumn("cluster", F.lit(0))
-        features = array_to_vector(F.array(*standardised))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, weightCol="count")
-        model = k_means.fit(points.withColumn("features", features))
+    points, distinct = materialize_and_measure(profiles.groupBy(*MEASURES).count(), F.count("*"))
+    if distinct < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+    features = array_to_vector(F.array(*standardised))
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, weightCol="count")
+    model = k_means.fit(points.withColumn("features", features))
     assigned = model.transform(profiles.withColumn("features", features))
     return assigned.select("ip", *MEASURES, F.col("prediction").alias("cluster"))

@@ -6,6 +6,7 @@ All work is on distinct texts with their counts. Each step maps the present temp
 2. Texts that differ only in Unicode form or width take their most common spelling.
 3. A rare product name that is one slip away from a much more common one takes that name.
 4. Among agents of one product and punctuation, a place with many rare words becomes ``*``.
+5. A rare tail after a common template, such as the start of a glued line, is cut off.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,10 @@ MIN_NAME_LENGTH = 5
 MIN_VARIANTS = 8
 COMMON_WORD_SHARE = 0.1
 
-_UNREADABLE = "�"
+# A tail is cut off if the template without it is this many times as common.
+TAIL_RATIO = 100
+
+_UNREADABLE = "\ufffd"
 _WORD = rf"[\p{{L}}\p{{M}}{_UNREADABLE}]+"
 _TOKEN = rf"(?s){_WORD}|."
 _NUMBER_OR_ID = r"\b(?=[a-f]*+\d)[0-9a-f]{6,}+\b|\d++(?:[._]\d++)*+"
@@ -37,7 +41,7 @@ def agent_templates(logs: DataFrame) -> DataFrame:
     """
     counts = logs.where(F.col("agent").isNotNull()).groupBy("agent").count()
     agents = materialize(counts.withColumn("template", _masked(F.col("agent"))))
-    for step in (_unicode_variants, _misspelt_names, _varying_places):
+    for step in (_unicode_variants, _misspelt_names, _varying_places, _rare_tails):
         renamed = look_up(agents, step(_totals(agents)), "template", "left")
         template = F.coalesce("better", "template").alias("template")
         agents = materialize(renamed.select("agent", template, "count"))
@@ -48,7 +52,7 @@ def agent_templates(logs: DataFrame) -> DataFrame:
 
 def _masked(agent: Column) -> Column:
     """Also shortens a run of equal parts, such as a list of numbered add-ons, to its first."""
-    bare = F.btrim(F.regexp_replace(F.lower(agent), r"\s+", " "), F.lit(" \"'"))
+    bare = F.btrim(F.regexp_replace(F.lower(agent), r"(?U)\s+", " "), F.lit(" \"'"))
     return F.regexp_replace(
         F.regexp_replace(bare, _NUMBER_OR_ID, WILDCARD), r"(?<!\S)(\S++)(?: \1(?!\S))++", "$1"
     )
@@ -120,3 +124,23 @@ def _varying_places(templates: DataFrame) -> DataFrame:
         .agg(F.array_join(in_order, "").alias("better"))
     )
     return identified.join(rebuilt, "digest").select("template", "better")
+
+
+def _rare_tails(templates: DataFrame) -> DataFrame:
+    """Each template tries the cuts at which a common template could end, and takes the longest."""
+    common = templates.where(F.col("template_count") >= TAIL_RATIO).select(
+        F.col("template").alias("head"), F.col("template_count").alias("head_count")
+    )
+    (longest,) = common.agg(F.max(F.length("head"))).first()
+    cut = F.col("cut")
+    heads = (
+        templates.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("template"))))
+        .where((cut <= (longest or 0)) & (F.substring("template", cut + 1, 1) == " "))
+        .withColumn("head", F.left("template", cut))
+    )
+    return (
+        look_up(heads, common, "head")
+        .where(F.col("head_count") >= TAIL_RATIO * F.col("template_count"))
+        .groupBy("template")
+        .agg(F.left("template", F.max(cut)).alias("better"))
+    )

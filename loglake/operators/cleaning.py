@@ -11,11 +11,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglake.operators.joins import MAX_BROADCAST_ROWS
 from loglake.schemas import LOG_FIELDS
 
-# Up to this many 8-byte hashes are sent to every executor: a hash table of about 100 MB.
-MAX_BROADCAST_HASHES = 2_000_000
-
 
 def drop_incomplete(logs: DataFrame) -> DataFrame:
     """The rows without a null field. Empty text is a value."""
@@ -38,7 +36,7 @@ def row_hash(columns: Sequence[str] = LOG_FIELDS) -> Column:
 
 
 def possible_matches(
-    stored: DataFrame, offered: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES
+    stored: DataFrame, offered: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """At least those ``stored`` rows that equal an offered row in all of their columns.
 
@@ -52,7 +50,7 @@ def possible_matches(
 
 
 def rows_not_in(
-    offered: DataFrame, stored: DataFrame, max_broadcast: int = MAX_BROADCAST_HASHES
+    offered: DataFrame, stored: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """One copy of each offered log row that equals no stored row, null being equal to null.
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from loglake.functions.evaluation import once
 
+# Up to this many rows of a few numbers are sent to every executor: a hash table of about 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def look_up(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -14,9 +17,20 @@ def look_up(
     """Join ``rows`` to an aggregate with one row per key, and let Spark split the hot keys.
 
     Adaptive execution splits an oversized join partition only if both sides come straight out of a
-    shuffle. An aggregate by the join key is already in place and gets none, so all rows of a hot
-    key would meet in one task. Handing the key on as a new column restores that shuffle, and costs
-    nothing if the aggregate turns out small enough to be broadcast.
+    shuffle and no later step relies on the join's partitioning. An aggregate by the join key gets
+    no such shuffle, so all rows of a hot key would meet in one task. Hiding the partitioning
+    before and after the join prevents that, and costs nothing if the aggregate is broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(per_key.withColumn(keys[0], once(F.col(keys[0]))), keys, how)
+    joined = rows.join(_hide_partitioning(per_key, keys[0]), keys, how)
+    return _hide_partitioning(joined, keys[0])
+
+
+def broadcast_if_few(rows: DataFrame, count: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``count`` rows for broadcast if they are within the limit. Else a join shuffles them."""
+    return F.broadcast(rows) if count <= limit else rows
+
+
+def _hide_partitioning(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, with ``key`` as a new column of which the planner knows nothing."""
+    return rows.withColumn(key, once(F.col(key)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.session import cached
+from loglake.session import cached, lasting_partitions
 from loglake.sources.outputs import Increment
 from loglake.sources.tables import ParquetTable
 
@@ -13,12 +13,12 @@ from loglake.sources.tables import ParquetTable
 class AggregateTable:
     """One row per key, stored in hash buckets so that an upsert rewrites only those it touches.
 
-    The number of buckets is fixed by the first upsert; by default it is the number of cores.
+    The number of buckets is fixed by the first upsert; by default it follows the cluster's size.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._table = ParquetTable(spark, path, partition_by="bucket")
-        default = buckets or spark.sparkContext.defaultParallelism
+        default = buckets or lasting_partitions(spark)
         self._buckets = self._table.notes.get("buckets", default)
 
     @property

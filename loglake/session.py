@@ -15,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 JOB_SETTINGS = {
     # Results do not depend on the zone, but times are shown in it and parsed fastest in UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default type for times, this one lets Parquet readers skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Scheduled jobs run unattended, and many at a time.
     "spark.ui.enabled": "false",
     # Recording the Python line of every expression takes longer than planning it.
@@ -28,6 +30,15 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
     return builder.config(map={**JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many partitions to give state that is divided once and for all.
+
+    One per core. A cluster that is still starting its executors is taken to have at least 200.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_one_machine(spark) else max(cores, 200)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder on the cluster's shared storage that lasts until the application ends."""
     parent = _shared_folder(spark)
@@ -68,7 +79,11 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loglake-"))
     return spark.sparkContext.getCheckpointDir()
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglake.operators.joins import broadcast_if_few
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA, no_rows
 from loglake.sources.folders import parse_json_lines, read_lines
 from loglake.sources.outputs import Notes, Output
@@ -105,9 +106,7 @@ class LandingZone:
         ).first()
         if not count:
             return None
-        paths = wanted.select("file_path")
-        if count <= self._max_broadcast:
-            paths = F.broadcast(paths)
+        paths = broadcast_if_few(wanted.select("file_path"), count, self._max_broadcast)
         recent = self._lines().where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
         return LandedFiles(_logs(recent.join(paths, "file_path", "left_semi")), size)
 

@@ -20,8 +20,8 @@ from loglake.sources.storage import Storage, draft_name, join, literal_path
 
 Notes = Mapping[str, Any]
 
-REPLACED_FOLDER = "_replaced"
-ATTACHMENTS_FOLDER = "_attachments"
+_REPLACED = "_replaced"
+_ATTACHMENTS = "_attachments"
 _NOTES_FILE = "_notes.json"
 
 
@@ -44,7 +44,7 @@ class Output:
 
     def attach(self, subject: str, rows: DataFrame) -> Notes:
         """Store facts that are too many for a note. They count once the returned note does."""
-        folder = join(ATTACHMENTS_FOLDER, _dated_name())
+        folder = join(_ATTACHMENTS, _dated_name())
         rows.write.parquet(join(self.path, folder))
         return {subject: folder}
 
@@ -55,6 +55,13 @@ class Output:
         folder = join(self.path, self.notes[subject])
         return self.spark.read.schema(schema).parquet(literal_path(folder))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that later writes have made needless. Those under way are not among them."""
+        attached = [join(_ATTACHMENTS, name) for name in self._storage.subfolders(_ATTACHMENTS)]
+        current = [folder for folder in attached if folder in self.notes.values()]
+        older = [folder for folder in attached if folder < max(current, default="")]
+        return [join(self.path, folder) for folder in older if folder not in current]
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -105,11 +112,14 @@ class RunFolder(Output):
             raise ConcurrentChangeError(f"another job has written to {self.path}") from error
         self.runs, self.notes = self.runs + 1, all_notes
 
-    def read(self, schema: str) -> DataFrame:
-        """The rows of all runs. If ``schema`` names ``run_no``, it tells each row's run."""
-        if not self.runs:
+    def read(self, schema: str, after_run: int = 0) -> DataFrame:
+        """The rows of all runs, or of the later ones. ``schema`` may name their ``run_no``."""
+        if self.runs <= after_run:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.load(literal_path(self.path), self.file_format, schema)
+        root = literal_path(self.path)
+        later = (join(root, self._RUN.format(run + 1)) for run in range(after_run, self.runs))
+        paths = list(later) if after_run else root
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
         return rows.select(*StructType.fromDDL(schema).names)
 
 
@@ -123,8 +133,8 @@ def replacing(spark: SparkSession, path: str) -> Iterator[Storage]:
     parent, draft = Storage(spark, f"{parent_uri}/"), draft_name()
     yield Storage(spark, join(parent_uri, draft))
     if parent.exists(name):
-        parent.make_folder(join(REPLACED_FOLDER, name))
-        parent.rename(name, join(REPLACED_FOLDER, name, _dated_name()))
+        parent.make_folder(join(_REPLACED, name))
+        parent.rename(name, join(_REPLACED, name, _dated_name()))
     parent.rename(draft, name)
 
 
@@ -134,5 +144,12 @@ def replace_folder(rows: DataFrame, path: str, file_format: str = "json") -> Non
         rows.write.save(draft.uri, file_format, timeZone="UTC")
 
 
+def replaced_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The earlier contents of the folders in ``parent`` that have been replaced."""
+    kept = Storage(spark, join(parent, _REPLACED))
+    names = kept.subfolders()
+    return [join(kept.uri, name, dated) for name in names for dated in kept.subfolders(name)]
+
+
 def _dated_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -142,7 +142,6 @@ class ParquetTable(Table):
             self._commit(rows.schema, kept + self._write(rows), self.adopted, None)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced or failed writes, which the table no longer needs."""
         in_progress = _WRITE_FOLDER.format(self.version + 1)
         written = {
             folder
@@ -150,7 +149,8 @@ class ParquetTable(Table):
             if _WRITE_FOLDER.format(0) < name < in_progress
             for folder in self._folders_of(name) or [name]
         }
-        return [join(self.path, folder) for folder in sorted(written - set(self.folders))]
+        replaced = [join(self.path, folder) for folder in sorted(written - set(self.folders))]
+        return replaced + super().superseded_folders()
 
     def _read(self) -> DataFrame:
         return self._scan(self.adopted + [join(self.path, folder) for folder in self.folders])

@@ -14,9 +14,14 @@ from loglake.sources.topics import Topic
 from loglake.streaming.runner import append_each_delivery
 
 ANNOUNCEMENT_SCHEMA = "ip string, first_arrival timestamp, agent string"
+
+# After this many deliveries their announcements join the known addresses, so none reads more.
+FOLD_AFTER = 500
+
 _ARRIVAL_ORDER = ("broker_time", *TOPIC_POSITION)
 _ADDRESSES = "ip string"
-_HISTORY = "addresses in history"
+_KNOWN = "known addresses"
+_KNOWN_THROUGH = "known through run"
 
 
 def start_new_addresses(
@@ -25,23 +30,35 @@ def start_new_addresses(
     output: StreamOutput,
     history: DataFrame,
     every: int | None = None,
+    fold_after: int = FOLD_AFTER,
 ) -> list[StreamingQuery]:
     """Append to a folder, once, the first record of each address that ``history`` lacks.
 
     History is scanned only at the first start, for its distinct addresses. From then on, those
     and the folder of announcements itself are the stream's memory.
     """
-    folder = RunFolder(spark, output.path)
-    if _HISTORY not in folder.notes:
-        folder.append(None, folder.attach(_HISTORY, history.select("ip").dropna().distinct()))
+
+    def announce(folder: RunFolder, logs: DataFrame, notes: Notes) -> None:
+        if folder.runs - folder.notes[_KNOWN_THROUGH] >= fold_after:
+            _remember(folder, _seen(folder))
+        with cached(_first_records(logs)) as arrivals:
+            rivals = possible_matches(_seen(folder), arrivals)
+            folder.append(arrivals.join(rivals, "ip", "left_anti").hint("rebalance"), notes)
+
+    announcements = RunFolder(spark, output.path)
+    if _KNOWN not in announcements.notes:
+        _remember(announcements, history.select("ip").dropna().distinct())
     logs = parse_records(topic.stream(spark), keep=_ARRIVAL_ORDER).where(F.col("ip").isNotNull())
-    return [append_each_delivery(logs.drop("timestamp"), output, _announce, every)]
+    return [append_each_delivery(logs.drop("timestamp"), output, announce, every)]
+
+
+def _remember(folder: RunFolder, addresses: DataFrame) -> None:
+    folder.append(None, {**folder.attach(_KNOWN, addresses), _KNOWN_THROUGH: folder.runs + 1})
 
 
-def _announce(folder: RunFolder, logs: DataFrame, notes: Notes) -> None:
-    seen = folder.attachment(_HISTORY, _ADDRESSES).union(folder.read(_ADDRESSES))
-    with cached(_first_records(logs)) as arrivals:
-        folder.append(arrivals.join(possible_matches(seen, arrivals), "ip", "left_anti"), notes)
+def _seen(folder: RunFolder) -> DataFrame:
+    recent = folder.read(_ADDRESSES, after_run=folder.notes[_KNOWN_THROUGH])
+    return folder.attachment(_KNOWN, _ADDRESSES).union(recent)
 
 
 def _first_records(logs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglake.layout import StreamOutput
+from loglake.session import lasting_partitions
 from loglake.sources.outputs import Increment, Notes, RunFolder
 from loglake.sources.storage import Storage
 
@@ -127,15 +128,11 @@ def _start(
 
 @contextmanager
 def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """Apply the defaults just while a stream starts and copies the session's settings.
-
-    State partitions are fixed at a stream's first start and never adapt, so they follow the size
-    of the cluster instead of Spark's constant.
-    """
+    """Apply the defaults just while a stream starts and copies the session's settings."""
     defaults = {
         **STREAM_DEFAULTS,
         **(LOCAL_DISK_DEFAULTS if Storage(spark, checkpoint).is_local else {}),
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(lasting_partitions(spark)),
     }
     with _starting:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -161,6 +161,7 @@ ODD_LINES = [
     '{"ip":"10.0.0.1","age',
     '{"ip":"a"}{"ip":"b"}',
     '[{"ip":"a"}]',
+    '{"ip":"a"},{"ip":"b"}]',
     "{'ip':'a'}",
     '{"ip":7,"agent":{"v":[1,2]},"timestamp":null,"IP":"x","port":"80","tls":true}',
 ]

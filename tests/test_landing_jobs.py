@@ -1,5 +1,7 @@
 """Compaction, load and recount take each committed landing file once, wherever they stop."""
 
+import shutil
+from collections import Counter
 from pathlib import Path
 from unittest.mock import patch
 
@@ -86,6 +88,22 @@ def test_jobs_go_on_after_retired_files_are_cleared_away(spark, topic, lake):
     assert ips(read_merged(spark, lake.merged)) == ["a", "b"]
 
 
+def test_jobs_need_none_of_the_superseded_folders(spark, topic, lake):
+    for ip in "ab":
+        deliver(topic, [line(ip)])
+        run_cycle(spark, topic, lake)
+    open_lake_table(spark, lake.table).consolidate(target_bytes=10**6)
+    unused = unused_paths(spark, lake, topic.name).where("kind = 'superseded folder'")
+    folders = [Path(path.removeprefix("file:")) for _, path in rows_of(unused)]
+    owners = Counter(folder.relative_to(lake.root).parts[0] for folder in folders)
+    assert owners == {"table": 3, "merged": 1, "metrics": 1}
+    for folder in folders:
+        shutil.rmtree(folder)
+    run_cycle(spark, topic, lake)
+    assert ips(open_lake_table(spark, lake.table).read()) == ["a", "b"]
+    assert ips(read_merged(spark, lake.merged)) == ["a", "b"]
+
+
 def test_cycle_resumes_after_a_stop_before_each_commit(spark, topic, lake):
     deliver(topic, [line("a"), line("a")])
     rename = Storage.rename

@@ -134,6 +134,30 @@ def test_anomalies_are_days_unlike_the_addresses_own(spark):
     assert_rows(scores.select("ip", "day", "reason"), [("ip 1", "2024-03-10", "high connections")])
 
 
+def test_an_occasional_habit_is_no_anomaly(spark):
+    nights = {"once": {9}, "every fifth day": {0, 5, 10, 15}}
+    rows = [
+        (clock(day * DAY + (0 if day in nights[ip] else 12 * HOUR) + 60 * n), ip, "A")
+        for ip, day, n in product(nights, range(20), range(100))
+    ]
+    scores = anomaly_scores(logs_frame(spark, rows)).where("is_anomaly")
+    assert_rows(scores.select("ip", "day", "reason"), [("once", "2024-03-10", "high night_count")])
+
+
+def test_only_rare_tails_are_cut_off_templates(spark):
+    agents = {
+        "Fern/1": ("fern/*", 300),
+        "Fern/1 (tablet)": ("fern/* (tablet)", 100),
+        "Fern/1 (tv)": ("fern/* (tv)", 4),
+        "Fern/1 (tablet)\n2024-03-01 10:00:00": ("fern/* (tablet)", 1),
+        "Fern/2 " + " ".join(f"addon{n}/1.0" for n in range(600)): ("fern/*", 1),
+        "Fern/3\N{NO-BREAK SPACE}": ("fern/*", 1),
+    }
+    rows = [(None, None, agent) for agent, (_, count) in agents.items() for _ in range(count)]
+    found = agent_templates(logs_frame(spark, rows)).select("agent", "template", "count")
+    assert_rows(found, [(agent, *outcome) for agent, outcome in agents.items()])
+
+
 def test_templates_fold_variants_and_keep_products_apart(spark):
     families = {
         "wanderapp/* (build *)": [

@@ -127,8 +127,10 @@ def test_late_records_are_saved_once_with_the_watermark(spark, run_with_crashes)
     assert_rows(late.select("ip", "watermark"), [("late", at(10, 10))])
 
 
-def test_new_addresses_are_announced_once(spark, run_with_crashes):
-    start = partial(start_new_addresses, history=logs_frame(spark, [(None, "known", None)]))
+@pytest.mark.parametrize("fold_after", [1, 500])
+def test_new_addresses_are_announced_once(spark, run_with_crashes, fold_after):
+    history = logs_frame(spark, [(None, "known", None)])
+    start = partial(start_new_addresses, history=history, fold_after=fold_after)
     first = [line("10:00:00", "known"), "n/a,new", line("10:00:00", "new", "B"), None]
     path = run_with_crashes(start, first, [line("10:00:00", "new"), line("10:00:00", "")])
     assert_rows(spark.read.parquet(path).select("ip", "agent"), [("new", None), ("", "A")])
