@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.time import DAY, MICROS, MINUTE, WINDOW, slot_of, slot_start
+from loglake.operators.joins import look_up, split_hot_keys
 from loglake.operators.ordering import with_trailing_sum
 from loglake.operators.records import sightings
 from loglake.operators.verdicts import with_sender
@@ -17,6 +18,9 @@ from loglake.session import materialize
 
 SESSION_GAP = 30 * MINUTE
 
+# The most pieces of one address that are sorted together.
+MAX_PIECES = 100_000
+
 # A gap counts as regular if it is within this many seconds of the address's median gap.
 REGULAR_WITHIN = 2
 
@@ -24,22 +28,20 @@ REGULAR_WITHIN = 2
 RATE_LIMITS = (2, 5, 10, 20, 60)
 
 
-def ip_sessions(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Each address's sessions, which end after more than ``gap`` idle seconds."""
-    pieces = materialize(_activity(logs, gap, "agent"))
-    slots = pieces.groupBy("ip", "slot").agg(
+def ip_sessions(logs: DataFrame, gap: int = SESSION_GAP, max_pieces: int = MAX_PIECES) -> DataFrame:
+    """Each address's sessions, which end after more than ``gap`` idle seconds.
+
+    The logs are first reduced to one *piece* per address, time slot and agent. Most addresses have
+    few, and one shuffle finishes them. Of an address with too many for one task, only the time
+    slots are sorted, and the pieces then look up the session of their slot.
+    """
+    usual, busy = split_hot_keys(materialize(_activity(logs, gap, "agent")), "ip", max_pieces)
+    slots = busy.groupBy("ip", "slot").agg(
         F.min("first").alias("first"), F.max("last").alias("last")
     )
     starts = _with_session_start(slots, gap).select("ip", "slot", "session_start")
-    return (
-        pieces.join(starts, ["ip", "slot"])
-        .groupBy("ip", "session_start")
-        .agg(
-            F.max("last").alias("session_end"),
-            F.sum("connections").alias("connections"),
-            F.count_distinct("agent").alias("distinct_agents"),
-        )
-    )
+    of_usual = _session_totals(_with_session_start(usual, gap))
+    return of_usual.unionByName(_session_totals(look_up(busy, starts, ["ip", "slot"])))
 
 
 def concurrent_sessions(logs: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -141,12 +143,22 @@ def _activity(logs: DataFrame, gap: int, *details: str) -> DataFrame:
     )
 
 
-def _with_session_start(slots: DataFrame, gap: int) -> DataFrame:
-    in_order = Window.partitionBy("ip").orderBy("slot")
-    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+def _with_session_start(spans: DataFrame, gap: int) -> DataFrame:
+    """Spans run from ``first`` to ``last``, hold no idle period themselves, and may overlap."""
+    in_order = Window.partitionBy("ip").orderBy("first")
+    latest_before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    idle = F.unix_micros("first") - F.unix_micros("latest_before")
     opens_at = F.when(idle.isNull() | (idle > gap * MICROS), F.col("first"))
-    marked = slots.withColumn("opens_at", opens_at)
-    return marked.withColumn("session_start", F.max("opens_at").over(in_order))
+    marked = spans.withColumn("latest_before", latest_before)
+    return marked.withColumn("session_start", F.max(opens_at).over(in_order))
+
+
+def _session_totals(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("ip", "session_start").agg(
+        F.max("last").alias("session_end"),
+        F.sum("connections").alias("connections"),
+        F.count_distinct("agent").alias("distinct_agents"),
+    )
 
 
 def _gap_histogram(logs: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from loglake.jobs.metrics import (
 from loglake.jobs.privacy import mask_personal_addresses
 from loglake.jobs.registry import add_to_registry
 from loglake.jobs.retention import expire_before
+from loglake.jobs.summaries import store_daily_sketches
 from loglake.layout import Lake
+from loglake.operators.membership import store_membership
 from loglake.operators.records import parse_records
 from loglake.sources.folders import read_labels, read_parquet_logs
 from loglake.sources.storage import join
@@ -50,6 +52,13 @@ def upsert(spark: SparkSession, staged: str, lake: Lake, increment: str) -> None
             logger.info("%s holds the increment %s already", path, increment)
 
 
+def summarize(spark: SparkSession, lake: Lake) -> None:
+    """Store the lake table's daily address sketches and a Bloom filter of its rows."""
+    logs = lake_table.read_logs(spark, lake.table)
+    store_daily_sketches(logs, lake.sketches)
+    store_membership(logs, lake.membership)
+
+
 def load(spark: SparkSession, landing: str, table: str, table_format: str = "parquet") -> None:
     """Append each new landing file to the lake table once, and show up to 20 of its rows."""
     target = lake_table.open_lake_table(spark, table, table_format)
@@ -131,6 +140,7 @@ COMMANDS = (
     count,
     backfill,
     upsert,
+    summarize,
     load,
     compact,
     append,

@@ -3,8 +3,7 @@
 import argparse
 from datetime import date, datetime
 
-from loglake.cli.reports import LABEL_REPORTS, TABLE_REPORTS, TOPIC_CHECKS
-from loglake.cli.streams import LIVE_VIEWS
+from loglake.cli import reports, streams
 from loglake.layout import Lake
 from loglake.plans.catalog import named_queries
 from loglake.sources.tables import TABLE_FORMATS
@@ -40,7 +39,7 @@ OPTIONS = {
     "labels": {"help": "a Parquet folder of verdicts: ip, automated, reviewed_at"},
     "model": {"help": "the folder of the robot classifier"},
     "capture": {"help": "a folder with the Parquet tables of a capture"},
-    "output": {"help": "a Parquet folder to replace; without it, 20 rows are shown"},
+    "output": {"help": "a new Parquet folder for the result; without it, 20 rows are shown"},
     "every": {**_SECONDS, "help": "keep running at this interval instead of catching up once"},
     "window": {**_SECONDS, "help": "the length of a window (default: %(default)s)"},
     "lateness": {**_SECONDS, "help": "how long to wait for stragglers (default: %(default)s)"},
@@ -53,8 +52,10 @@ OPTIONS = {
     "zone": {"help": "a time zone, such as Europe/Paris"},
     "console": {"action": "store_true", "help": "also show up to 10 rows of each delivery"},
     "validate": {"action": "store_true", "help": "quarantine bad records instead of landing them"},
-    "view": {"choices": LIVE_VIEWS},
-    "report": {"choices": [*TABLE_REPORTS, *LABEL_REPORTS]},
-    "check": {"choices": TOPIC_CHECKS},
+    "view": {"choices": streams.LIVE_VIEWS},
+    "report": {"choices": [*reports.TABLE_REPORTS, *reports.LABEL_REPORTS]},
+    "check": {"choices": reports.TOPIC_CHECKS},
+    "audit": {"choices": reports.LANDING_AUDITS},
+    "stored": {"choices": reports.STORED_RESULTS},
     "query": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }

@@ -15,22 +15,29 @@ from loglake.analytics import (
     sessions,
     traffic,
 )
+from loglake.analytics.landing import compaction_plan, field_census, file_audit
 from loglake.cli.streams import SourceOptions
+from loglake.jobs.compaction import TARGET_FILE_BYTES
 from loglake.jobs.housekeeping import unused_paths
 from loglake.jobs.lake_table import PREVIEW_ROWS, read_logs
+from loglake.jobs.metrics import read_running_metrics
+from loglake.jobs.summaries import read_distinct_ips
 from loglake.layout import Lake
 from loglake.learning.anomalies import anomaly_scores
 from loglake.learning.automation import classify_addresses, score_addresses
 from loglake.learning.clusters import behaviour_clusters
 from loglake.learning.forecast import forecast_next_week
 from loglake.learning.templates import agent_templates
+from loglake.operators import membership
 from loglake.operators.records import between_days
 from loglake.operators.salvage import salvage_records
 from loglake.plans.catalog import named_queries
-from loglake.sources.folders import read_labels
-from loglake.sources.outputs import replace_folder
+from loglake.sources.folders import CORRUPT_LINE, parse_json_lines, read_labels, read_parquet_logs
+from loglake.sources.landing import LandingZone
 from loglake.sources.topics import DEFAULT_TOPIC, open_topic
 from loglake.streaming.ingest import read_quarantine
+from loglake.streaming.running_totals import read_serving_view
+from loglake.streaming.window_metrics import read_open_windows
 
 TABLE_REPORTS = {
     "window_series": traffic.filled_series,
@@ -73,6 +80,18 @@ TOPIC_CHECKS = {
     "fast_clocks": delivery.fast_clocks,
     "resends": delivery.resend_delays,
 }
+LANDING_AUDITS = {
+    "files": lambda zone: file_audit(zone.all_files(), zone.commits(), zone.all_lines()),
+    "fields": lambda zone: field_census(zone.all_lines()),
+    "corrupt_lines": lambda zone: parse_json_lines(zone.all_lines()).dropna(subset=CORRUPT_LINE),
+    "groups": lambda zone: compaction_plan(zone.all_files(), zone.commits(), TARGET_FILE_BYTES),
+}
+STORED_RESULTS = {
+    "distinct_ips": lambda spark, lake: read_distinct_ips(spark, lake.sketches),
+    "running_metrics": lambda spark, lake: read_running_metrics(spark, lake.running_metrics),
+    "serving_view": lambda spark, lake: read_serving_view(spark, lake.live("serving_view").path),
+    "open_windows": read_open_windows,
+}
 
 
 def preview(spark: SparkSession, table: str) -> None:
@@ -80,6 +99,11 @@ def preview(spark: SparkSession, table: str) -> None:
     _present(read_logs(spark, table), None)
 
 
+def show(spark: SparkSession, stored: str, lake: Lake, output: str | None = None) -> None:
+    """Show a result that other jobs keep up to date, without reading any logs."""
+    _present(STORED_RESULTS[stored](spark, lake), output)
+
+
 def analyze(
     spark: SparkSession,
     report: str,
@@ -118,6 +142,16 @@ def check_topic(
     _present(TOPIC_CHECKS[check](open_topic(source, topic, source_option).read(spark)), output)
 
 
+def check_landing(spark: SparkSession, audit: str, landing: str, output: str | None = None) -> None:
+    """Audit the files and lines of a landing folder, uncommitted and retired ones included."""
+    _present(LANDING_AUDITS[audit](LandingZone(spark, landing)), output)
+
+
+def screen(spark: SparkSession, staged: str, lake: Lake, output: str | None = None) -> None:
+    """Tell from the stored summary which staged rows the lake table may hold already."""
+    _present(membership.screen(read_parquet_logs(spark, staged), lake.membership), output)
+
+
 def salvage(
     spark: SparkSession, lake: Lake, topic: str = DEFAULT_TOPIC, output: str | None = None
 ) -> None:
@@ -165,16 +199,19 @@ def rehearse(spark: SparkSession, query: str, capture: str, output: str | None =
 
 def _present(result: DataFrame, output: str | None) -> None:
     if output:
-        replace_folder(result, output, "parquet")
+        result.write.parquet(output)
     else:
         result.show(PREVIEW_ROWS, truncate=False)
 
 
 COMMANDS = (
     preview,
+    show,
     analyze,
     local_days,
     check_topic,
+    check_landing,
+    screen,
     salvage,
     train,
     score,

@@ -29,7 +29,8 @@ def unused_paths(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
 def _superseded_folders(spark: SparkSession, lake: Lake) -> list[str]:
     views = [lake.live(view).path for view in Storage(spark, join(lake.root, "live")).subfolders()]
     folders = replaced_folders(spark, lake.metrics)
-    for path in (lake.table, lake.merged, lake.running_metrics, lake.registry, *views):
+    tables = (lake.table, lake.running_metrics, lake.registry, lake.sketches, lake.membership)
+    for path in (*tables, lake.merged, *views):
         output = open_table(spark, path) if format_at(spark, path) else RunFolder(spark, path)
         folders += output.superseded_folders()
     return folders

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from loglake.sources.storage import join
 
+_OWN_FOLDERS = "checkpoints live merged metrics quarantine registry summaries table".split()
+
 
 @dataclass(frozen=True)
 class StreamOutput:
@@ -44,8 +46,20 @@ class Lake:
         """The table with one record per address."""
         return join(self.root, "registry")
 
+    @property
+    def sketches(self) -> str:
+        """The table with a sketch of each day's addresses."""
+        return join(self.root, "summaries", "sketches")
+
+    @property
+    def membership(self) -> str:
+        """The Bloom filter of the lake table's rows."""
+        return join(self.root, "summaries", "membership")
+
     def landing(self, topic: str) -> StreamOutput:
         """Where the records of a topic land as JSON Lines."""
+        if topic in _OWN_FOLDERS:
+            raise ValueError(f"a topic cannot land in the lake's own folder {topic!r}")
         return self.stream_output(topic)
 
     def quarantine(self, topic: str) -> StreamOutput:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.evaluation import once
+from loglake.session import materialize_and_measure
 
-# Up to this many rows of a few numbers are sent to every executor: a hash table of about 100 MB.
+# Up to this many short rows are sent to every executor: a hash table of about 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
@@ -31,6 +32,19 @@ def broadcast_if_few(rows: DataFrame, count: int, limit: int = MAX_BROADCAST_ROW
     return F.broadcast(rows) if count <= limit else rows
 
 
+def split_hot_keys(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that have at most ``limit`` rows, and the rows of all other keys.
+
+    The first part can take a short way that gathers each key in one task. ``key`` is never null.
+    """
+    sizes = rows.groupBy(key).count()
+    hot, count = materialize_and_measure(sizes.where(F.col("count") > limit), F.count("*"))
+    if not count:
+        return rows, rows.limit(0)
+    hot_keys = broadcast_if_few(hot.select(key), count)
+    return rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi")
+
+
 def _hide_partitioning(rows: DataFrame, key: str) -> DataFrame:
     """The same rows, with ``key`` as a new column of which the planner knows nothing."""
     return rows.withColumn(key, once(F.col(key)))

@@ -1,6 +1,7 @@
 """Queries for the standard counts by address, agent and day, in batch and from the stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglake.jobs import metrics
 from loglake.operators.counts import count_by, count_by_window, flatten_window
@@ -15,7 +16,7 @@ from loglake.sources.capture import captured_topic, read_captured
 from loglake.sources.outputs import RunFolder
 from loglake.streaming.late_records import LATE_SCHEMA, corrected_window_metrics, start_late_records
 from loglake.streaming.runner import await_all
-from loglake.streaming.window_metrics import start_window_metrics
+from loglake.streaming.window_metrics import read_open_windows, start_window_metrics
 
 
 def count_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,15 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_window(metrics.read_metrics(spark, lake.metrics, metrics.STREAMING))
 
 
+def stream_metrics_with_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written window metrics, completed by the provisional counts in the streams' state."""
+    lake = scratch_lake(spark)
+    await_all(start_window_metrics(spark, captured_topic(spark, data_dir), lake))
+    written = metrics.read_metrics(spark, lake.metrics, metrics.STREAMING)
+    provisional = read_open_windows(spark, lake).withColumn("is_final", F.lit(False))
+    return flatten_window(written.withColumn("is_final", F.lit(True)).unionByName(provisional))
+
+
 def stream_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window metrics after a restart with new records, some of them late, and one without."""
     lake = scratch_lake(spark)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loglake.analytics import addresses, agents, estimates, links, networks, sessions, traffic
+from loglake.jobs import summaries
 from loglake.operators import membership
 from loglake.plans.rehearsal import scratch_lake
 from loglake.sources.capture import read_captured
-from loglake.sources.storage import join
-from loglake.sources.tables import ParquetTable
 
 REPORTING_ZONE = "America/New_York"
 
@@ -136,9 +135,9 @@ def automation_score_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses per day, week and overall, from stored daily sketches."""
-    sketches = ParquetTable(spark, join(scratch_lake(spark).root, "sketches"))
-    sketches.replace(estimates.daily_sketches(_logs(spark, data_dir)))
-    return estimates.distinct_ips_by_period(sketches.read())
+    path = scratch_lake(spark).sketches
+    summaries.store_daily_sketches(_logs(spark, data_dir), path)
+    return summaries.read_distinct_ips(spark, path)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +152,7 @@ def approx_ip_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_already_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct backlog row, screened against a stored Bloom filter of the lake table."""
-    path = join(scratch_lake(spark).root, "membership")
+    path = scratch_lake(spark).membership
     membership.store_membership(_logs(spark, data_dir), path)
     return membership.screen(read_captured(spark, data_dir, "staged_logs"), path)
 

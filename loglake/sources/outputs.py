@@ -127,7 +127,8 @@ class RunFolder(Output):
 def replacing(spark: SparkSession, path: str) -> Iterator[Storage]:
     """Yield a draft folder to fill. If that succeeds, it takes the place of the folder ``path``.
 
-    The earlier content is kept, in a dated folder under ``_replaced`` beside it.
+    The earlier content is kept, in a dated folder under ``_replaced`` beside it. For the instant
+    between the two renames the folder is absent, but it never holds a mix of old and new.
     """
     parent_uri, _, name = Storage(spark, path).uri.rpartition("/")
     parent, draft = Storage(spark, f"{parent_uri}/"), draft_name()

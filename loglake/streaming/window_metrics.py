@@ -6,13 +6,13 @@ then forgotten. Later records for it are dropped; ``late_records`` can save them
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loglake.functions.time import LATENESS, WINDOW
 from loglake.jobs.metrics import STREAMING
-from loglake.layout import Lake
-from loglake.operators.counts import METRIC_KEYS, count_by_window
+from loglake.layout import Lake, StreamOutput
+from loglake.operators.counts import METRIC_KEYS, count_by_window, stack_metrics
 from loglake.operators.records import parse_records, watermarked, with_day
 from loglake.sources.topics import Topic
 from loglake.streaming.runner import append_to_folder
@@ -35,11 +35,24 @@ def start_window_metrics(
     """
     events = with_day(watermarked(parse_records(topic.stream(spark)), lateness))
     return [
-        append_to_folder(
-            count_by_window(events, key, size=size),
-            lake.stream_output("metrics", STREAMING, metric),
-            "json",
-            every,
-        )
-        for metric, key in metrics.items()
+        append_to_folder(count_by_window(events, key, size=size), _place(lake, name), "json", every)
+        for name, key in metrics.items()
     ]
+
+
+def read_open_windows(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The counts so far of the windows that are not written yet, stacked like the written ones.
+
+    They are read from the checkpoints, without disturbing the streams, and show the last 10 to 20
+    minutes of traffic that the metric folders still lack.
+    """
+
+    def open_windows(metric: str) -> DataFrame:
+        state = spark.read.format("statestore").load(_place(lake, metric).checkpoint)
+        return state.select("key.*", "value.count")
+
+    return stack_metrics({metric: open_windows(metric) for metric in METRIC_KEYS})
+
+
+def _place(lake: Lake, metric: str) -> StreamOutput:
+    return lake.stream_output("metrics", STREAMING, metric)

@@ -43,13 +43,17 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and the multiset of rows must all agree."""
     assert _shape(actual) == _shape(expected), f"{_shape(actual)} is not {_shape(expected)}"
-    found, wanted = Counter(as_tuples(actual)), Counter(as_tuples(expected))
-    surplus, missing = list(found - wanted)[:5], list(wanted - found)[:5]
-    assert not surplus and not missing, f"surplus: {surplus}, missing: {missing}"
+    _assert_same_rows(as_tuples(actual), as_tuples(expected))
 
 
 def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
-    assert Counter(rows_of(frame)) == Counter(expected)
+    _assert_same_rows(rows_of(frame), expected)
+
+
+def _assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    found, wanted = Counter(actual), Counter(expected)
+    surplus, missing = list(found - wanted)[:5], list(wanted - found)[:5]
+    assert not surplus and not missing, f"surplus: {surplus}, missing: {missing}"
 
 
 def _without_zones(table: pa.Table) -> pa.Table:

@@ -1,12 +1,23 @@
 """The command line, from the topic to reports on one small lake."""
 
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from loglake.cli.main import COMMANDS, build_parser, main
 from loglake.jobs.lake_table import read_logs
-from tests.builders import COLUMNS, NOON, deliver, json_rows, write_capture, write_logs
+from tests.builders import (
+    COLUMNS,
+    NOON,
+    data_files,
+    deliver,
+    json_rows,
+    land,
+    write_capture,
+    write_logs,
+)
 from tests.comparison import assert_rows
 
 
@@ -19,6 +30,16 @@ def run(spark):
     return run_command
 
 
+@pytest.fixture
+def result(spark, run, tmp_path_factory):
+    def run_and_read(command: str, **options: object):
+        output = str(tmp_path_factory.mktemp("output") / "result")
+        run(command, output=output, **options)
+        return spark.read.parquet(output)
+
+    return run_and_read
+
+
 @pytest.fixture
 def source(topic) -> str:
     lines = ["2024-03-01 10:00:00,10.0.0.1,A/1", "2024-03-02 10:00:00,10.0.0.2,B/2"]
@@ -87,13 +108,44 @@ def test_table_upkeep(spark, run, source, lake, tmp_path):
     assert_rows(read_logs(spark, lake.table).select("ip"), [("10.0.0.0",)])
 
 
-def test_reports_and_models(spark, run, source, lake, tmp_path):
-    output = str(tmp_path / "result")
+def test_a_live_landing_folder_is_audited_against_its_commit_log(spark, result, topic, lake):
+    landing = Path(lake.landing(topic.name).path)
+    files = {}
+    for fate in ("ok", "resized", "missing"):
+        land(spark, topic, lake, [f"2024-03-01,{fate},A"])
+        (files[fate],) = data_files(landing) - set(files.values())
+    files["missing"].unlink()
+    files["uncommitted"] = landing / "part-orphan.json"
+    files["uncommitted"].write_text('{"port":80}\n')
+    # A deliberately torn line, made up for the test.
+    files["resized"].write_text('{"ip":"res')
+    (landing / f".{files['resized'].name}.crc").unlink()
+    audit = partial(result, "check-landing", landing=landing)
+    statuses = audit(audit="files").select("status", "file_name")
+    assert_rows(statuses, [(fate, file.name) for fate, file in files.items()])
+    assert_rows(audit(audit="corrupt_lines").select("corrupt_line"), [('{"ip":"res',)])
+    assert_rows(audit(audit="fields").where("field = 'port'"), [("port", "number", 1, 1)])
+
+
+def test_stored_results_answer_without_the_logs(run, result, source, lake, tmp_path):
+    rows = [("2024-03-01", "a", "A"), ("2024-03-01", "b", "A")]
+    staged = write_logs(tmp_path / "staged", rows)
+    run("append", staged=staged, table=lake.table)
+    run("summarize", lake=lake.root)
+    for _ in range(2):
+        run("upsert", staged=staged, lake=lake.root, increment="first")
+    assert_rows(result("screen", staged=staged, lake=lake.root), [(*row, True) for row in rows])
+    daily = result("show", stored="running_metrics", lake=lake.root).where("metric = 'daily'")
+    assert_rows(daily, [("daily", "2024-03-01", 2, "inserted")])
+
+    run("cycle", source=source, lake=lake.root)
+    run("expire", table=lake.table, cutoff="2024-03-02")
+    run("summarize", lake=lake.root)
+    overall = result("show", stored="distinct_ips", lake=lake.root).where("period = 'all'")
+    assert_rows(overall, [("all", None, 3, 3)])
 
-    def result(command: str, **options: object):
-        run(command, output=output, **options)
-        return spark.read.parquet(output)
 
+def test_reports_and_models(run, result, source, lake, tmp_path):
     run("cycle", source=source, lake=lake.root)
     top = result("analyze", report="top_ips", table=lake.table, first_day="2024-03-02")
     assert_rows(top.select("day", "ip"), [("2024-03-02", "10.0.0.2")])

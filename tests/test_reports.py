@@ -3,12 +3,12 @@
 import ipaddress
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from statistics import mean
 
 import pytest
 
-from loglake.analytics import addresses, estimates, landing, links, networks
+from loglake.analytics import addresses, estimates, landing, links, networks, sessions
 from tests.builders import COLUMNS, NOON, ODD_IPS, clock, frame, logs_frame, odd_logs
 from tests.comparison import assert_rows, rows_of
 
@@ -153,3 +153,18 @@ def test_compaction_groups_are_few_and_none_overshoots_by_more_than_one_file(spa
     for groups in days.values():
         assert all(sum(sizes) - max(sizes) < target for sizes in groups.values())
         assert len(groups) <= sum(map(sum, groups.values())) // target + 1
+
+
+@pytest.mark.parametrize("max_pieces", [0, 60, 10_000])
+def test_sessions_are_the_same_for_usual_and_for_busy_addresses(spark, max_pieces):
+    rng, rows, expected = random.Random(0), list(UNTIMED), []
+    for ip, visits in {"gateway": 80, "": 8, "once": 1}.items():
+        time = datetime(2024, 3, 1)
+        for _ in range(visits):
+            start = time = time + timedelta(seconds=rng.choice([1800.001, 1801, DAY]))
+            agents = rng.choices([None, "", "A", "B"], k=rng.randrange(1, 9))
+            for number, agent in enumerate(agents):
+                time += timedelta(seconds=rng.choice([0, 1, 900, 1800]) if number else 0)
+                rows.append((time.isoformat(), ip, agent))
+            expected.append((ip, start, time, len(agents), len(set(agents) - {None})))
+    assert_rows(sessions.ip_sessions(logs_frame(spark, rows), max_pieces=max_pieces), expected)
