@@ -22,7 +22,8 @@ Notes = Mapping[str, Any]
 
 _REPLACED = "_replaced"
 _ATTACHMENTS = "_attachments"
-_NOTES_FILE = "_notes.json"
+# Without an extension, so that no pattern for data files matches it.
+_NOTES_FILE = "_NOTES"
 
 
 class ConcurrentChangeError(RuntimeError):

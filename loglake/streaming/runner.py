@@ -106,7 +106,8 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
     if logger.isEnabledFor(logging.INFO):
         for query in queries:
-            logger.info("stream %s ended; late rows dropped: %d", query.id, dropped_as_late(query))
+            if dropped := dropped_as_late(query):
+                logger.info("stream %s dropped at least %d late rows", query.id, dropped)
 
 
 def dropped_as_late(query: StreamingQuery) -> int:

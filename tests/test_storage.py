@@ -40,7 +40,7 @@ def test_run_folder_hides_failed_and_outrun_writes(spark, tmp_path):
     reopened = RunFolder(spark, path, "json")
     assert reopened.notes == {"kept": 1, "added": True}
     assert_rows(reopened.read(schema), [("a", 2)])
-    assert len(json_rows(path)) == 1
+    assert len(json_rows(path)) == len(list(tmp_path.glob("run_no=*/*.json"))) == 1
 
 
 def test_append_creates_the_table_and_keeps_repeats(spark, tmp_path):
