@@ -33,7 +33,7 @@ from loglake.operators.records import between_days
 from loglake.operators.salvage import salvage_records
 from loglake.plans.catalog import named_queries
 from loglake.sources.folders import CORRUPT_LINE, parse_json_lines, read_labels, read_parquet_logs
-from loglake.sources.landing import LandingZone
+from loglake.sources.inventory import LandingInventory
 from loglake.sources.topics import DEFAULT_TOPIC, open_topic
 from loglake.streaming.ingest import read_quarantine
 from loglake.streaming.running_totals import read_serving_view
@@ -81,10 +81,10 @@ TOPIC_CHECKS = {
     "resends": delivery.resend_delays,
 }
 LANDING_AUDITS = {
-    "files": lambda zone: file_audit(zone.all_files(), zone.commits(), zone.all_lines()),
-    "fields": lambda zone: field_census(zone.all_lines()),
-    "corrupt_lines": lambda zone: parse_json_lines(zone.all_lines()).dropna(subset=CORRUPT_LINE),
-    "groups": lambda zone: compaction_plan(zone.all_files(), zone.commits(), TARGET_FILE_BYTES),
+    "files": lambda found: file_audit(found.files, found.commits, found.lines),
+    "fields": lambda found: field_census(found.lines),
+    "corrupt_lines": lambda found: parse_json_lines(found.lines).dropna(subset=CORRUPT_LINE),
+    "groups": lambda found: compaction_plan(found.files, found.commits, TARGET_FILE_BYTES),
 }
 STORED_RESULTS = {
     "distinct_ips": lambda spark, lake: read_distinct_ips(spark, lake.sketches),
@@ -144,7 +144,7 @@ def check_topic(
 
 def check_landing(spark: SparkSession, audit: str, landing: str, output: str | None = None) -> None:
     """Audit the files and lines of a landing folder, uncommitted and retired ones included."""
-    _present(LANDING_AUDITS[audit](LandingZone(spark, landing)), output)
+    _present(LANDING_AUDITS[audit](LandingInventory(spark, landing)), output)
 
 
 def screen(spark: SparkSession, staged: str, lake: Lake, output: str | None = None) -> None:

@@ -11,6 +11,7 @@ from loglake.jobs.cycle import run_cycle
 from loglake.jobs.lake_table import read_logs
 from loglake.layout import Lake
 from loglake.operators.records import encode_records
+from loglake.sources.folders import read_labels
 from loglake.sources.topics import DEFAULT_TOPIC, open_topic
 from loglake.streaming import views
 from loglake.streaming.deduplication import start_clean_records
@@ -94,6 +95,21 @@ def live(
     await_all(LIVE_VIEWS[view](spark, records, lake.live(view), every=every))
 
 
+def sender_counts(
+    spark: SparkSession,
+    source: str,
+    lake: Lake,
+    labels: str,
+    topic: str = DEFAULT_TOPIC,
+    every: int | None = None,
+    source_option: SourceOptions = None,
+) -> None:
+    """Split each window's traffic into robots, people and unknown, in live/sender_counts."""
+    records = open_topic(source, topic, source_option)
+    view = partial(views.sender_counts, labels=read_labels(spark, labels))
+    await_all(views.start_view(spark, records, lake.live("sender_counts"), view, every))
+
+
 def new_addresses(
     spark: SparkSession,
     source: str,
@@ -140,4 +156,14 @@ def cycle(
     run_cycle(spark, open_topic(source, topic, source_option), lake, table_format)
 
 
-COMMANDS = (cycle, ingest, tail, stream_metrics, live, new_addresses, serving_view, replay)
+COMMANDS = (
+    cycle,
+    ingest,
+    tail,
+    stream_metrics,
+    live,
+    sender_counts,
+    new_addresses,
+    serving_view,
+    replay,
+)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.time import DAY, HOUR, MINUTE, as_utc, slot_of
-from loglake.learning.features import is_night
+from loglake.learning.features import in_fixed_order, is_night
 from loglake.operators.records import with_event_time
-from loglake.session import cached, materialize
+from loglake.session import cached, materialize_and_measure
 
 # The score of every address while there is nothing to learn from.
 UNINFORMED_SCORE = 0.5
@@ -31,16 +31,18 @@ def classify_addresses(
     Returns each ``ip`` with its ``split`` (train, test or none) and a ``score`` between 0 and 1.
     Later verdicts only mark the test split. Without any training label no model is stored.
     """
-    examples = materialize(
+    is_training = F.col("split") == "train"
+    examples, labelled = materialize_and_measure(
         address_features(logs)
         .join(split_verdicts(labels, held_out_from), "ip", "left")
-        .fillna({"split": "none"})
+        .fillna({"split": "none"}),
+        F.count_if(is_training),
     )
-    with cached(_with_vector(examples.where(F.col("split") == "train"))) as training:
-        if training.isEmpty():
-            return examples.select("ip", "split", F.lit(UNINFORMED_SCORE).alias("score"))
-        forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=0)
-        model = forest.fit(training)
+    if not labelled:
+        return examples.select("ip", "split", F.lit(UNINFORMED_SCORE).alias("score"))
+    forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=0)
+    with cached(in_fixed_order(examples.where(is_training), labelled, ["ip"])) as training:
+        model = forest.fit(_with_vector(training))
     model.save(model_path)
     return _scored(examples, model).select("ip", "split", "score")
 

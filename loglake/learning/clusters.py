@@ -1,11 +1,12 @@
 """Behaviour groups of addresses, found by k-means."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.learning.features import behaviour, log_moments
+from loglake.learning.features import behaviour, in_fixed_order, log_moments
 from loglake.operators.records import sightings
 from loglake.session import materialize_and_measure
 
@@ -13,7 +14,7 @@ MEASURES = ("connections", "distinct_agents", "active_days", "peak_count")
 
 
 def behaviour_clusters(logs: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """Each address with its four measures and its ``cluster``.
+    """Each address with its four measures and its ``cluster``, numbered from the least active.
 
     The measures span orders of magnitude, so their logarithms are standardised and compared. Many
     addresses have the very same measures, and are fitted as one weighted point.
@@ -31,6 +32,7 @@ def behaviour_clusters(logs: DataFrame, clusters: int = 5, seed: int = 0) -> Dat
         return profiles.withColumn("cluster", F.lit(0))
     features = array_to_vector(F.array(*standardised))
     k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, weightCol="count")
-    model = k_means.fit(points.withColumn("features", features))
+    model = k_means.fit(in_fixed_order(points, distinct, MEASURES).withColumn("features", features))
     assigned = model.transform(profiles.withColumn("features", features))
-    return assigned.select("ip", *MEASURES, F.col("prediction").alias("cluster"))
+    ranks = np.argsort(np.argsort(np.sum(model.clusterCenters(), axis=1))).tolist()
+    return assigned.select("ip", *MEASURES, F.get(F.lit(ranks), "prediction").alias("cluster"))

@@ -1,4 +1,4 @@
-"""Measures of behaviour that the models share."""
+"""Measures of behaviour that the models share, and their preparation for training."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,8 @@ from loglake.functions.time import DAY, HOUR, WINDOW, slot_of
 # The UTC hours before this one count as night.
 NIGHT_ENDS = 6
 
+EXAMPLES_PER_TASK = 100_000
+
 
 def behaviour(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Volume, variety, persistence and burstiness of the timed ``events`` of each key.
@@ -40,6 +42,15 @@ def log_moments(measures: Sequence[str]) -> Column:
     return F.array(*(F.array(F.zeroifnull(F.avg(x)), F.zeroifnull(F.var_pop(x))) for x in logged))
 
 
+def in_fixed_order(examples: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
+    """Arrange ``count`` examples by their unique key alone.
+
+    MLlib draws its random numbers by partition and position. Without this, a model would change
+    with the cluster's size and with any data that shifts its examples about, even held-out data.
+    """
+    return examples.repartition(count // EXAMPLES_PER_TASK + 1, *key).sortWithinPartitions(*key)
+
+
 def is_night(slot: Column, seconds: int) -> Column:
     """Whether a slot of the given length starts during the night."""
     return F.pmod(slot * seconds, F.lit(DAY)) < NIGHT_ENDS * HOUR

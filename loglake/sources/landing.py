@@ -25,7 +25,6 @@ from loglake.sources.tables import ParquetTable
 # Up to this many file paths, about 100 MB, are sent to every executor.
 MAX_BROADCAST_FILES = 500_000
 
-_COMMIT_LOG_FILES = "_spark_metadata/[0-9]*"
 _FILE_LIST = "file_path string"
 
 
@@ -80,35 +79,6 @@ class LandingZone:
         """The ``file_path`` of each retired file, as a URI. No job needs these any more."""
         return self._retired().read(_FILE_LIST)
 
-    def all_files(self) -> DataFrame:
-        """The ``file_name``, ``size_bytes`` and ``modified_at`` of each file, committed or not."""
-        return self._spark.read.load(self._every_file, "binaryFile").select(
-            "_metadata.file_name",
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-
-    def all_lines(self) -> DataFrame:
-        """The ``file_name`` and ``json_line`` of each line, committed or not."""
-        text = self._spark.read.text(self._every_file, lineSep="\n")
-        return text.select("_metadata.file_name", F.col("value").alias("json_line"))
-
-    def commits(self) -> DataFrame:
-        """The ``file_name`` and ``size_bytes`` of each entry of the commit log; some repeat.
-
-        Files without content are left out, since Spark's listing does not show them either.
-        """
-        # Spark's file sources pass over the commit log's folder, so it is opened as plain text.
-        log = self._spark.sparkContext.textFile(join(literal_path(self.path), _COMMIT_LOG_FILES))
-        entries = self._spark.read.json(log, "path string, size bigint").where(F.col("size") > 0)
-        name = F.substring_index("path", "/", -1).alias("file_name")
-        return entries.select(name, F.col("size").alias("size_bytes"))
-
-    @property
-    def _every_file(self) -> str:
-        """Given a pattern instead of the folder, Spark does not consult the commit log."""
-        return join(literal_path(self.path), "[^_.]*")
-
     def _retired(self) -> ParquetTable:
         return ParquetTable(self._spark, join(self.path, "_retired"))
 

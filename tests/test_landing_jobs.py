@@ -12,9 +12,11 @@ from loglake.jobs.cycle import run_cycle
 from loglake.jobs.housekeeping import unused_paths
 from loglake.jobs.lake_table import load_landing, open_lake_table
 from loglake.jobs.metrics import read_metrics, recount_landing
+from loglake.schemas import SchemaMismatchError
 from loglake.sources.landing import LandingZone
 from loglake.sources.outputs import RunFolder
 from loglake.sources.storage import Storage
+from loglake.sources.tables import open_table
 from tests.builders import data_files, deliver, json_rows, land
 from tests.comparison import assert_rows, rows_of
 
@@ -76,6 +78,24 @@ def test_files_are_retired_only_after_both_load_and_compaction(spark, topic, lak
     assert ips(table.read()) == ips(read_merged(spark, lake.merged)) == ["a", "b"]
 
 
+def test_files_of_earlier_runs_are_not_opened_again(spark, topic, lake):
+    landing, table = land(spark, topic, lake, [line("a")]), open_lake_table(spark, lake.table)
+    load_landing(table, landing)
+    # Deliberately damaged for the test: reading the file now fails its checksum.
+    (taken,) = data_files(landing)
+    taken.write_text(taken.read_text().upper())
+    load_landing(table, land(spark, topic, lake, [line("b")]))
+    assert ips(table.read()) == ["a", "b"]
+
+
+def test_load_into_a_table_of_another_schema_is_refused(spark, topic, lake):
+    other = open_table(spark, lake.table)
+    other.append(spark.range(1))
+    with pytest.raises(SchemaMismatchError):
+        load_landing(open_lake_table(spark, lake.table), land(spark, topic, lake, [line("a")]))
+    assert_rows(open_table(spark, lake.table).read(), [(0,)])
+
+
 def test_jobs_go_on_after_retired_files_are_cleared_away(spark, topic, lake):
     deliver(topic, [line("a")])
     run_cycle(spark, topic, lake)

@@ -52,17 +52,15 @@ def test_verdicts_are_split_by_time_and_must_agree(spark):
 
 
 def test_classifier_ranks_held_out_robots_above_people(spark, tmp_path, mixed_traffic):
-    logs = logs_frame(spark, mixed_traffic)
-
-    def classify(model: str, flip_late: bool) -> list[tuple]:
+    def classify(session, model: str, flip_late: bool) -> list[tuple]:
         verdicts = [
             (f"{kind} {n}", (kind == "robot") != (flip_late and n >= 30), EARLY if n < 30 else LATE)
             for kind, n in product(("robot", "person"), range(60))
         ]
-        labels = labels_frame(spark, verdicts)
+        logs, labels = logs_frame(session, mixed_traffic), labels_frame(session, verdicts)
         return sorted(rows_of(classify_addresses(logs, labels, NOON, str(tmp_path / model))))
 
-    scored = classify("model", flip_late=False)
+    scored = classify(spark, "model", flip_late=False)
     assert [ip for ip, _, _ in scored] == sorted({ip for _, ip, _ in mixed_traffic} - {None})
     robots, people = (
         [score for ip, split, score in scored if split == "test" and ip.startswith(kind)]
@@ -70,8 +68,10 @@ def test_classifier_ranks_held_out_robots_above_people(spark, tmp_path, mixed_tr
     )
     assert len(robots) == len(people) == 30
     assert np.mean([robot > person for robot, person in product(robots, people)]) > 0.95
-    assert classify("other model", flip_late=True) == scored
-    rescored = score_addresses(logs, str(tmp_path / "model"))
+    rearranged = spark.newSession()
+    rearranged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert classify(rearranged, "other model", flip_late=True) == scored
+    rescored = score_addresses(logs_frame(spark, mixed_traffic), str(tmp_path / "model"))
     assert_rows(rescored, [(ip, score) for ip, _, score in scored])
 
 
@@ -91,6 +91,7 @@ def test_clusters_are_tight_and_their_measures_exact(spark, mixed_traffic):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     clusters = np.array([row[5] for row in found])
     centres = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(5)])
+    assert list(centres.sum(axis=1)) == sorted(centres.sum(axis=1))
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == clusters) >= 0.98
     assert distances.min(axis=1).sum() < 0.25 * (points**2).sum()
