@@ -23,9 +23,10 @@ def look_up(
     before and after the join prevents that, and costs nothing if the aggregate is broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    # Spark adds the same filter to the other side, and shares work between sides only if alike.
-    matchable = per_key.where(F.col(keys[0]).isNotNull())
-    joined = rows.join(_hide_partitioning(matchable, keys[0]), keys, how)
+    if how in ("inner", "left_semi"):
+        # Spark would add this filter to one side only, and then not share their common steps.
+        rows, per_key = (side.where(F.col(keys[0]).isNotNull()) for side in (rows, per_key))
+    joined = rows.join(_hide_partitioning(per_key, keys[0]), keys, how)
     return _hide_partitioning(joined, keys[0])
 
 

@@ -88,7 +88,7 @@ class Increment:
 class RunFolder(Output):
     """A folder to which each run of a job adds one subfolder: ``run_no=1``, ``run_no=2``, ...
 
-    Old data files may be cleared out, but the numbered subfolders must stay.
+    The oldest runs may be cleared out, but the latest must stay: it holds the notes.
     """
 
     _RUN = "run_no={}"

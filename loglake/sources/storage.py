@@ -45,9 +45,10 @@ class Storage:
         """Whether an existing name is a file rather than a folder."""
         return self._fs.getFileStatus(self._path(name)).isFile()
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any name fits a glob pattern."""
-        return bool(self._fs.globStatus(self._hadoop_path(join(literal_path(self.uri), pattern))))
+    def matches(self, pattern: str) -> list[str]:
+        """The last part of each name that fits a glob pattern."""
+        entries = self._fs.globStatus(self._hadoop_path(join(literal_path(self.uri), pattern)))
+        return [entry.getPath().getName() for entry in entries or []]
 
     def subfolders(self, *names: str) -> list[str]:
         """The names of the folders directly inside the named one, which may be absent."""
@@ -63,10 +64,13 @@ class Storage:
     def last_numbered(self, pattern: str) -> int:
         """The last of the names ``pattern.format(1)``, ``pattern.format(2)``, ..., or 0.
 
-        The numbers must have no gaps. Growing and shrinking strides then find the last one in a
-        few probes, where a listing would slow down with every name that is added.
+        Growing and shrinking strides find it in a few probes, where a listing would slow down with
+        every name that is added. The numbers have no gaps, but the oldest may be gone.
         """
-        number, stride = 0, 1
+        if not self.exists(pattern.format(1)):
+            remaining = self.matches(re.sub(r"\{.*\}", "[0-9]*", pattern))
+            return max((int(re.sub(r"\D", "", name)) for name in remaining), default=0)
+        number, stride = 1, 1
         while stride:
             if self.exists(pattern.format(number + stride)):
                 number, stride = number + stride, stride * 2

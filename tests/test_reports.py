@@ -3,13 +3,26 @@
 import ipaddress
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from statistics import mean
 
 import pytest
 
 from loglake.analytics import addresses, estimates, landing, links, networks, sessions
-from tests.builders import COLUMNS, NOON, ODD_IPS, clock, frame, logs_frame, odd_logs
+from loglake.cli.reports import TABLE_REPORTS
+from loglake.jobs.lake_table import append_logs, open_lake_table
+from loglake.sources.capture import read_captured
+from tests.builders import (
+    COLUMNS,
+    NOON,
+    ODD_IPS,
+    awkward_capture,
+    clock,
+    frame,
+    logs_frame,
+    odd_logs,
+)
 from tests.comparison import assert_rows, rows_of
 
 DAY = 86_400
@@ -168,3 +181,19 @@ def test_sessions_are_the_same_for_usual_and_for_busy_addresses(spark, max_piece
                 rows.append((time.isoformat(), ip, agent))
             expected.append((ip, start, time, len(agents), len(set(agents) - {None})))
     assert_rows(sessions.ip_sessions(logs_frame(spark, rows), max_pieces=max_pieces), expected)
+
+
+def test_every_report_is_the_same_on_a_table_stored_by_day(spark, lake, tmp_path):
+    flat = read_captured(spark, awkward_capture(tmp_path / "capture"), "lake_logs")
+    table = open_lake_table(spark, lake.table)
+    append_logs(table, flat)
+
+    def result(name: str, logs) -> Counter:
+        rows = rows_of(TABLE_REPORTS[name](logs))
+        return Counter(tuple(round(v, 6) if type(v) is float else v for v in row) for row in rows)
+
+    def compare(name: str) -> None:
+        assert result(name, table.read()) == result(name, flat), name
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, TABLE_REPORTS))

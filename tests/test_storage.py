@@ -1,5 +1,6 @@
 """Folders and tables show a change completely or not at all, and never destroy anything."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -43,6 +44,17 @@ def test_run_folder_hides_failed_and_outrun_writes(spark, tmp_path):
     assert len(json_rows(path)) == len(list(tmp_path.glob("run_no=*/*.json"))) == 1
 
 
+def test_numbering_goes_on_after_the_oldest_entries_are_cleared_out(spark, tmp_path):
+    for number in range(1, 4):
+        RunFolder(spark, str(tmp_path / "runs")).append(None, {"number": number})
+        open_table(spark, str(tmp_path / "table")).append(logs_frame(spark, [A]))
+    shutil.rmtree(tmp_path / "runs" / "run_no=1")
+    min((tmp_path / "table" / "_versions").glob("*.json")).unlink()
+    folder = RunFolder(spark, str(tmp_path / "runs"))
+    assert (folder.runs, folder.notes) == (3, {"number": 3})
+    assert_rows(open_table(spark, str(tmp_path / "table")).read(), [A] * 3)
+
+
 def test_append_creates_the_table_and_keeps_repeats(spark, tmp_path):
     path = str(tmp_path / "a {table}")
     with pytest.raises(FileNotFoundError):
