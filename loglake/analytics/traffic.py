@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loglake.functions.time import DAY, HOUR, MICROS, WINDOW, local_date, slot_of, slot_start
 from loglake.operators.joins import broadcast_if_few
 from loglake.operators.ordering import rows_after_gaps, with_trailing_sum
-from loglake.operators.records import timed, with_event_time
+from loglake.operators.records import day_as_text, timed, with_event_time
 from loglake.session import materialize_and_measure
 
 SLOTS_PER_HOUR = HOUR // WINDOW
@@ -20,7 +20,7 @@ SLOTS_PER_DAY = DAY // WINDOW
 def counts_by_local_day(logs: DataFrame, zone: str = "UTC") -> DataFrame:
     """Connections per calendar ``day`` of a time zone; rows without event time have a null day."""
     dates = with_event_time(logs).groupBy(local_date("event_time", zone).alias("day")).count()
-    return dates.withColumn("day", F.col("day").cast("string"))
+    return day_as_text(dates)
 
 
 def filled_series(logs: DataFrame) -> DataFrame:

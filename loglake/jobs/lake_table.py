@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.operators.cleaning import clean, rows_not_in
-from loglake.operators.records import between_days, with_day
+from loglake.operators.records import between_days, with_date, with_day
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA
 from loglake.sources.folders import read_parquet_logs
 from loglake.sources.landing import LandingZone
@@ -58,7 +58,8 @@ def merge_new_rows(table: Table, backlog: DataFrame) -> None:
     stored = table.read(LOG_SCHEMA)
     if table.exists and table.partition_by == "day":
         days = [day for (day,) in with_day(backlog).select("day").distinct().collect()]
-        stored = stored.where(F.col("day").isin(days) | (F.col("day").isNull() & (None in days)))
+        is_offered_day = F.col("day").isin(days) | (F.col("day").isNull() & (None in days))
+        stored = with_day(stored).where(is_offered_day)
     append_logs(table, rows_not_in(backlog, stored))
 
 
@@ -79,4 +80,4 @@ def preview(table: Table, rows: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def _as_stored(table: Table, logs: DataFrame) -> DataFrame:
-    return with_day(logs) if table.partition_by == "day" else logs
+    return with_date(logs) if table.partition_by == "day" else logs

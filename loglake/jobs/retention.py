@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.time import as_utc
+from loglake.operators.records import day_as_text
 from loglake.sources.tables import Table
 
 _ARCHIVE_SCHEMA = "day string, agent string, count bigint"
@@ -28,10 +29,10 @@ def expire_before(table: Table, cutoff: datetime) -> None:
     }
     if not days:
         return
-    rows = table.read().where(F.col("day").isin(days))
+    rows = table.read().where(F.col("day") <= max(days))
     expired = F.col("event_time") < F.lit(cutoff)
     archive = (
-        rows.where(expired)
+        day_as_text(rows.where(expired))
         .select("day", "agent", F.lit(1).alias("count"))
         .unionByName(read_archive(table))
         .groupBy("day", "agent")
@@ -49,5 +50,5 @@ def read_archive(table: Table) -> DataFrame:
 def counts_by_store(table: Table) -> DataFrame:
     """All history by day and agent, with the ``store`` that holds it: archive or table."""
     archived = read_archive(table).select(F.lit("archive").alias("store"), "*")
-    present = table.read().groupBy("day", "agent").count()
+    present = day_as_text(table.read().groupBy("day", "agent").count())
     return archived.unionByName(present.select(F.lit("table").alias("store"), "*"))

@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions.time import WINDOW, duration, slot_of, slot_start, utc_date
-from loglake.operators.records import timed, with_event_time
+from loglake.functions.time import WINDOW, duration, slot_of, slot_start
+from loglake.operators.records import day_as_text, timed, with_date
 
 # The three standard metrics, and the column that each one counts by.
 METRIC_KEYS = {"ip": "ip", "agent": "agent", "daily": "day"}
@@ -21,7 +21,7 @@ def count_by(logs: DataFrame, key: str) -> DataFrame:
     """Rows per value of any column, or per derived ``day``. Null is a value of its own."""
     if key != "day":
         return logs.groupBy(key).count()
-    return _with_day_key(logs).groupBy(key).count().withColumn(key, F.col(key).cast("string"))
+    return day_as_text(with_date(logs).groupBy(key).count())
 
 
 def count_by_window(
@@ -38,7 +38,7 @@ def metric_counts(logs: DataFrame, *within: str) -> DataFrame:
     metric = F.coalesce(*(F.when(F.grouping(key) == 0, name) for name, key in METRIC_KEYS.items()))
     label = F.coalesce(*(F.col(key).cast("string") for key in keys))
     return (
-        _with_day_key(logs)
+        with_date(logs)
         .groupingSets([[*within, key] for key in keys], *within, *keys)
         .agg(metric.alias("metric"), F.count("*").alias("count"))
         .select("metric", *within, label.alias("label"), "count")
@@ -87,10 +87,3 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
     place = rows.columns.index("window")
     return rows.select(*rows.columns[:place], *bounds, *rows.columns[place + 1 :])
-
-
-def _with_day_key(logs: DataFrame) -> DataFrame:
-    """Add ``day`` as a date unless it is stored. Spelling out each row's day would cost more."""
-    if "day" in logs.columns:
-        return logs
-    return with_event_time(logs).withColumn("day", utc_date("event_time"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.evaluation import once
-from loglake.functions.time import LATENESS, duration, event_time, utc_day
+from loglake.functions.time import LATENESS, duration, event_time, utc_date
 from loglake.functions.wire import payload, payload_fields, payload_text, record_status
 from loglake.schemas import LOG_FIELDS, TOPIC_POSITION
 
@@ -48,17 +48,27 @@ def with_event_time(logs: DataFrame) -> DataFrame:
     return logs.withColumn("event_time", once(event_time(F.col("timestamp"))))
 
 
-def with_day(logs: DataFrame) -> DataFrame:
-    """Add ``event_time`` and its UTC ``day`` as text. Stored ones are used as they are."""
+def with_date(logs: DataFrame) -> DataFrame:
+    """Add ``event_time`` and its UTC ``day`` as a date. Stored ones are used as they are."""
     timed_logs = with_event_time(logs)
     if "day" in logs.columns:
         return timed_logs
-    return timed_logs.withColumn("day", utc_day("event_time"))
+    return timed_logs.withColumn("day", utc_date("event_time"))
+
+
+def with_day(logs: DataFrame) -> DataFrame:
+    """As ``with_date``, but with ``day`` as the text that results show."""
+    return day_as_text(with_date(logs))
+
+
+def day_as_text(rows: DataFrame) -> DataFrame:
+    """Spell ``day`` as ``yyyy-MM-dd``. Dates group and sort faster, so do this last."""
+    return rows.withColumn("day", F.col("day").cast("string"))
 
 
 def between_days(logs: DataFrame, first: date, last: date) -> DataFrame:
     """The rows of the UTC days ``first`` through ``last``. A table by day reads no others."""
-    return with_day(logs).where(F.col("day").between(str(first), str(last)))
+    return with_date(logs).where(F.col("day").between(str(first), str(last)))
 
 
 def timed(logs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from loglake.jobs.privacy import mask_personal_addresses
 from loglake.jobs.registry import add_to_registry
 from loglake.operators.cleaning import drop_incomplete, drop_repeats
 from loglake.operators.counts import metric_counts, side_by_side
-from loglake.operators.records import parse_records
+from loglake.operators.records import day_as_text, parse_records
 from loglake.operators.upsert import AggregateTable
 from loglake.plans.rehearsal import (
     landing_in_two_runs,
@@ -109,7 +109,7 @@ def lake_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_typed_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake table after storing it by day, with a real event time on every row that has one."""
-    return restore_table_by_day(spark, data_dir, scratch_lake(spark)).read()
+    return day_as_text(restore_table_by_day(spark, data_dir, scratch_lake(spark)).read())
 
 
 def lake_rebuild_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def lake_rebuild_days(spark: SparkSession, data_dir: str) -> DataFrame:
     table = restore_table_by_day(spark, data_dir, scratch_lake(spark))
     replacements = parse_records(read_captured(spark, data_dir, "topic_records"))
     lake_table.rebuild_days(table, replacements, *DAMAGED_DAYS)
-    return table.read().select(*LOG_FIELDS, "day")
+    return day_as_text(table.read().select(*LOG_FIELDS, "day"))
 
 
 def lake_expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def lake_consolidate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     lake_table.append_logs(table, read_captured(spark, data_dir, "staged_logs"))
     lake_table.append_logs(table, parse_records(read_captured(spark, data_dir, "topic_records")))
     table.consolidate(compaction.TARGET_FILE_BYTES)
-    return table.read().select(*LOG_FIELDS, "day")
+    return day_as_text(table.read().select(*LOG_FIELDS, "day"))
 
 
 def lake_mask_personal_ips(spark: SparkSession, data_dir: str) -> DataFrame:

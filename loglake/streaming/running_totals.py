@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglake.functions.time import as_utc
 from loglake.layout import StreamOutput
 from loglake.operators.counts import side_by_side
-from loglake.operators.records import parse_records, with_day, with_event_time
+from loglake.operators.records import day_as_text, parse_records, with_date, with_event_time
 from loglake.operators.upsert import AggregateTable
 from loglake.sources.outputs import Increment
 from loglake.sources.storage import join
@@ -23,7 +23,7 @@ from loglake.streaming.runner import for_each_delivery
 
 ADDRESS_TOTALS_SCHEMA = "ip string, count bigint, last_seen timestamp"
 _SERVED_KEYS = ("day", "agent")
-_SERVED_SCHEMA = "day string, agent string, count bigint"
+_SERVED_SCHEMA = "day date, agent string, count bigint"
 
 
 def start_address_totals(
@@ -58,7 +58,7 @@ def start_serving_view(
     before_cutoff = F.col("event_time") < F.lit(cutoff)
     batch = ParquetTable(spark, join(output.path, "batch"))
     if not batch.exists:
-        past = with_day(history).where((F.col("day") <= str(cutoff.date())) & before_cutoff)
+        past = with_date(history).where((F.col("day") <= str(cutoff.date())) & before_cutoff)
         batch.append(past.groupBy(*_SERVED_KEYS).count(), {"cutoff": cutoff.isoformat()})
     elif batch.notes["cutoff"] != cutoff.isoformat():
         raise ValueError(f"{output.path} was built with the cutoff {batch.notes['cutoff']}")
@@ -68,7 +68,7 @@ def start_serving_view(
         changes = rows.groupBy(*_SERVED_KEYS).count()
         table.upsert(changes, _SERVED_KEYS, [F.sum("count").alias("count")], delivery)
 
-    live = with_day(parse_records(topic.stream(spark))).where(~before_cutoff)
+    live = with_date(parse_records(topic.stream(spark))).where(~before_cutoff)
     return [for_each_delivery(live.select(*_SERVED_KEYS), output.checkpoint, upsert, every)]
 
 
@@ -77,4 +77,4 @@ def read_serving_view(spark: SparkSession, path: str) -> DataFrame:
     batch = ParquetTable(spark, join(path, "batch")).read()
     live = AggregateTable(spark, join(path, "stream")).read(_SERVED_SCHEMA)
     both = side_by_side({"batch_count": batch, "stream_count": live}, _SERVED_KEYS)
-    return both.withColumn("count", F.col("batch_count") + F.col("stream_count"))
+    return day_as_text(both).withColumn("count", F.col("batch_count") + F.col("stream_count"))
