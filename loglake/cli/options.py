@@ -43,6 +43,7 @@ OPTIONS = {
     "every": {**_SECONDS, "help": "keep running at this interval instead of catching up once"},
     "window": {**_SECONDS, "help": "the length of a window (default: %(default)s)"},
     "lateness": {**_SECONDS, "help": "how long to wait for stragglers (default: %(default)s)"},
+    "max_ahead": {**_SECONDS, "help": "leave out records dated this long after their arrival"},
     "first_day": {**_DAY, "help": "the first UTC day"},
     "last_day": {**_DAY, "help": "the last UTC day"},
     "cutoff": {"type": datetime.fromisoformat, "help": "an ISO time, in UTC unless it says so"},

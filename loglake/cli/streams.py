@@ -74,11 +74,13 @@ def stream_metrics(
     every: int | None = None,
     window: int = WINDOW,
     lateness: int = LATENESS,
+    max_ahead: int | None = None,
     source_option: SourceOptions = None,
 ) -> None:
     """Count live connections by address, agent and day, and write each window as it closes."""
     records = open_topic(source, topic, source_option)
-    await_all(start_window_metrics(spark, records, lake, every, size=window, lateness=lateness))
+    timing = {"size": window, "lateness": lateness, "max_ahead": max_ahead}
+    await_all(start_window_metrics(spark, records, lake, every, **timing))
 
 
 def live(

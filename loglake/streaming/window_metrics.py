@@ -7,13 +7,14 @@ then forgotten. Later records for it are dropped; ``late_records`` can save them
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglake.functions.time import LATENESS, WINDOW
 from loglake.jobs.metrics import STREAMING
 from loglake.layout import Lake, StreamOutput
 from loglake.operators.counts import METRIC_KEYS, count_by_window, stack_metrics
-from loglake.operators.records import parse_records, watermarked, with_day
+from loglake.operators.records import parse_records, watermarked, with_day, with_event_time
 from loglake.sources.topics import Topic
 from loglake.streaming.runner import append_to_folder
 
@@ -26,14 +27,21 @@ def start_window_metrics(
     metrics: Mapping[str, str] = METRIC_KEYS,
     size: int = WINDOW,
     lateness: int = LATENESS,
+    max_ahead: int | None = None,
 ) -> list[StreamingQuery]:
     """Append closed windows to the JSON folders ``metrics/streaming/<metric>``.
 
     ``metrics`` names each folder and the column that it counts by. Each is a query with its own
     checkpoint, so one can be added or rebuilt without the others. ``daily`` is each window's
     total, labelled with its day.
+
+    One record from a clock that is far ahead closes all windows up to its time, for good. With
+    ``max_ahead``, records dated more than that many seconds after their arrival are left out.
     """
-    events = with_day(watermarked(parse_records(topic.stream(spark)), lateness))
+    logs = with_event_time(parse_records(topic.stream(spark), keep=["broker_time"]))
+    if max_ahead is not None:
+        logs = logs.where(F.unix_seconds("event_time") - F.unix_seconds("broker_time") <= max_ahead)
+    events = with_day(watermarked(logs, lateness))
     return [
         append_to_folder(count_by_window(events, key, size=size), _place(lake, name), "json", every)
         for name, key in metrics.items()

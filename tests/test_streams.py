@@ -71,6 +71,30 @@ def test_windows_close_once_and_late_records_are_dropped(spark, topic, lake):
     assert run("10:02:00", "10:40:00") == ([("10:00", 3), ("10:10", 2), ("10:20", 1)], 1)
 
 
+@pytest.mark.parametrize("max_ahead, counted", [(None, 1), (3600, 2)])
+def test_a_clock_far_ahead_closes_windows_unless_left_out(spark, topic, lake, max_ahead, counted):
+    for payloads in ([line("10:00:00"), "2099-01-01,b,B"], [line("10:01:00"), line("11:00:00")]):
+        deliver(topic, payloads)
+        await_all(start_window_metrics(spark, topic, lake, None, {"ip": "ip"}, max_ahead=max_ahead))
+    assert [row["count"] for row in json_rows(f"{lake.metrics}/streaming/ip")] == [counted]
+
+
+def test_a_running_stream_takes_records_as_they_arrive(spark, topic, lake):
+    (query,) = start_ingest(spark, topic, lake, every=0)
+    try:
+        for count in (1, 2):
+            topic.publish(encode_records(logs_frame(spark, [("t", "a", "A")])))
+            query.processAllAvailable()
+            assert LandingZone(spark, lake.landing(topic.name).path).read().count() == count
+    finally:
+        query.stop()
+
+
+def test_a_topic_cannot_land_in_another_folder_of_the_lake(lake):
+    with pytest.raises(ValueError, match="own folder"):
+        lake.landing("table")
+
+
 def test_one_failing_query_ends_the_others_with_an_error(spark, topic, lake):
     deliver(topic, [line("10:00:00")])
     (healthy,) = start_ingest(spark, topic, lake, every=1)
