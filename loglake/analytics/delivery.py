@@ -90,7 +90,7 @@ def lateness_tradeoff(records: DataFrame, allowances: Sequence[int] = ALLOWANCES
     # A row without records makes every allowance appear even if the topic is empty.
     nothing = records.sparkSession.range(1).select(F.col("id").alias("records"))
     return (
-        cells.join(newest_before_each_delivery(cells), "delivery")
+        look_up(cells, newest_before_each_delivery(cells), "delivery")
         .unionByName(nothing, allowMissingColumns=True)
         .withColumn("delay_minutes", F.explode(F.lit(list(allowances))))
         .groupBy("delay_minutes")

@@ -17,7 +17,7 @@ PASSES_PER_PLAN = 5
 def synchronized_pairs(logs: DataFrame, threshold: float = 0.8, min_minutes: int = 10) -> DataFrame:
     """Pairs of addresses that are active in nearly the same clock minutes."""
     minute = slot_of("event_time", MINUTE).alias("item")
-    activity = sightings(logs).select(F.col("ip").alias("id"), minute).distinct()
+    activity = sightings(logs).select(F.col("ip").alias("id"), minute)
     pairs = similar_sets(activity, threshold, min_minutes)
     return pairs.toDF("ip_a", "ip_b", "shared_minutes", "similarity")
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from loglake.functions.addresses import IPV4_BITS, dotted, ipv4_number, network_of
 from loglake.functions.evaluation import once
+from loglake.operators.joins import look_up
 from loglake.session import materialize_and_measure
 
+_BLOCK_LENGTH = 24
 _REPORTED = (
     "array<struct<prefix_length: int, network: bigint, total_count: bigint, own_count: bigint>>"
 )
@@ -33,12 +35,7 @@ def heavy_prefixes(logs: DataFrame, one_in: int = 100) -> DataFrame:
     """
     addresses, total = materialize_and_measure(_address_counts(logs), F.sum("count"))
     bar = max(1, -(-(total or 0) // one_in))
-    candidates = (
-        _in_networks(addresses, range(IPV4_BITS + 1))
-        .groupBy("prefix_length", "network")
-        .agg(F.sum("count").alias("total_count"))
-        .where(F.col("total_count") >= bar)
-    )
+    candidates = _prefixes_reaching(addresses, bar)
 
     def consider(reported: Column, prefix: Column) -> Column:
         length = prefix.prefix_length
@@ -56,6 +53,26 @@ def heavy_prefixes(logs: DataFrame, one_in: int = 100) -> DataFrame:
     )
 
 
+def _prefixes_reaching(addresses: DataFrame, bar: int) -> DataFrame:
+    """Every prefix whose ``total_count`` is at least ``bar``.
+
+    Short prefixes are summed from /24 blocks. A longer one can reach the bar only inside a block
+    that does, so single addresses are expanded in those few blocks alone.
+    """
+    block = network_of(F.col("address"), F.lit(_BLOCK_LENGTH))
+    blocks = addresses.groupBy(block.alias("block")).agg(F.sum("count").alias("count"))
+    heavy_blocks = blocks.where(F.col("count") >= bar)
+    inside = look_up(addresses.withColumn("block", block), heavy_blocks, "block", "left_semi")
+    short = _in_networks(blocks.withColumnRenamed("block", "address"), range(_BLOCK_LENGTH + 1))
+    long = _in_networks(inside.drop("block"), range(_BLOCK_LENGTH + 1, IPV4_BITS + 1))
+    return (
+        short.unionByName(long)
+        .groupBy("prefix_length", "network")
+        .agg(F.sum("count").alias("total_count"))
+        .where(F.col("total_count") >= bar)
+    )
+
+
 def _address_counts(logs: DataFrame) -> DataFrame:
     address = once(ipv4_number(F.col("ip"))).alias("address")
     return logs.groupBy("ip").count().select(address, "count").where(F.col("address").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loglake.analytics.delivery import is_closed, newest_before_each_delivery
 from loglake.functions.time import LATENESS, MICROS, WINDOW, slot_end_micros, utc_date
 from loglake.operators.counts import side_by_side
-from loglake.operators.joins import broadcast_if_few
+from loglake.operators.joins import broadcast_if_few, look_up
 from loglake.operators.records import with_event_time
 from loglake.schemas import LOG_FIELDS
 from loglake.session import materialize, materialize_and_measure
@@ -63,7 +63,7 @@ def explain_stream_shortfall(
     parts = {
         "batch_count": cells,
         "no_time": cells.where(F.col("window_end").isNull()),
-        "late": cells.join(newest_before_each_delivery(cells), "delivery").where(is_late),
+        "late": look_up(cells, newest_before_each_delivery(cells), "delivery").where(is_late),
         "stream_count": written,
         "still_open": cells.where(is_open),
     }

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from loglake.functions.addresses import canonical_ip, dotted, ipv4_number, network_of
 from loglake.functions.evaluation import once
+from loglake.operators.joins import broadcast_if_few
 from loglake.operators.verdicts import PERSON, latest_verdicts
-from loglake.session import materialize
+from loglake.session import materialize_and_measure
 from loglake.sources.tables import Table
 
 KEPT_PREFIX_LENGTH = 24
@@ -24,12 +25,13 @@ def mask_personal_addresses(table: Table, labels: DataFrame) -> None:
     address = once(F.coalesce(canonical_ip(F.col("ip")), "ip")).alias("address")
     people = latest_verdicts(labels).where(F.col("sender") == PERSON).select(address)
     network = dotted(network_of(ipv4_number(F.col("address")), F.lit(KEPT_PREFIX_LENGTH)))
-    masks = materialize(
+    masks, count = materialize_and_measure(
         logs.select("ip")
         .distinct()
         .select("ip", address)
         .join(people, "address", "left_semi")
-        .select("ip", F.coalesce(network, F.lit(MASKED)).alias("mask"))
+        .select("ip", F.coalesce(network, F.lit(MASKED)).alias("mask")),
+        F.count("*"),
     )
-    masked = logs.join(masks, "ip", "left").withColumn("ip", F.coalesce("mask", "ip"))
-    table.replace(masked.drop("mask"))
+    marked = logs.join(broadcast_if_few(masks, count), "ip", "left")
+    table.replace(marked.withColumn("ip", F.coalesce("mask", "ip")).drop("mask"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loglake.functions.evaluation import once
 from loglake.session import materialize_and_measure
 
-# Up to this many short rows are sent to every executor: a hash table of about 100 MB.
+# Up to this many short rows are sent to every executor: a hash table of 100 to 200 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
 

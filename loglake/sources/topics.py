@@ -29,8 +29,8 @@ KAFKA_COLUMNS = {
 class KafkaTopic:
     """A Kafka topic; the session must have Spark's Kafka connector.
 
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger``, ``minPartitions`` to
-    spread a busy partition over several tasks, or ``kafka.*`` security settings.
+    A busy partition is read by several tasks. ``options`` go to the connector, for example
+    ``maxOffsetsPerTrigger`` or ``kafka.*`` security settings.
     """
 
     servers: str
@@ -39,22 +39,23 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest one unless a checkpoint says otherwise."""
-        return self._load(spark.readStream)
+        return self._load(spark, spark.readStream)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic retains now."""
-        return self._load(spark.read)
+        return self._load(spark, spark.read)
 
     def publish(self, records: DataFrame) -> None:
         """Send each binary ``value`` without a key. A retried task may send a record twice."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records.select("value").write.format("kafka").options(**options).save()
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
         records = reader.format("kafka").options(**options).load()
