@@ -77,8 +77,15 @@ class Increment:
         return {self._subject: self.number}
 
     def is_in(self, output: Output) -> bool:
-        """Whether this increment, or a later one of the same source, was written."""
-        return output.notes.get(self._subject, -1) >= self.number
+        """Whether this increment was written already.
+
+        Only a source's latest increment can come again. An earlier one means that the source has
+        started over, and skipping it would silently lose its rows.
+        """
+        latest = output.notes.get(self._subject, -1)
+        if latest > self.number:
+            raise ValueError(f"{output.path} is ahead of its source; was a checkpoint reset?")
+        return latest == self.number
 
     @property
     def _subject(self) -> str:

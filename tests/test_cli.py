@@ -8,6 +8,7 @@ import pytest
 
 from loglake.cli.main import COMMANDS, build_parser, main
 from loglake.jobs.lake_table import read_logs
+from loglake.layout import Lake
 from tests.builders import (
     COLUMNS,
     NOON,
@@ -160,3 +161,30 @@ def test_reports_and_models(run, result, source, lake, tmp_path):
 
     capture = write_capture(tmp_path / "capture", lake_logs=[("t", "ip", "A")] * 25)
     assert_rows(result("rehearse", query="lake_preview", capture=capture), [("A", "ip", "t")] * 20)
+
+
+def test_commands_that_combine_stream_table_and_verdicts(spark, run, result, source, tmp_path):
+    lake = Lake(str(tmp_path / "lake"))
+    labels = write_logs(tmp_path / "labels", [("10.0.0.1", True, NOON)], COLUMNS["ip_labels"])
+    live = {"source": source, "lake": lake.root}
+    run("cycle", **live)
+    run("serving-view", cutoff="2024-03-02", **live)
+    served = result("show", stored="serving_view", lake=lake.root)
+    assert_rows(served, [("2024-03-01", "A/1", 1, 0, 1), ("2024-03-02", "B/2", 0, 1, 1)])
+
+    run("stream-metrics", **live)
+    still_open = result("show", stored="open_windows", lake=lake.root)
+    assert_rows(still_open.select("label"), [("10.0.0.2",), ("B/2",), ("2024-03-02",)])
+    run("backfill", table=lake.table, metrics=lake.metrics)
+    assert len(json_rows(f"{lake.metrics}/backfill/ip")) == 2
+
+    run("sender-counts", labels=labels, **live)
+    senders = spark.read.parquet(lake.live("sender_counts").path)
+    assert_rows(senders.select("sender", "count"), [("robot", 1)])
+    limits = result("analyze", report="rate_limits", table=lake.table, labels=labels)
+    assert_rows(limits.select("sender", "ips").distinct(), [("robot", 1), ("unknown", 1)])
+    with pytest.raises(SystemExit, match="needs --labels"):
+        run("analyze", report="rate_limits", table=lake.table)
+
+    days = {"first_day": "2024-03-01", "last_day": "2024-03-01"}
+    assert result("forecast", table=lake.table, **days).count() == 168

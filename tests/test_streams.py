@@ -1,6 +1,7 @@
 """Streams, one run per delivery on one checkpoint. Damaged records are made up for the tests."""
 
 import shutil
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -174,6 +175,16 @@ def test_a_repeated_delivery_does_not_count_twice(spark, run_with_crashes):
     assert_rows(totals.read(), [("a", 2, at(12)), ("b", 1, None), (None, 1, None)])
 
 
+def test_a_reset_checkpoint_is_an_error_rather_than_a_silent_loss(spark, topic, lake):
+    output = lake.live("totals")
+    for _ in range(2):
+        deliver(topic, [line("10:00:00")])
+        await_all(running_totals.start_address_totals(spark, topic, output))
+    reset = replace(output, checkpoint=lake.live("fresh").checkpoint)
+    with pytest.raises(StreamingQueryException, match="checkpoint reset"):
+        await_all(running_totals.start_address_totals(spark, topic, reset))
+
+
 def test_serving_view_takes_each_side_of_the_cutoff_from_one_source(spark, run_with_crashes):
     payloads = [line("09:59:59"), line("10:00:00")]
     history = logs_frame(spark, [tuple(payload.split(",")) for payload in payloads])
