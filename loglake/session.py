@@ -41,8 +41,7 @@ def lasting_partitions(spark: SparkSession) -> int:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder on the cluster's shared storage that lasts until the application ends."""
-    parent = _shared_folder(spark)
-    return Storage(spark, parent).make_temporary_folder(f"loglake-{purpose}-{uuid.uuid4().hex}")
+    return Storage(spark, _shared_folder(spark)).make_temporary_folder(_scratch_name(purpose))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,10 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table rather than a cache: it outlives executors, later steps read only the columns
     they need, and the planner sees its true size when it chooses how to join it.
     """
-    spark = rows.sparkSession
-    path = join(scratch_folder(spark, "step"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for the steps inside the block, and free the space afterwards."""
+    shared = Storage(rows.sparkSession, _shared_folder(rows.sparkSession))
+    with shared.temporary_folder(_scratch_name("step")) as folder:
+        yield _store(rows, folder, **options)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -75,6 +79,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    path = join(folder, "rows")
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_name(purpose: str) -> str:
+    return f"loglake-{purpose}-{uuid.uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -88,9 +90,13 @@ class Storage:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that does not exist yet."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
         stream = self._fs.create(self._path(name), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -106,6 +112,16 @@ class Storage:
         self._fs.deleteOnExit(self._path(name))
         return join(self.uri, name)
 
+    @contextmanager
+    def temporary_folder(self, name: str) -> Iterator[str]:
+        """Create a folder that did not exist before, and clear it away at the end of the block."""
+        folder = self.make_temporary_folder(name)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(name), True)
+            self._fs.cancelDeleteOnExit(self._path(name))
+
     def rename(self, old: str, new: str) -> None:
         """Give a file or folder, in one step, a name that is still free."""
         source, target = self._path(old), self._path(new)
