@@ -36,14 +36,16 @@ _INVERSE_BASE = np.uint64(pow(int(_BASE), -1, 2**64))
 _BLANK = np.uint64(0x110001)
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, count_column: str = "n_removed"
+) -> DataFrame:
     """Remove from ``text`` every line within ``max_edits`` character edits of an earlier line.
 
     Lines end at line feeds and are ordered by ``doc_id``, then position; the earlier line may be in
     the same document, and may itself be removed. Empty lines and those of ASCII white space
     always stay. The work for a line that resembles another is its length to the power ``max_edits``.
 
-    Every row stays, with all its columns and ``n_removed``, which replaces a column of that name.
+    All rows and columns stay. ``count_column``, added or replaced, counts the lines removed.
     Null text stays null, and a text that loses all its lines becomes empty. Documents without an id
     come last, and different texts under one id are ordered by a hash. Rows with the same id and
     text are one document and get the same result. An empty table gives an empty one.
@@ -65,9 +67,10 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     found = spare_name()
     line_nos = F.col(found)["line_nos"]
     text = F.when(line_nos.isNull(), F.col("text")).otherwise(_without_lines(line_nos))
+    lost = F.zeroifnull(F.array_size(line_nos)).cast("long")
     return (
         join_by_key(docs, broadcast_if_few(removed, count), "left", found)
-        .withColumns({"text": text, "n_removed": F.zeroifnull(F.array_size(line_nos)).cast("long")})
+        .withColumns({"text": text, count_column: lost})
         .drop(found)
     )
 

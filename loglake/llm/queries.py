@@ -1,19 +1,78 @@
 """Named queries: each operator with its production settings, over a whole table of a corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.llm import bpe, simhash
+from loglake.llm.classifier_chain import ClassifierChain
 from loglake.llm.corpus import read_table
+from loglake.llm.embedding_dedup import near_duplicate_vectors
+from loglake.llm.html.extraction import extract_main_text
 from loglake.llm.line_dedup import drop_repeated_lines
 from loglake.llm.packing import pack_documents
+from loglake.llm.pii.candidates import STANDARD_KINDS
+from loglake.llm.pii.redaction import find_personal_data
 from loglake.llm.token_files import read_token_files, write_token_files
 from loglake.llm.tokenization import read_tokenizer
+from loglake.llm.top_k import top_k
+from loglake.llm.toxicity import fit_toxicity, score_toxicity, split_by_language
 from loglake.session import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# What exact_top_k returns, stated for DuckDB by scoring every pair.
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT DISTINCT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.steps, c.steps)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
+
+def exact_top_k(spark: SparkSession, corpus: str) -> DataFrame:
+    """The 5 highest inner products of every 50th vector with all others, in steps of 1/256."""
+
+    def in_steps(component: Column) -> Column:
+        exact = component.cast("double")
+        return F.when(F.abs(exact) < float("inf"), F.floor(256 * exact))
+
+    vectors = read_table(spark, corpus, "embeddings")
+    vectors = vectors.withColumn("embedding", F.transform("embedding", in_steps))
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, exclude_own=True)
+
+
+def html_extraction(spark: SparkSession, corpus: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_main_text(read_table(spark, corpus, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_chain(spark: SparkSession, corpus: str) -> ClassifierChain:
+    """The chain for a corpus's own labels: toxicity in each main language, then in any."""
+    docs = read_table(spark, corpus, "documents")
+    return fit_toxicity(docs, *split_by_language(docs, read_table(spark, corpus, "labels")))
+
+
+def toxicity(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's verdict and its probability, and those of all categories as JSON."""
+    scored = score_toxicity(read_table(spark, corpus, "documents"), toxicity_chain(spark, corpus))
+    return scored.select(
+        "doc_id",
+        (F.col("toxicity.toxic") > 0.5).alias("toxic"),
+        F.col("toxicity.toxic").alias("probability"),
+        F.to_json("toxicity").alias("categories"),
+    )
+
 
 def bpe_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     """Encode and decode every document; report its token count and digests of both results."""
@@ -27,6 +86,11 @@ def bpe_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, its group, and whether it is kept."""
+    return near_duplicate_vectors(read_table(spark, corpus, "embeddings"), min_cosine=0.9)
+
+
 def token_files(spark: SparkSession, corpus: str) -> DataFrame:
     """Write the documents as token files; report each one's place and checksum as read back."""
     folder = scratch_folder(spark, "tokens")
@@ -42,6 +106,25 @@ def line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
     return drop_repeated_lines(docs, max_edits=1)
 
 
+def personal_data(spark: SparkSession, corpus: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the standard forms."""
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listing(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return find_personal_data(read_table(spark, corpus, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in STANDARD_KINDS),
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
 def simhash_dedup(spark: SparkSession, corpus: str) -> DataFrame:
     """Every document's SimHash of 4-word shingles, and its group at up to 4 differing bits."""
     docs = read_table(spark, corpus, "documents")

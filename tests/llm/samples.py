@@ -14,8 +14,8 @@ AWKWARD_TEXTS = [
     " ",
     "\n\n",
     "a",
-    "It's  a test,\tisn't it?  We'll see...\r\n  indented   and  wide \n",
-    "ΟΔΟΣ İstanbul é ạ̇ 한 漢字 🙂🙂 ﻿\x00\x1c \x85 end",
+    "It's  a test,\tisn't it?  We'll see...\r\n  indented \u00a0 and\u2003 wide \n",
+    "ΟΔΟΣ İstanbul e\u0301 a\u0323\u0307 \u1112\u1161\u11ab 漢字 🙂🙂 \ufeff\x00\x1c \x85 end",
     "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|>",
     "1234567890 3.14 !!!'s ?'re x.,!?y",
 ]

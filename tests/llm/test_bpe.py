@@ -26,7 +26,7 @@ from loglake.llm.transducer import (
 from tests.llm.samples import AWKWARD_TEXTS, awkward_rows, documents, with_clashing_columns
 
 both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
-FRAGMENTS = [*" \n\t .,!?'aesΣİé1漢🙂̣́가", "'re", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0.,!?'aesΣİé1漢🙂\u0301\u0323\u1100\u1161", "'re", "the", "<|endoftext|>"]
 tricky_text = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
 
 
