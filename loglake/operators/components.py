@@ -5,11 +5,13 @@ chains, and the number of edges never grows. Neighbourhoods are reduced with ``m
 gathered, so a node may have any degree.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.operators.joins import look_up
-from loglake.session import materialize, materialize_and_measure
+from loglake.session import materialize, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,13 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
-    links, moved = materialize(oriented.where(F.col("child") != F.col("parent"))), True
-    while moved:
-        rewired = _small_star(_large_star(links))
-        links, moved = materialize_and_measure(
-            rewired.groupBy("child", "parent").agg(F.bool_or("moved").alias("moved")),
-            F.bool_or("moved"),
-        )
+    with ExitStack() as latest:
+        links = latest.enter_context(staged(oriented.where(F.col("child") != F.col("parent"))))
+        moved = True
+        while moved:
+            rewired = _small_star(_large_star(links)).groupBy("child", "parent")
+            # Each pass frees the one before it as soon as it is stored itself.
+            with latest.pop_all():
+                links = latest.enter_context(staged(rewired.agg(F.bool_or("moved").alias("moved"))))
+            (moved,) = links.agg(F.bool_or("moved")).first()
+        links = materialize(links)
     roots = links.select(F.col("parent").alias("child"), "parent").distinct()
     return links.select("child", "parent").union(roots).toDF("node", "component")
 
