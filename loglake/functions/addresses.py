@@ -17,6 +17,12 @@ _SOME_GROUPS = r"([0-9a-f]{1,4}(:[0-9a-f]{1,4}){0,6})?"
 _IPV6_IN_FULL = r"^[0-9a-f]{1,4}(:[0-9a-f]{1,4}){7}\z"
 _IPV6_SHORTENED = rf"^{_SOME_GROUPS}::{_SOME_GROUPS}\z"
 
+# Anything inside a longer text that may spell an address. A time of day does not.
+ADDRESS_IN_TEXT = (
+    r"(?i)(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
+    r"|(?<![0-9a-f:])(?=[0-9a-f:]{0,39}::|(?:[0-9a-f]++:){7})[0-9a-f:]++"
+)
+
 _WITH_PORT = r"^(?:\[(.*)\](?::\d+)?|([\d.]+):\d+)\z"
 _LEADING_ZEROS = r"\b0+\B"
 

@@ -1,12 +1,19 @@
 """Masking the addresses of people, which are personal data, in the stored lake table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions.addresses import canonical_ip, dotted, ipv4_number, network_of
+from loglake.functions.addresses import (
+    ADDRESS_IN_TEXT,
+    canonical_ip,
+    dotted,
+    ipv4_number,
+    network_of,
+)
 from loglake.functions.evaluation import once
 from loglake.operators.joins import broadcast_if_few
 from loglake.operators.verdicts import PERSON, latest_verdicts
+from loglake.schemas import LOG_FIELDS
 from loglake.session import materialize_and_measure
 from loglake.sources.tables import Table
 
@@ -15,23 +22,57 @@ MASKED = "masked"
 
 
 def mask_personal_addresses(table: Table, labels: DataFrame) -> None:
-    """Rewrite the table so that it no longer shows the addresses last judged to be a person's.
+    """Rewrite the table so that no field shows an address last judged to be a person's.
 
-    An IPv4 address becomes its /24 network and any other the text ``masked``. Other spellings of
-    the same address, such as one with a port, are masked too. No row is removed. The superseded
-    files still hold the addresses until they are cleared away.
+    An IPv4 address becomes its /24 network and any other the text ``masked``. All spellings of an
+    address share their verdicts, and all are masked, also inside a field of a misparsed line. No
+    row is removed. The superseded files still hold the addresses until they are cleared away.
     """
     logs = table.read()
-    address = once(F.coalesce(canonical_ip(F.col("ip")), "ip")).alias("address")
-    people = latest_verdicts(labels).where(F.col("sender") == PERSON).select(address)
-    network = dotted(network_of(ipv4_number(F.col("address")), F.lit(KEPT_PREFIX_LENGTH)))
-    masks, count = materialize_and_measure(
-        logs.select("ip")
+    verdicts = latest_verdicts(labels.withColumn("ip", _address("ip")))
+    network = dotted(network_of(ipv4_number(F.col("ip")), F.lit(KEPT_PREFIX_LENGTH)))
+    people = verdicts.where(F.col("sender") == PERSON).select(
+        F.col("ip").alias("address"), F.coalesce(network, F.lit(MASKED)).alias("mask")
+    )
+    rewrites, count = materialize_and_measure(
+        _whole_addresses(logs, people).unionByName(_embedded_addresses(logs, people)), F.count("*")
+    )
+    for field in LOG_FIELDS:
+        own = rewrites.where(F.col("field") == field).select(F.col("text").alias(field), "masked")
+        marked = logs.join(broadcast_if_few(own, count), field, "left")
+        logs = marked.withColumn(field, F.coalesce("masked", field)).drop("masked")
+    table.replace(logs)
+
+
+def _address(spelling: str) -> Column:
+    return once(F.coalesce(canonical_ip(F.col(spelling)), spelling))
+
+
+def _whole_addresses(logs: DataFrame, people: DataFrame) -> DataFrame:
+    """The ``masked`` form of each ``text`` in the ``ip`` field that spells a person's address."""
+    spellings = logs.select(F.col("ip").alias("text")).distinct()
+    found = spellings.withColumn("address", _address("text")).join(people, "address")
+    return found.select(F.lit("ip").alias("field"), "text", F.col("mask").alias("masked"))
+
+
+def _embedded_addresses(logs: DataFrame, people: DataFrame) -> DataFrame:
+    """The same for all other texts of any ``field`` in which such addresses occur."""
+    text = F.col("text")
+    spellings = F.regexp_extract_all(text, F.lit(ADDRESS_IN_TEXT), 0)
+    pieces = F.zip_with(
+        F.split(text, ADDRESS_IN_TEXT),
+        spellings,
+        lambda gap, found: F.concat_ws("", gap, F.coalesce(F.col("masks")[found], found)),
+    )
+    return (
+        logs.unpivot([], list(LOG_FIELDS), "field", "text")
+        .where(text.rlike(ADDRESS_IN_TEXT))
         .distinct()
-        .select("ip", address)
-        .join(people, "address", "left_semi")
-        .select("ip", F.coalesce(network, F.lit(MASKED)).alias("mask")),
-        F.count("*"),
+        .join(_whole_addresses(logs, people), ["field", "text"], "left_anti")
+        .withColumn("spelling", F.explode(F.array_distinct(spellings)))
+        .withColumn("address", _address("spelling"))
+        .join(people, "address")
+        .groupBy("field", "text")
+        .agg(F.map_from_entries(F.collect_list(F.struct("spelling", "mask"))).alias("masks"))
+        .select("field", "text", F.array_join(pieces, "").alias("masked"))
     )
-    marked = logs.join(broadcast_if_few(masks, count), "ip", "left")
-    table.replace(marked.withColumn("ip", F.coalesce("mask", "ip")).drop("mask"))
