@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglake.functions.time import LATENESS
+from loglake.functions.time import LATENESS, duration
 from loglake.layout import StreamOutput
 from loglake.operators.cleaning import drop_incomplete
-from loglake.operators.records import parse_records, watermarked
+from loglake.operators.records import parse_records, timed
 from loglake.schemas import LOG_FIELDS
 from loglake.sources.topics import Topic
 from loglake.streaming.runner import append_each_delivery
@@ -26,7 +26,13 @@ def start_clean_records(
 
     A record is remembered until the watermark passes it. Records older than that are dropped.
     """
-    events = watermarked(drop_incomplete(parse_records(topic.stream(spark))), lateness)
+    # Spark's first watermark is the epoch, which would make the record of a reset clock late.
+    after_epoch = F.greatest("event_time", F.timestamp_millis(F.lit(1)))
+    events = (
+        timed(drop_incomplete(parse_records(topic.stream(spark))))
+        .withColumn("event_time", after_epoch)
+        .withWatermark("event_time", duration(lateness))
+    )
     return [append_each_delivery(_first_copies(events), output, every=every, output_mode="update")]
 
 
