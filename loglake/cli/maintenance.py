@@ -17,6 +17,7 @@ from loglake.jobs.metrics import (
 from loglake.jobs.privacy import mask_personal_addresses
 from loglake.jobs.registry import add_to_registry
 from loglake.jobs.retention import expire_before
+from loglake.jobs.run_log import log_compaction, log_load
 from loglake.jobs.summaries import store_daily_sketches
 from loglake.layout import Lake
 from loglake.operators.membership import store_membership
@@ -59,10 +60,20 @@ def summarize(spark: SparkSession, lake: Lake) -> None:
     store_membership(logs, lake.membership)
 
 
-def load(spark: SparkSession, landing: str, table: str, table_format: str = "parquet") -> None:
+def load(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    table_format: str = "parquet",
+    keep_further: bool = False,
+    missing_rows: int = 0,
+    run_log: str | None = None,
+) -> None:
     """Append each new landing file to the lake table once, and show up to 20 of its rows."""
     target = lake_table.open_lake_table(spark, table, table_format)
-    lake_table.load_landing(target, landing)
+    lake_table.load_landing(target, landing, keep_further, missing_rows)
+    if run_log:
+        log_load(run_log, landing, target)
     lake_table.preview(target).show(truncate=False)
 
 
@@ -70,16 +81,15 @@ def compact(
     spark: SparkSession,
     landing: str,
     merged: str,
-    table: str | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
+    without_table: bool = False,
+    missing_rows: int = 0,
+    run_log: str | None = None,
 ) -> None:
-    """Merge the new landing files into few large ones, and retire them.
-
-    If a table is loaded from the same landing zone, name it, so that no file is retired before
-    the table has taken it too.
-    """
-    wait_for = [lake_table.open_lake_table(spark, table)] if table else []
-    compact_landing(spark, landing, merged, wait_for, target_bytes)
+    """Merge the new landing files into few large ones. Once loaded too, they are retired."""
+    compact_landing(spark, landing, merged, target_bytes, without_table, missing_rows)
+    if run_log:
+        log_compaction(spark, run_log, landing, merged)
 
 
 def append(spark: SparkSession, staged: str, table: str, table_format: str = "parquet") -> None:

@@ -53,6 +53,10 @@ OPTIONS = {
     "zone": {"help": "a time zone, such as Europe/Paris"},
     "console": {"action": "store_true", "help": "also show up to 10 rows of each delivery"},
     "validate": {"action": "store_true", "help": "quarantine bad records instead of landing them"},
+    "keep_further": {"action": "store_true", "help": "let a new table keep all JSON fields"},
+    "without_table": {"action": "store_true", "help": "retire files without waiting for a load"},
+    "missing_rows": {"type": int, "help": "accept that so many rows were cleared away untaken"},
+    "run_log": {"help": "a folder in which to log what this run did"},
     "view": {"choices": streams.LIVE_VIEWS},
     "report": {"choices": [*reports.TABLE_REPORTS, *reports.LABEL_REPORTS]},
     "check": {"choices": reports.TOPIC_CHECKS},

@@ -1,15 +1,25 @@
-"""Strict reading of one line of a JSON Lines file."""
+"""Strict and exact reading of one line of a JSON Lines file.
+
+Spark's parser stops after the first value, so two glued lines would pass as one, and it respells
+numbers. Both are avoided by *tagging* a line first: every string gets an ``s`` in front, and every
+number becomes a string with an ``n`` in front. Numbers then survive as written, a value's first
+character tells its type, and an untagged end marker is something that no line can contain.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
 from loglake.functions.evaluation import given
 from loglake.functions.time import ASCII_SPACE
 from loglake.schemas import LOG_FIELDS
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARKER = "end of line"
+
+# The grammar of JSON strings, after their opening quote, and of numbers (RFC 8259).
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING})*+)({_NUMBER})(?!\s*+:)'
+_TYPE_BY_FIRST_CHARACTER = {"s": "string", "n": "number", "[": "array", "{": "object"}
 
 # A plain line is what ingest writes for most records: the log fields, in order, without escapes.
 _PLAIN_MEMBERS = ",".join(rf'"{name}":"[^"\\\x00-\x1f]*+"' for name in LOG_FIELDS)
@@ -21,6 +31,11 @@ def is_blank(line: Column) -> Column:
     return ~line.startswith("{") & (F.ltrim(line, F.lit(ASCII_SPACE)) == "")
 
 
+def is_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object."""
+    return line.rlike(_PLAIN_LINE) | tagged_members(line).isNotNull()
+
+
 def plain_pieces(line: Column) -> Column:
     """A plain line cut at its quotes, or null for any other line."""
     return F.when(line.rlike(_PLAIN_LINE), F.split(line, '"'))
@@ -31,18 +46,34 @@ def plain_field(pieces: Column, position: int) -> Column:
     return F.get(pieces, 4 * position + 3)
 
 
-def sole_object(line: Column, schema: StructType | MapType) -> Column:
-    """A log line's content, or null unless the line is exactly one JSON object.
-
-    Spark's parser stops after the first value, so two glued lines would pass as one good line.
-    Parsing the line as the head of an array with an end marker makes it read to the end.
-    """
+def tagged_members(line: Column) -> Column:
+    """A map of a line's tagged names and values, or null unless it is exactly one JSON object."""
 
     def before_marker(values: Column) -> Column:
-        return F.when(F.get(values, 1)["ip"].cast("string") == _END_MARKER, F.get(values, 0))
+        return F.when(F.get(values, 1)["end"].isNotNull(), F.get(values, 0))
+
+    with_strings = F.regexp_replace(line, rf'\G([^"]*+")({_REST_OF_STRING})', "$1s$2")
+    tagged = F.regexp_replace(with_strings, _NEXT_NUMBER, '$1"n$2"')
+    marked = F.concat(F.lit("["), tagged, F.lit(',{"end":"end"}]'))
+    return given(F.from_json(marked, "array<map<string, string>>", _STRICT), before_marker)
+
+
+def member_text(members: Column, name: str) -> Column:
+    """One of ``tagged_members``: a string unescaped, and any other value as its JSON text."""
+    return _untagged(members[f"s{name}"])
+
+
+def further_members(members: Column) -> Column:
+    """A map of the non-null ``tagged_members`` beside the log fields; inner objects are sorted."""
 
-    marked = F.concat(F.lit("["), line, F.lit(f',{{"ip":"{_END_MARKER}"}}]'))
-    return given(F.from_json(marked, ArrayType(schema), _STRICT), before_marker)
+    def is_further(name: Column) -> Column:
+        return ~name.isin([f"s{known}" for known in LOG_FIELDS]) & members[name].isNotNull()
+
+    def entry(name: Column) -> Column:
+        in_order = F.when(members[name].contains("{"), F.to_json(F.try_parse_json(members[name])))
+        return F.struct(_without_tag(name), _untagged(F.coalesce(in_order, members[name])))
+
+    return F.map_from_entries(F.transform(F.filter(_names(members), is_further), entry))
 
 
 def field_types(line: Column) -> Column:
@@ -55,22 +86,32 @@ def field_types(line: Column) -> Column:
         return F.struct(name.alias("field"), type_name.alias("json_type"))
 
     def entries(members: Column) -> Column:
-        names = F.array_distinct(F.map_keys(members))
-        return F.transform(names, lambda name: entry(name, _json_type(members[name])))
+        return F.transform(
+            _names(members), lambda name: entry(_without_tag(name), _json_type(members[name]))
+        )
 
     all_text = F.array(*(entry(F.lit(name), F.lit("string")) for name in LOG_FIELDS))
-    parsed = given(sole_object(line, MapType(StringType(), VariantType())), entries)
-    return F.when(line.rlike(_PLAIN_LINE), all_text).otherwise(parsed)
+    return F.when(line.rlike(_PLAIN_LINE), all_text).otherwise(given(tagged_members(line), entries))
 
 
-def _json_type(value: Column) -> Column:
-    """The JSON name for the type of a variant value."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | (spark_type == "VOID"), "null")
-        .when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number")
+def _names(members: Column) -> Column:
+    return F.array_distinct(F.map_keys(members))
+
+
+def _without_tag(text: Column) -> Column:
+    return F.substr(text, F.lit(2))
+
+
+def _untagged(value: Column) -> Column:
+    inner_tags = rf'"n([^"]*+)"|(")s({_REST_OF_STRING})'
+    is_tagged = value.startswith("s") | value.startswith("n")
+    return F.when(is_tagged, _without_tag(value)).otherwise(
+        F.regexp_replace(value, inner_tags, "$1$2$3")
     )
+
+
+def _json_type(value: Column) -> Column:
+    json_type = F.when(value.isNull(), "null")
+    for first, name in _TYPE_BY_FIRST_CHARACTER.items():
+        json_type = json_type.when(value.startswith(first), name)
+    return json_type.otherwise("boolean")

@@ -1,39 +1,48 @@
 """Rewriting the landing zone's many small files as few large ones."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglake.sources.landing import LandingZone
-from loglake.sources.outputs import Output, RunFolder
+from loglake.functions.json_lines import is_object
+from loglake.sources.folders import CORRUPT_LINE, parse_json_lines
+from loglake.sources.landing import COMPACT, LandedFiles, LandingZone
+from loglake.sources.outputs import RunFolder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-MERGED_SCHEMA = "timestamp string, ip string, agent string, run_no int"
 
 
 def compact_landing(
     spark: SparkSession,
     landing: str,
     merged: str,
-    wait_for: Sequence[Output] = (),
     target_bytes: int = TARGET_FILE_BYTES,
+    without_table: bool = False,
+    missing_rows: int = 0,
 ) -> None:
-    """Add the new landing files to the merged JSON folder as few large files, and retire them.
+    """Add the new landing files to the merged JSON folder as few large files, without a shuffle.
 
-    Rows are unchanged. A file is retired only after its rows are published here and in every
-    output of ``wait_for``, such as the lake table. A run that stopped between the two steps is
-    finished by the next one.
+    Lines are copied as they are, with whatever fields they have; a malformed one becomes ``{}``. A
+    run that finds nothing new writes nothing. A merged file is retired once the lake table has
+    taken it too, or at once if the zone is drained ``without_table``.
     """
-    zone, folder = LandingZone(spark, landing), RunFolder(spark, merged, "json")
-    if files := zone.new_files_for(folder):
+    folder = RunFolder(spark, merged)
+
+    def write(files: LandedFiles) -> None:
+        line, draft = F.col("json_line"), folder.new_draft()
+        # A carriage return can only stand between tokens, but many readers end a line there.
+        copied = F.when(is_object(line), F.replace(line, F.lit("\r"))).otherwise("{}")
         file_count = math.ceil(files.size_bytes / target_bytes) or 1
-        folder.append(files.logs.repartition(file_count), files.notes)
-    else:
-        folder.append(None)
-    zone.retire([folder, *wait_for])
+        files.lines.select(copied).coalesce(file_count).write.text(draft.uri)
+        for name in draft.matches("part-*.txt"):
+            draft.rename(name, f"{name.removesuffix('.txt')}.json")
+        folder.publish(draft, files.notes)
+
+    LandingZone(spark, landing).take_new_files(COMPACT, folder, write, without_table, missing_rows)
 
 
-def read_merged(spark: SparkSession, merged: str) -> DataFrame:
+def read_merged(spark: SparkSession, merged: str, keep_further: bool = False) -> DataFrame:
     """All compacted rows, each with the ``run_no`` of the compaction that took it."""
-    return RunFolder(spark, merged, "json").read(MERGED_SCHEMA)
+    lines = RunFolder(spark, merged, "text").read("json_line string, run_no int")
+    return parse_json_lines(lines, keep_further=keep_further, keep=["run_no"]).drop(CORRUPT_LINE)

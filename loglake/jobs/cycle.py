@@ -4,16 +4,15 @@ from pyspark.sql import SparkSession
 
 from loglake.jobs.compaction import compact_landing
 from loglake.jobs.lake_table import load_landing, open_lake_table
-from loglake.jobs.metrics import write_batch_metrics
+from loglake.jobs.metrics import update_batch_metrics
 from loglake.layout import Lake
-from loglake.schemas import LOG_SCHEMA
 from loglake.sources.topics import Topic
 from loglake.streaming.ingest import start_ingest
 from loglake.streaming.runner import await_all
 
 
 def run_cycle(spark: SparkSession, topic: Topic, lake: Lake, table_format: str = "parquet") -> None:
-    """Land what is new on the topic, load it, compact it and recount all history.
+    """Land what is new on the topic, load it, compact it and add it to the counts of all history.
 
     Each stage keeps its own progress, so after a stop the next cycle does exactly what is left.
     """
@@ -21,5 +20,5 @@ def run_cycle(spark: SparkSession, topic: Topic, lake: Lake, table_format: str =
     await_all(start_ingest(spark, topic, lake))
     table = open_lake_table(spark, lake.table, table_format)
     load_landing(table, landing)
-    compact_landing(spark, landing, lake.merged, wait_for=[table])
-    write_batch_metrics(table.read(LOG_SCHEMA), lake.metrics)
+    compact_landing(spark, landing, lake.merged)
+    update_batch_metrics(table, lake.metrics)

@@ -1,36 +1,50 @@
 """What a lake no longer needs. No job deletes it; that is left to whoever owns the storage."""
 
+from datetime import timedelta
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.layout import Lake
-from loglake.sources.landing import LandingZone
-from loglake.sources.outputs import RunFolder, replaced_folders
+from loglake.sources.landing import COMPACT, LOAD, LandingZone
+from loglake.sources.outputs import RunFolder, abandoned_drafts, replaced_folders
 from loglake.sources.storage import Storage, join
-from loglake.sources.tables import format_at, open_table
+from loglake.sources.tables import RECEIPTS, open_table
+
+# No write is expected to take this long.
+DRAFT_LIFETIME = timedelta(days=1)
 
 
-def unused_paths(spark: SparkSession, lake: Lake, topic: str) -> DataFrame:
-    """The ``kind`` and ``path`` of each retired landing file and each superseded folder.
+def unused_paths(
+    spark: SparkSession, lake: Lake, topic: str, draft_lifetime: timedelta = DRAFT_LIFETIME
+) -> DataFrame:
+    """The ``kind`` and ``path`` of each retired landing file, superseded folder and failed draft.
 
     A reader that began before a change may still be using them, so give it time to finish.
     """
-    folders = pa.array(_superseded_folders(spark, lake), pa.string())
-    superseded = spark.createDataFrame(pa.table({"path": folders}))
-    # A file's URI is percent-encoded, but a plus sign in it stands for itself.
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("path")
-    retired = LandingZone(spark, lake.landing(topic).path).retired_files()
-    return retired.select(F.lit("retired file").alias("kind"), path).union(
-        superseded.select(F.lit("superseded folder"), "path")
+    root, zone = Storage(spark, lake.root), LandingZone(spark, lake.landing(topic).path)
+    tables = [lake.table, lake.sketches, lake.membership]
+    views = [join(root.uri, name) for name in root.matches("{live/*,live/*/batch,live/*/stream}")]
+    run_folders = [lake.merged, lake.run_log, lake.running_metrics, lake.registry, *views]
+    metrics = [lake.metrics, join(lake.metrics, "by")]
+    superseded = [
+        *(folder for path in tables for folder in open_table(spark, path).superseded_folders()),
+        *(folder for path in run_folders for folder in RunFolder(spark, path).superseded_folders()),
+        *(folder for path in metrics for folder in replaced_folders(spark, path)),
+    ]
+    written_to = [
+        *run_folders,
+        *metrics,
+        *(join(path, RECEIPTS) for path in tables + views),
+        *(zone.taken_by(job).path for job in (COMPACT, LOAD)),
+    ]
+    drafts = [each for path in written_to for each in abandoned_drafts(spark, path, draft_lifetime)]
+    kinds = ["superseded folder"] * len(superseded) + ["failed draft"] * len(drafts)
+    columns = [pa.array(column, pa.string()) for column in (kinds, superseded + drafts)]
+    # A file's name is percent-encoded, but a plus sign in it stands for itself.
+    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    retired = zone.retired_files().select(
+        F.lit("retired file").alias("kind"), F.concat(F.lit(f"{zone.path}/"), name).alias("path")
     )
-
-
-def _superseded_folders(spark: SparkSession, lake: Lake) -> list[str]:
-    views = [lake.live(view).path for view in Storage(spark, join(lake.root, "live")).subfolders()]
-    folders = replaced_folders(spark, lake.metrics)
-    tables = (lake.table, lake.running_metrics, lake.registry, lake.sketches, lake.membership)
-    for path in (*tables, lake.merged, *views):
-        output = open_table(spark, path) if format_at(spark, path) else RunFolder(spark, path)
-        folders += output.superseded_folders()
-    return folders
+    return retired.union(spark.createDataFrame(pa.table(columns, ["kind", "path"])))

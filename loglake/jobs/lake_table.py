@@ -2,7 +2,8 @@
 
 A new lake table stores ``event_time`` beside the three log fields and is partitioned by ``day``,
 so that readers neither parse times nor open days that they do not need. A flat table of just the
-three fields, as older installations have, is accepted as well and stays flat.
+three fields, as older installations have, is accepted as well and stays flat. A table may also
+have the map ``further``, for the JSON fields that are not log fields.
 """
 
 from datetime import date, timedelta
@@ -10,12 +11,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.operators.cleaning import clean, rows_not_in
+from loglake.operators.cleaning import clean, drop_incomplete
+from loglake.operators.membership import rows_not_in
 from loglake.operators.records import between_days, with_date, with_day
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA
-from loglake.sources.folders import read_parquet_logs
-from loglake.sources.landing import LandingZone
-from loglake.sources.tables import Table, format_at, open_table
+from loglake.sources.folders import CORRUPT_LINE, FURTHER, parse_json_lines, read_parquet_logs
+from loglake.sources.landing import LOAD, LandedFiles, LandingZone
+from loglake.sources.storage import Storage
+from loglake.sources.tables import RECEIPTS, Table, format_at, is_among, open_table
 
 PREVIEW_ROWS = 20
 
@@ -26,8 +29,8 @@ def open_lake_table(spark: SparkSession, path: str, table_format: str = "parquet
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the lake table at ``path``, or of a plain Parquet folder there."""
-    if format_at(spark, path):
+    """The rows of the lake table at ``path``, or the log fields of any other Parquet data there."""
+    if format_at(spark, path) == "delta" or Storage(spark, path).exists(RECEIPTS):
         return open_table(spark, path).read()
     return read_parquet_logs(spark, path)
 
@@ -37,10 +40,20 @@ def append_logs(table: Table, logs: DataFrame) -> None:
     table.append(_as_stored(table, logs))
 
 
-def load_landing(table: Table, landing: str) -> None:
-    """Append the rows of each committed landing file that the table has not taken before."""
-    if files := LandingZone(table.spark, landing).new_files_for(table):
-        table.append(_as_stored(table, files.logs), files.notes)
+def load_landing(
+    table: Table, landing: str, keep_further: bool = False, missing_rows: int = 0
+) -> None:
+    """Append the rows of each committed landing file that the table has not taken before.
+
+    With ``keep_further`` a new table gets the column ``further``. A table that has it always keeps
+    all JSON fields there, as text, so a new field or a changed type never alters its schema.
+    """
+
+    def write(files: LandedFiles) -> None:
+        parsed = parse_json_lines(files.lines, keep_further=keep_further or _keeps_further(table))
+        table.append(_as_stored(table, parsed.drop(CORRUPT_LINE)), files.notes, files.delivery)
+
+    LandingZone(table.spark, landing).take_new_files(LOAD, table, write, missing_rows=missing_rows)
 
 
 def clean_and_append(table: Table, staged: str) -> None:
@@ -50,7 +63,9 @@ def clean_and_append(table: Table, staged: str) -> None:
 
 def clean_in_place(table: Table) -> None:
     """Replace the table's content with one copy of each of its complete rows."""
-    table.replace(_as_stored(table, clean(table.read())))
+    # Of rows that differ only in their further fields, any one stays, and keeps its own.
+    kept = drop_incomplete(table.read()).drop("event_time", "day").dropDuplicates(LOG_FIELDS)
+    table.replace(_as_stored(table, kept))
 
 
 def merge_new_rows(table: Table, backlog: DataFrame) -> None:
@@ -58,8 +73,7 @@ def merge_new_rows(table: Table, backlog: DataFrame) -> None:
     stored = table.read(LOG_SCHEMA)
     if table.exists and table.partition_by == "day":
         days = [day for (day,) in with_day(backlog).select("day").distinct().collect()]
-        is_offered_day = F.col("day").isin(days) | (F.col("day").isNull() & (None in days))
-        stored = with_day(stored).where(is_offered_day)
+        stored = with_day(stored).where(is_among(F.col("day"), days))
     append_logs(table, rows_not_in(backlog, stored))
 
 
@@ -71,7 +85,8 @@ def rebuild_days(table: Table, logs: DataFrame, first: date, last: date) -> None
     if last < first:
         raise ValueError(f"the range {first} to {last} is empty")
     days = {str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)}
-    table.replace_partitions(days, between_days(logs.select(*LOG_FIELDS), first, last))
+    replacements = between_days(logs.select(*LOG_FIELDS), first, last)
+    table.replace_partitions(days, _as_stored(table, replacements))
 
 
 def preview(table: Table, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -79,5 +94,11 @@ def preview(table: Table, rows: int = PREVIEW_ROWS) -> DataFrame:
     return table.read(LOG_SCHEMA).limit(rows)
 
 
+def _keeps_further(table: Table) -> bool:
+    return table.exists and FURTHER in table.schema.names
+
+
 def _as_stored(table: Table, logs: DataFrame) -> DataFrame:
+    if _keeps_further(table) and FURTHER not in logs.columns:
+        logs = logs.withColumn(FURTHER, F.lit(None).cast(table.schema[FURTHER].dataType))
     return with_date(logs) if table.partition_by == "day" else logs

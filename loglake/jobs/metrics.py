@@ -10,10 +10,19 @@ from loglake.operators.counts import (
     stack_metrics,
     window_metric_counts,
 )
-from loglake.operators.upsert import AggregateTable
+from loglake.operators.upsert import AggregateTable, merge_by_key
+from loglake.schemas import LOG_SCHEMA
 from loglake.sources.landing import LandingZone
-from loglake.sources.outputs import Increment, replace_folder, replacing
-from loglake.sources.storage import join, literal_path
+from loglake.sources.outputs import (
+    Increment,
+    Notes,
+    read_notes,
+    replace_folder,
+    replacing,
+    write_notes,
+)
+from loglake.sources.storage import Storage, join, literal_path
+from loglake.sources.tables import Table
 
 # The three kinds of metrics. Each is a folder with the JSON folders ip, agent and daily in it.
 BATCH = "batch"
@@ -31,6 +40,24 @@ def write_batch_metrics(logs: DataFrame, metrics: str) -> None:
     _replace_metric_folders(metric_counts(logs), join(metrics, BATCH))
 
 
+def update_batch_metrics(table: Table, metrics: str) -> None:
+    """Replace the batch metrics with the counts of a whole table, reading as little as possible.
+
+    The metrics note which version of the table they count. If rows were only appended since, just
+    those are counted and added; after any other change, everything is counted again.
+    """
+    counted = read_notes(Storage(table.spark, metrics), BATCH).get("version")
+    if counted == table.version:
+        return
+    appended = table.appended_since(counted) if counted else None
+    if appended is None:
+        counts = metric_counts(table.read(LOG_SCHEMA))
+    else:
+        parts = read_metrics(table.spark, metrics).unionByName(metric_counts(appended))
+        counts = merge_by_key(parts, ["metric", "label"], {"count": "sum(count)"})
+    _replace_metric_folders(counts, join(metrics, BATCH), {"version": table.version})
+
+
 def write_counts(logs: DataFrame, key: str, folder: str) -> None:
     """Replace a JSON folder with the counts by one column of choice."""
     replace_folder(count_by(logs, key), folder)
@@ -61,11 +88,11 @@ def add_to_running_metrics(logs: DataFrame, path: str, increment: str) -> bool:
     table = AggregateTable(logs.sparkSession, path)
     number = F.lit(table.upserts + 1)
     changes = metric_counts(logs).withColumns({"first_upsert": number, "last_upsert": number})
-    merge = [
-        F.sum("count").alias("count"),
-        F.min("first_upsert").alias("first_upsert"),
-        F.max("last_upsert").alias("last_upsert"),
-    ]
+    merge = {
+        "count": "sum(count)",
+        "first_upsert": "min(first_upsert)",
+        "last_upsert": "max(last_upsert)",
+    }
     return table.upsert(changes, ["metric", "label"], merge, Increment(increment))
 
 
@@ -80,7 +107,7 @@ def read_running_metrics(spark: SparkSession, path: str) -> DataFrame:
     return table.read().select("metric", "label", "count", change.alias("change"))
 
 
-def _replace_metric_folders(stacked: DataFrame, folder: str) -> None:
+def _replace_metric_folders(stacked: DataFrame, folder: str, notes: Notes | None = None) -> None:
     """Write all three metrics in one pass, and let them replace the earlier three together.
 
     A row's label goes into the column of its own metric's key. JSON leaves out the other two,
@@ -97,3 +124,5 @@ def _replace_metric_folders(stacked: DataFrame, folder: str) -> None:
         for metric in METRIC_KEYS:
             draft.make_folder(f"metric={metric}")
             draft.rename(f"metric={metric}", metric)
+        if notes:
+            write_notes(draft, notes)

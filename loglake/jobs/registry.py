@@ -1,12 +1,20 @@
 """The address registry: first and last sighting, total and latest agent of every address."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.operators.records import sightings
 from loglake.operators.upsert import AggregateTable
 from loglake.sources.outputs import Increment
 
+# How entries of one address combine. Among agents seen last, the greatest wins, and null loses.
+_MERGE = {
+    "first_seen": "min(first_seen)",
+    "last_seen": "max(last_seen)",
+    "connections": "sum(connections)",
+    "last_agent": "max(struct(last_seen, last_agent)).last_agent",
+}
+
 
 def add_to_registry(logs: DataFrame, path: str, increment: str) -> bool:
     """Upsert an increment, unless one of that name was added before. Their order is free."""
@@ -20,16 +28,5 @@ def add_to_registry(logs: DataFrame, path: str, increment: str) -> bool:
             F.count("*").alias("connections"),
         )
     )
-    changes = per_agent.groupBy("ip").agg(*_merge())
     table = AggregateTable(logs.sparkSession, path)
-    return table.upsert(changes, ["ip"], _merge(), Increment(increment))
-
-
-def _merge() -> list[Column]:
-    """Combine entries of one address. Among agents seen last, the greatest wins, and null loses."""
-    return [
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("connections").alias("connections"),
-        F.max(F.struct("last_seen", "last_agent")).getField("last_agent").alias("last_agent"),
-    ]
+    return table.upsert(per_agent, ["ip"], _MERGE, Increment(increment))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from loglake.sources.storage import join
 
-_OWN_FOLDERS = "checkpoints live merged metrics quarantine registry summaries table".split()
+_OWN_FOLDERS = "checkpoints live merged metrics quarantine registry runs summaries table".split()
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,11 @@ class Lake:
         """The compacted JSON copy of the landing zone."""
         return join(self.root, "merged")
 
+    @property
+    def run_log(self) -> str:
+        """The log of compactions and loads."""
+        return join(self.root, "runs")
+
     @property
     def metrics(self) -> str:
         """The parent of the batch, streaming and backfilled metric folders."""

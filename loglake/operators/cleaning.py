@@ -11,7 +11,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglake.operators.joins import MAX_BROADCAST_ROWS
 from loglake.schemas import LOG_FIELDS
 
 
@@ -33,37 +32,3 @@ def clean(logs: DataFrame) -> DataFrame:
 def row_hash(columns: Sequence[str] = LOG_FIELDS) -> Column:
     """A 64-bit hash of a row. Spark's hash skips nulls, so their places are hashed too."""
     return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
-
-
-def possible_matches(
-    stored: DataFrame, offered: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """At least those ``stored`` rows that equal an offered row in all of their columns.
-
-    If few rows are offered, their hashes screen the stored side during its scan, so that an exact
-    comparison has little to shuffle. If there are too many for that, all stored rows are returned.
-    """
-    if offered.count() > max_broadcast:
-        return stored
-    hashes = offered.select(row_hash(stored.columns).alias("hash"))
-    return stored.join(F.broadcast(hashes), row_hash(stored.columns) == F.col("hash"), "left_semi")
-
-
-def rows_not_in(
-    offered: DataFrame, stored: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """One copy of each offered log row that equals no stored row, null being equal to null.
-
-    The comparison is a grouping rather than a join, so a much-repeated row collapses before the
-    shuffle.
-    """
-    offered = offered.select(*LOG_FIELDS)
-    rivals = possible_matches(stored.select(*LOG_FIELDS), offered, max_broadcast)
-    return (
-        offered.withColumn("stored", F.lit(False))
-        .unionByName(rivals.withColumn("stored", F.lit(True)))
-        .groupBy(*LOG_FIELDS)
-        .agg(F.bool_or("stored").alias("stored"))
-        .where(~F.col("stored"))
-        .drop("stored")
-    )

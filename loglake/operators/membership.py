@@ -1,14 +1,20 @@
-"""A Bloom filter of log rows, stored as a table so that it can be larger than any one machine.
+"""Which log rows are stored already: Bloom filters, and the exact comparison that they speed up.
 
-Each row sets eight bits inside one block of 256, and each block is a table row. Building the filter
-is an aggregation by block and probing it is a join on the block, so no task ever holds all of it.
+Each row sets eight bits inside one block of 256, and each block is a table row. Building a filter
+is an aggregation by block and probing it is a join on the block, so it can outgrow any one machine.
 """
 
+import math
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.operators.cleaning import drop_repeats, row_hash
+from loglake.operators.joins import MAX_BROADCAST_ROWS
 from loglake.schemas import LOG_FIELDS
+from loglake.session import materialize
 from loglake.sources.tables import ParquetTable
 
 # A byte and a half per row, for about 0.6% of false alarms.
@@ -16,14 +22,14 @@ BITS_PER_ROW = 12
 
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _WORD_BITS = 64
+# Scanning the stored rows more often than this costs more than shuffling them.
+_MAX_SCANS = 16
 
 
 def store_membership(logs: DataFrame, path: str) -> None:
     """Replace the filter at ``path`` with one that summarises ``logs``."""
-    blocks = logs.count() * BITS_PER_ROW // (len(_WORDS) * _WORD_BITS) + 1
-    words = (F.bit_or(_mask(number)).alias(word) for number, word in enumerate(_WORDS))
-    summary = _with_hashes(logs, blocks).groupBy("block").agg(*words)
-    ParquetTable(logs.sparkSession, path).replace(summary, {"blocks": blocks})
+    blocks = _blocks_for(logs)
+    ParquetTable(logs.sparkSession, path).replace(_filter_of(logs, blocks), {"blocks": blocks})
 
 
 def screen(backlog: DataFrame, path: str) -> DataFrame:
@@ -31,11 +37,59 @@ def screen(backlog: DataFrame, path: str) -> DataFrame:
     summary = ParquetTable(backlog.sparkSession, path)
     blocks = summary.read()
     probes = _with_hashes(drop_repeats(backlog), summary.notes["blocks"])
-    has_all_bits = F.lit(True)
-    for number, word in enumerate(_WORDS):
-        has_all_bits &= F.col(word).bitwiseAND(_mask(number)).eqNullSafe(_mask(number))
     screened = probes.join(blocks, "block", "left")
-    return screened.select(*LOG_FIELDS, has_all_bits.alias("maybe_loaded"))
+    return screened.select(*LOG_FIELDS, _has_all_bits().alias("maybe_loaded"))
+
+
+def possible_matches(
+    stored: DataFrame, offered: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The ``stored`` log rows that equal an offered one, and a few others, without shuffling them.
+
+    A filter of the offered rows is broadcast in parts of at most ``max_broadcast`` blocks, and each
+    part takes one scan. By default a part covers 40 million rows. Only for a backlog of more than
+    sixteen parts is it cheaper to compare everything, and then all stored rows are returned.
+    """
+    blocks = _blocks_for(offered)
+    if blocks > _MAX_SCANS * max_broadcast:
+        return stored.select(*LOG_FIELDS)
+    scans = math.ceil(blocks / max_broadcast)
+    summary, probes = _filter_of(offered, blocks), _with_hashes(stored, blocks)
+
+    def hits(scan: int) -> DataFrame:
+        part = F.broadcast(summary.where(F.col("block") % scans == scan))
+        return probes.join(part, "block").where(_has_all_bits()).select(*LOG_FIELDS)
+
+    # All scans but one are done ahead, so that executors hold one part at a time.
+    return reduce(DataFrame.union, (materialize(hits(scan)) for scan in range(1, scans)), hits(0))
+
+
+def rows_not_in(
+    offered: DataFrame, stored: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """One copy of each offered log row that equals no stored row, null being equal to null.
+
+    The comparison is a grouping rather than a join, so a much-repeated row collapses before the
+    shuffle.
+    """
+    rivals = possible_matches(stored, offered, max_broadcast)
+    return (
+        offered.select(*LOG_FIELDS, F.lit(False).alias("stored"))
+        .unionByName(rivals.withColumn("stored", F.lit(True)))
+        .groupBy(*LOG_FIELDS)
+        .agg(F.bool_or("stored").alias("stored"))
+        .where(~F.col("stored"))
+        .drop("stored")
+    )
+
+
+def _blocks_for(logs: DataFrame) -> int:
+    return logs.count() * BITS_PER_ROW // (len(_WORDS) * _WORD_BITS) + 1
+
+
+def _filter_of(logs: DataFrame, blocks: int) -> DataFrame:
+    words = (F.bit_or(_mask(number)).alias(word) for number, word in enumerate(_WORDS))
+    return _with_hashes(logs, blocks).groupBy("block").agg(*words)
 
 
 def _with_hashes(logs: DataFrame, blocks: int) -> DataFrame:
@@ -44,6 +98,11 @@ def _with_hashes(logs: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _has_all_bits() -> Column:
+    masks = map(_mask, range(len(_WORDS)))
+    return reduce(and_, (F.col(w).bitwiseAND(m).eqNullSafe(m) for w, m in zip(_WORDS, masks)))
+
+
 def _mask(word_number: int) -> Column:
     """The two bits that a row sets in one word of its block, each chosen by six hash bits."""
     first, second = (

@@ -1,53 +1,70 @@
 """Upserts into a table of running aggregates, such as totals per address."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.session import cached, lasting_partitions
-from loglake.sources.outputs import Increment
-from loglake.sources.tables import ParquetTable
+from loglake.schemas import no_rows
+from loglake.sources.outputs import Increment, RunFolder
+
+# Reading never has to merge more runs than this.
+MAX_UNFOLDED_RUNS = 500
+
+
+def merge_by_key(rows: DataFrame, keys: Sequence[str], merge: Mapping[str, str]) -> DataFrame:
+    """One row per key. ``merge`` gives each other column's SQL aggregate over partial results."""
+    return rows.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in merge.items()))
 
 
 class AggregateTable:
-    """One row per key, stored in hash buckets so that an upsert rewrites only those it touches.
+    """One row per key, stored as runs of partial results that are merged when they are read.
 
-    The number of buckets is fixed by the first upsert; by default it follows the cluster's size.
+    An upsert writes only the keys that it changes. Once those runs outweigh the full one before
+    them, or are too many, the next upsert folds everything into a new full run.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._table = ParquetTable(spark, path, partition_by="bucket")
-        default = buckets or lasting_partitions(spark)
-        self._buckets = self._table.notes.get("buckets", default)
+    def __init__(self, spark: SparkSession, path: str):
+        self._runs = RunFolder(spark, path)
 
     @property
     def upserts(self) -> int:
         """How many increments have been applied."""
-        return self._table.notes.get("upserts", 0)
+        return self._runs.runs
 
     def read(self, schema_if_absent: str | None = None) -> DataFrame:
-        """The current row of each key."""
-        return self._table.read(schema_if_absent).drop("bucket")
+        """The current row of each key. An absent table is an error unless a schema is given."""
+        if self.upserts:
+            return merge_by_key(self._parts(), self._runs.notes["keys"], self._runs.notes["merge"])
+        if schema_if_absent is None:
+            raise FileNotFoundError(f"there is no table at {self._runs.path}")
+        return no_rows(self._runs.spark, schema_if_absent)
 
     def upsert(
-        self, changes: DataFrame, keys: Sequence[str], merge: Sequence[Column], increment: Increment
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        merge: Mapping[str, str],
+        increment: Increment,
     ) -> bool:
-        """Combine ``changes``, one row per key, with the stored rows by the ``merge`` aggregates.
+        """Combine ``changes`` with the stored rows, as ``merge_by_key`` does.
 
         A null key matches a null key. Returns False, changing nothing, for an increment that was
         applied before.
         """
-        if increment.is_in(self._table):
+        runs = self._runs
+        if increment.is_in(runs):
             return False
-        notes = {**increment.note, "buckets": self._buckets, "upserts": self.upserts + 1}
-        changes = changes.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(self._buckets)))
-        if not self._table.exists:
-            self._table.append(changes, notes)
-            return True
-        with cached(changes):
-            (touched,) = changes.agg(F.collect_set("bucket")).first()
-            stored = self._table.read().where(F.col("bucket").isin(touched))
-            merged = stored.unionByName(changes).groupBy(*keys, "bucket").agg(*merge)
-            self._table.replace_partitions({str(bucket) for bucket in touched}, merged, notes)
+        full_bytes, later_bytes = runs.notes.get("bytes", [0, 0])
+        folds = later_bytes >= full_bytes or runs.runs - runs.folded_runs >= MAX_UNFOLDED_RUNS
+        if folds and self.upserts:
+            changes = changes.unionByName(self._parts())
+        merged, draft = merge_by_key(changes, keys, merge), runs.new_draft()
+        merged.write.parquet(draft.uri)
+        sizes = [draft.size(), 0] if folds else [full_bytes, later_bytes + draft.size()]
+        recipe = {"keys": keys, "merge": merge, "schema": merged.schema.toNullable().toDDL()}
+        runs.publish(draft, {**increment.note, **recipe, "bytes": sizes}, folds)
         return True
+
+    def _parts(self) -> DataFrame:
+        return self._runs.read(self._runs.notes["schema"])

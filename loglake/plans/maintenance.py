@@ -3,8 +3,9 @@
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglake.jobs import compaction, lake_table, retention
+from loglake.jobs import compaction, lake_table, retention, run_log
 from loglake.jobs.cycle import run_cycle
 from loglake.jobs.metrics import read_metrics
 from loglake.jobs.privacy import mask_personal_addresses
@@ -23,6 +24,7 @@ from loglake.plans.rehearsal import (
 )
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA
 from loglake.sources.capture import captured_path, read_captured
+from loglake.sources.folders import FURTHER
 
 DAMAGED_DAYS = (date(2024, 3, 26), date(2024, 3, 28))
 RETENTION_CUTOFF = datetime(2024, 3, 11, tzinfo=UTC)
@@ -55,6 +57,42 @@ def load_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("agent", "ip", "timestamp")
 
 
+def compact_and_load_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's further JSON fields as both stores hold them, after two arrivals."""
+    lake = scratch_lake(spark)
+    table = lake_table.open_lake_table(spark, lake.table)
+    for landing in landing_in_two_runs(spark, data_dir, lake):
+        compaction.compact_landing(spark, landing, lake.merged)
+        lake_table.load_landing(table, landing, keep_further=True)
+
+    def fields(store: str, rows: DataFrame) -> DataFrame:
+        further = F.explode_outer(FURTHER).alias("field", "value")
+        return rows.select(F.lit(store).alias("store"), *LOG_FIELDS, further)
+
+    merged = compaction.read_merged(spark, lake.merged, keep_further=True)
+    return fields("merged", merged).union(fields("table", table.read(merged.schema)))
+
+
+def maintenance_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of six compactions and loads, which overtake each other across two arrivals."""
+    lake = scratch_lake(spark)
+
+    def compact(landing: str) -> None:
+        compaction.compact_landing(spark, landing, lake.merged)
+        run_log.log_compaction(spark, lake.run_log, landing, lake.merged)
+
+    def load(landing: str) -> None:
+        table = lake_table.open_lake_table(spark, lake.table)
+        lake_table.load_landing(table, landing)
+        run_log.log_load(lake.run_log, landing, table)
+
+    schedules = [(compact, load), (load, load, compact, compact)]
+    for landing, jobs in zip(landing_in_two_runs(spark, data_dir, lake), schedules):
+        for job in jobs:
+            job(landing)
+    return run_log.read_run_log(spark, lake.run_log)
+
+
 def topic_to_lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """After two full cycles, each label's count in the metrics, the table and the merged folder."""
     lake = scratch_lake(spark)
@@ -94,7 +132,7 @@ def clean_and_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_merge_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake table after merging the same backlog into it twice."""
-    table = restore_flat_table(spark, data_dir, scratch_lake(spark))
+    table = restore_table_by_day(spark, data_dir, scratch_lake(spark))
     for _ in range(2):
         lake_table.merge_new_rows(table, read_captured(spark, data_dir, "staged_logs"))
     return table.read().select(*LOG_FIELDS)

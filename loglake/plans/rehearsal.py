@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from loglake.jobs.lake_table import append_logs, open_lake_table
 from loglake.layout import Lake
 from loglake.session import scratch_folder
-from loglake.sources.capture import captured_path, read_captured
+from loglake.sources.capture import read_captured
 from loglake.sources.storage import join
-from loglake.sources.tables import ParquetTable, Table
+from loglake.sources.tables import Table
 from loglake.sources.topics import DEFAULT_TOPIC, FolderTopic
 from loglake.streaming.runner import append_to_folder, await_all
 
@@ -60,10 +60,9 @@ def landing_in_two_runs(spark: SparkSession, data_dir: str, lake: Lake) -> Itera
 
 
 def restore_flat_table(spark: SparkSession, data_dir: str, lake: Lake) -> Table:
-    """A lake table that starts with the captured rows, without copying them."""
-    table = ParquetTable(spark, lake.table)
-    table.adopt(captured_path(data_dir, "lake_logs"))
-    return table
+    """A lake table that starts as a plain Parquet folder of the captured rows."""
+    read_captured(spark, data_dir, "lake_logs").write.parquet(lake.table)
+    return open_lake_table(spark, lake.table)
 
 
 def restore_table_by_day(spark: SparkSession, data_dir: str, lake: Lake) -> Table:

@@ -30,7 +30,7 @@ WITH decoded AS (
            object ->> 'agent' AS agent, if(object IS NULL, json_line, NULL) AS corrupt_line
     FROM json_objects
 ), landed AS (
-    SELECT "timestamp", ip, agent,
+    SELECT "timestamp", ip, agent, corrupt_line,
            if(committed_at < TIMESTAMPTZ '2024-03-28 12:00:00Z', 1, 2) AS run_no
     FROM json_rows JOIN (SELECT DISTINCT * FROM landing_commits) USING (file_name)
 ), times AS (

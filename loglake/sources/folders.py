@@ -4,47 +4,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from loglake.functions.evaluation import once
+from loglake.functions.evaluation import given, once
 from loglake.functions.json_lines import (
     field_types,
+    further_members,
     is_blank,
+    member_text,
     plain_field,
     plain_pieces,
-    sole_object,
+    tagged_members,
 )
 from loglake.schemas import LABEL_SCHEMA, LOG_FIELDS, LOG_SCHEMA, require_same_columns
 from loglake.sources.storage import literal_path
 
 CORRUPT_LINE = "corrupt_line"
+FURTHER = "further"
 
 
-def read_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Every line of a folder as ``json_line``, with its ``file_path`` and ``modified_at``."""
-    text = spark.read.options(lineSep="\n", **options).text(literal_path(folder))
-    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
-    return text.select("_metadata.file_path", modified_at, F.col("value").alias("json_line"))
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every line of some files or folders, as ``json_line``."""
+    return spark.read.text(list(map(literal_path, paths)), lineSep="\n").toDF("json_line")
 
 
-def parse_json_lines(lines: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+def parse_json_lines(
+    lines: DataFrame, also: Sequence[str] = (), keep_further: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-blank line: its fields, or nulls and the line itself as ``corrupt_line``.
 
+    The log fields are followed by those named in ``also``; with ``keep_further``, by a map
+    ``further`` of all that are not log fields, null if there are none; and by the ``keep`` columns.
+
     Nearly all lines are plain, and cutting those at their quotes is three times as fast as
     parsing them. The two ways are separate steps so that the first stays in generated code.
     """
-    line, pieces, parsed = F.col("json_line"), F.col("pieces"), F.col("parsed")
-    names = [*LOG_FIELDS, *further]
-    schema = StructType([StructField(name, StringType()) for name in names])
+    line, pieces, members = F.col("json_line"), F.col("pieces"), F.col("members")
     fields = [
-        F.coalesce(plain_field(pieces, position), parsed.getField(name)).alias(name)
-        for position, name in enumerate(names)
+        F.coalesce(plain_field(pieces, position), member_text(members, name)).alias(name)
+        for position, name in enumerate([*LOG_FIELDS, *also])
     ]
+    if keep_further:
+        further = given(further_members(members), lambda found: F.when(F.size(found) > 0, found))
+        fields.append(further.alias(FURTHER))
     return (
         lines.where(~is_blank(line))
         .withColumn("pieces", once(plain_pieces(line)))
-        .withColumn("parsed", F.when(pieces.isNull(), sole_object(line, schema)))
-        .select(*fields, F.when(pieces.isNull() & parsed.isNull(), line).alias(CORRUPT_LINE))
+        .withColumn("members", F.when(pieces.isNull(), tagged_members(line)))
+        .withColumn(CORRUPT_LINE, F.when(pieces.isNull() & members.isNull(), line))
+        .select(*fields, *keep, CORRUPT_LINE)
     )
 
 

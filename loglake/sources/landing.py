@@ -3,117 +3,162 @@
 Spark's file sink keeps a commit log in the folder, and Spark's readers follow it, so files of
 failed attempts are never seen. In a folder without such a log every file counts as committed.
 
-A file is *retired* once all its consumers hold its rows, and is then no longer part of the zone.
-It is not deleted here: ``retired_files`` lists it for whoever looks after the storage, and all
-readers cope whether or not it is still there.
+Compaction and load each follow the folder as a checkpointed file stream, so a run opens only the
+files that are new to it, and notes just those under ``_taken``. A file that both have taken is
+*retired*. It is not deleted here: ``retired_files`` lists it for whoever looks after the storage.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
-from functools import reduce
+import posixpath
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.operators.joins import broadcast_if_few
+from loglake.functions.json_lines import is_blank, is_object
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA, no_rows
+from loglake.session import cached
 from loglake.sources.folders import parse_json_lines, read_lines
-from loglake.sources.outputs import Notes, Output
+from loglake.sources.outputs import Increment, Notes, Output, RunFolder
 from loglake.sources.storage import Storage, join, literal_path
-from loglake.sources.tables import ParquetTable
+from loglake.streaming.runner import drain
 
-# Up to this many file paths, about 100 MB, are sent to every executor.
-MAX_BROADCAST_FILES = 500_000
+COMPACT, LOAD = "compact", "load"
 
-_FILE_LIST = "file_path string"
+_TAKEN_FILES = "file_name string, sole_consumer boolean"
+_SOURCE_OPTIONS = {
+    "lineSep": "\n",
+    # Files are known by their names, so a lake that has moved does not take them again.
+    "fileNameOnly": "true",
+    # This switches off the search for partitions, which fails on files of an earlier location.
+    "recursiveFileLookup": "true",
+    # By default Spark passes over a file that is a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """A fixed set of landing files. A consumer writes ``notes`` together with ``logs``."""
+    """The non-blank ``lines`` of some landing files. A job writes ``notes`` together with them."""
 
-    logs: DataFrame
+    lines: DataFrame
     size_bytes: int
-    notes: Notes = field(default_factory=dict)
+    delivery: Increment
+    notes: Notes
 
 
 class LandingZone:
-    """The committed files of one landing folder, and the record of who has taken which."""
+    """The committed files of one landing folder, and the record of which job has taken which."""
 
-    def __init__(self, spark: SparkSession, path: str, max_broadcast: int = MAX_BROADCAST_FILES):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._storage = Storage(spark, path)
-        self._max_broadcast = max_broadcast
         self.path = self._storage.uri
-        self._ledger = f"files taken from {self.path}"
+        self._name = posixpath.basename(self.path)
 
     def read(self) -> DataFrame:
         """The rows of all committed files that are not retired; a malformed line is all null."""
-        if self._storage.exists() and not self._retired().exists:
-            return _logs(self._lines())
-        files = self._open_all_but(self._committed_files(), self.retired_files())
-        return files.logs if files else no_rows(self._spark, LOG_SCHEMA)
-
-    def new_files_for(self, consumer: Output) -> LandedFiles | None:
-        """The files committed by now that ``consumer`` has not taken yet, if there are any.
-
-        The list of these and all earlier files is attached to the consumer, and counts only once
-        its note is written with the rows. Rows and list thus agree wherever the job stops.
+        paths = [self.path] if self._storage.exists() else []
+        if self.taken_by(COMPACT).runs:
+            # Only names are collected, and no more of them than Spark holds to plan the scan.
+            listing = self._spark.read.load(
+                literal_path(self.path), "binaryFile", ignoreMissingFiles=True
+            )
+            files = listing.select("path", "_metadata.file_name")
+            remaining = files.join(self.retired_files(), "file_name", "left_anti")
+            paths = remaining.select("path").toArrow()["path"].to_pylist()
+        if not paths:
+            return no_rows(self._spark, LOG_SCHEMA)
+        return parse_json_lines(read_lines(self._spark, *paths)).select(*LOG_FIELDS)
+
+    def take_new_files(
+        self,
+        job: str,
+        store: Output,
+        write: Callable[[LandedFiles], None],
+        sole_consumer: bool = False,
+        missing_rows: int = 0,
+    ) -> None:
+        """Have ``write`` add to ``store``, exactly once, the committed files that it lacks.
+
+        A new store gets all files, retired ones too. Spark passes over those that were cleared
+        away, so it is an error if the store ends up with fewer rows than another has taken, beyond
+        the ``missing_rows`` that the caller accepts. The stream's checkpoint lies inside the store.
         """
-        committed = self._committed_files()
-        files = self._open_all_but(committed, self._taken_by(consumer))
-        if files is None:
-            return None
-        ledger = committed.select("file_path").hint("rebalance")
-        return replace(files, notes=consumer.attach(self._ledger, ledger))
-
-    def retire(self, consumers: Sequence[Output]) -> None:
-        """Retire exactly the files whose rows every one of ``consumers`` holds."""
-        progress = {consumer.path: consumer.notes.get(self._ledger) for consumer in consumers}
-        retired = self._retired()
-        if all(progress.values()) and progress != retired.notes.get("consumers"):
-            taken_by_all = reduce(DataFrame.intersect, map(self._taken_by, consumers))
-            retired.replace(taken_by_all, {"consumers": progress})
+        if not self._storage.exists():
+            return
+        location, arrived = self._checked_location(store), max(self._progress())
+
+        def handle(lines: DataFrame, delivery: Increment) -> None:
+            record = self.taken_by(job)
+            with cached(_file_facts(lines)) as files:
+                sums = (F.zeroifnull(F.sum(name)) for name in ("file_size", "rows", "malformed"))
+                size, rows, malformed = files.agg(*sums).first()
+                if not delivery.is_in(store):
+                    before = self.rows_taken(store)
+                    totals = {self._totals_note: [before[0] + rows, before[1] + malformed]}
+                    notes = {**delivery.note, **location, **totals}
+                    filled = lines.where(~is_blank(lines.json_line))
+                    write(LandedFiles(filled, size, delivery, notes))
+                # After a stop this may note the same files again, which does no harm.
+                names = files.select("file_name", F.lit(sole_consumer).alias("sole_consumer"))
+                reached = max(self.rows_taken(store)[0] + missing_rows, record.notes.get("rows", 0))
+                record.append(names.hint("rebalance"), {"rows": reached})
+
+        reader = self._spark.readStream.options(**_SOURCE_OPTIONS)
+        lines = reader.text(literal_path(self.path)).select(
+            "_metadata.file_name", "_metadata.file_size", F.col("value").alias("json_line")
+        )
+        drain(lines, join(store.path, "_checkpoints", self._name), handle, f"landing {self._name}")
+        if (missing := arrived - self.rows_taken(store)[0]) > missing_rows:
+            raise FileNotFoundError(
+                f"{store.path} lacks {missing} rows whose landing files were cleared away;"
+                " add them from the other store if you need them, and accept them as missing"
+            )
+
+    def taken_by(self, job: str) -> RunFolder:
+        """The record of a job: for each of its runs, the ``file_name`` of the files it took."""
+        return RunFolder(self._spark, join(self.path, "_taken", job))
+
+    def rows_taken(self, store: Output) -> list[int]:
+        """How many rows a store has taken from here in all, and how many of them were malformed."""
+        return store.notes.get(self._totals_note, [0, 0])
+
+    def waiting_rows(self) -> int:
+        """How many rows one of the two jobs has taken and the other has not."""
+        compacted, loaded = self._progress()
+        return abs(compacted - loaded)
 
     def retired_files(self) -> DataFrame:
-        """The ``file_path`` of each retired file, as a URI. No job needs these any more."""
-        return self._retired().read(_FILE_LIST)
-
-    def _retired(self) -> ParquetTable:
-        return ParquetTable(self._spark, join(self.path, "_retired"))
-
-    def _taken_by(self, consumer: Output) -> DataFrame:
-        """A consumer that has taken nothing yet starts after the retired files."""
-        if self._ledger in consumer.notes:
-            return consumer.attachment(self._ledger, _FILE_LIST)
-        return self.retired_files()
-
-    def _committed_files(self) -> DataFrame:
-        """The files committed at this moment that still exist. Their content is not read."""
-        if not self._storage.exists():
-            return no_rows(self._spark, f"{_FILE_LIST}, modified_at timestamp, length bigint")
-        reader = self._spark.read.format("binaryFile").option("ignoreMissingFiles", "true")
-        modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
-        listing = reader.load(literal_path(self.path))
-        files = listing.select("_metadata.file_path", modified_at, "length")
-        return files.coalesce(self._spark.sparkContext.defaultParallelism)
-
-    def _open_all_but(self, committed: DataFrame, done: DataFrame) -> LandedFiles | None:
-        """Spark skips the files older than the oldest wanted one; a join sorts out the rest."""
-        wanted = committed.join(done, "file_path", "left_anti")
-        count, size, oldest = wanted.agg(
-            F.count("*"), F.sum("length"), F.unix_micros(F.min("modified_at"))
-        ).first()
-        if not count:
-            return None
-        paths = broadcast_if_few(wanted.select("file_path"), count, self._max_broadcast)
-        recent = self._lines().where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest)))
-        return LandedFiles(_logs(recent.join(paths, "file_path", "left_semi")), size)
-
-    def _lines(self) -> DataFrame:
-        """The commit log goes on naming files that were cleared away, so those are passed over."""
-        return read_lines(self._spark, self.path, ignoreMissingFiles="true")
-
-
-def _logs(lines: DataFrame) -> DataFrame:
-    return parse_json_lines(lines).select(*LOG_FIELDS)
+        """The ``file_name``, percent-encoded, of each file that no job needs any more."""
+        compacted, loaded = (self.taken_by(job).read(_TAKEN_FILES) for job in (COMPACT, LOAD))
+        released = loaded.union(compacted.where("sole_consumer"))
+        return compacted.select("file_name").intersect(released.select("file_name"))
+
+    @property
+    def _totals_note(self) -> str:
+        return f"rows from {self._name}"
+
+    def _progress(self) -> list[int]:
+        return [self.taken_by(job).notes.get("rows", 0) for job in (COMPACT, LOAD)]
+
+    def _checked_location(self, store: Output) -> Notes:
+        """A note of where this folder is. File names must not be confused with those of another."""
+        if self._storage.exists("_spark_metadata"):
+            if literal_path(self.path) != self.path:
+                raise ValueError(f"Spark ignores the commit log in a path like {self.path}")
+        elif self._storage.matches("[^_.]*/[^_.]*"):
+            raise ValueError(f"{self.path} must hold its files directly, not in subfolders")
+        subject = f"location of {self._name}"
+        here = [self.path, posixpath.relpath(self.path, store.path)]
+        if not set(here) & set(known := store.notes.get(subject, here)):
+            raise ValueError(f"{store.path} follows {known[0]}, another folder of the same name")
+        return {subject: here}
+
+
+def _file_facts(lines: DataFrame) -> DataFrame:
+    is_row = ~is_blank(lines.json_line)
+    return lines.groupBy("file_name", "file_size").agg(
+        F.count_if(is_row).alias("rows"),
+        F.count_if(is_row & ~is_object(lines.json_line)).alias("malformed"),
+    )

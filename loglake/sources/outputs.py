@@ -9,17 +9,18 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loglake.schemas import no_rows
-from loglake.sources.storage import Storage, draft_name, join, literal_path
+from loglake.sources.storage import Storage, join, literal_path
 
 Notes = Mapping[str, Any]
 
+_DRAFT = "_draft-"
 _REPLACED = "_replaced"
 _ATTACHMENTS = "_attachments"
 # Without an extension, so that no pattern for data files matches it.
@@ -66,25 +67,29 @@ class Output:
 
 @dataclass(frozen=True)
 class Increment:
-    """Names one piece of input, so that an output can tell whether it holds it already."""
+    """Names one piece of input, so that an output can tell whether it holds it already.
+
+    Numbers count within one ``origin``, such as the id that a stream's checkpoint gives it.
+    """
 
     source: str
     number: int = 0
+    origin: str = ""
 
     @property
     def note(self) -> Notes:
         """The note to write with the increment's rows."""
-        return {self._subject: self.number}
+        return {self._subject: [self.origin, self.number]}
 
     def is_in(self, output: Output) -> bool:
         """Whether this increment was written already.
 
-        Only a source's latest increment can come again. An earlier one means that the source has
-        started over, and skipping it would silently lose its rows.
+        Only a source's latest increment can come again. Another origin or an earlier number means
+        that the source has started over, and going on would silently lose or double rows.
         """
-        latest = output.notes.get(self._subject, -1)
-        if latest > self.number:
-            raise ValueError(f"{output.path} is ahead of its source; was a checkpoint reset?")
+        origin, latest = output.notes.get(self._subject, [self.origin, -1])
+        if origin != self.origin or latest > self.number:
+            raise ValueError(f"{output.path} does not fit its source; was a checkpoint reset?")
         return latest == self.number
 
     @property
@@ -104,32 +109,71 @@ class RunFolder(Output):
         super().__init__(spark, path)
         self.file_format = file_format
         self.runs = self._storage.last_numbered(self._RUN)
-        if self.runs:
-            latest = join(self._RUN.format(self.runs), _NOTES_FILE)
-            self.notes = json.loads(self._storage.read_text(latest))
+        self.notes = self.notes_of(self.runs)
+
+    @property
+    def latest_run(self) -> str:
+        """The name of the latest run's subfolder."""
+        return self._RUN.format(self.runs)
+
+    @property
+    def folded_runs(self) -> int:
+        """How many of the first runs a later one has taken the place of."""
+        return self.notes.get("folded runs", 0)
+
+    def notes_of(self, run: int) -> Notes:
+        """The notes as they stood after a run; none if there is no such run."""
+        return read_notes(self._storage, self._RUN.format(run))
 
     def append(self, rows: DataFrame | None, notes: Notes | None = None) -> None:
         """Publish the next run's rows and notes. Without rows, only the run is recorded."""
-        draft, all_notes = draft_name(), {**self.notes, **(notes or {})}
+        draft = self.new_draft()
         if rows is not None:
-            rows.write.save(join(self.path, draft), self.file_format, timeZone="UTC")
-        self._storage.write_text(join(draft, _NOTES_FILE), json.dumps(all_notes))
+            rows.write.save(draft.uri, self.file_format, timeZone="UTC")
+        self.publish(draft, notes)
+
+    def new_draft(self) -> Storage:
+        """A folder, yet to be created, in which to prepare a run."""
+        return self._storage.folder(_draft_name())
+
+    def publish(self, draft: Storage, notes: Notes | None = None, folds: bool = False) -> None:
+        """Make a draft the next run. If it ``folds`` the earlier ones, they are no longer read."""
+        all_notes = {**self.notes, **(notes or {}), **({"folded runs": self.runs} if folds else {})}
+        write_notes(draft, all_notes)
         try:
-            self._storage.rename(draft, self._RUN.format(self.runs + 1))
+            self._storage.rename(draft.uri.rpartition("/")[2], self._RUN.format(self.runs + 1))
         except FileExistsError as error:
             raise ConcurrentChangeError(f"another job has written to {self.path}") from error
         self.runs, self.notes = self.runs + 1, all_notes
 
-    def read(self, schema: str, after_run: int = 0) -> DataFrame:
-        """The rows of all runs, or of the later ones. ``schema`` may name their ``run_no``."""
-        if self.runs <= after_run:
+    def read(self, schema: str) -> DataFrame:
+        """The rows of all runs that are not folded. ``schema`` may name their ``run_no``."""
+        if not self.runs:
             return no_rows(self.spark, schema)
-        root = literal_path(self.path)
-        later = (join(root, self._RUN.format(run + 1)) for run in range(after_run, self.runs))
-        paths = list(later) if after_run else root
-        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
+        paths = self._paths(self.folded_runs, self.runs) if self.folded_runs else [self.path]
+        reader = self.spark.read.option("basePath", self.path)
+        rows = reader.load(list(map(literal_path, paths)), self.file_format, schema)
         return rows.select(*StructType.fromDDL(schema).names)
 
+    def superseded_folders(self) -> list[str]:
+        present = {join(self.path, name) for name in self._storage.matches(self._RUN.format("*"))}
+        folded = [path for path in self._paths(0, self.folded_runs) if path in present]
+        return folded + super().superseded_folders()
+
+    def _paths(self, after: int, through: int) -> list[str]:
+        return [join(self.path, self._RUN.format(run + 1)) for run in range(after, through)]
+
+
+def write_notes(folder: Storage, notes: Notes) -> None:
+    """Put notes into a draft, so that they take effect when it is published."""
+    folder.write_text(_NOTES_FILE, json.dumps(notes))
+
+
+def read_notes(parent: Storage, folder: str) -> Notes:
+    """The notes of a published folder; none if it has none or is absent."""
+    name = join(folder, _NOTES_FILE)
+    return json.loads(parent.read_text(name)) if parent.exists(name) else {}
+
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[Storage]:
@@ -139,8 +183,8 @@ def replacing(spark: SparkSession, path: str) -> Iterator[Storage]:
     between the two renames the folder is absent, but it never holds a mix of old and new.
     """
     parent_uri, _, name = Storage(spark, path).uri.rpartition("/")
-    parent, draft = Storage(spark, f"{parent_uri}/"), draft_name()
-    yield Storage(spark, join(parent_uri, draft))
+    parent, draft = Storage(spark, f"{parent_uri}/"), _draft_name()
+    yield parent.folder(draft)
     if parent.exists(name):
         parent.make_folder(join(_REPLACED, name))
         parent.rename(name, join(_REPLACED, name, _dated_name()))
@@ -156,9 +200,18 @@ def replace_folder(rows: DataFrame, path: str, file_format: str = "json") -> Non
 def replaced_folders(spark: SparkSession, parent: str) -> list[str]:
     """The earlier contents of the folders in ``parent`` that have been replaced."""
     kept = Storage(spark, join(parent, _REPLACED))
-    names = kept.subfolders()
-    return [join(kept.uri, name, dated) for name in names for dated in kept.subfolders(name)]
+    return [join(kept.uri, name) for name in kept.matches("*/*")]
+
+
+def abandoned_drafts(spark: SparkSession, folder: str, lifetime: timedelta) -> list[str]:
+    """The drafts in a folder that were begun more than ``lifetime`` ago."""
+    storage, youngest = Storage(spark, folder), _DRAFT + _dated_name(-lifetime)
+    return [join(storage.uri, name) for name in storage.matches(f"{_DRAFT}*") if name < youngest]
+
+
+def _draft_name() -> str:
+    return _DRAFT + _dated_name()
 
 
-def _dated_name() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+def _dated_name(shift: timedelta = timedelta(0)) -> str:
+    return f"{datetime.now(UTC) + shift:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

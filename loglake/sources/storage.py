@@ -1,14 +1,12 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import copy
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DRAFT_PREFIX = "_draft-"
-
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -20,11 +18,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def draft_name() -> str:
-    """A new name that readers skip, for something that is still being written."""
-    return f"{DRAFT_PREFIX}{uuid.uuid4().hex}"
-
-
 class Storage:
     """One folder of a Hadoop-compatible file system. Names are relative to that folder."""
 
@@ -39,6 +32,12 @@ class Storage:
         """Whether the folder is on a mounted disk rather than in HDFS or an object store."""
         return self.uri.startswith("file:")
 
+    def folder(self, name: str) -> "Storage":
+        """A folder inside this one, which need not exist yet."""
+        inner = copy.copy(self)
+        inner.uri = join(self.uri, name)
+        return inner
+
     def exists(self, *names: str) -> bool:
         """Whether the named file or folder exists; without names, this folder itself."""
         return self._fs.exists(self._path(*names))
@@ -48,9 +47,10 @@ class Storage:
         return self._fs.getFileStatus(self._path(name)).isFile()
 
     def matches(self, pattern: str) -> list[str]:
-        """The last part of each name that fits a glob pattern."""
+        """The names that fit a glob pattern, which may reach into subfolders."""
         entries = self._fs.globStatus(self._hadoop_path(join(literal_path(self.uri), pattern)))
-        return [entry.getPath().getName() for entry in entries or []]
+        prefix = join(self.uri, "")
+        return [entry.getPath().toString().removeprefix(prefix) for entry in entries or []]
 
     def subfolders(self, *names: str) -> list[str]:
         """The names of the folders directly inside the named one, which may be absent."""
@@ -71,7 +71,7 @@ class Storage:
         """
         if not self.exists(pattern.format(1)):
             remaining = self.matches(re.sub(r"\{.*\}", "[0-9]*", pattern))
-            return max((int(re.sub(r"\D", "", name)) for name in remaining), default=0)
+            return max((int(re.findall(r"\d+", name)[-1]) for name in remaining), default=0)
         number, stride = 1, 1
         while stride:
             if self.exists(pattern.format(number + stride)):
@@ -127,6 +127,7 @@ class Storage:
         source, target = self._path(old), self._path(new)
         if self._fs.exists(target):
             raise FileExistsError(join(self.uri, new))
+        self._fs.mkdirs(target.getParent())
         # If another job has just made the target folder, Hadoop puts the source inside it.
         if not self._fs.rename(source, target) or self.exists(new, source.getName()):
             error = FileExistsError if self._fs.exists(target) else OSError

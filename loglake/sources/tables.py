@@ -1,50 +1,56 @@
-"""Columnar tables addressed by path, whose changes appear completely or not at all.
+"""Columnar tables addressed by path: plain Parquet folders, or Delta tables where it is installed.
 
-Delta Lake gives that guarantee, and ``DeltaTable`` uses it where it is installed. Spark's plain
-writer does not: a failed append may leave some of its files, and an overwrite destroys the old
-rows before the new ones exist. ``ParquetTable`` is the stand-in for clusters without Delta. Spark
-writes each change to a new folder, and a small file then names the folders that are current.
+``spark.read.parquet(path)`` gives exactly the current rows of a Parquet table. Spark's own append
+and overwrite can leave half a change behind, so a change is written to a draft first, and only its
+finished files are moved into place. Replaced files are moved aside, never deleted.
 
-Neither ever deletes a file, so a reader that is under way is never disturbed.
+Each change leaves a numbered receipt in ``_changes`` with the notes of the job that made it.
+Readers do not need the receipts. They let a job resume after a stop.
 """
 
-import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
-from typing import Any
+from collections.abc import Collection
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglake.schemas import no_rows, require_same_columns
-from loglake.sources.outputs import ConcurrentChangeError, Notes, Output
-from loglake.sources.storage import Storage, draft_name, join, literal_path
+from loglake.sources.outputs import Increment, Notes, Output, RunFolder
+from loglake.sources.storage import Storage, join, literal_path
 
 TABLE_FORMATS = ("parquet", "delta")
 
-_VERSIONS_FOLDER = "_versions"
-_VERSION_FILE = _VERSIONS_FOLDER + "/{:010d}.json"
-_WRITE_FOLDER = "write=v{:010d}"
-_DELTA_LOG = "_delta_log"
+# The values of a partition column as text, with None for null.
+Partitions = Collection[str | None]
+
+RECEIPTS = "_changes"
+_VISIBLE = "[^_.]*"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table(Output, ABC):
-    """A table as of the moment it was opened, plus the changes made through this object."""
+    """A table that one job at a time changes. The first write fixes schema and partitioning."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         super().__init__(spark, path)
+        self._receipts = RunFolder(spark, join(self.path, RECEIPTS))
+        self.notes = self._receipts.notes
         self.partition_by = partition_by
         self.schema: StructType | None = None
 
     @property
     def exists(self) -> bool:
-        """Whether anything was committed yet. The first write fixes schema and partitioning."""
+        """Whether anything was written yet."""
         return self.schema is not None
 
+    @property
+    def version(self) -> list:
+        """Names the latest change, for ``appended_since``. It can be kept as a note."""
+        return [self._receipts.runs, self.notes.get("change")]
+
     def read(self, schema_if_absent: StructType | str | None = None) -> DataFrame:
         """The table's rows. An absent table is an error, or empty if a schema is given for it."""
         if self.exists:
@@ -53,13 +59,19 @@ class Table(Output, ABC):
             raise FileNotFoundError(f"there is no table at {self.path}")
         return no_rows(self.spark, schema_if_absent)
 
+    def appended_since(self, version: list) -> DataFrame | None:
+        """The rows added after ``version``, or None if that does not tell all that has changed."""
+        return None
+
     @abstractmethod
     def partitions(self) -> set[str]:
         """The non-null values of the partition column, as text."""
 
     @abstractmethod
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows, creating the table if it is absent."""
+    def append(
+        self, rows: DataFrame, notes: Notes | None = None, delivery: Increment | None = None
+    ) -> None:
+        """Add rows, perhaps those of a stream's ``delivery``. An absent table is created."""
 
     @abstractmethod
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -67,7 +79,7 @@ class Table(Output, ABC):
 
     @abstractmethod
     def replace_partitions(
-        self, values: Collection[str], rows: DataFrame, notes: Notes | None = None
+        self, values: Partitions, rows: DataFrame, notes: Notes | None = None
     ) -> None:
         """Make ``rows`` the content of the given partitions, and rewrite no other."""
 
@@ -88,148 +100,147 @@ class Table(Output, ABC):
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
 
+    def _file_receipt(self, draft: Storage, rows: DataFrame, notes: Notes | None, **facts) -> None:
+        schema = self.schema or rows.schema.toNullable()
+        shape = {"schema": schema.jsonValue(), "partition_by": self.partition_by}
+        facts["change"] = uuid.uuid4().hex
+        self._receipts.publish(draft, {**(notes or {}), **shape, **facts})
+        self.schema, self.notes = schema, self._receipts.notes
+
 
 class ParquetTable(Table):
-    """Parquet folders, of which the latest file in ``_versions`` names the current ones."""
+    """A plain Parquet folder, flat or partitioned by one column, whoever first wrote it.
+
+    A change counts from the moment its receipt is filed. If the job stops while it is moving files,
+    the next one to open the table moves the rest.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         super().__init__(spark, path, partition_by)
-        self.folders: list[str] = []
-        self.adopted: list[str] = []
-        self.version = self._storage.last_numbered(_VERSION_FILE)
-        if self.version:
-            self._load(json.loads(self._storage.read_text(_VERSION_FILE.format(self.version))))
-        elif self._storage.matches("{*.parquet,day=*}"):
-            raise ValueError(f"{self.path} holds plain files; append them to a table elsewhere")
-
-    def adopt(self, files: str) -> None:
-        """Create the table from existing unpartitioned files, which stay where they are."""
-        if self.exists or self.partition_by:
-            raise ValueError("only a new, unpartitioned table can adopt files")
-        location = Storage(self.spark, files).uri
-        self._commit(self.spark.read.parquet(literal_path(location)).schema, [], [location], None)
+        if self.notes:
+            self._move_files()
+            self.schema = StructType.fromJson(self.notes["schema"])
+            self.partition_by = self.notes["partition_by"]
+        elif self._storage.exists("_versions"):
+            raise ValueError(f"{self.path} has an outdated layout that mixes old and current rows")
+        elif entries := self._storage.matches(_VISIBLE):
+            self.schema = spark.read.parquet(literal_path(self.path)).schema
+            self.partition_by = entries[0].partition("=")[0] if "=" in entries[0] else None
+
+    def appended_since(self, version: list) -> DataFrame | None:
+        number, change = version
+        receipts = list(map(self._receipts.notes_of, range(number, self._receipts.runs + 1)))
+        if not receipts or receipts[0].get("change") != change:
+            return None
+        if any(receipt.get("removes") != [] for receipt in receipts[1:]):
+            return None
+        return self._scan([join(self.path, name) for new in receipts[1:] for name in new["adds"]])
 
     def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self.folders} - {None}
+        return set(map(_partition_value, self._storage.matches(f"{_VISIBLE}=*"))) - {None}
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._commit(rows.schema, self.folders + self._write(rows), self.adopted, notes)
+    def append(
+        self, rows: DataFrame, notes: Notes | None = None, delivery: Increment | None = None
+    ) -> None:
+        self._change(rows, [], notes)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._commit(rows.schema, self._write(rows), [], notes)
+        self._change(rows, self._storage.matches(_VISIBLE), notes)
 
     def replace_partitions(
-        self, values: Collection[str], rows: DataFrame, notes: Notes | None = None
+        self, values: Partitions, rows: DataFrame, notes: Notes | None = None
     ) -> None:
         if self.partition_by is None:
             raise ValueError(f"{self.path} is not partitioned")
-        written = self._write(rows)
-        if strays := {_partition_of(folder) for folder in written} - set(values):
-            raise ValueError(f"rows lie outside the partitions being replaced: {strays}")
-        kept = [folder for folder in self.folders if _partition_of(folder) not in values]
-        self._commit(rows.schema, kept + written, [], notes)
+        folders = self._storage.matches(_VISIBLE)
+        self._change(rows, [f for f in folders if _partition_value(f) in values], notes, values)
 
     def consolidate(self, target_bytes: int) -> None:
-        """Large folders, and small ones that are alone in their partition, are not rewritten."""
-        small: dict[str | None, list[str]] = {}
-        for folder in self.folders:
-            if self._storage.size(folder) < target_bytes:
-                small.setdefault(_partition_of(folder), []).append(folder)
-        crowded = {folder for group in small.values() if len(group) > 1 for folder in group}
-        if crowded:
-            rows = self._scan([join(self.path, folder) for folder in crowded]).hint("rebalance")
-            kept = [folder for folder in self.folders if folder not in crowded]
-            self._commit(rows.schema, kept + self._write(rows), self.adopted, None)
+        """Rewrite the partitions that have several files of less than half the size on average."""
+        value = F.col(self.partition_by).cast("string") if self.partition_by else F.lit("all")
+        if not self._storage.matches(_VISIBLE):
+            return
+        files = self.spark.read.load(literal_path(self.path), "binaryFile")
+        is_crowded = (F.count("*") > 1) & (F.avg("length") < target_bytes / 2)
+        judged = files.groupBy(value.alias("value")).agg(is_crowded.alias("is_crowded"))
+        crowded = {row.value for row in judged.where("is_crowded").collect()}
+        if crowded and self.partition_by:
+            self.replace_partitions(crowded, self._read().where(is_among(value, crowded)))
+        elif crowded:
+            self.replace(self._read().hint("rebalance"))
 
     def superseded_folders(self) -> list[str]:
-        in_progress = _WRITE_FOLDER.format(self.version + 1)
-        written = {
-            folder
-            for name in self._storage.subfolders()
-            if _WRITE_FOLDER.format(0) < name < in_progress
-            for folder in self._folders_of(name) or [name]
-        }
-        replaced = [join(self.path, folder) for folder in sorted(written - set(self.folders))]
-        return replaced + super().superseded_folders()
+        replaced = self._storage.matches(join(RECEIPTS, "*", "_replaced"))
+        return [join(self.path, name) for name in replaced] + super().superseded_folders()
 
     def _read(self) -> DataFrame:
-        return self._scan(self.adopted + [join(self.path, folder) for folder in self.folders])
+        return self._scan([self.path])
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
-        if self.partition_by:
-            reader = reader.option("basePath", self.path)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(literal_path, paths)).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"{_WRITE_FOLDER.format(self.version + 1)}-{uuid.uuid4().hex[:12]}"
-        self._writer(rows).parquet(join(self.path, name))
-        return self._folders_of(name)
-
-    def _folders_of(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
-        return [join(write, partition) for partition in self._storage.subfolders(write)]
-
-    def _commit(
-        self, schema: StructType, folders: list[str], adopted: list[str], notes: Notes | None
+    def _change(
+        self,
+        rows: DataFrame,
+        removes: list[str],
+        notes: Notes | None,
+        only: Partitions | None = None,
     ) -> None:
-        state = {
-            "schema": (self.schema or schema.toNullable()).jsonValue(),
-            "partition_by": self.partition_by,
-            "folders": folders,
-            "adopted": adopted,
-            "notes": {**self.notes, **(notes or {})},
-        }
-        draft = join(_VERSIONS_FOLDER, draft_name())
-        self._storage.write_text(draft, json.dumps(state))
-        try:
-            self._storage.rename(draft, _VERSION_FILE.format(self.version + 1))
-        except FileExistsError as error:
-            raise ConcurrentChangeError(f"another job has changed {self.path}") from error
-        self.version += 1
-        self._load(state)
-
-    def _load(self, state: Mapping[str, Any]) -> None:
-        self.schema = StructType.fromJson(state["schema"])
-        self.partition_by = state["partition_by"]
-        self.folders = state["folders"]
-        self.adopted = state["adopted"]
-        self.notes = state["notes"]
+        if self._storage.exists("_spark_metadata"):
+            raise ValueError(f"a stream owns {self.path}; readers would not see other changes")
+        draft = self._receipts.new_draft()
+        self._writer(rows).parquet(draft.uri)
+        adds = draft.matches(join(_VISIBLE, _VISIBLE) if self.partition_by else _VISIBLE)
+        if only is not None and (strays := set(map(_partition_value, adds)) - set(only)):
+            raise ValueError(f"rows lie outside the partitions being replaced: {strays}")
+        self._file_receipt(draft, rows, notes, removes=removes, adds=adds)
+        self._move_files()
+
+    def _move_files(self) -> None:
+        """Carry out the latest change, or whatever is left of it."""
+        storage, receipt = self._storage, join(RECEIPTS, self._receipts.latest_run)
+        if storage.exists(receipt, "_done"):
+            return
+        for name in self.notes["removes"]:
+            if not storage.exists(aside := join(receipt, "_replaced", name)):
+                storage.rename(name, aside)
+        for name in self.notes["adds"]:
+            if storage.exists(waiting := join(receipt, name)):
+                storage.rename(waiting, name)
+        storage.make_folder(join(receipt, "_done"))
 
 
 class DeltaTable(Table):
     """A Delta Lake table; the session must have Delta's connector and SQL extension.
 
-    Notes travel in the user metadata of each commit.
+    The receipt follows Delta's own commit. If a load stops between the two, Delta recognises the
+    repeated delivery by its transaction id.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         super().__init__(spark, path, partition_by)
-        self._sql_name = "delta.`" + self.path.replace("`", "``") + "`"
-        if self._storage.exists(_DELTA_LOG):
+        if format_at(spark, path) == "delta":
             self.schema = self._read().schema
-            detail = spark.sql(f"DESCRIBE DETAIL {self._sql_name}").first()
-            self.partition_by = next(iter(detail.partitionColumns), None)
-            history = spark.sql(f"DESCRIBE HISTORY {self._sql_name}")
-            ours = history.where(F.col("userMetadata").startswith('{"loglake"'))
-            if latest := ours.orderBy(F.desc("version")).first():
-                self.notes = json.loads(latest.userMetadata)["loglake"]
+            self.partition_by = partition_by if partition_by in self.schema.names else None
 
     def partitions(self) -> set[str]:
         values = self._read().select(F.col(self.partition_by).cast("string")).distinct()
         return {value for (value,) in values.dropna().collect()}
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._save(rows, "append", notes)
+    def append(
+        self, rows: DataFrame, notes: Notes | None = None, delivery: Increment | None = None
+    ) -> None:
+        once = {"txnAppId": delivery.origin, "txnVersion": delivery.number} if delivery else {}
+        self._save(rows, "append", notes, **once)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self._save(rows, "overwrite", notes)
 
     def replace_partitions(
-        self, values: Collection[str], rows: DataFrame, notes: Notes | None = None
+        self, values: Partitions, rows: DataFrame, notes: Notes | None = None
     ) -> None:
         listed = ", ".join(repr(value) for value in sorted(values))
         condition = f"{self.partition_by} IN ({listed})" if values else "false"
@@ -237,17 +248,15 @@ class DeltaTable(Table):
 
     def consolidate(self, target_bytes: int) -> None:
         """Delta takes its file size from its own settings."""
-        self.spark.sql(f"OPTIMIZE {self._sql_name}")
+        self.spark.sql("OPTIMIZE delta.`" + self.path.replace("`", "``") + "`")
 
     def _read(self) -> DataFrame:
-        return self.spark.read.format("delta").load(self.path)
+        return self.spark.read.load(self.path, "delta")
 
-    def _save(self, rows: DataFrame, mode: str, notes: Notes | None, **options: str) -> None:
-        """Commit one write. Delta's overwrite only unlists the old files; they stay on disk."""
-        all_notes = {**self.notes, **(notes or {})}
-        metadata = json.dumps({"loglake": all_notes})
-        self._writer(rows).save(self.path, "delta", mode, userMetadata=metadata, **options)
-        self.schema, self.notes = self.schema or rows.schema, all_notes
+    def _save(self, rows: DataFrame, mode: str, notes: Notes | None, **options: str | int) -> None:
+        """Delta's overwrite only unlists the old files; they stay on disk."""
+        self._writer(rows).save(self.path, "delta", mode, **options)
+        self._file_receipt(self._receipts.new_draft(), rows, notes)
 
 
 def open_table(
@@ -263,11 +272,17 @@ def open_table(
 def format_at(spark: SparkSession, path: str) -> str | None:
     """The format of the table at ``path``, or None if there is no table."""
     storage = Storage(spark, path)
-    if storage.exists(_DELTA_LOG):
+    if storage.exists("_delta_log"):
         return "delta"
-    return "parquet" if storage.exists(_VERSIONS_FOLDER) else None
+    has_receipts = RunFolder(spark, join(path, RECEIPTS)).runs
+    return "parquet" if has_receipts or storage.matches(_VISIBLE) else None
+
+
+def is_among(value: Column, values: Partitions) -> Column:
+    """Like ``isin``, but None matches null."""
+    return value.isin(list(values)) | (value.isNull() & (None in values))
 
 
-def _partition_of(folder: str) -> str | None:
-    value = folder.partition("/")[2].partition("=")[2]
-    return unquote(value) if value and value != _NULL_PARTITION else None
+def _partition_value(name: str) -> str | None:
+    value = name.partition("/")[0].partition("=")[2]
+    return None if value == _NULL_PARTITION else unquote(value)

@@ -5,23 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglake.layout import StreamOutput
-from loglake.operators.cleaning import possible_matches
 from loglake.operators.records import parse_records
 from loglake.schemas import TOPIC_POSITION
-from loglake.session import cached
-from loglake.sources.outputs import Notes, RunFolder
+from loglake.sources.outputs import RunFolder
+from loglake.sources.storage import join, literal_path
 from loglake.sources.topics import Topic
 from loglake.streaming.runner import append_each_delivery
 
 ANNOUNCEMENT_SCHEMA = "ip string, first_arrival timestamp, agent string"
 
-# After this many deliveries their announcements join the known addresses, so none reads more.
-FOLD_AFTER = 500
-
 _ARRIVAL_ORDER = ("broker_time", *TOPIC_POSITION)
-_ADDRESSES = "ip string"
 _KNOWN = "known addresses"
-_KNOWN_THROUGH = "known through run"
 
 
 def start_new_addresses(
@@ -30,37 +24,33 @@ def start_new_addresses(
     output: StreamOutput,
     history: DataFrame,
     every: int | None = None,
-    fold_after: int = FOLD_AFTER,
 ) -> list[StreamingQuery]:
     """Append to a folder, once, the first record of each address that ``history`` lacks.
 
-    History is scanned only at the first start, for its distinct addresses. From then on, those
-    and the folder of announcements itself are the stream's memory.
+    History is scanned only at the first start. Its addresses enter the stream's keyed state with
+    the first delivery, and each later delivery looks up just its own addresses there.
     """
-
-    def announce(folder: RunFolder, logs: DataFrame, notes: Notes) -> None:
-        if folder.runs - folder.notes[_KNOWN_THROUGH] >= fold_after:
-            _remember(folder, _seen(folder))
-        with cached(_first_records(logs)) as arrivals:
-            rivals = possible_matches(_seen(folder), arrivals)
-            folder.append(arrivals.join(rivals, "ip", "left_anti").hint("rebalance"), notes)
-
-    announcements = RunFolder(spark, output.path)
-    if _KNOWN not in announcements.notes:
-        _remember(announcements, history.select("ip").dropna().distinct())
+    folder = RunFolder(spark, output.path)
+    if _KNOWN not in folder.notes:
+        folder.append(None, folder.attach(_KNOWN, history.select("ip").dropna().distinct()))
+    snapshot = literal_path(join(folder.path, folder.notes[_KNOWN]))
+    known = spark.readStream.schema("ip string").parquet(snapshot)
     logs = parse_records(topic.stream(spark), keep=_ARRIVAL_ORDER).where(F.col("ip").isNotNull())
-    return [append_each_delivery(logs.drop("timestamp"), output, announce, every)]
-
-
-def _remember(folder: RunFolder, addresses: DataFrame) -> None:
-    folder.append(None, {**folder.attach(_KNOWN, addresses), _KNOWN_THROUGH: folder.runs + 1})
-
-
-def _seen(folder: RunFolder) -> DataFrame:
-    recent = folder.read(_ADDRESSES, after_run=folder.notes[_KNOWN_THROUGH])
-    return folder.attachment(_KNOWN, _ADDRESSES).union(recent)
-
-
-def _first_records(logs: DataFrame) -> DataFrame:
-    first = logs.groupBy("ip").agg(F.min(F.struct(*_ARRIVAL_ORDER, "agent")).alias("first"))
-    return first.select("ip", F.col("first.broker_time").alias("first_arrival"), "first.agent")
+    sightings = logs.withColumn("is_record", F.lit(True)).unionByName(
+        known.withColumn("is_record", F.lit(False)), allowMissingColumns=True
+    )
+    announcements = _first_records(sightings)
+    return [append_each_delivery(announcements, output, every=every, output_mode="update")]
+
+
+def _first_records(sightings: DataFrame) -> DataFrame:
+    """The addresses whose first sighting is a record of the present delivery."""
+    first = F.min(F.struct("is_record", "delivered_at", *_ARRIVAL_ORDER, "agent")).alias("first")
+    # Within a stream this is the time of the delivery, and stays so if the delivery is repeated.
+    stamped = sightings.withColumn("delivered_at", F.current_timestamp())
+    return (
+        stamped.groupBy("ip")
+        .agg(first, F.max("delivered_at").alias("latest"))
+        .where(F.col("first.is_record") & (F.col("first.delivered_at") == F.col("latest")))
+        .select("ip", F.col("first.broker_time").alias("first_arrival"), "first.agent")
+    )

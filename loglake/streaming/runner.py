@@ -5,11 +5,13 @@ A *delivery* is the set of records that a stream takes in at once: one micro-bat
 its running queries. Without ``every`` they process what is available and then stop by themselves.
 """
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -52,8 +54,13 @@ def append_to_folder(
     **options: str | int,
 ) -> StreamingQuery:
     """Append a stream's rows to a folder, each exactly once across restarts."""
+    spark = rows.sparkSession
+    is_new = not Storage(spark, output.checkpoint).exists("offsets")
+    if is_new and Storage(spark, output.path).matches("_spark_metadata/[0-9]*"):
+        # Spark's file sink would pass over every delivery whose number it has seen before.
+        raise ValueError(f"{output.path} does not fit its source; was a checkpoint reset?")
     writer = rows.writeStream.format(file_format).options(path=output.path, **options)
-    return _start(rows.sparkSession, writer.option("timeZone", "UTC"), output.checkpoint, every)
+    return _start(spark, writer.option("timeZone", "UTC"), output.checkpoint, every)
 
 
 def for_each_delivery(
@@ -62,16 +69,37 @@ def for_each_delivery(
     handle: Callable[[DataFrame, Increment], object],
     every: int | None = None,
     output_mode: str = "append",
+    source: str = "stream",
 ) -> StreamingQuery:
     """Hand each delivery to ``handle``. After a crash the last one comes again, named the same."""
 
     def handle_batch(delivered: DataFrame, batch_id: int) -> None:
-        handle(delivered, Increment("stream", batch_id))
+        metadata = Storage(delivered.sparkSession, checkpoint).read_text("metadata")
+        handle(delivered, Increment(source, batch_id, json.loads(metadata)["id"]))
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     return _start(rows.sparkSession, writer, checkpoint, every)
 
 
+def drain(
+    rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Increment], object], source: str
+) -> None:
+    """Handle what a stream has to offer now, as a batch job would: wait, and raise errors as is."""
+    errors: list[Exception] = []
+
+    def handle_or_note(delivered: DataFrame, delivery: Increment) -> None:
+        try:
+            handle(delivered, delivery)
+        except Exception as error:
+            errors.append(error)
+            raise
+
+    try:
+        await_all([for_each_delivery(rows, checkpoint, handle_or_note, source=source)])
+    except StreamingQueryException as failure:
+        raise (errors[0] if errors else failure) from None
+
+
 def append_each_delivery(
     rows: DataFrame,
     output: StreamOutput,

@@ -32,9 +32,8 @@ def start_address_totals(
     """Keep each address's ``count`` and ``last_seen`` up to date in an ``AggregateTable``."""
 
     def upsert(rows: DataFrame, delivery: Increment) -> None:
-        merge = [F.sum("count").alias("count"), F.max("last_seen").alias("last_seen")]
-        changes = rows.groupBy("ip").agg(*merge)
-        AggregateTable(rows.sparkSession, output.path).upsert(changes, ["ip"], merge, delivery)
+        merge = {"count": "sum(count)", "last_seen": "max(last_seen)"}
+        AggregateTable(rows.sparkSession, output.path).upsert(rows, ["ip"], merge, delivery)
 
     logs = with_event_time(parse_records(topic.stream(spark)))
     rows = logs.select("ip", F.lit(1).alias("count"), F.col("event_time").alias("last_seen"))
@@ -65,8 +64,8 @@ def start_serving_view(
 
     def upsert(rows: DataFrame, delivery: Increment) -> None:
         table = AggregateTable(rows.sparkSession, join(output.path, "stream"))
-        changes = rows.groupBy(*_SERVED_KEYS).count()
-        table.upsert(changes, _SERVED_KEYS, [F.sum("count").alias("count")], delivery)
+        changes = rows.withColumn("count", F.lit(1))
+        table.upsert(changes, _SERVED_KEYS, {"count": "sum(count)"}, delivery)
 
     live = with_date(parse_records(topic.stream(spark))).where(~before_cutoff)
     return [for_each_delivery(live.select(*_SERVED_KEYS), output.checkpoint, upsert, every)]

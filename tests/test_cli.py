@@ -68,9 +68,10 @@ def test_the_stages_as_separate_jobs(run, source, lake, capsys):
     run("ingest", source=source, lake=lake.root, source_option="maxFilesPerTrigger=5")
     run("stream-metrics", source=source, lake=lake.root, window=3600)
     run("batch-metrics", landing=landing, metrics=lake.metrics)
-    run("load", landing=landing, table=lake.table)
+    run("load", "--keep-further", landing=landing, table=lake.table, run_log=lake.run_log)
     assert "10.0.0.3" in capsys.readouterr().out
-    run("compact", landing=landing, merged=lake.merged, table=lake.table)
+    run("compact", landing=landing, merged=lake.merged, run_log=lake.run_log)
+    assert [entry["rows_taken"] for entry in json_rows(lake.run_log)] == [3, 3]
     run("count", table=lake.table, key="agent", metrics=lake.metrics)
     run("unused", lake=lake.root)
     assert "retired file" in capsys.readouterr().out

@@ -1,7 +1,9 @@
 """Compaction, load and recount take each committed landing file once, wherever they stop."""
 
+import os
 import shutil
 from collections import Counter
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,14 +12,27 @@ import pytest
 from loglake.jobs.compaction import compact_landing, read_merged
 from loglake.jobs.cycle import run_cycle
 from loglake.jobs.housekeeping import unused_paths
-from loglake.jobs.lake_table import load_landing, open_lake_table
+from loglake.jobs.lake_table import append_logs, clean_in_place, load_landing, open_lake_table
 from loglake.jobs.metrics import read_metrics, recount_landing
+from loglake.jobs.run_log import log_compaction, read_run_log
+from loglake.layout import Lake
+from loglake.plans.maintenance import compact_and_load_all_fields
 from loglake.schemas import SchemaMismatchError
-from loglake.sources.landing import LandingZone
+from loglake.sources.landing import COMPACT, LOAD, LandingZone
 from loglake.sources.outputs import RunFolder
 from loglake.sources.storage import Storage
 from loglake.sources.tables import open_table
-from tests.builders import data_files, deliver, json_rows, land
+from loglake.streaming.runner import await_all
+from loglake.streaming.running_totals import read_serving_view, start_serving_view
+from tests.builders import (
+    NOON,
+    data_files,
+    deliver,
+    json_rows,
+    land,
+    logs_frame,
+    write_capture,
+)
 from tests.comparison import assert_rows, rows_of
 
 
@@ -45,33 +60,106 @@ def test_uncommitted_files_are_neither_read_nor_retired(spark, topic, lake):
     Path(landing, "part-orphan.json").write_text('{"ip":"orphan"}\n')
     assert ips(LandingZone(spark, landing).read()) == ["a"]
     before = data_files(landing)
-    compact_landing(spark, landing, lake.merged)
+    compact_landing(spark, landing, lake.merged, without_table=True)
     assert ips(read_merged(spark, lake.merged)) == ["a"]
     ((retired,),) = rows_of(LandingZone(spark, landing).retired_files())
     assert "orphan" not in retired and data_files(landing) == before
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 100])
-def test_file_that_arrives_during_a_run_waits_for_the_next(spark, topic, lake, max_broadcast):
-    landing = land(spark, topic, lake, [line("a")])
-    zone, merged = LandingZone(spark, landing, max_broadcast), RunFolder(spark, lake.merged, "json")
-    files = zone.new_files_for(merged)
-    land(spark, topic, lake, [line("b")])
-    merged.append(files.logs, files.notes)
-    zone.retire([merged])
+def test_file_that_arrives_during_a_run_waits_for_the_next(spark, tmp_path, lake):
+    landing, publish = tmp_path / "a [plain] folder", RunFolder.publish
+    landing.mkdir()
+    (landing / "first+1 %.json").write_text('{"ip":"a"}\n')
+
+    def publish_after_an_arrival(*arguments):
+        (landing / "second+1 %.json").write_text('{"ip":"b"}\n')
+        publish(*arguments)
+
+    zone = LandingZone(spark, str(landing))
+    with patch.object(RunFolder, "publish", publish_after_an_arrival):
+        compact_landing(spark, zone.path, lake.merged, without_table=True)
     assert ips(zone.read()) == ["b"]
-    compact_landing(spark, landing, lake.merged)
+    os.utime(landing / "second+1 %.json", (1e9, 1e9))
+    compact_landing(spark, zone.path, lake.merged, without_table=True)
     assert_rows(read_merged(spark, lake.merged).select("ip", "run_no"), [("a", 1), ("b", 2)])
     assert ips(zone.read()) == []
 
 
+def test_a_first_load_gets_the_retired_files_too_or_fails(spark, topic, lake, tmp_path):
+    landing = land(spark, topic, lake, [line("a")])
+    (retired,) = data_files(landing)
+    compact_landing(spark, landing, lake.merged, without_table=True)
+    table, late = (open_lake_table(spark, path) for path in (lake.table, str(tmp_path / "late")))
+    load_landing(table, land(spark, topic, lake, [line("b")]))
+    assert ips(table.read()) == ["a", "b"]
+    retired.unlink()
+    with pytest.raises(FileNotFoundError, match="lacks 1 rows"):
+        load_landing(late, landing)
+    load_landing(late, landing, missing_rows=1)
+    assert ips(late.read()) == ["b"]
+
+
+def test_a_run_records_only_its_own_files_and_an_idle_one_nothing(spark, topic, lake):
+    for ip in "ab":
+        deliver(topic, [line(ip)])
+        run_cycle(spark, topic, lake)
+    zone = LandingZone(spark, lake.landing(topic.name).path)
+    for job in (COMPACT, LOAD):
+        noted = zone.taken_by(job).read("file_name string, run_no int")
+        assert_rows(noted.select("run_no"), [(1,), (2,)])
+    everything = set(Path(lake.root).rglob("*"))
+    run_cycle(spark, topic, lake)
+    assert set(Path(lake.root).rglob("*")) == everything
+
+
+def test_a_moved_lake_takes_no_file_again_and_another_landing_is_refused(spark, lake, tmp_path):
+    landing = Path(lake.landing("logs").path)
+    landing.mkdir(parents=True)
+    (landing / "0.json").write_text('{"ip":"a"}\n')
+    load_landing(open_lake_table(spark, lake.table), str(landing))
+    moved = Lake(str(shutil.copytree(lake.root, tmp_path / "moved")))
+    Path(moved.landing("logs").path, "1.json").write_text('{"ip":"b"}\n')
+    table = open_lake_table(spark, moved.table)
+    load_landing(table, moved.landing("logs").path)
+    assert ips(table.read()) == ["a", "b"]
+    with pytest.raises(ValueError, match="another folder of the same name"):
+        load_landing(table, str(landing))
+
+
+def test_all_fields_survive_compaction_and_load_as_written(spark, tmp_path):
+    lines = [
+        ("early", 1, '{"timestamp":1711627200.50,"port":80}'),
+        ("early", 2, '{"ip":"torn'),
+        ("late", 1, '{"ip":"a","port":"8\\u0030","Geo":{"z": [1.10, true], "a":{}},"gone":null}'),
+    ]
+    commits = [("early", 0, 1, NOON - timedelta(hours=1)), ("late", 1, 1, NOON)]
+    capture = write_capture(tmp_path, landing_lines=lines, landing_commits=commits)
+    expected = [
+        ("1711627200.50", None, None, "port", "80"),
+        (None, None, None, None, None),
+        (None, "a", None, "port", "80"),
+        (None, "a", None, "Geo", '{"a":{},"z":[1.10,true]}'),
+    ]
+    both = [(store, *row) for store in ("merged", "table") for row in expected]
+    assert_rows(compact_and_load_all_fields(spark, capture), both)
+
+
+def test_rows_of_a_run_that_stopped_before_its_entry_are_logged_once(spark, topic, lake):
+    for payloads in ([line("a")], [line("b"), line("c")]):
+        compact_landing(spark, landing := land(spark, topic, lake, payloads), lake.merged)
+    for _ in range(2):
+        log_compaction(spark, lake.run_log, landing, lake.merged)
+    entries = [(1, "compact", 3, 0, 3, 3), (2, "compact", 0, 0, 3, 3)]
+    assert_rows(read_run_log(spark, lake.run_log), entries)
+
+
 def test_files_are_retired_only_after_both_load_and_compaction(spark, topic, lake):
     landing, table = land(spark, topic, lake, [line("a")]), open_lake_table(spark, lake.table)
-    compact_landing(spark, landing, lake.merged, wait_for=[table])
+    compact_landing(spark, landing, lake.merged)
     assert ips(LandingZone(spark, landing).read()) == ["a"]
     load_landing(table, landing)
     land(spark, topic, lake, [line("b")])
-    compact_landing(spark, landing, lake.merged, wait_for=[table])
+    compact_landing(spark, landing, lake.merged)
     assert ips(LandingZone(spark, landing).read()) == ["b"]
     load_landing(table, landing)
     load_landing(table, landing)
@@ -109,25 +197,49 @@ def test_jobs_go_on_after_retired_files_are_cleared_away(spark, topic, lake):
 
 
 def test_jobs_need_none_of_the_superseded_folders(spark, topic, lake):
-    for ip in "ab":
+    history, view = logs_frame(spark, [("2024-02-01", "old", "A")]), lake.live("serving_view")
+    for ip in "abc":
         deliver(topic, [line(ip)])
         run_cycle(spark, topic, lake)
+        await_all(start_serving_view(spark, topic, view, history, datetime(2024, 3, 1)))
     open_lake_table(spark, lake.table).consolidate(target_bytes=10**6)
-    unused = unused_paths(spark, lake, topic.name).where("kind = 'superseded folder'")
+    with patch.object(Storage, "rename", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            append_logs(open_lake_table(spark, lake.table), history)
+    assert unused_paths(spark, lake, topic.name).where("kind = 'failed draft'").isEmpty()
+    unused = unused_paths(spark, lake, topic.name, timedelta(0)).where("kind != 'retired file'")
     folders = [Path(path.removeprefix("file:")) for _, path in rows_of(unused)]
     owners = Counter(folder.relative_to(lake.root).parts[0] for folder in folders)
-    assert owners == {"table": 3, "merged": 1, "metrics": 1}
+    assert owners == {"table": 2, "metrics": 2, "live": 2}
     for folder in folders:
         shutil.rmtree(folder)
     run_cycle(spark, topic, lake)
-    assert ips(open_lake_table(spark, lake.table).read()) == ["a", "b"]
-    assert ips(read_merged(spark, lake.merged)) == ["a", "b"]
+    assert ips(open_lake_table(spark, lake.table).read()) == ["a", "b", "c"]
+    assert ips(read_merged(spark, lake.merged)) == ["a", "b", "c"]
+    assert_rows(read_serving_view(spark, view.path).select("count"), [(1,), (3,)])
+
+
+def test_a_cycle_counts_only_new_rows_unless_the_table_was_rewritten(spark, topic, lake):
+    def counts_after_cycle(*new_ips: str) -> list[int]:
+        deliver(topic, list(map(line, new_ips)))
+        run_cycle(spark, topic, lake)
+        return [row["count"] for row in json_rows(f"{lake.metrics}/batch/ip")]
+
+    assert counts_after_cycle("a", "a") == [2]
+    (older,) = data_files(lake.table)
+    content = older.read_bytes()
+    # Deliberately damaged for a while, so that opening the file would fail.
+    older.write_bytes(bytes(len(content)))
+    assert counts_after_cycle("a", "b") == [3, 1]
+    older.write_bytes(content)
+    clean_in_place(open_lake_table(spark, lake.table))
+    assert counts_after_cycle("b") == [1, 2]
 
 
 def test_cycle_resumes_after_a_stop_before_each_commit(spark, topic, lake):
     deliver(topic, [line("a"), line("a")])
     rename = Storage.rename
-    for stage in ("/table", "/merged", "/_retired", "/metrics"):
+    for stage in ("/_changes", "/table", "/load", "/merged", "/compact", "/metrics"):
 
         def stop_at_stage(storage, old, new, stage=stage):
             if storage.uri.endswith(stage):

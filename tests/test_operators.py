@@ -7,14 +7,15 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from loglake.operators.cleaning import clean, drop_incomplete, drop_repeats, rows_not_in
+from loglake.operators import upsert
+from loglake.operators.cleaning import clean, drop_incomplete, drop_repeats
 from loglake.operators.components import connected_components
-from loglake.operators.membership import screen, store_membership
+from loglake.operators.membership import possible_matches, rows_not_in, screen, store_membership
 from loglake.operators.ordering import rows_after_gaps, with_sum_before, with_trailing_sum
 from loglake.operators.ranking import exact_percentiles, top_by_count
 from loglake.operators.similarity import similar_sets
 from loglake.operators.upsert import AggregateTable
-from loglake.sources.outputs import Increment
+from loglake.sources.outputs import Increment, RunFolder
 from tests.builders import LONG, TEXT, clock, data_files, frame, logs_frame, odd_logs
 from tests.comparison import assert_rows, rows_of
 
@@ -28,7 +29,7 @@ def test_cleaning_keeps_empty_text_and_is_idempotent(spark):
     assert_rows(clean(clean(logs)), list(set(complete)))
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1000])
+@pytest.mark.parametrize("max_broadcast", [0, 1, 1000])
 def test_rows_not_in_matches_null_to_null_only(spark, max_broadcast):
     stored = [*odd_logs()[::2], ("a", None, None), ("b", "", None)]
     offered = [*odd_logs() * 2, (None, "a", None), ("b", None, None)]
@@ -114,16 +115,37 @@ def test_membership_filter_is_small_and_never_misses(spark, tmp_path):
     assert sum(file.stat().st_size for file in data_files(str(tmp_path))) < 3 * len(stored)
 
 
-def test_upsert_rewrites_only_touched_buckets_and_skips_repeats(spark, tmp_path):
-    def upsert(rows: list[tuple], name: str) -> bool:
-        table = AggregateTable(spark, str(tmp_path), buckets=4)
-        changes = frame(spark, rows, key=TEXT, n=LONG)
-        return table.upsert(changes, ["key"], [F.sum("n").alias("n")], Increment(name))
+def test_a_backlog_beyond_one_broadcast_still_screens_the_stored_rows(spark):
+    def numbered(first: int, stop: int):
+        return spark.range(first, stop).selectExpr("'t' timestamp", "string(id) ip", "'A' agent")
 
-    others = [(str(key), 1) for key in range(40)]
-    assert upsert([*others, (None, 1)], "first")
+    rivals = possible_matches(numbered(0, 50_000), numbered(49_000, 55_000), max_broadcast=100)
+    passed = {int(ip) for _, ip, _ in rows_of(rivals)}
+    assert passed >= set(range(49_000, 50_000)) and len(passed) < 1600
+
+
+def add_ones(spark, path, keys: int, name: str) -> bool:
+    changes = spark.range(keys).selectExpr("nullif(id, 0) key", "1 n")
+    table = AggregateTable(spark, str(path))
+    return table.upsert(changes, ["key"], {"n": "sum(n)"}, Increment(name))
+
+
+def test_upsert_writes_only_the_changed_keys_and_skips_repeats(spark, tmp_path):
+    assert add_ones(spark, tmp_path, 50_000, "first")
     before = data_files(str(tmp_path))
-    assert upsert([(None, 2)], "second") and not upsert([(None, 2)], "second")
-    assert upsert([], "nothing")
-    assert (len(before), len(data_files(str(tmp_path)) - before)) == (4, 1)
-    assert_rows(AggregateTable(spark, str(tmp_path)).read(), [*others, (None, 3)])
+    assert add_ones(spark, tmp_path, 1000, "second") and not add_ones(spark, tmp_path, 9, "second")
+    assert add_ones(spark, tmp_path, 0, "nothing")
+    written = data_files(str(tmp_path)) - before
+    assert spark.read.parquet(*map(str, written)).count() == 1000
+    expected = [(key or None, 1 + (key < 1000)) for key in range(50_000)]
+    assert_rows(AggregateTable(spark, str(tmp_path)).read(), expected)
+
+
+def test_upserts_are_folded_before_they_become_too_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_UNFOLDED_RUNS", 3)
+    for number, keys in enumerate([5000, 1, 1, 1, 1]):
+        add_ones(spark, tmp_path, keys, str(number))
+    folded = RunFolder(spark, str(tmp_path)).superseded_folders()
+    totals = AggregateTable(spark, str(tmp_path)).read()
+    assert len(folded) == 3 and len(totals.inputFiles()) == 2
+    assert_rows(totals, [(None, 5), *((key, 1) for key in range(1, 5000))])

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loglake.analytics.landing import field_census
 from loglake.functions.addresses import canonical_ip
 from loglake.operators.records import (
     decode_records,
@@ -151,6 +152,33 @@ def test_json_folder_gives_the_same_rows_with_an_inferred_schema(spark, tmp_path
     assert ("80", "true") in rows_of(inferred.select("port", "tls"))
 
 
+def test_numbers_keep_their_spelling(spark):
+    values = ["1711627200.5", "1.50", "-0", "1E+2", "0." + "123456789" * 5, '[1.0,{"n1":"s2"}]']
+    lines = frame(spark, [(f'{{"timestamp": {value} }}',) for value in values], json_line=TEXT)
+    assert_rows(parse_json_lines(lines), [(value, None, None, None) for value in values])
+
+
+def test_no_line_passes_for_one_object_unless_it_is_one(spark):
+    forged = [
+        '{"ip":"a"},{"ip":"end of line"}',
+        '{"ip":"a"},{"end":"end"}',
+        '{"ip":"a"},{"\\u0065nd":"end"}]',
+        '{"ip":"a"},{"',
+        '{"ip":"a"} 1',
+        '{1:"a"}',
+        '{"ip":01}',
+        '{"ip":1.}',
+        '{"ip":-}',
+    ]
+    lines = frame(spark, [(line,) for line in forged], json_line=TEXT)
+    assert_rows(parse_json_lines(lines), [(None, None, None, line) for line in forged])
+
+
+def test_the_census_counts_lines_with_repeats_inside_a_nested_object(spark):
+    lines = frame(spark, [("f", '{"ip":"a","x":{"k":1,"k":2}}')], file_name=TEXT, json_line=TEXT)
+    assert_rows(field_census(lines), [("ip", "string", 1, 1), ("x", "object", 1, 1)])
+
+
 def test_canonical_addresses_agree_with_the_standard_library(spark):
     rng = random.Random(0)
     cases = dict.fromkeys(

@@ -2,13 +2,15 @@
 
 import shutil
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, call, patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loglake.schemas import LOG_SCHEMA, SchemaMismatchError, no_rows
-from loglake.session import SHARED_FOLDER_SETTING, materialize, scratch_folder
-from loglake.sources.outputs import ConcurrentChangeError, RunFolder, replace_folder
+from loglake.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, staged
+from loglake.sources.outputs import ConcurrentChangeError, Increment, RunFolder, replace_folder
+from loglake.sources.storage import Storage
 from loglake.sources.tables import DeltaTable, ParquetTable, open_table
 from loglake.sources.topics import open_topic
 from tests.builders import LONG, TEXT, failing, frame, json_rows, logs_frame, write_logs
@@ -49,7 +51,7 @@ def test_numbering_goes_on_after_the_oldest_entries_are_cleared_out(spark, tmp_p
         RunFolder(spark, str(tmp_path / "runs")).append(None, {"number": number})
         open_table(spark, str(tmp_path / "table")).append(logs_frame(spark, [A]))
     shutil.rmtree(tmp_path / "runs" / "run_no=1")
-    min((tmp_path / "table" / "_versions").glob("*.json")).unlink()
+    shutil.rmtree(tmp_path / "table" / "_changes" / "run_no=1")
     folder = RunFolder(spark, str(tmp_path / "runs"))
     assert (folder.runs, folder.notes) == (3, {"number": 3})
     assert_rows(open_table(spark, str(tmp_path / "table")).read(), [A] * 3)
@@ -76,8 +78,9 @@ def test_refused_or_failed_change_leaves_the_table_as_it_was(spark, tmp_path, ch
     with pytest.raises(Exception, match="is not true"):
         getattr(table, change)(failing(logs_frame(spark, [B])), {"step": 2})
     reopened = ParquetTable(spark, str(tmp_path))
-    assert reopened.notes == {"step": 1}
+    assert reopened.notes["step"] == 1
     assert_rows(reopened.read(), [A])
+    assert_rows(spark.read.parquet(str(tmp_path)), [A])
 
 
 def test_second_of_two_concurrent_writers_is_refused(spark, tmp_path):
@@ -86,19 +89,37 @@ def test_second_of_two_concurrent_writers_is_refused(spark, tmp_path):
     with pytest.raises(ConcurrentChangeError):
         second.append(logs_frame(spark, [B]))
     assert_rows(ParquetTable(spark, str(tmp_path)).read(), [A])
-    assert len(first.superseded_folders()) == 1
+    assert_rows(spark.read.parquet(str(tmp_path)), [A])
 
 
-def test_replacement_disturbs_neither_readers_nor_adopted_files(spark, tmp_path):
-    files = write_logs(tmp_path / "files", [A, B])
-    table = ParquetTable(spark, str(tmp_path / "table"))
-    table.adopt(files)
+@pytest.mark.parametrize("partitions", [[], ["agent"]])
+def test_any_plain_parquet_table_can_be_changed_and_stays_plain(spark, tmp_path, partitions):
+    path = str(tmp_path / "table")
+    logs_frame(spark, [A, B]).write.partitionBy(partitions).parquet(path)
+    table = open_table(spark, path, partition_by="day")
     table.append(logs_frame(spark, [B]))
-    under_way = table.read()
+    assert_rows(spark.read.parquet(path), [A, B, B])
     table.replace(table.read().dropna())
-    assert_rows(table.read(), [A])
-    assert_rows(under_way, [A, B, B])
-    assert len(table.superseded_folders()) == 1
+    assert_rows(spark.read.parquet(path), [A])
+    (aside,) = table.superseded_folders()
+    assert_rows(spark.read.parquet(aside), [A, B, B])
+
+
+@pytest.mark.parametrize("renames", range(5))
+def test_a_change_that_stops_while_moving_files_is_finished_or_void(spark, tmp_path, renames):
+    table, rename = ParquetTable(spark, str(tmp_path), partition_by="agent"), Storage.rename
+    table.append(logs_frame(spark, [A, B]))
+    allowed = iter(range(renames))
+
+    def stop_soon(storage, old, new):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        rename(storage, old, new)
+
+    with patch.object(Storage, "rename", stop_soon), pytest.raises(InterruptedError):
+        table.replace(logs_frame(spark, [A, A, B, B]), {"replaced": True})
+    assert ("replaced" in open_table(spark, str(tmp_path)).notes) == bool(renames)
+    assert_rows(spark.read.parquet(str(tmp_path)), [A, B] * (2 if renames else 1))
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path):
@@ -111,9 +132,41 @@ def test_rows_outside_the_replaced_partitions_are_refused(spark, tmp_path):
     assert_rows(table.read(), [A, B])
 
 
-def test_plain_files_are_not_mistaken_for_an_absent_table(spark, tmp_path):
-    with pytest.raises(ValueError, match="plain files"):
-        open_table(spark, write_logs(tmp_path / "plain", [A]))
+def test_a_folder_that_a_stream_owns_is_not_changed(spark, tmp_path):
+    table = open_table(spark, write_logs(tmp_path / "sink", [A]))
+    (tmp_path / "sink" / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="a stream owns"):
+        table.append(logs_frame(spark, [B]))
+
+
+def test_changes_of_a_delta_table_are_passed_to_its_connector(spark, tmp_path):
+    table, rows = open_table(spark, str(tmp_path), "delta", "agent"), logs_frame(spark, [A])
+    with patch.object(DataFrameWriter, "save") as save:
+        table.append(rows, {"loaded": 3}, Increment("landing", 3, "stream id"))
+        table.replace(rows)
+        table.replace_partitions({"B", "A"}, rows)
+        with pytest.raises(SchemaMismatchError):
+            table.append(rows.drop("ip"))
+    assert save.call_args_list == [
+        call(table.path, "delta", "append", txnAppId="stream id", txnVersion=3),
+        call(table.path, "delta", "overwrite"),
+        call(table.path, "delta", "overwrite", replaceWhere="agent IN ('A', 'B')"),
+    ]
+    (tmp_path / "_delta_log").mkdir()
+    with patch.object(type(spark.read), "load", return_value=rows) as load:
+        reopened = open_table(spark, str(tmp_path))
+        assert reopened.read() is rows and reopened.notes["loaded"] == 3
+    load.assert_called_with(table.path, "delta")
+
+
+def test_publishing_to_kafka_sends_keyless_values_with_the_given_options():
+    records = Mock()
+    open_topic("kafka://broker.example:9092", "web", {"kafka.acks": "all"}).publish(records)
+    options = {"topic": "web", "kafka.acks": "all"}
+    options["kafka.bootstrap.servers"] = "broker.example:9092"
+    records.select.assert_called_once_with("value")
+    writing = call.format("kafka").options(**options).save()
+    assert records.select.return_value.write.mock_calls == writing.call_list()
 
 
 def test_format_of_an_existing_table_wins(spark, tmp_path):
@@ -145,6 +198,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    with staged(logs_frame(session, [B])) as rows:
+        assert_rows(rows, [B])
+    assert not list(tmp_path.iterdir())
     assert_rows(materialize(logs_frame(session, [A])), [A])
     assert list(Path(tmp_path).rglob("*.parquet"))
 

@@ -152,15 +152,42 @@ def test_late_records_are_saved_once_with_the_watermark(spark, run_with_crashes)
     assert_rows(late.select("ip", "watermark"), [("late", at(10, 10))])
 
 
-@pytest.mark.parametrize("fold_after", [1, 500])
-def test_new_addresses_are_announced_once(spark, run_with_crashes, fold_after):
+def test_new_addresses_are_announced_once(spark, run_with_crashes):
     history = logs_frame(spark, [(None, "known", None)])
-    start = partial(start_new_addresses, history=history, fold_after=fold_after)
+    start = partial(start_new_addresses, history=history)
     first = [line("10:00:00", "known"), "n/a,new", line("10:00:00", "new", "B"), None]
     path = run_with_crashes(start, first, [line("10:00:00", "new"), line("10:00:00", "")])
     assert_rows(spark.read.parquet(path).select("ip", "agent"), [("new", None), ("", "A")])
 
 
+def test_a_delivery_does_not_read_the_known_addresses_again(spark, topic, lake):
+    history = spark.range(5000).selectExpr("string(id) AS ip")
+    for ip in ("17", "new"):
+        deliver(topic, [line("10:00:00", ip), line("10:00:00", "4999")])
+        (query,) = start_new_addresses(spark, topic, lake.live("new"), history)
+        await_all([query])
+    progress = query.lastProgress
+    assert progress.numInputRows == progress.stateOperators[0].numRowsUpdated == 2
+    assert_rows(spark.read.parquet(lake.live("new").path).select("ip"), [("new",)])
+
+
+def test_records_of_a_reset_clock_survive_their_first_delivery(spark, run_with_crashes):
+    times = ["1970-01-01 00:00:00", "1969-12-31 23:59:59", "2024-03-01 10:00:00"]
+    path = run_with_crashes(start_clean_records, [f"{time},a,A" for time in times * 2])
+    assert_rows(spark.read.parquet(path).select("timestamp"), [(time,) for time in times])
+
+
+def test_estimates_of_thousands_of_addresses_per_window_are_close(spark, run_with_crashes):
+    first = [line("10:00:00", str(n)) for n in range(12_000)]
+    second = [line("10:01:00", str(n)) for n in range(6000, 30_000)]
+    second += [*(line("10:10:00", str(n % 3000)) for n in range(9000)), line("11:00:00")]
+    view = views.distinct_ip_estimates
+    path = run_with_crashes(partial(views.start_view, view=view), first, second)
+    windows = views.read_view(spark, path, view).orderBy("window_start").collect()
+    assert [window["count"] for window in windows] == [36_000, 9000]
+    assert [window.approx_ips for window in windows] == pytest.approx([30_000, 3000], rel=0.05)
+
+
 def test_a_ranking_counts_both_runs_and_is_published_once(spark, run_with_crashes):
     first = [line("10:00:00", ip) for ip in "abcd"]
     path = run_with_crashes(start_window_rankings, first, [line("10:01:00", "d"), line("10:30:00")])
@@ -175,14 +202,24 @@ def test_a_repeated_delivery_does_not_count_twice(spark, run_with_crashes):
     assert_rows(totals.read(), [("a", 2, at(12)), ("b", 1, None), (None, 1, None)])
 
 
-def test_a_reset_checkpoint_is_an_error_rather_than_a_silent_loss(spark, topic, lake):
+@pytest.mark.parametrize("deliveries", [1, 2])
+@pytest.mark.parametrize("start", [running_totals.start_address_totals, start_late_records])
+def test_a_reset_checkpoint_is_an_error_not_a_silent_loss(spark, topic, lake, start, deliveries):
     output = lake.live("totals")
-    for _ in range(2):
+    for _ in range(deliveries):
         deliver(topic, [line("10:00:00")])
-        await_all(running_totals.start_address_totals(spark, topic, output))
+        await_all(start(spark, topic, output))
     reset = replace(output, checkpoint=lake.live("fresh").checkpoint)
     with pytest.raises(StreamingQueryException, match="checkpoint reset"):
-        await_all(running_totals.start_address_totals(spark, topic, reset))
+        await_all(start(spark, topic, reset))
+
+
+def test_a_file_sink_refuses_a_reset_checkpoint_too(spark, topic, lake):
+    deliver(topic, [line("10:00:00")])
+    await_all(start_ingest(spark, topic, lake))
+    reset = replace(lake.landing(topic.name), checkpoint=lake.live("fresh").checkpoint)
+    with pytest.raises(ValueError, match="checkpoint reset"):
+        append_to_folder(parse_records(topic.stream(spark)), reset, "json")
 
 
 def test_serving_view_takes_each_side_of_the_cutoff_from_one_source(spark, run_with_crashes):

@@ -32,6 +32,11 @@ def table(spark, lake):
 
 def assert_holds(table, rows: list[tuple]) -> None:
     assert_rows(lake_table.read_logs(table.spark, table.path).select(*LOG_FIELDS), rows)
+    assert_rows(table.spark.read.parquet(table.path).select(*LOG_FIELDS), rows)
+
+
+def files_of(table, *days: str) -> set[str]:
+    return {file for file in table.read().inputFiles() if any(f"{day}/" in file for day in days)}
 
 
 def test_cleaning_appends_within_the_input_and_replaces_on_request(table, tmp_path):
@@ -60,13 +65,13 @@ def test_merging_twice_inserts_once(spark, table):
 
 
 def test_rebuilding_empties_days_without_records_and_rewrites_no_other(spark, table):
-    others = {folder for folder in table.folders if not folder.endswith(("03-01", "03-02"))}
+    others = files_of(table, "03-03", "PARTITION__")
     replacement = ("2024-03-01 23:59:59", "z", "Z")
     for _ in range(2):
         logs = logs_frame(spark, [replacement, THIRD, UNDATED])
         lake_table.rebuild_days(table, logs, date(2024, 3, 1), date(2024, 3, 2))
     assert_holds(table, [replacement, THIRD, UNDATED])
-    assert others < set(table.folders)
+    assert len(others) == 2 and others < set(table.read().inputFiles())
 
 
 def test_retention_neither_loses_nor_doubles_counts(table):
@@ -82,13 +87,13 @@ def test_retention_neither_loses_nor_doubles_counts(table):
     assert_rows(archived, [("2024-03-01", "A", 2), ("2024-03-02", None, 1)])
 
 
-def test_consolidation_merges_only_days_with_several_small_folders(spark, table):
+def test_consolidation_merges_only_days_with_several_small_files(spark, table):
     lake_table.append_logs(table, logs_frame(spark, [FIRST, UNDATED]))
-    alone = {folder for folder in table.folders if folder.endswith(("03-02", "03-03"))}
+    alone = files_of(table, "03-02", "03-03")
     table.consolidate(target_bytes=1)
     assert len(table.read().inputFiles()) == 6
     table.consolidate(target_bytes=10**6)
-    assert len(table.read().inputFiles()) == 4 and alone < set(table.folders)
+    assert len(table.read().inputFiles()) == 4 and alone == files_of(table, "03-02", "03-03")
     assert_holds(table, [*ROWS, FIRST, UNDATED])
 
 
@@ -101,7 +106,7 @@ def test_masking_follows_the_latest_verdict_and_covers_every_spelling(spark, lak
         (" 10.1.2.3", False, NOON),
         ("2001:db8::1", False, NOON),
         ("2001:db8::1", None, later),
-        ("10.9.9.9", False, NOON),
+        ("10.9.9.9:80", False, NOON),
         ("10.9.9.9", True, later),
     ]
     shown = {
@@ -119,6 +124,20 @@ def test_masking_follows_the_latest_verdict_and_covers_every_spelling(spark, lak
     assert_holds(table, [("2024-03-01", ip, "A") for ip in shown.values()] * 2)
 
 
+def test_masking_reaches_addresses_inside_misparsed_fields(spark, lake):
+    verdicts = [("10.1.2.3", False, NOON), ("2001:db8::1", False, NOON)]
+    shown = {
+        ("2024-03-01;10.1.2.3;A", None, None): ("2024-03-01;10.1.2.0;A", None, None),
+        ("2001:DB8:0:0:0:0:0:1", "10:00:00", "A"): ("masked", "10:00:00", "A"),
+        ("t", "10.1.2.3 via 10.1.2.33", "10.1.2.3"): ("t", "10.1.2.0 via 10.1.2.33", "10.1.2.0"),
+        ("[2001:db8::1]", "-", "010.1.2.3 110.1.2.3"): ("[masked]", "-", "10.1.2.0 110.1.2.3"),
+    }
+    table = lake_table.open_lake_table(spark, lake.table)
+    lake_table.append_logs(table, logs_frame(spark, list(shown)))
+    mask_personal_addresses(table, frame(spark, verdicts, **COLUMNS["ip_labels"]))
+    assert_holds(table, list(shown.values()))
+
+
 @pytest.mark.parametrize("order", [("old", "new"), ("new", "old")])
 def test_registry_does_not_depend_on_the_order_of_increments(spark, lake, order):
     tie = [("2024-03-05 00:00:00", "a", agent) for agent in (None, "B", "C")]
