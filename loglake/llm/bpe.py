@@ -6,7 +6,7 @@ of any length are encoded whole. Other columns are ignored. ``tokenizer`` is a J
 ``tokenization.read_tokenizer`` returns it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -68,11 +68,11 @@ def _load(definition: str) -> tuple[BpeModel, ChunkedEncoder]:
     """The transducer is back in its first state after each chunk, so its output can be reused."""
     model = BpeModel(definition)
 
-    def encode_chunks(chunks: Sequence[str]) -> list[bytes]:
+    def encode_chunk(chunk: str) -> list[int]:
         stream = StreamingEncoder(model)
-        return [np.array(stream.feed(text) + stream.finish(), ID_TYPE).tobytes() for text in chunks]
+        return stream.feed(chunk) + stream.finish()
 
-    return model, ChunkedEncoder(encode_chunks)
+    return model, ChunkedEncoder(encode_chunk)
 
 
 def _decode_each(model: BpeModel, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

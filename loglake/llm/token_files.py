@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loglake.llm.arrays import binary_array, flat_bytes, offsets_of, small_batches
 from loglake.llm.documents import ids_and_texts
 from loglake.llm.stream_vbyte import decode_lists, encode_lists
-from loglake.llm.tokenization import ID_TYPE, encode_documents
+from loglake.llm.tokenization import ID_TYPE, encode_documents, highest_id
 from loglake.llm.workers import map_batches
 from loglake.operators.joins import broadcast_if_few
 from loglake.session import staged
@@ -43,10 +43,12 @@ def write_token_files(
     columns are ignored. Without ``shards``, Spark's shuffle settings decide the number of files.
     """
     spark = docs.sparkSession
-    tokenised = _tokenise(docs, tokenizer, end_id)
+    # Ranks are known only after all texts are tokenised. Until then ids wait, in a narrow type.
+    narrow = np.min_scalar_type(max(highest_id(tokenizer), end_id)).newbyteorder("<")
+    tokenised = _tokenise(docs, tokenizer, end_id, narrow)
     with staged(tokenised, compression="zstd", **_NO_DICTIONARY) as tokenised:
-        _rank_by_frequency(tokenised).write.parquet(join(folder, "vocabulary"))
-        coded = _encode(tokenised, _ids_by_rank(spark, folder))
+        _rank_by_frequency(tokenised, narrow).write.parquet(join(folder, "vocabulary"))
+        coded = _encode(tokenised, narrow, _ids_by_rank(spark, folder))
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("control", "data")]
         ranges = coded.repartitionByRange(*([shards] if shards else []), *order)
         writer = _with_offsets(ranges.sortWithinPartitions(*order)).write.options(**_NO_DICTIONARY)
@@ -66,7 +68,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in small_batches(batches, "data"):
             lengths = batch["n_tokens"].to_numpy()
-            ids = by_rank.value[decode_lists(batch["control"], batch["data"], lengths)]
+            ids = by_rank.value.take(decode_lists(batch["control"], batch["data"], lengths))
             yield [batch["doc_id"], batch["start"], lengths, binary_array(ids, offsets_of(lengths))]
 
     rows = _read_part(spark, folder, "shards").join(broadcast_if_few(index, index.count()), "shard")
@@ -74,22 +76,24 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(placed, task, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _tokenise(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def _tokenise(docs: DataFrame, tokenizer: str, end_id: int, narrow: np.dtype) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in small_batches(batches, "text"):
-            yield [batch["doc_id"], encode_documents(definition.value, batch["text"], end_id)]
+            data, bounds = flat_bytes(encode_documents(definition.value, batch["text"], end_id))
+            ids, offsets = data.view(ID_TYPE).astype(narrow), bounds // ID_TYPE.itemsize
+            yield [batch["doc_id"], binary_array(ids, offsets)]
 
     return map_batches(ids_and_texts(docs), task, "doc_id long, ids binary")
 
 
-def _rank_by_frequency(tokenised: DataFrame) -> DataFrame:
+def _rank_by_frequency(tokenised: DataFrame, narrow: np.dtype) -> DataFrame:
     """The vocabulary table. Its one sort sees no more rows than the tokenizer has ids."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in small_batches(batches, "ids"):
-            counts = np.bincount(flat_bytes(batch["ids"])[0].view(ID_TYPE))
+            counts = np.bincount(flat_bytes(batch["ids"])[0].view(narrow))
             yield [np.flatnonzero(counts), counts[counts > 0]]
 
     counts = map_batches(tokenised.select("ids"), task, "token_id long, frequency long")
@@ -103,7 +107,7 @@ def _ids_by_rank(spark: SparkSession, folder: str) -> np.ndarray:
     return vocabulary["token_id"].to_numpy().astype(ID_TYPE)
 
 
-def _encode(tokenised: DataFrame, by_rank: np.ndarray) -> DataFrame:
+def _encode(tokenised: DataFrame, narrow: np.dtype, by_rank: np.ndarray) -> DataFrame:
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, ID_TYPE)
     ranks[by_rank] = np.arange(len(by_rank))
     rank_of = tokenised.sparkSession.sparkContext.broadcast(ranks)
@@ -111,8 +115,8 @@ def _encode(tokenised: DataFrame, by_rank: np.ndarray) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in small_batches(batches, "ids"):
             data, byte_offsets = flat_bytes(batch["ids"])
-            offsets = byte_offsets // ID_TYPE.itemsize
-            coded = encode_lists(rank_of.value[data.view(ID_TYPE)], offsets)
+            offsets = byte_offsets // narrow.itemsize
+            coded = encode_lists(rank_of.value.take(data.view(narrow)), offsets)
             yield [batch["doc_id"], np.diff(offsets), *coded]
 
     return map_batches(tokenised, task, _CODED)

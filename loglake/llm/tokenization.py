@@ -5,12 +5,13 @@ texts are cut there into chunks, each distinct chunk is encoded once, and Arrow
 together. Ids travel as bytes: little-endian unsigned 32-bit integers.
 """
 
+import codecs
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
+import struct
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,12 @@ ID_TYPE = np.dtype("<u4")
 # Chunks that each Python worker remembers, at about 150 bytes each.
 REMEMBERED_CHUNKS = 600_000
 
+# The alphabet of byte-level tokenizers: visible bytes stand for themselves, the rest follow U+00FF.
+_VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE} | {
+    chr(256 + number): byte for number, byte in enumerate(sorted({*range(256)} - {*_VISIBLE}))
+}
+
 # How tokenizers with end-of-word marks find their words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Normalisers whose effect does not reach across a cut.
@@ -43,6 +50,11 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def highest_id(tokenizer: str) -> int:
+    """The highest id that a tokenizer can give."""
+    return max(Tokenizer.from_str(tokenizer).get_vocab().values())
+
+
 def splits_into_words(config: dict) -> bool:
     """Whether a parsed definition is byte-level and encodes the chunks of a text independently."""
     *splits, last = _steps(config["pre_tokenizer"], "pretokenizers") or [{"type": None}]
@@ -61,10 +73,10 @@ def splits_into_words(config: dict) -> bool:
 
 
 class ChunkedEncoder:
-    """Encodes texts through ``encode_chunks``, which sees only chunks that are not remembered."""
+    """Encodes texts through ``encode_chunk``, which sees only chunks that are not remembered."""
 
-    def __init__(self, encode_chunks: Callable[[Sequence[str]], list[bytes]]):
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunk: Callable[[str], list[int]]):
+        self._encode_chunk = encode_chunk
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -72,7 +84,8 @@ class ChunkedEncoder:
         data, text_offsets = flat_bytes(texts)
         cuts = _chunk_offsets(data, text_offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(chunks.dictionary.to_pylist()), pa.large_binary())
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._look_up(distinct), pa.large_binary())
         ids, chunk_offsets = flat_bytes(encoded.take(chunks.indices))
         return binary_array(ids, chunk_offsets[np.searchsorted(cuts, text_offsets)])
 
@@ -83,10 +96,10 @@ class ChunkedEncoder:
             for _ in range(len(known) - REMEMBERED_CHUNKS // 2):
                 known.popitem()
         found = list(map(known.get, chunks))
-        for missing in batched([at for at, ids in enumerate(found) if ids is None], 100):
-            encoded = self._encode_chunks([chunks[at].decode(errors="replace") for at in missing])
-            for at, ids in zip(missing, encoded):
-                found[at] = known[chunks[at]] = ids
+        for at, ids in enumerate(found):
+            if ids is None:
+                ids = self._encode_chunk(chunks[at].decode(errors="replace"))
+                found[at] = known[chunks[at]] = _as_bytes(ids)
         return found
 
 
@@ -98,24 +111,37 @@ def encode_documents(tokenizer: str, texts: pa.Array, end_id: int) -> pa.Array:
 
 @lru_cache(maxsize=1)
 def _library_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    # Spark already runs one task per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
+    config, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    symbols, model = "".join(sorted(BYTE_OF_SYMBOL, key=BYTE_OF_SYMBOL.get)), tokenizer.model
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode_each(texts: Sequence[str]) -> list[bytes]:
-        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1)) * ID_TYPE.itemsize
-        return [ids[start:stop] for start, stop in pairwise(offsets.tolist())]
+    def encode_mostly_words(chunk: str) -> list[int]:
+        """Splitting costs the library more than merging, and a run of letters is one word."""
+        if chunk.removeprefix(" ").isalpha():
+            word, _ = codecs.charmap_decode(chunk.encode(), None, symbols)
+            return [token.id for token in model.tokenize(word)]
+        return encode(chunk)
 
     def encode_whole(texts: pa.Array) -> pa.Array:
-        encoded = [encode_each([text or ""])[0] for text in texts.to_pylist()]
+        encoded = [_as_bytes(encode(text or "")) for text in texts.to_pylist()]
         return pa.array(encoded, pa.large_binary())
 
-    in_chunks = splits_into_words(json.loads(definition))
-    return ChunkedEncoder(encode_each) if in_chunks else encode_whole
+    if not splits_into_words(config):
+        return encode_whole
+    alters_words = (
+        config["normalizer"]
+        or config["pre_tokenizer"]["type"] != "ByteLevel"
+        or any(token["content"].isalpha() for token in config["added_tokens"])
+    )
+    return ChunkedEncoder(encode if alters_words else encode_mostly_words)
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _steps(component: dict | None, key: str) -> list[dict]:

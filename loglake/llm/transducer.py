@@ -19,7 +19,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from loglake.llm.arrays import flat_bytes
-from loglake.llm.tokenization import splits_into_words
+from loglake.llm.tokenization import BYTE_OF_SYMBOL, splits_into_words
 
 _NEVER = sys.maxsize
 # Characters that are normalised and split into words at a time.
@@ -66,7 +66,7 @@ class BpeModel:
         self._rank = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._merged = [ids[left + right] for left, right in merges]
 
-        alphabet = _byte_alphabet()
+        alphabet = BYTE_OF_SYMBOL
         self.symbol_id = {symbol: ids[symbol] for symbol in alphabet}
         self.word_end_id = {ids[symbol]: ids[symbol + word_end] for symbol in alphabet}
         self.width = {number: len(token) for token, number in ids.items()}
@@ -219,11 +219,3 @@ class StreamingDecoder:
         """Return what an unfinished character leaves, and get ready for another text."""
         self._started = False
         return self._characters.decode(b"", final=True)
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The byte behind each symbol: visible bytes stand for themselves, the rest follow U+00FF."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    others = sorted(set(range(256)) - set(visible))
-    moved = {chr(256 + number): byte for number, byte in enumerate(others)}
-    return {chr(byte): byte for byte in visible} | moved

@@ -93,11 +93,16 @@ def test_cutting_texts_into_chunks_changes_no_id(name, texts):
     assert found == [[*library_ids(load(name)[1], text), 7] for text in texts]
 
 
+def test_the_library_takes_any_run_of_letters_for_one_word():
+    letters = "".join(filter(str.isalpha, map(chr, range(0x110000))))
+    assert len(load(BYTE_TOKENIZER)[0].words(f" {letters}")) == 1
+
+
 def test_forgetting_chunks_changes_no_result(monkeypatch):
     monkeypatch.setattr(tokenization, "REMEMBERED_CHUNKS", 4)
-    echo = tokenization.ChunkedEncoder(lambda chunks: [chunk.encode() for chunk in chunks])
+    echo = tokenization.ChunkedEncoder(lambda chunk: list(map(ord, chunk)))
     for text in AWKWARD_TEXTS * 2:
-        assert echo(pa.array([text], pa.string())).to_pylist() == [(text or "").encode()]
+        assert echo(pa.array([text], pa.string())).to_pylist() == [(text or "").encode("utf-32-le")]
 
 
 def test_other_kinds_of_tokenizer_are_not_cut_into_chunks():
@@ -140,7 +145,7 @@ def test_decoding_inverts_encoding(spark, byte_tokenizer):
 
 
 def test_missing_ids_and_empty_tables(spark, byte_tokenizer):
-    odd = spark.sql("SELECT * FROM VALUES (1, NULL), (2, array(64, NULL, -1, 99999)) t(doc_id, ids)")
+    odd = spark.sql("VALUES (1, NULL), (2, array(64, NULL, -1, 99999)) AS t(doc_id, ids)")
     assert dict(bpe.decode(odd, byte_tokenizer).collect()) == {1: "", 2: "a"}
     assert bpe.encode(documents(spark, []), byte_tokenizer).count() == 0
 
