@@ -9,7 +9,7 @@ A line has about twice as many variants per edit as characters. Two lossless ste
 affordable: exact copies are settled first, and variants that cannot meet another are not made.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import ExitStack
 
 import numpy as np
@@ -43,7 +43,7 @@ def drop_repeated_lines(
 
     Lines end at line feeds and are ordered by ``doc_id``, then position; the earlier line may be in
     the same document, and may itself be removed. Empty lines and those of ASCII white space
-    always stay. The work for a line that resembles another is its length to the power ``max_edits``.
+    always stay. A line that resembles another costs its length to the power ``max_edits``.
 
     All rows and columns stay. ``count_column``, added or replaced, counts the lines removed.
     Null text stays null, and a text that loses all its lines becomes empty. Documents without an id
@@ -55,10 +55,10 @@ def drop_repeated_lines(
     lines = _lines(docs)
     with ExitStack() as scratch:
         summaries = scratch.enter_context(staged(_summarise(lines, max_edits)))
-        summaries = _mark_copies(summaries, scratch)
-        repeats = summaries.where("is_copy").select(_PLACE)
+        originals = scratch.enter_context(staged(_originals(summaries)))
+        repeats = _exact_repeats(summaries, originals)
         if max_edits:
-            suspects = _suspects(summaries.where(~F.col("is_copy")), lines, max_edits, scratch)
+            suspects = _suspects(originals, lines, max_edits, scratch)
             repeats = repeats.union(_near_repeats(suspects, max_edits, scratch))
         removed, count = materialize_and_measure(
             repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("line_nos")),
@@ -106,7 +106,7 @@ def _segments(max_edits: int) -> Iterator[tuple[Column, Column, Column]]:
 
 
 def _summarise(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each line as 128 bits of hash, its length and its segments' hashes, so no text is shuffled."""
+    """Each line as 128 bits of hash, its length and its segments' hashes, which shuffle cheaply."""
     segments = [
         F.xxhash64(label, F.substring("line", start + 1, end - start))
         for label, start, end in _segments(max_edits)
@@ -116,12 +116,18 @@ def _summarise(lines: DataFrame, max_edits: int) -> DataFrame:
     return measured.select(*_PLACE, *hashes, "length", F.array(*segments).alias("segments"))
 
 
-def _mark_copies(summaries: DataFrame, scratch: ExitStack) -> DataFrame:
-    """Add ``is_copy``: whether the very same line stands earlier."""
-    place = F.struct(_PLACE)
-    firsts = _repeated(summaries, _LINE_HASH, scratch, F.min(place).alias("first"))
-    is_copy = F.col("first").isNotNull() & (F.col("first") != place)
-    return summaries.join(firsts, _LINE_HASH, "left").withColumn("is_copy", is_copy)
+def _originals(summaries: DataFrame) -> DataFrame:
+    """The summary of the earliest copy of each distinct line, and the number of its ``copies``."""
+    first = F.min(F.struct(*_PLACE, "length", "segments")).alias("first")
+    firsts = summaries.groupBy(_LINE_HASH).agg(first, F.count("*").alias("copies"))
+    return firsts.select(*_LINE_HASH, "first.*", "copies")
+
+
+def _exact_repeats(summaries: DataFrame, originals: DataFrame) -> DataFrame:
+    """The places of all later copies. Spark splits the join where one line is very common."""
+    firsts = originals.where("copies > 1").select(*_LINE_HASH, F.struct(_PLACE).alias("first"))
+    copies = summaries.join(firsts, _LINE_HASH)
+    return copies.where(F.struct(_PLACE) != F.col("first")).select(_PLACE)
 
 
 def _suspects(
@@ -132,13 +138,15 @@ def _suspects(
     What all shared segments cover, ``fixed_from`` up to ``fixed_to``, is never edited to reach one.
     """
     segments = originals.select(*_PLACE, "length", F.posexplode("segments").alias("nth", "segment"))
-    shared = segments.join(_repeated(segments, ["segment"], scratch), "segment", "left_semi")
+    shared = _sharing(segments, "segment")
     _, starts, ends = zip(*_segments(max_edits))
     spans = shared.groupBy(_PLACE).agg(
         F.max(F.array(*starts)[F.col("nth")]).alias("fixed_from"),
         F.min(F.array(*ends)[F.col("nth")]).alias("fixed_to"),
     )
-    return scratch.enter_context(staged(lines.join(_join_side(spans, scratch), _PLACE)))
+    with staged(spans) as spans:
+        with_text = lines.join(broadcast_if_few(spans, spans.count()), _PLACE)
+        return scratch.enter_context(staged(with_text))
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int, scratch: ExitStack) -> DataFrame:
@@ -147,8 +155,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int, scratch: ExitStack) -> Da
     cores = suspects.sparkSession.sparkContext.defaultParallelism
     spread = suspects.repartition(max(cores, len(suspects.inputFiles())), *_PLACE)
     variants = map_batches(spread, lambda batches: _variant_rows(batches, max_edits), _VARIANTS)
-    shared = variants.join(_repeated(variants, ["variant"], scratch), "variant", "left_semi")
-    holders = scratch.enter_context(staged(shared)).withColumn("place", F.struct(_PLACE))
+    shared = scratch.enter_context(staged(_sharing(variants, "variant")))
+    holders = shared.withColumn("place", F.struct(_PLACE))
     # A line with `spare` edits left may meet one that has used up to that many for deletions.
     earliest = [F.min(F.when(F.col("deleted") <= n, F.col("place"))) for n in range(max_edits + 1)]
     firsts = holders.groupBy("variant").agg(F.array(*earliest).alias("firsts"))
@@ -190,16 +198,10 @@ def _codes(line: str) -> np.ndarray:
     return np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64) + 1
 
 
-def _repeated(rows: DataFrame, key: Sequence[str], scratch: ExitStack, *facts: Column) -> DataFrame:
-    """The keys that several rows have, with further aggregates, ready to be joined back."""
-    counted = rows.groupBy(*key).agg(F.count("*").alias("rows"), *facts)
-    return _join_side(counted.where(F.col("rows") > 1).drop("rows"), scratch)
-
-
-def _join_side(rows: DataFrame, scratch: ExitStack) -> DataFrame:
-    """``rows`` stored and counted: broadcast if few, else shuffled with hot keys split by Spark."""
-    stored = scratch.enter_context(staged(rows))
-    return broadcast_if_few(stored, stored.count())
+def _sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another row has too."""
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return look_up(rows, repeated, key, "left_semi")
 
 
 def _variant_rows(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[list]:
