@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _BINS = 32
+_ROWS_PER_STEP = 8192
 # Shrinks the value of a leaf with little evidence.
 _RIDGE = 1.0
 
@@ -54,8 +55,8 @@ class BoostedTrees:
 
     def log_odds(self, matrix: np.ndarray) -> np.ndarray:
         """The log odds of each row of features."""
-        matrix = np.ascontiguousarray(matrix)
-        return sum(tree.values(matrix) for tree in self.trees)
+        steps = map(np.ascontiguousarray, np.array_split(matrix, len(matrix) // _ROWS_PER_STEP + 1))
+        return np.concatenate([sum(tree.values(rows) for tree in self.trees) for rows in steps])
 
     def sql(self, array: str) -> str:
         """The log odds as an expression over the SQL array ``array``."""
@@ -91,13 +92,14 @@ def fit_boosted_trees(
         chance = sigmoid(log_odds[rows])
         pulls = labels[rows] - chance, chance * (1 - chance)
         columns, cuts, leaves = _grow(bins[features].take(rows, axis=1), pulls, depth)
-        grown.append(Tree(features[columns], edges[features[columns], cuts], learning_rate * leaves))
+        split_on = features[columns]
+        grown.append(Tree(split_on, edges[split_on, cuts], learning_rate * leaves))
         log_odds += grown[-1].values(matrix)
     return BoostedTrees(grown)
 
 
 def _grow(bins: np.ndarray, pulls: tuple[np.ndarray, ...], depth: int) -> tuple[np.ndarray, ...]:
-    """Choose each level's splits from histograms of ``pulls``: the residuals and their curvature."""
+    """Choose each level's splits from histograms of ``pulls``: residuals and their curvature."""
     rows = np.arange(bins.shape[1])
     nodes, columns, cuts = np.zeros_like(rows), [], []
     for width in (1 << level for level in range(depth)):

@@ -73,7 +73,7 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDING = re.compile(r"(?<![\w:-])hidden(?![\w-])|display:\s*none|aria-hidden=.?true", re.IGNORECASE)
+_HIDING = re.compile(r"(?i)(?<![\w:-])hidden(?![\w-])|display:\s*none|aria-hidden=.?true")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -203,7 +203,8 @@ class _PageReader:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._nodes.add(self._open[-1][1], text, link_chars=min(self._link_chars, len(text)))
+                linked = min(self._link_chars, len(text))
+                self._nodes.add(self._open[-1][1], text, link_chars=linked)
             self._pieces, self._link_chars = [], 0
 
 

@@ -1,6 +1,6 @@
 """Main-text extraction: boosted trees score every DOM node, and the tree is decoded as a whole."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 from itertools import batched
 
@@ -53,7 +53,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2000) -> BoostedTrees:
 @cache
 def default_extractor() -> BoostedTrees:
     """A model fitted on generated layouts. That takes a few seconds, once per process."""
-    return fit_on_examples(example_pages(1200))
+    return fit_on_examples(example_pages(2000))
 
 
 def fit_on_examples(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
@@ -69,7 +69,7 @@ def fit_on_examples(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
     if not features:
         raise ValueError("there are no labelled pages")
     matrix = np.concatenate(features)
-    return fit_boosted_trees(matrix, np.concatenate(labels), trees=50, depth=6, row_share=0.3)
+    return fit_boosted_trees(matrix, np.concatenate(labels), trees=70, depth=6, row_share=0.25)
 
 
 def main_texts(pages: Sequence[str | None], model: BoostedTrees) -> list[str]:
@@ -103,5 +103,6 @@ def choose_nodes(nodes: Nodes, log_odds: np.ndarray) -> list[bool]:
     chosen: list[bool] = []
     for node, parent in enumerate(nodes.parent):
         pays = worth[node] > 0
-        chosen.append(pays if parent < 0 else chosen[parent] and (pays or best_child[parent] == node))
+        is_needed = parent >= 0 and best_child[parent] == node
+        chosen.append((pays or is_needed) and (parent < 0 or chosen[parent]))
     return chosen

@@ -1,5 +1,8 @@
 """Features of DOM nodes, computed for many pages at once."""
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,8 +10,9 @@ import pyarrow.compute as pc
 from loglake.llm.arrays import offsets_of
 from loglake.llm.html.dom import HINT_WORDS, MARKS, Nodes, mark_bits
 
-_CLUTTER = mark_bits(*(hint for hint in HINT_WORDS if hint != "content"), "hidden")
+_CLUTTER = (*(hint for hint in HINT_WORDS if hint != "content"), "hidden")
 _LANDMARKS = ("<article>", "<main>", "<h1>", "content")
+_MORE_THAN_A_TITLE = 250
 
 
 class Forest:
@@ -51,85 +55,91 @@ class Forest:
 
 def node_features(nodes: Nodes) -> np.ndarray:
     """One row per node: subtree density, depth and position, siblings, and attribute tokens."""
-    forest, marks = Forest(nodes), np.array(nodes.marks)
-    texts = pa.array(nodes.text, pa.large_string())
-    own_chars = pc.utf8_length(texts).to_numpy()
-    is_text, parent, root = own_chars > 0, forest.parent, forest.root
-    chars, blocks = forest.below(own_chars), forest.below(is_text)
-    links = forest.below(np.array(nodes.link_chars))
-    stops = forest.below(sum(pc.count_substring(texts, mark).to_numpy() for mark in ".,"))
-    depth = forest.above(~forest.is_root)
-    page_share = _ratio(chars, chars[root])
-    holds = {name: forest.below(marks & mark_bits(name) > 0) > 0 for name in _LANDMARKS}
-
-    def subtree(at: np.ndarray) -> list[np.ndarray]:
-        return [
-            chars[at],
-            blocks[at],
-            page_share[at],
-            _ratio(links, chars)[at],
-            _ratio(chars, forest.end - forest.number)[at],
-            forest.below(np.array(nodes.controls))[at],
-            holds["<h1>"][at],
-        ]
-
-    # The smallest element that groups a node with other text.
-    section = forest.nearest(blocks > 1)[parent]
-    # The element whose own paragraphs hold the most prose is usually the body of the article.
-    prose = np.bincount(section, own_chars - np.array(nodes.link_chars), len(marks))
-    is_core = (prose == forest.greatest(prose, root)) & (prose > 0)
-    headline_scope = np.zeros(len(marks), bool)
-    headline_scope[forest.nearest(chars > 250)[marks & mark_bits("<h1>") > 0]] = True
-    clutter = forest.nearest(marks & _CLUTTER > 0)
-    content = forest.nearest(marks & mark_bits("content") > 0)
-    article = forest.nearest(marks & mark_bits("<article>") > 0)
-
-    columns = [
-        is_text,
-        depth,
-        _ratio(stops, chars),
-        _ratio(chars, chars[section]),
-        _ratio(forest.before(own_chars), chars[root]),
-        forest.before(is_text),
-        blocks[root] - forest.before(is_text) - blocks,
-        forest.before(marks & mark_bits("<h1>") > 0),
-        *subtree(forest.number),
-        *subtree(section),
-        _ratio(prose, forest.greatest(prose, root))[section],
-        forest.above(is_core),
-        forest.below(is_core),
-        forest.above(headline_scope),
-        *_sibling_features(forest, nodes, chars, blocks),
-        page_share[clutter],
-        depth - depth[clutter],
-        depth[clutter] - depth[content],
-        *(holds[name][at] for name in _LANDMARKS for at in (forest.number, clutter, root)),
-        holds["<h1>"][article],
-        page_share[article],
-    ]
-    element_marks = np.where(is_text, marks[parent], marks)
-    for bit in map(mark_bits, MARKS):
-        columns += [element_marks & bit > 0, forest.above(marks & bit > 0)]
-    columns += [element_marks & _CLUTTER > 0, forest.above(marks & _CLUTTER > 0)]
-    return np.array(columns, np.float32).T
-
-
-def _sibling_features(
-    forest: Forest, nodes: Nodes, chars: np.ndarray, blocks: np.ndarray
-) -> list[np.ndarray]:
-    """Comments and teasers stand out as runs of siblings that are built alike."""
-    parent, is_child = forest.parent, ~forest.is_root
-    shape = pa.array(nodes.shape).dictionary_encode().indices.to_numpy()
-    _, kind, counts = np.unique(parent << 32 | shape, return_inverse=True, return_counts=True)
-    alike = counts[kind]
-    return [
-        np.bincount(parent, is_child)[parent],
-        alike,
-        np.bincount(kind, chars)[kind] / alike,
-        _ratio(chars, forest.greatest(chars * is_child, parent)),
-        _ratio(forest.number - parent, forest.end[parent] - parent),
-        forest.above((alike > 1) & (blocks > 1)),
-    ]
+    pages = _Pages(nodes)
+    columns = chain(pages.density(), pages.position(), pages.siblings(), pages.tokens())
+    return np.array([column.astype(np.float32) for column in columns]).T
+
+
+class _Pages:
+    """Yields the feature columns of some pages, family by family."""
+
+    def __init__(self, nodes: Nodes):
+        self._nodes, self._marks = nodes, np.array(nodes.marks)
+        self._forest = forest = Forest(nodes)
+        self._texts = pa.array(nodes.text, pa.large_string())
+        self._own_chars = pc.utf8_length(self._texts).to_numpy()
+        self._is_text = self._own_chars > 0
+        self._chars, self._blocks = forest.below(self._own_chars), forest.below(self._is_text)
+        self._page_share = _ratio(self._chars, self._chars[forest.root])
+        self._depth = forest.above(~forest.is_root)
+        # The smallest element that groups a node with other text.
+        self._section = forest.nearest(self._blocks > 1)[forest.parent]
+
+    def density(self) -> Iterator[np.ndarray]:
+        """How much text, and of what kind, a node's subtree and its section hold."""
+        forest, chars, section = self._forest, self._chars, self._section
+        own_links = np.array(self._nodes.link_chars)
+        stops = sum(pc.count_substring(self._texts, mark).to_numpy() for mark in ".,")
+        yield self._is_text
+        yield from (_ratio(forest.below(stops), chars), _ratio(chars, chars[section]))
+        for column in (
+            chars,
+            self._blocks,
+            self._page_share,
+            _ratio(forest.below(own_links), chars),
+            _ratio(chars, forest.end - forest.number),
+            forest.below(np.array(self._nodes.controls)),
+            forest.below(self._has("<h1>")) > 0,
+        ):
+            yield from (column, column[section])
+        # The element whose own paragraphs hold the most prose is usually the body of the article.
+        prose = np.bincount(section, self._own_chars - own_links, len(chars))
+        most = forest.greatest(prose, forest.root)
+        is_core = (prose == most) & (prose > 0)
+        yield from (_ratio(prose, most)[section], forest.above(is_core), forest.below(is_core))
+
+    def position(self) -> Iterator[np.ndarray]:
+        """Where a node stands in its page, and how it relates to the headline."""
+        forest, blocks_before = self._forest, self._forest.before(self._is_text)
+        under_headline = np.zeros(len(blocks_before), bool)
+        under_headline[forest.nearest(self._chars > _MORE_THAN_A_TITLE)[self._has("<h1>")]] = True
+        yield self._depth
+        yield _ratio(forest.before(self._own_chars), self._chars[forest.root])
+        yield from (blocks_before, self._blocks[forest.root] - blocks_before - self._blocks)
+        yield from (forest.before(self._has("<h1>")), forest.above(under_headline))
+
+    def siblings(self) -> Iterator[np.ndarray]:
+        """Comments and teasers stand out as runs of siblings that are built alike."""
+        forest, chars, parent = self._forest, self._chars, self._forest.parent
+        shape = pa.array(self._nodes.shape).dictionary_encode().indices.to_numpy()
+        _, kind, counts = np.unique(parent << 32 | shape, return_inverse=True, return_counts=True)
+        alike = counts[kind]
+        yield np.bincount(parent, ~forest.is_root)[parent]
+        yield from (alike, np.bincount(kind, chars)[kind] / alike)
+        yield _ratio(chars, forest.greatest(chars * ~forest.is_root, parent))
+        yield _ratio(forest.number - parent, forest.end[parent] - parent)
+        yield forest.above((alike > 1) & (self._blocks > 1))
+
+    def tokens(self) -> Iterator[np.ndarray]:
+        """What tags and attributes say about a node and its ancestors, and how far to trust it.
+
+        A wrapper of the whole page may well be called ``has-sidebar``.
+        """
+        forest, depth = self._forest, self._depth
+        clutter = forest.nearest(self._has(*_CLUTTER))
+        content, article = (forest.nearest(self._has(name)) for name in ("content", "<article>"))
+        yield from (depth - depth[clutter], depth[clutter] - depth[content])
+        yield from (self._page_share[clutter], self._page_share[article])
+        for name in _LANDMARKS:
+            holds = forest.below(self._has(name)) > 0
+            yield from (holds, holds[clutter], holds[forest.root])
+        yield (forest.below(self._has("<h1>")) > 0)[article]
+        element = np.where(self._is_text, forest.parent, forest.number)
+        for flags in chain(map(self._has, MARKS), [self._has(*_CLUTTER)]):
+            yield from (flags[element], forest.above(flags))
+
+    def _has(self, *marks: str) -> np.ndarray:
+        return self._marks & mark_bits(*marks) > 0
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

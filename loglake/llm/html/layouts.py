@@ -44,7 +44,30 @@ class _PageWriter:
         self._paragraph_words = rng.choice([6, 25, 50, 50, 90, 200])
 
     def page(self) -> str:
-        column = self._some(self._menu, self._advert) + self._article()
+        body = self._fragment() if self._chance(0.3) else self._site()
+        return f"<html><head><title>{self._words(5)}</title></head><body>{body}</body></html>"
+
+    def _fragment(self) -> str:
+        """A page of one or two parts, of which the article may be tiny or missing."""
+        if self._chance(0.3):
+            return self._article(wrapped=False)
+        self._named, self._busy = 1, 0
+        parts = [self._pick(self._menu, self._header, self._footer, self._advert, self._notice)()]
+        if self._chance(0.3):
+            parts = [self._part(self._pick(*_SEMANTIC_TAGS, "comments"), self._words(2))]
+        if self._chance(0.6):
+            style, words = self._pick("p", "p", "br"), self._pick(1, 3, 20)
+            blocks = "".join(self._kept(style, self._words(words)) for _ in range(self._pick(1, 2)))
+            if self._chance(0.6):
+                parts, self._named = [], self._pick(0, 1)
+            parts.append(self._wrapper(blocks, "article"))
+        return "".join(self._rng.sample(parts, len(parts)))
+
+    def _site(self) -> str:
+        article = self._wrapper("", "article")
+        if self._chance(0.95) or not self._named:
+            article = self._article(wrapped=self._chance(0.88))
+        column = self._some(self._menu, self._advert) + article
         column += self._some(self._links, self._advert, self._comments, self._comments, self._form)
         if self._chance(0.6):
             column = self._wrapper(column, "main")
@@ -53,7 +76,8 @@ class _PageWriter:
             middle = f"<table><tr><td>{self._menu()}<td>{column}<td>{self._sidebar()}</table>"
         elif self._chance(0.5):
             middle = self._wrapper(middle)
-        top = self._some(self._notice, self._header, self._advert) + self._menu() * self._chance(0.7)
+        top = self._some(self._notice, self._header, self._advert)
+        top += self._menu() * self._chance(0.7)
         body = top + middle + self._footer() * self._chance(0.85) + self._some(self._notice)
         if self._chance(0.08):
             body = column
@@ -61,11 +85,11 @@ class _PageWriter:
             body = self._wrapper(body)
         if self._chance(0.04):
             body = f'<form id="form1"><input type="hidden">{body}</form>'
-        return f"<html><head><title>{self._words(5)}</title></head><body>{body}</body></html>"
+        return body
 
-    def _article(self) -> str:
+    def _article(self, wrapped: bool) -> str:
         headline = ""
-        if self._chance(0.85):
+        if self._chance(0.8):
             headline = self._kept(self._pick("h1", "h1", "h1", "h2"), self._words(7))
             if self._chance(0.2):
                 headline += self._kept("p", self._words(6)) if self._chance(0.5) else ""
@@ -78,9 +102,12 @@ class _PageWriter:
             body = self._wrapper(body)
         if self._chance(0.3):
             body += self._inset(self._links, self._comments, self._footer, self._form)
+        if not wrapped:
+            return headline + body
+        tag = self._pick("article", "article", "article", "main")
         if self._chance(0.12):
-            return headline + self._wrapper(body, "article")
-        return headline + body if self._chance(0.06) else self._wrapper(headline + body, "article")
+            return headline + self._wrapper(body, tag)
+        return self._wrapper(headline + body, tag)
 
     def _article_blocks(self, count: int) -> str:
         style, blocks = self._pick(*["p"] * 8, "div", "br"), []

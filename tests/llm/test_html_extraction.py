@@ -49,6 +49,8 @@ HAND_WRITTEN = {
         {THIRD}<tr><td>{LINKS}</table>""",
     "page in a form": f"""<form id=aspnetForm><div class=nav>{LINKS}</div><div class=story>
         <h1>{TITLE}</h1>{BODY}</div><div class=footer>{ASIDE}</div></form>""",
+    "main only": f"<nav>{LINKS}</nav><main><h1>{TITLE}</h1>{BODY}</main><p class=ad>{ASIDE}",
+    "paragraphs only": f"<p>{TITLE}</p>{BODY}",
     "bare": f"<h1>{TITLE}</h1>{BODY}",
 }
 
@@ -81,6 +83,12 @@ def test_hand_written_layouts(layout):
     assert text.split("\n") == [TITLE, FIRST, SECOND, THIRD]
 
 
+def test_pages_of_a_single_part():
+    kept = ["word", "<p>word</p>", "<div>word</div>", "<article>word</article>"]
+    dropped = ["<nav>word</nav>", "<footer>word</footer>", "<div class=ad>word</div>"]
+    assert main_texts(kept + dropped, default_extractor()) == ["word"] * 4 + [""] * 3
+
+
 def test_accuracy_on_held_out_layouts():
     pages, truths = zip(*example_pages(300, seed=99))
     found, wanted = (
@@ -124,9 +132,11 @@ def test_awkward_pages(spark):
 
 
 def test_own_labels_change_what_counts_as_main_text(spark):
-    labelled = [(f"<article><p>{FIRST} {n}</article><aside>note {n}</aside>", f"note {n}") for n in range(60)]
-    model = fit_extractor(table(spark, labelled, pa.schema({"html": pa.string(), "text": pa.string()})))
-    assert main_texts([f"<article><p>{FIRST} x</article><aside>note x</aside>"], model) == ["note x"]
+    page = f"<article><p>{FIRST}</article><aside>{{}}</aside>".format
+    labelled = [(page(f"note {n}"), f"note {n}") for n in range(60)]
+    schema = pa.schema({"html": pa.string(), "text": pa.string()})
+    model = fit_extractor(table(spark, labelled, schema))
+    assert main_texts([page("note x")], model) == ["note x"]
 
 
 def test_query_returns_the_article_of_every_page(spark, data_root):
