@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglake.sources.storage import Storage, join, literal_path
 
+_ID_COLUMNS = {"pages": "page_id", "embeddings": "vec_id"}
 # Parquet's usual row group, which no two tasks can share.
 _ROW_GROUP_BYTES = 128 << 20
 _BYTES_WORTH_A_TASK = 1 << 20
@@ -23,6 +24,6 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     if folder.is_file(file_name) and (size := folder.size(file_name)) <= _ROW_GROUP_BYTES:
         tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
         if tasks > 1:
-            row_id = rows[0]
+            row_id = _ID_COLUMNS.get(name, "doc_id")
             return rows.repartition(tasks, row_id).sortWithinPartitions(row_id)
     return rows

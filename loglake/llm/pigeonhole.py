@@ -88,7 +88,7 @@ class CandidateEstimator:
             self._shares_at_distance.append(rings / self._total)
 
     def costs(self, bits: np.ndarray) -> np.ndarray:
-        """Per fingerprint, the cost of the thresholds -1, 0, 1, ..., taking slices as independent."""
+        """Per fingerprint, the cost of thresholds -1, 0, 1, ..., taking slices as independent."""
         reach = len(self._probes)
         shares = np.eye(1, reach).repeat(len(bits), axis=0)
         for columns, table in zip(slices_of(self.partition), self._shares_at_distance):

@@ -56,7 +56,8 @@ GENERATORS = (
     Generator(
         "email",
         "spelled at",
-        rf"(?<!{_LOCAL_PART}){_LOCAL_PART}{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}",
+        rf"(?<!{_LOCAL_PART}){_LOCAL_PART}{{1,64}}+"
+        rf"{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}",
     ),
     Generator(
         "ip",
@@ -89,13 +90,15 @@ GENERATORS = (
     Generator(
         "iban",
         "digit",
-        rf"(?=[A-Z]){_STARTS}[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?{_ENDS}",
+        rf"(?=[A-Z]){_STARTS}[A-Z]{{2}}[0-9]{{2}}"
+        rf"(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?{_ENDS}",
     ),
     Generator(
         "birth_date",
         "digit",
         rf"(?=[0-9A-Z]){_STARTS}(?:[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{1,4}}"
-        rf"|(?:[0-9]{{1,2}}\.? \p{{L}}{{3,10}}+|[A-Z][a-z]{{2,8}}+ [0-9]{{1,2}},) [0-9]{{4}}){_ENDS}",
+        rf"|[0-9]{{1,2}}\.? \p{{L}}{{3,10}}+ [0-9]{{4}}"
+        rf"|[A-Z][a-z]{{2,8}}+ [0-9]{{1,2}}, [0-9]{{4}}){_ENDS}",
     ),
     Generator("address", "digit", rf"(?=[0-9]){_STARTS}[0-9]{{1,5}}(?: {_NAME}){{2,4}}{_ENDS}"),
     Generator(

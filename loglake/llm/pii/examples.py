@@ -26,7 +26,12 @@ _TELLING_FORMS = {
         "<word> @ <word>.<domain>",
         "<word>é<word>@<word>.<domain>",
     ],
-    "ip": ["2001:db8::~~~~", "2~~~:~~~~:~~:~::~~~", "2~~~:~~~:~~~~:~~~~:~:~~~~:~~~:~~~~", "fd~~::~"],
+    "ip": [
+        "2001:db8::~~~~",
+        "2~~~:~~~~:~~:~::~~~",
+        "2~~~:~~~:~~~~:~~~~:~:~~~~:~~~:~~~~",
+        "fd~~::~",
+    ],
     "card": ["37## ###### ####<luhn>", "34############<luhn>", "4###.####.####.###<luhn>"],
     "phone": [
         "(N##) N##-####",
@@ -41,7 +46,11 @@ _TELLING_FORMS = {
         "(0N#) #### ####",
     ],
     "national_id": ["1##-N#-N###", "4##-#N-###N"],
-    "iban": ["DE<mod97> #### #### #### #### ##", "GB<mod97>ABCD##############", "BE<mod97>############"],
+    "iban": [
+        "DE<mod97> #### #### #### #### ##",
+        "GB<mod97>ABCD##############",
+        "BE<mod97>############",
+    ],
     "address": ["N## <Word> <street>", "N <Word> <Word> <street>", "1### <Word> <street> <Word>"],
 }
 # Forms that are personal data only if the context says so.
@@ -94,10 +103,11 @@ _HARMLESS_FORMS = [
 
 
 def example_table(spark: SparkSession, count: int, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``EXAMPLE_SCHEMA``. They reach Spark as a literal, not through Python tasks."""
+    """``count`` rows of ``EXAMPLE_SCHEMA``, passed as a literal so that no task runs Python."""
     rng = random.Random(seed)
     rows = F.lit(json.dumps([_example(rng) for _ in range(count)]))
-    return spark.sql("SELECT 1").select(F.inline(F.from_json(rows, f"array<struct<{EXAMPLE_SCHEMA}>>")))
+    parsed = F.from_json(rows, f"array<struct<{EXAMPLE_SCHEMA}>>")
+    return spark.sql("SELECT 1").select(F.inline(parsed))
 
 
 def _example(rng: random.Random) -> dict:
@@ -110,7 +120,8 @@ def _example(rng: random.Random) -> dict:
     elif forms is _TELLING_FORMS:
         cues = HARMLESS_CUES
     else:
-        cues, unit = rng.choice([("", ""), ("", ""), (HARMLESS_CUES, ""), ("", _one_of(UNITS, rng))])
+        contexts = [("", ""), ("", ""), (HARMLESS_CUES, ""), ("", _one_of(UNITS, rng))]
+        cues, unit = rng.choice(contexts)
         if draw > 0.5:
             form = rng.choice(_HARMLESS_FORMS)
     linking = rng.choice(["", ":", " is", " no.", " me on"]) if cues else ""

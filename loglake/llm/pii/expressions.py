@@ -17,7 +17,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def widen(totals: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
         return F.transform(
-            totals, lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own))
+            totals,
+            lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)),
         )
 
     def scan(array: Column) -> Column:

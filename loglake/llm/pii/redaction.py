@@ -56,7 +56,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel | None = None) -> Dat
     Overlapping spans become one tag, that of the first. Null text stays null.
     """
     spans = spare_name()
-    redacted = F.when(F.size(spans) > 0, _redact(whole_text(), F.col(spans))).otherwise(F.col("text"))
+    redacted = F.coalesce(F.when(F.size(spans) > 0, _redact(whole_text(), F.col(spans))), "text")
     return find_personal_data(docs, model, spans).withColumn("text", redacted).drop(spans)
 
 

@@ -102,7 +102,7 @@ def _split_points(ordered: np.ndarray, gap: float, spill: float) -> np.ndarray:
 
 
 def _project(units: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """Unlike a BLAS product, this rounds a row the same way in whatever batch it comes."""
+    """Unlike a BLAS product, this gives a row the same last bits in whatever batch it comes."""
     return np.einsum("lj,ij->li", directions, units)
 
 

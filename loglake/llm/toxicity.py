@@ -26,7 +26,7 @@ def fit_toxicity(
     """Fit a chain over ``categories``: names, each with its 0/1 or boolean column of ``labels``.
 
     Put the narrow categories first and the overall verdict last. Training uses a repeatable random
-    sample of the labelled documents: at most ``max_examples`` whole texts and ``max_example_bytes``.
+    sample of the labelled documents, whole, of at most ``max_examples`` and ``max_example_bytes``.
     Copies of a text share a fold. A null label is unknown, and of conflicting labels the positive
     one counts. Labels without a document are ignored. With no examples, every probability is 0.5.
     """
@@ -59,7 +59,7 @@ def fit_toxicity(
 def split_by_language(
     docs: DataFrame, labels: DataFrame, max_languages: int = 8
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """Labels and categories for ``fit_toxicity`` where reviewers gave only the verdict ``toxic``.
+    """Labels and categories for ``fit_toxicity`` where there is only the verdict ``toxic``.
 
     Each ``lang`` has its own abuse, so the languages with most toxic documents become categories
     such as ``toxic_en``, known only for their own documents. The verdict on all comes last.

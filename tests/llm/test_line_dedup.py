@@ -1,5 +1,6 @@
 """Line de-duplication removes exactly the lines that comparing all pairs would."""
 
+import os
 import random
 from collections import Counter
 
@@ -14,7 +15,7 @@ from tests.llm.samples import documents, prose, with_clashing_columns
 def within(one: str, other: str, edits: int) -> bool:
     if one == other or not edits or abs(len(one) - len(other)) > edits:
         return one == other
-    same = next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+    same = len(os.path.commonprefix([one, other]))
     skips = [(0, 1), (1, 0), (1, 1)]
     return any(within(one[same + a :], other[same + b :], edits - 1) for a, b in skips)
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from loglake.llm import queries
+from loglake.llm.__main__ import main
 from loglake.llm.packing import Piece, best_level, pack, pack_documents
 from tests.llm.samples import awkward_rows, documents, with_clashing_columns
 
@@ -82,13 +82,14 @@ def test_an_empty_table_has_no_pieces(spark, byte_tokenizer):
     assert pack_documents(documents(spark, []), byte_tokenizer).count() == 0
 
 
-def test_query_checksums_and_padding(spark, corpus, byte_tokenizer):
+def test_query_checksums_and_padding(spark, corpus, byte_tokenizer, tmp_path):
     library = Tokenizer.from_str(byte_tokenizer)
     ids = {
         row["doc_id"]: np.array([*library.encode(row["text"]).ids, 0], "<u4")
         for row in pq.read_table(f"{corpus}/documents.parquet").to_pylist()
     }
-    pieces, covered = queries.sequence_packing(spark, corpus).collect(), Counter()
+    main(["sequence-packing", f"--corpus={corpus}", f"--output={tmp_path}/pieces"], spark)
+    pieces, covered = spark.read.parquet(f"{tmp_path}/pieces").collect(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == covered[piece.doc_id]
         covered[piece.doc_id] += piece.length

@@ -49,7 +49,8 @@ def redacted(spark, texts: list[str]) -> list[str]:
 
 def test_certain_spans_equal_those_of_the_plain_patterns(spark):
     rng = random.Random(0)
-    fragments = [*"@.._+-() \n0125aé🙂", "255", "256", "007", ".1.2", "a@b.c", "4111 1111 ", "11111111"]
+    fragments = [*"@.._+-() \n0125aé🙂", "255", "256", "007", ".1.2", "a@b.c"]
+    fragments += ["4111 1111 ", "11111111"]
     texts = ["".join(rng.choices(fragments, k=40)) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "+1 4111111111111111", "1.2.3.4@a.b"]
     found = find_personal_data(documents(spark, enumerate(texts))).collect()
@@ -71,7 +72,7 @@ def test_format_and_context_decide_what_is_redacted(spark):
         "They live at 221 Example Street now": "They live at [ADDRESS] now",
         "Seen from 2001:db8::8a2e:7334 twice": "Seen from [IP] twice",
         "+1 202 192.0.2.77@example.com": "[PHONE]",
-        "﻿a@b.c﻿": "﻿[EMAIL]﻿",
+        "\N{BOM}a@b.c\N{BOM}": "\N{BOM}[EMAIL]\N{BOM}",
     }
     unchanged = [
         "Your order 2025550100 has shipped",
@@ -117,14 +118,16 @@ def test_trees_learn_an_interaction_and_give_the_same_in_sql(spark):
     log_odds = trees.log_odds(matrix[2500:])
     assert ((log_odds > 0) == labels[2500:]).mean() > 0.95
     rows = spark.createDataFrame(pa.table({"x": list(matrix[2500:])}))
-    assert [row[0] for row in rows.select(F.expr(trees.sql("x"))).collect()] == pytest.approx(log_odds)
+    in_sql = [row[0] for row in rows.select(F.expr(trees.sql("x"))).collect()]
+    assert in_sql == pytest.approx(log_odds)
 
 
 def test_calibration_undoes_overconfidence():
     rng = np.random.default_rng(0)
     true_log_odds = rng.normal(0, 2, 20_000)
     outcomes = rng.random(20_000) < sigmoid(true_log_odds)
-    assert calibration_line(4 * true_log_odds + 2, outcomes) == pytest.approx((0.25, -0.5), abs=0.04)
+    line = calibration_line(4 * true_log_odds + 2, outcomes)
+    assert line == pytest.approx((0.25, -0.5), abs=0.04)
 
 
 def test_query_counts_and_digests(spark, data_root):
@@ -133,6 +136,7 @@ def test_query_counts_and_digests(spark, data_root):
         spans = standard_spans(row["text"])
         counts = (sum(span[0] == kind for span in spans) for kind in STANDARD_FORMS)
         listing = ",".join("{}:{}:{}".format(*span) for span in spans)
-        expected.add((row["doc_id"], *counts, hashlib.sha256(listing.encode()).hexdigest(), listing))
+        digest = hashlib.sha256(listing.encode()).hexdigest()
+        expected.add((row["doc_id"], *counts, digest, listing))
     found = queries.personal_data(spark, str(data_root / "sf0.01")).collect()
     assert set(map(tuple, found)) == expected

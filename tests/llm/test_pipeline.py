@@ -15,7 +15,7 @@ from tests.llm.samples import awkward_rows, documents, prose, with_clashing_colu
 
 def as_documents(rows):
     return rows.withColumns(
-        {"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.lit(-1).cast("long")}
+        {"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.expr("-1L")}
     )
 
 
@@ -30,7 +30,7 @@ def test_planted_documents_end_up_clean_and_packed(spark, tmp_path, byte_tokeniz
     }
     docs = as_documents(documents(spark, (clean | abusive | planted).items()))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    labels = docs.where("doc_id < 120").selectExpr("doc_id", "1 quality", "int(doc_id >= 100) toxic")
+    labels = docs.where("doc_id < 120").selectExpr("doc_id", "int(doc_id >= 100) AS toxic")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 
     ids: dict[int, list[int]] = {}

@@ -19,7 +19,8 @@ def smooth_vectors(count: int, width: int) -> np.ndarray:
 def test_bounds_tighten_but_never_exceed_the_distance(width):
     matrix = smooth_vectors(40, width)
     bounds = [
-        ((level[:, None] - level) ** 2).sum(axis=2) for level in [*segment_statistics(matrix), matrix]
+        ((level[:, None] - level) ** 2).sum(axis=2)
+        for level in [*segment_statistics(matrix), matrix]
     ]
     assert (np.diff(bounds, axis=0) >= -1e-9).all()
 
@@ -41,27 +42,32 @@ def test_few_pairs_of_structured_vectors_need_an_exact_score(monkeypatch):
 @pytest.mark.parametrize("component", [pa.int32(), pa.float64()])
 def test_equals_scoring_every_pair_across_blocks_and_ties(spark, metric, component):
     whole = component == pa.int32()
-    matrix = np.random.default_rng(1).integers(-1, 2, (400, 5)) if whole else smooth_vectors(400, 20)
+    tied = np.random.default_rng(1).integers(-1, 2, (400, 5))
+    matrix = tied if whole else smooth_vectors(400, 20)
     rows = vectors(spark, enumerate(matrix.tolist()), component)
-    found = top_k(rows.where("vec_id < 30"), rows, 4, metric, True, query_block=16, corpus_block=150)
+    asking = rows.where("vec_id < 30")
+    found = top_k(asking, rows, 4, metric, exclude_own=True, query_block=16, corpus_block=150)
     scores = matrix @ matrix.T
     if metric == "euclidean":
         scores = -((matrix[:, None] - matrix) ** 2).sum(axis=2)
     expected = []
     for query in range(30):
         best = [row for row in np.argsort(-scores[query], kind="stable") if row != query][:4]
-        expected += [(query, n, row, pytest.approx(scores[query, row])) for n, row in enumerate(best, 1)]
+        for rank, row in enumerate(best, 1):
+            expected.append((query, rank, row, pytest.approx(scores[query, row])))
     assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_scores_beyond_double_precision_stay_exact(spark):
-    rows = vectors(spark, [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2]), (3, [2**40, 0])], pa.int64())
+    huge = [[2**30, 1], [2**30, 1], [2**30, 2], [2**40, 0]]
+    rows = vectors(spark, enumerate(huge), pa.int64())
     found = top_k(rows.where("vec_id = 0"), rows, 1, exclude_own=True).collect()
     assert list(map(tuple, found)) == [(0, 1, 2, 2**60 + 2)]
 
 
 def test_awkward_rows(spark):
-    unusable = [(1, None), (2, [9.0, None]), (3, [float("nan"), 1.0]), (4, [float("inf")]), (None, [9.0])]
+    broken = [None, [9.0, None], [float("nan"), 1.0], [float("inf")]]
+    unusable = [*enumerate(broken, 1), (None, [9.0])]
     usable = [(0, [1.0, 1.0]), (5, [2.0]), (6, []), (7, [1.0, 0.0, 5.0]), (7, [1.0, 0.0, 5.0])]
     rows = with_clashing_columns(vectors(spark, unusable + usable))
     found = top_k(rows.where("vec_id < 5"), rows, 9, exclude_own=True).collect()

@@ -41,7 +41,8 @@ def fit(spark, posts, labels, **settings):
 def chain(spark):
     posts, labels = labelled_posts(0, 600)
     odd_labels = [(0, None, None, None), (None, True, True, True), (9999, True, True, True)]
-    return fit(spark, [*posts, posts[1], (700, None)], [*labels, *odd_labels, (700, False, None, False)])
+    odd_labels.append((700, False, None, False))
+    return fit(spark, [*posts, posts[1], (700, None)], labels + odd_labels)
 
 
 def test_words_ignore_case_and_punctuation():
