@@ -6,6 +6,8 @@ last return the columns that they were given, with ``n_chars`` recounted if they
 rows are treated as each operator's docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from loglake.llm.queries import BYTE_TOKENIZER, toxicity_chain
 from loglake.llm.simhash import drop_near_duplicates
 from loglake.llm.tokenization import read_tokenizer
 from loglake.llm.toxicity import drop_toxic
-from loglake.session import materialize
+from loglake.session import materialize, open_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("--corpus", required=True, help="the folder of Parquet tables")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(open_session("corpus pipeline"), options.corpus).write.parquet(options.output)
