@@ -58,8 +58,9 @@ def spread_automation_scores(
     mixed = seed_weight * F.col("seed") + (1 - seed_weight) * F.avg("agent_score")
     scores = uses.select("ip", "seed", F.col("seed").alias("score")).distinct()
     for number in range(1, passes + 1):
+        # However busy, an address has one row per agent. Only an agent can be a hot key here.
         agent_scores = (
-            look_up(uses, scores.drop("seed"), "ip")
+            uses.join(scores.drop("seed"), "ip")
             .groupBy("agent")
             .agg(F.avg("score").alias("agent_score"))
         )

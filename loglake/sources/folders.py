@@ -21,6 +21,7 @@ from loglake.sources.storage import literal_path
 
 CORRUPT_LINE = "corrupt_line"
 FURTHER = "further"
+MAX_INFERRED_FIELDS = 1000
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -89,6 +90,8 @@ def _has_files(spark: SparkSession, folder: str) -> bool:
 def _further_fields(lines: DataFrame) -> list[str]:
     """Columns cannot differ by case alone, so only the first spelling of a name is taken."""
     fields = lines.select(F.inline(field_types(F.col("json_line"))))
-    (names,) = fields.agg(F.collect_set("field")).first()
+    names = [name for (name,) in fields.select("field").distinct().take(MAX_INFERRED_FIELDS + 1)]
+    if len(names) > MAX_INFERRED_FIELDS:
+        raise ValueError("too many fields for a column each; keep them in a map with keep_further")
     spellings = {name.lower(): name for name in sorted(names, reverse=True)}
     return sorted(spellings[name] for name in spellings.keys() - {*LOG_FIELDS, CORRUPT_LINE})
