@@ -23,7 +23,7 @@ def encode_lists(numbers: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa
     padded = np.insert(numbers.astype(_NUMBER), np.repeat(offsets[1:], -lengths % 4), 0)
     extra = sum((padded >> bits != 0).view(np.uint8) for bits in (8, 16, 24)).reshape(-1, 4)
     control = extra[:, 0] | extra[:, 1] << 2 | extra[:, 2] << 4 | extra[:, 3] << 6
-    data = padded.view(np.uint8)[_STORED.take(control, axis=0).ravel()]
+    data = padded.view(np.uint8).compress(_STORED.take(control, axis=0).ravel())
     control_offsets = offsets_of((lengths + 3) // 4)
     data_offsets = offsets_of(_GROUP_BYTES[control])[control_offsets]
     return binary_array(control, control_offsets), binary_array(data, data_offsets)
@@ -38,6 +38,6 @@ def decode_lists(control: pa.Array, data: pa.Array, lengths: np.ndarray) -> np.n
     ):
         raise ValueError("control bytes, data bytes and lengths do not fit together")
     padded = np.zeros(16 * len(controls), np.uint8)
-    padded[_STORED.take(controls, axis=0).ravel()] = stored
+    padded[np.flatnonzero(_STORED.take(controls, axis=0))] = stored
     runs = np.column_stack([lengths, -lengths % 4]).ravel()
     return padded.view(_NUMBER)[np.repeat(np.tile([True, False], len(lengths)), runs)]

@@ -28,7 +28,6 @@ from loglake.operators.joins import broadcast_if_few
 from loglake.session import staged
 from loglake.sources.storage import join, literal_path
 
-_CODED = "doc_id long, n_tokens long, control binary, data binary"
 _NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
 
@@ -48,10 +47,10 @@ def write_token_files(
     tokenised = _tokenise(docs, tokenizer, end_id, narrow)
     with staged(tokenised, compression="zstd", **_NO_DICTIONARY) as tokenised:
         _rank_by_frequency(tokenised, narrow).write.parquet(join(folder, "vocabulary"))
-        coded = _encode(tokenised, narrow, _ids_by_rank(spark, folder))
-        order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("control", "data")]
-        ranges = coded.repartitionByRange(*([shards] if shards else []), *order)
-        writer = _with_offsets(ranges.sortWithinPartitions(*order)).write.options(**_NO_DICTIONARY)
+        order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("ids")]
+        ranges = tokenised.repartitionByRange(*([shards] if shards else []), *order)
+        coded = _encode(ranges.sortWithinPartitions(*order), narrow, _ids_by_rank(spark, folder))
+        writer = coded.withColumn("shard", F.spark_partition_id()).write.options(**_NO_DICTIONARY)
         writer.parquet(join(folder, "shards"), compression="none")
     _index(_read_part(spark, folder, "shards")).write.parquet(join(folder, "index"))
 
@@ -107,33 +106,23 @@ def _ids_by_rank(spark: SparkSession, folder: str) -> np.ndarray:
     return vocabulary["token_id"].to_numpy().astype(ID_TYPE)
 
 
-def _encode(tokenised: DataFrame, narrow: np.dtype, by_rank: np.ndarray) -> DataFrame:
+def _encode(ordered: DataFrame, narrow: np.dtype, by_rank: np.ndarray) -> DataFrame:
+    """Code each partition, and count its ids as they pass; a window would shuffle them again."""
     ranks = np.zeros(int(by_rank.max(initial=0)) + 1, ID_TYPE)
     ranks[by_rank] = np.arange(len(by_rank))
-    rank_of = tokenised.sparkSession.sparkContext.broadcast(ranks)
+    rank_of = ordered.sparkSession.sparkContext.broadcast(ranks)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        passed = 0
         for batch in small_batches(batches, "ids"):
             data, byte_offsets = flat_bytes(batch["ids"])
             offsets = byte_offsets // narrow.itemsize
             coded = encode_lists(rank_of.value.take(data.view(narrow)), offsets)
-            yield [batch["doc_id"], np.diff(offsets), *coded]
-
-    return map_batches(tokenised, task, _CODED)
-
-
-def _with_offsets(ordered: DataFrame) -> DataFrame:
-    """Number the ids of each partition as they pass; a window would shuffle them once more."""
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        passed = 0
-        for batch in batches:
-            offsets = passed + offsets_of(batch["n_tokens"].to_numpy())
-            passed = offsets[-1]
-            yield [*batch.columns, offsets[:-1]]
+            yield [batch["doc_id"], passed + offsets[:-1], np.diff(offsets), *coded]
+            passed += offsets[-1]
 
-    numbered = map_batches(ordered, task, f"{_CODED}, offset long")
-    return numbered.withColumn("shard", F.spark_partition_id())
+    schema = "doc_id long, offset long, n_tokens long, control binary, data binary"
+    return map_batches(ordered, task, schema)
 
 
 def _index(stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from pathlib import Path
 
@@ -148,31 +148,29 @@ def _steps(component: dict | None, key: str) -> list[dict]:
     return component.get(key, [component]) if component else []
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-def _white_space_endings() -> np.ndarray:
-    """Which pairs of bytes may be the last two before the end of a white-space character."""
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether a text that ends in one of these may end in that pair."""
     endings = np.zeros((256, 256), bool)
-    for character in filter(str.isspace, map(chr, range(0x3001))):
-        *before, last = character.encode()
+    for *before, last in map(str.encode, characters):
         endings[before[-1] if before else slice(None), last] = True
     return endings
 
 
-_SPACE = _byte_set(b" \n")
-_SPACE_OR_MARK = _byte_set(b" \n.,!?")
-_LETTER = _byte_set(bytes(code for code in range(128) if chr(code).isalpha()))
-_ENDS_WHITE_SPACE = _white_space_endings()
+# Letters of one or two bytes, which those bytes identify, and which stay letters in lower case.
+_ENDS_LETTER = _endings(each for each in map(chr, range(0x800)) if (each + each.lower()).isalpha())
+_ENDS_WHITE_SPACE = _endings(filter(str.isspace, map(chr, range(0x3001))))
+_IS_SPACE = np.isin(np.arange(256), list(b" \n"))
+_IS_SPACE_OR_MARK = bytes(byte in b" \n.,!?" for byte in range(256))
 
 
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, where white space begins, and between a letter and a closing mark."""
-    at = np.flatnonzero(_SPACE_OR_MARK[data[2:]]) + 2
-    before = data[at - 1]
+    """Cut between texts, before white space, before a word's closing mark and before a new line."""
+    at = np.flatnonzero(np.frombuffer(data[2:-1].tobytes().translate(_IS_SPACE_OR_MARK), bool)) + 2
+    here, ending = data.take(at), data.take(at - 2).astype(np.intp) << 8 | data.take(at - 1)
+    cuts = _ENDS_LETTER.take(ending) | _IS_SPACE.take(here) & ~_ENDS_WHITE_SPACE.take(ending)
+    line_starts = at[cuts & (here == ord("\n"))] + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    after_word = ~_ENDS_WHITE_SPACE[data[at - 2], before]
-    is_cut[at] = np.where(_SPACE[data[at]], after_word, _LETTER[before])
+    is_cut[at] = cuts
+    is_cut[line_starts[_ENDS_LETTER[0, data[line_starts]]]] = True
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

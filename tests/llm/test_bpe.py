@@ -93,6 +93,13 @@ def test_cutting_texts_into_chunks_changes_no_id(name, texts):
     assert found == [[*library_ids(load(name)[1], text), 7] for text in texts]
 
 
+@both_tokenizers
+def test_no_character_is_cut_from_a_mark_or_space_that_it_would_merge_with(name):
+    text = "".join(f"a{each}.{each}  b{each}\n{each}\nc" for each in map(chr, range(0x3100)))
+    [ids] = encode_documents(read_tokenizer(name), pa.array([text]), end_id=0).to_pylist()
+    assert np.array_equal(np.frombuffer(ids, ID_TYPE), [*library_ids(load(name)[1], text), 0])
+
+
 def test_the_library_takes_any_run_of_letters_for_one_word():
     letters = "".join(filter(str.isalpha, map(chr, range(0x110000))))
     assert len(load(BYTE_TOKENIZER)[0].words(f" {letters}")) == 1
