@@ -28,11 +28,13 @@ def unused_paths(
     views = [join(root.uri, name) for name in root.matches("{live/*,live/*/batch,live/*/stream}")]
     run_folders = [lake.merged, lake.run_log, lake.running_metrics, lake.registry, *views]
     metrics = [lake.metrics, join(lake.metrics, "by")]
-    superseded = [
-        *(folder for path in tables for folder in open_table(spark, path).superseded_folders()),
-        *(folder for path in run_folders for folder in RunFolder(spark, path).superseded_folders()),
-        *(folder for path in metrics for folder in replaced_folders(spark, path)),
+    owners = [
+        zone,
+        *(open_table(spark, path) for path in tables),
+        *(RunFolder(spark, path, thinned=True) for path in run_folders),
     ]
+    superseded = [folder for owner in owners for folder in owner.superseded_folders()]
+    superseded += [folder for path in metrics for folder in replaced_folders(spark, path)]
     written_to = [
         *run_folders,
         *metrics,
@@ -42,9 +44,5 @@ def unused_paths(
     drafts = [each for path in written_to for each in abandoned_drafts(spark, path, draft_lifetime)]
     kinds = ["superseded folder"] * len(superseded) + ["failed draft"] * len(drafts)
     columns = [pa.array(column, pa.string()) for column in (kinds, superseded + drafts)]
-    # A file's name is percent-encoded, but a plus sign in it stands for itself.
-    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    retired = zone.retired_files().select(
-        F.lit("retired file").alias("kind"), F.concat(F.lit(f"{zone.path}/"), name).alias("path")
-    )
+    retired = zone.retired_files().select(F.lit("retired file").alias("kind"), "path")
     return retired.union(spark.createDataFrame(pa.table(columns, ["kind", "path"])))

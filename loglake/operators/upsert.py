@@ -25,7 +25,7 @@ class AggregateTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._runs = RunFolder(spark, path)
+        self._runs = RunFolder(spark, path, thinned=True)
 
     @property
     def upserts(self) -> int:

@@ -61,11 +61,7 @@ class LandingZone:
         paths = [self.path] if self._storage.exists() else []
         if self.taken_by(COMPACT).runs:
             # Only names are collected, and no more of them than Spark holds to plan the scan.
-            listing = self._spark.read.load(
-                literal_path(self.path), "binaryFile", ignoreMissingFiles=True
-            )
-            files = listing.select("path", "_metadata.file_name")
-            remaining = files.join(self.retired_files(), "file_name", "left_anti")
+            remaining = self._files().join(self._released(), "file_name", "left_anti")
             paths = remaining.select("path").toArrow()["path"].to_pylist()
         if not paths:
             return no_rows(self._spark, LOG_SCHEMA)
@@ -118,7 +114,7 @@ class LandingZone:
 
     def taken_by(self, job: str) -> RunFolder:
         """The record of a job: for each of its runs, the ``file_name`` of the files it took."""
-        return RunFolder(self._spark, join(self.path, "_taken", job))
+        return RunFolder(self._spark, join(self.path, "_taken", job), thinned=True)
 
     def rows_taken(self, store: Output) -> list[int]:
         """How many rows a store has taken from here in all, and how many of them were malformed."""
@@ -130,15 +126,35 @@ class LandingZone:
         return abs(compacted - loaded)
 
     def retired_files(self) -> DataFrame:
-        """The ``file_name``, percent-encoded, of each file that no job needs any more."""
-        compacted, loaded = (self.taken_by(job).read(_TAKEN_FILES) for job in (COMPACT, LOAD))
-        released = loaded.union(compacted.where("sole_consumer"))
-        return compacted.select("file_name").intersect(released.select("file_name"))
+        """The ``path`` of each file that is still there although no job needs it any more."""
+        return self._files().join(self._released(), "file_name", "left_semi").select("path")
+
+    def superseded_folders(self) -> list[str]:
+        """The oldest runs of each job's record, as far as all their files are gone."""
+        folders = []
+        for record in map(self.taken_by, (COMPACT, LOAD)):
+            needed = record.read("file_name string, run_no int").join(self._files(), "file_name")
+            (oldest,) = needed.agg(F.min("run_no")).first()
+            folders += record.first_runs((oldest or record.runs) - 1)
+        return folders
 
     @property
     def _totals_note(self) -> str:
         return f"rows from {self._name}"
 
+    def _files(self) -> DataFrame:
+        """The ``path`` and ``file_name`` of the committed files that exist. None is opened."""
+        if not self._storage.exists():
+            return no_rows(self._spark, "path string, file_name string")
+        reader = self._spark.read.format("binaryFile").option("ignoreMissingFiles", "true")
+        return reader.load(literal_path(self.path)).select("path", "_metadata.file_name")
+
+    def _released(self) -> DataFrame:
+        """The ``file_name`` of each file that all its consumers have taken."""
+        compacted, loaded = (self.taken_by(job).read(_TAKEN_FILES) for job in (COMPACT, LOAD))
+        not_awaited = loaded.union(compacted.where("sole_consumer"))
+        return compacted.select("file_name").intersect(not_awaited.select("file_name"))
+
     def _progress(self) -> list[int]:
         return [self.taken_by(job).notes.get("rows", 0) for job in (COMPACT, LOAD)]
 

@@ -59,7 +59,7 @@ class Output:
 
     def superseded_folders(self) -> list[str]:
         """The folders that later writes have made needless. Those under way are not among them."""
-        attached = [join(_ATTACHMENTS, name) for name in self._storage.subfolders(_ATTACHMENTS)]
+        attached = self._storage.matches(join(_ATTACHMENTS, "*"))
         current = [folder for folder in attached if folder in self.notes.values()]
         older = [folder for folder in attached if folder < max(current, default="")]
         return [join(self.path, folder) for folder in older if folder not in current]
@@ -100,15 +100,18 @@ class Increment:
 class RunFolder(Output):
     """A folder to which each run of a job adds one subfolder: ``run_no=1``, ``run_no=2``, ...
 
-    The oldest runs may be cleared out, but the latest must stay: it holds the notes.
+    The oldest runs may be cleared out, but the latest must stay: it holds the notes. A folder that
+    is ``thinned`` as a matter of course can be opened while that is under way, in whatever order.
     """
 
     _RUN = "run_no={}"
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", thinned: bool = False
+    ):
         super().__init__(spark, path)
         self.file_format = file_format
-        self.runs = self._storage.last_numbered(self._RUN)
+        self.runs = self._storage.last_numbered(self._RUN, with_gaps=thinned)
         self.notes = self.notes_of(self.runs)
 
     @property
@@ -150,18 +153,19 @@ class RunFolder(Output):
         """The rows of all runs that are not folded. ``schema`` may name their ``run_no``."""
         if not self.runs:
             return no_rows(self.spark, schema)
-        paths = self._paths(self.folded_runs, self.runs) if self.folded_runs else [self.path]
+        current = (self._RUN.format(run + 1) for run in range(self.folded_runs, self.runs))
+        paths = [join(self.path, name) for name in current] if self.folded_runs else [self.path]
         reader = self.spark.read.option("basePath", self.path)
         rows = reader.load(list(map(literal_path, paths)), self.file_format, schema)
         return rows.select(*StructType.fromDDL(schema).names)
 
     def superseded_folders(self) -> list[str]:
-        present = {join(self.path, name) for name in self._storage.matches(self._RUN.format("*"))}
-        folded = [path for path in self._paths(0, self.folded_runs) if path in present]
-        return folded + super().superseded_folders()
+        return self.first_runs(self.folded_runs) + super().superseded_folders()
 
-    def _paths(self, after: int, through: int) -> list[str]:
-        return [join(self.path, self._RUN.format(run + 1)) for run in range(after, through)]
+    def first_runs(self, count: int) -> list[str]:
+        """The folders of those of the first ``count`` runs that are still there."""
+        names = self._storage.matches(self._RUN.format("*"))
+        return [join(self.path, name) for name in names if int(name.partition("=")[2]) <= count]
 
 
 def write_notes(folder: Storage, notes: Notes) -> None:
@@ -186,7 +190,6 @@ def replacing(spark: SparkSession, path: str) -> Iterator[Storage]:
     parent, draft = Storage(spark, f"{parent_uri}/"), _draft_name()
     yield parent.folder(draft)
     if parent.exists(name):
-        parent.make_folder(join(_REPLACED, name))
         parent.rename(name, join(_REPLACED, name, _dated_name()))
     parent.rename(draft, name)
 

@@ -52,25 +52,18 @@ class Storage:
         prefix = join(self.uri, "")
         return [entry.getPath().toString().removeprefix(prefix) for entry in entries or []]
 
-    def subfolders(self, *names: str) -> list[str]:
-        """The names of the folders directly inside the named one, which may be absent."""
-        if not self.exists(*names):
-            return []
-        entries = self._fs.listStatus(self._path(*names))
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
-
     def size(self, *names: str) -> int:
         """The bytes stored in or below the named path."""
         return self._fs.getContentSummary(self._path(*names)).getLength()
 
-    def last_numbered(self, pattern: str) -> int:
+    def last_numbered(self, pattern: str, with_gaps: bool = False) -> int:
         """The last of the names ``pattern.format(1)``, ``pattern.format(2)``, ..., or 0.
 
-        Growing and shrinking strides find it in a few probes, where a listing would slow down with
-        every name that is added. The numbers have no gaps, but the oldest may be gone.
+        Unless there may be gaps, growing and shrinking strides find it in a few probes, where a
+        listing would slow down with every name that is added.
         """
-        if not self.exists(pattern.format(1)):
-            remaining = self.matches(re.sub(r"\{.*\}", "[0-9]*", pattern))
+        if with_gaps or not self.exists(pattern.format(1)):
+            remaining = self.matches(pattern.format("[0-9]*"))
             return max((int(re.findall(r"\d+", name)[-1]) for name in remaining), default=0)
         number, stride = 1, 1
         while stride:

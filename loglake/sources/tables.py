@@ -11,6 +11,7 @@ Readers do not need the receipts. They let a job resume after a stop.
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from contextlib import suppress
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -204,12 +205,12 @@ class ParquetTable(Table):
         storage, receipt = self._storage, join(RECEIPTS, self._receipts.latest_run)
         if storage.exists(receipt, "_done"):
             return
-        for name in self.notes["removes"]:
-            if not storage.exists(aside := join(receipt, "_replaced", name)):
-                storage.rename(name, aside)
-        for name in self.notes["adds"]:
-            if storage.exists(waiting := join(receipt, name)):
-                storage.rename(waiting, name)
+        moves = [(name, join(receipt, "_replaced", name)) for name in self.notes["removes"]]
+        moves += [(join(receipt, name), name) for name in self.notes["adds"]]
+        for source, target in moves:
+            # A target exists if an earlier attempt, or a reader lending a hand, has got this far.
+            with suppress(FileExistsError):
+                storage.rename(source, target)
         storage.make_folder(join(receipt, "_done"))
 
 

@@ -194,6 +194,13 @@ def test_jobs_go_on_after_retired_files_are_cleared_away(spark, topic, lake):
     run_cycle(spark, topic, lake)
     assert ips(open_lake_table(spark, lake.table).read()) == ["a", "b"]
     assert ips(read_merged(spark, lake.merged)) == ["a", "b"]
+    unused = Counter(kind for kind, _ in rows_of(unused_paths(spark, lake, topic.name)))
+    assert unused == {"retired file": 1, "superseded folder": 3}
+    for record in LandingZone(spark, lake.landing(topic.name).path).superseded_folders():
+        shutil.rmtree(record.removeprefix("file:"))
+    deliver(topic, [line("c")])
+    run_cycle(spark, topic, lake)
+    assert ips(open_lake_table(spark, lake.table).read()) == ["a", "b", "c"]
 
 
 def test_jobs_need_none_of_the_superseded_folders(spark, topic, lake):
