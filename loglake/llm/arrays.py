@@ -38,9 +38,9 @@ def bounded_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
-def byte_slices(values: pa.Array) -> Iterator[slice]:
-    """Runs of texts or byte strings that hold about ``SLICE_BYTES`` each."""
-    return bounded_slices(pc.binary_length(values).fill_null(0).to_numpy(), SLICE_BYTES)
+def byte_slices(values: pa.Array | pa.ChunkedArray, budget: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of texts or byte strings that hold about ``budget`` bytes each."""
+    return bounded_slices(pc.binary_length(values).fill_null(0).to_numpy(), budget)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

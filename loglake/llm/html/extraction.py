@@ -6,16 +6,15 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.llm.arrays import bounded_slices
+from loglake.llm.arrays import byte_slices
 from loglake.llm.boosting import BoostedTrees, fit_boosted_trees
 from loglake.llm.html.dom import Nodes, parse_pages
 from loglake.llm.html.features import Forest, node_features
 from loglake.llm.html.layouts import example_pages
-from loglake.llm.workers import ship_library
+from loglake.llm.workers import prepare_workers
 
 # The features of this much HTML fit into a processor's cache.
 _BYTES_PER_STEP = 1 << 19
@@ -33,11 +32,11 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     All rows and columns stay, but a column named ``text`` is replaced. Nothing is shuffled.
     """
     trees = model or default_extractor()
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def main_text(html: pa.Array) -> pa.Array:
-        steps = bounded_slices(pc.binary_length(html).fill_null(0).to_numpy(), _BYTES_PER_STEP)
+        steps = byte_slices(html, _BYTES_PER_STEP)
         texts = [text for part in steps for text in main_texts(html[part].to_pylist(), trees)]
         return pa.array(texts, pa.string())
 

@@ -23,8 +23,9 @@ from loglake.llm.arrays import binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# Chunks that each Python worker remembers, at about 150 bytes each.
-REMEMBERED_CHUNKS = 600_000
+# Chunks that each Python worker remembers, at about 40 bytes each.
+REMEMBERED_CHUNKS = 800_000
+_MAX_PARTS = 200
 
 # The alphabet of byte-level tokenizers: visible bytes stand for themselves, the rest follow U+00FF.
 _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
@@ -77,30 +78,33 @@ class ChunkedEncoder:
 
     def __init__(self, encode_chunk: Callable[[str], list[int]]):
         self._encode_chunk = encode_chunk
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as bytes. Null counts as empty."""
         data, text_offsets = flat_bytes(texts)
         cuts = _chunk_offsets(data, text_offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._look_up(distinct), pa.large_binary())
-        ids, chunk_offsets = flat_bytes(encoded.take(chunks.indices))
+        ids, chunk_offsets = flat_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return binary_array(ids, chunk_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > REMEMBERED_CHUNKS:
-            # Frequent chunks turn up early, so the older half is the one worth keeping.
-            for _ in range(len(known) - REMEMBERED_CHUNKS // 2):
-                known.popitem()
-        found = list(map(known.get, chunks))
-        for at, ids in enumerate(found):
-            if ids is None:
-                ids = self._encode_chunk(chunks[at].decode(errors="replace"))
-                found[at] = known[chunks[at]] = _as_bytes(ids)
-        return found
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if len(self._known) > REMEMBERED_CHUNKS:
+            # Frequent chunks turn up early, so the older ones are those worth keeping.
+            self._known = self._known.slice(0, REMEMBERED_CHUNKS * 3 // 4)
+        distinct = distinct.cast(pa.binary())
+        positions = pc.index_in(self._known["chunk"], distinct)
+        found = positions.drop_null().to_numpy()
+        found_ids = self._known["ids"].filter(positions.is_valid())
+        missing = np.delete(np.arange(len(distinct)), found)
+        new = distinct.take(missing)
+        texts = (chunk.decode(errors="replace") for chunk in new.to_numpy(zero_copy_only=False))
+        new_ids = pa.array(list(map(_as_bytes, map(self._encode_chunk, texts))), pa.binary())
+        self._known = pa.concat_tables([self._known, pa.table({"chunk": new, "ids": new_ids})])
+        if self._known["chunk"].num_chunks > _MAX_PARTS:
+            self._known = self._known.combine_chunks()
+        ids = pa.concat_arrays([*found_ids.chunks, new_ids]).cast(pa.large_binary())
+        return ids.take(np.argsort(np.concatenate([found, missing])))
 
 
 def encode_documents(tokenizer: str, texts: pa.Array, end_id: int) -> pa.Array:

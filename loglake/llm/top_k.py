@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from loglake.llm.arrays import padded_matrix, positions
 from loglake.llm.vectors import count_and_width, ids_and_vectors, is_usable
-from loglake.llm.workers import ship_library
+from loglake.llm.workers import prepare_workers
 
 METRICS = ("inner_product", "euclidean")
 
@@ -67,7 +67,7 @@ def top_k(
         query, row, score = _search(asking, offered, k, metric == "euclidean", exclude_own)
         return pa.table({"query_id": asking.ids[query], "vec_id": offered.ids[row], "score": score})
 
-    ship_library(corpus.sparkSession)
+    prepare_workers(corpus.sparkSession)
     matches = (
         tiles.repartition(across * down, "query_block", "corpus_block")
         .groupBy("query_block", "corpus_block")

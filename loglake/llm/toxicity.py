@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -12,7 +13,9 @@ from loglake.llm.arrays import byte_slices
 from loglake.llm.classifier_chain import ClassifierChain, fit_chain
 from loglake.llm.documents import ids_and_texts, whole_text
 from loglake.llm.word_bags import WordBags
-from loglake.llm.workers import ship_library
+from loglake.llm.workers import prepare_workers, release_memory
+
+_TRAINING_SLICE_BYTES = 1 << 20
 
 
 def fit_toxicity(
@@ -30,30 +33,9 @@ def fit_toxicity(
     Copies of a text share a fold. A null label is unknown, and of conflicting labels the positive
     one counts. Labels without a document are ignored. With no examples, every probability is 0.5.
     """
-    answers = [F.max(label.cast("boolean")).cast("double") for label in categories.values()]
-    draw = F.xxhash64("doc_id")
-    chosen = (
-        labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.array(*answers).alias("answers"))
-        .orderBy(draw)
-        .limit(max_examples)
-    )
-    order = [draw, F.xxhash64("text")]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    examples = (
-        ids_and_texts(docs)
-        .join(F.broadcast(chosen), "doc_id")
-        .orderBy(*order)
-        .limit(max_examples)
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes") <= max_example_bytes)
-        .select("text", "answers", F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"))
-        .toArrow()
-    )
-    texts, answers, fold = (column.combine_chunks() for column in examples.columns)
-    columns = answers.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories)).T
-    bags = [WordBags.of(texts[part]) for part in byte_slices(texts)] or [WordBags.of(texts)]
-    return fit_chain(bags, dict(zip(categories, columns)), fold.to_numpy())
+    chain = fit_chain(*_examples(docs, labels, categories, folds, max_examples, max_example_bytes))
+    release_memory()
+    return chain
 
 
 def split_by_language(
@@ -91,8 +73,44 @@ def drop_toxic(
     return docs.where(_probabilities(docs.sparkSession, chain)[category] <= threshold)
 
 
+def _examples(
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Mapping[str, Column],
+    folds: int,
+    max_examples: int,
+    max_example_bytes: int,
+) -> tuple[list[WordBags], dict[str, np.ndarray], np.ndarray]:
+    """The word bags, labels and folds of the sample. Its texts are let go before fitting starts."""
+    answers = [F.max(label.cast("boolean")).cast("double") for label in categories.values()]
+    draw = F.xxhash64("doc_id")
+    chosen = (
+        labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        .agg(F.array(*answers).alias("answers"))
+        .orderBy(draw)
+        .limit(max_examples)
+    )
+    order = [draw, F.xxhash64("text")]
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    examples = (
+        ids_and_texts(docs)
+        .join(F.broadcast(chosen), "doc_id")
+        .orderBy(*order)
+        .limit(max_examples)
+        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
+        .where(F.col("bytes") <= max_example_bytes)
+        .select("text", "answers", F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"))
+        .toArrow()
+    )
+    texts, fold = examples["text"], examples["fold"].to_numpy().copy()
+    columns = pc.list_flatten(examples["answers"]).to_numpy().reshape(-1, len(categories)).T.copy()
+    parts = list(byte_slices(texts, _TRAINING_SLICE_BYTES)) or [slice(0)]
+    bags = [WordBags.of(texts[part].combine_chunks()) for part in parts]
+    return bags, dict(zip(categories, columns)), fold
+
+
 def _probabilities(spark: SparkSession, chain: ClassifierChain) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in chain.links]))
     def toxicity(texts: pa.Array) -> pa.Array:

@@ -12,38 +12,57 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import loglake
+from loglake.llm.arrays import SLICE_BYTES
 from loglake.session import scratch_folder
 from loglake.sources.storage import Storage, join
 
 # Takes the record batches of one partition; yields lists of columns in the order of the schema.
 BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterable[list]]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once, so that they need not have it installed."""
-    package = Path(loglake.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Storage(spark, scratch_folder(spark, "code"))
-    folder.write_bytes("loglake-source.zip", content.getvalue())
-    spark.sparkContext.addPyFile(join(folder.uri, "loglake-source.zip"))
-    _supplied_contexts.add(spark.sparkContext)
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's code in tasks.
+
+    Unless the session has its own limit, Arrow batches are limited to a little under a slice.
+    Spark's default of 64 MB is buffered several times over on either side of every task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+    _ship_library(spark)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A process outlives its task and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
 
 
 def map_batches(rows: DataFrame, task: BatchTask, schema: str) -> DataFrame:
     """``mapInArrow`` for a task that yields plain columns, which are cast to ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, spark_schema)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Send the library's source to the executors, once, so that they need not have it installed."""
+    package = Path(loglake.__file__).parent
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = Storage(spark, scratch_folder(spark, "code"))
+    folder.write_bytes("loglake-source.zip", content.getvalue())
+    spark.sparkContext.addPyFile(join(folder.uri, "loglake-source.zip"))
+    _supplied_contexts.add(spark.sparkContext)
