@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that
 ``loglake.llm.corpus`` describes, and works on everything that the stage before it kept. All but the
-last return the columns that they were given, with ``n_chars`` recounted if they edit texts. Odd
-rows are treated as each operator's docstring says.
+last return the columns that they were given, extra ones of any name included, with ``n_chars``
+recounted if they edit texts. Texts of any length are read whole, nulls in other columns pass
+through, and an empty table gives an empty one.
 """
 
 import argparse
@@ -24,28 +25,46 @@ from loglake.session import materialize, open_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, fitted on the corpus's labels, rejects."""
+    """Drop the documents that a classifier chain, fitted on the corpus's labels, rejects.
+
+    Only the text decides, so repeated rows and rows without an id are judged like any other. Null
+    and empty texts count as having no telling word. A probability of exactly one half stays.
+    """
     return drop_toxic(docs, toxicity_chain(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line. Emptied documents go in the next stage."""
+    """Remove lines within one edit of an earlier line. Emptied documents go in the next stage.
+
+    Null text stays null. Rows without an id come last, a hash of the text breaks ties between equal
+    ids, and rows that repeat both id and text get the same result.
+    """
     removed = spare_name()
     return _recount(drop_repeated_lines(docs, max_edits=1, count_column=removed).drop(removed))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHashes of 4-word shingles differ by up to 4 bits."""
+    """Keep one document of each group whose SimHashes of 4-word shingles differ by up to 4 bits.
+
+    The smallest id stays, and only one of repeated rows. Null and empty texts form a group too. A
+    row without an id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags that name its kind."""
+    """Replace personal data by tags that name its kind.
+
+    Every row stays, repeated or not. Null text stays null, and overlapping spans become one tag.
+    """
     return _recount(redact_personal_data(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack their ids into sequences of 1,024."""
+    """Tokenise the documents and pack their ids into sequences of 1,024.
+
+    Every row is packed, repeated or not. A null or empty text is packed as the end id alone.
+    """
     return pack_documents(docs, read_tokenizer(BYTE_TOKENIZER), capacity=1024, end_id=0)
 
 
