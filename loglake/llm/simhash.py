@@ -68,12 +68,13 @@ def drop_near_duplicates(
     keepers = members.groupBy("group").agg(F.min(key).alias("keeper"))
     # Most rows are the only keeper of their group, and pass through untouched.
     judged = look_up(rows, keepers, "group").withColumn("stays", key == F.col("keeper"))
-    others, count = materialize_and_measure(
+    others, (count, repeated_count) = materialize_and_measure(
         judged.where(~F.col("stays") | (F.col("count") > 1)).select(*DOCUMENT_KEY, "stays"),
-        F.count("*"),
+        F.struct(F.count("*"), F.count_if("stays")),
     )
     single = join_by_key(docs, broadcast_if_few(others, count), "left_anti")
-    repeated = join_by_key(docs, broadcast_if_few(others.where("stays"), count), "left_semi")
+    repeated_keepers = broadcast_if_few(others.where("stays"), repeated_count)
+    repeated = join_by_key(docs, repeated_keepers, "left_semi")
     name = spare_name()
     once_each = repeated.withColumn(name, F.struct(*document_key())).dropDuplicates([name])
     return single.union(once_each.drop(name))

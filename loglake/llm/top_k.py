@@ -23,6 +23,8 @@ from loglake.llm.workers import prepare_workers
 
 METRICS = ("inner_product", "euclidean")
 
+# Beyond this many, a task takes several pairs of blocks, one after the other.
+_MAX_TASKS = 100_000
 _CANDIDATES_PER_STEP = 1024
 _COMPONENTS_PER_STEP = 1 << 17
 # Bounds are loosened by this share of the squared norms, far more than rounding can take away.
@@ -69,7 +71,7 @@ def top_k(
 
     prepare_workers(corpus.sparkSession)
     matches = (
-        tiles.repartition(across * down, "query_block", "corpus_block")
+        tiles.repartition(min(across * down, _MAX_TASKS), "query_block", "corpus_block")
         .groupBy("query_block", "corpus_block")
         .applyInArrow(search, f"query_id long, vec_id long, score {number}")
     )
