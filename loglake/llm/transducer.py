@@ -111,7 +111,8 @@ class BpeModel:
 class StreamingEncoder:
     """Turns pieces of a text into ids, however the text is cut and however long its words are.
 
-    Between calls it holds one window of text and fewer than ``2 * lookahead + 2`` symbols.
+    Between calls it holds one window of text and fewer than ``2 * lookahead + 2`` symbols. Only a
+    run of combining marks is held until it ends, as normalisation may reorder all of it.
     """
 
     def __init__(self, model: BpeModel):
