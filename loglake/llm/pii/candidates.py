@@ -84,6 +84,12 @@ GENERATORS = (
         rf"(?=[0-9(]){_STARTS}(?:(?:\([0-9]{{2,5}}\) ?|[0-9]{{1,5}}[ ./-])[0-9]{{2,8}}"
         rf"(?:[ .-][0-9]{{2,5}}){{0,4}}|[0-9]{{7,13}}){_ENDS}",
     ),
+    # Unlike the other two, this pattern ends with the number even if another one follows.
+    Generator(
+        "phone",
+        "digit",
+        rf"(?:\+[0-9]{{1,3}} ?)?\([0-9]{{3}}\) ?[0-9]{{3}}[ .-][0-9]{{4}}{_ENDS}",
+    ),
     Generator(
         "national_id", "digit", rf"(?=[0-9]){_STARTS}[0-9]{{3}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}{_ENDS}"
     ),

@@ -32,8 +32,15 @@ _TELLING_FORMS = {
         "2~~~:~~~:~~~~:~~~~:~:~~~~:~~~:~~~~",
         "fd~~::~",
     ],
-    "card": ["37## ###### ####<luhn>", "34############<luhn>", "4###.####.####.###<luhn>"],
+    "card": [
+        "37## ###### ####<luhn>",
+        "34############<luhn>",
+        "4##############<luhn>",
+        "5### #### #### ###<luhn>",
+        "4###.####.####.###<luhn>",
+    ],
     "phone": [
+        "+1 (###) N##-####",
         "(N##) N##-####",
         "(N##)N##-####",
         "N##-N##-####",
@@ -128,6 +135,10 @@ def _example(rng: random.Random) -> dict:
     before = f"{_fill('<Word> <word> <word>', rng)} {_one_of(cues, rng)}{linking}".rstrip() + " "
     value = _fill(form, rng)
     after = f" {unit}" if unit else rng.choice(["", "", ".", ","])
+    if is_personal and not cues:
+        # Personal data often comes in a row, where one number runs into the next.
+        before += _fill(rng.choice(["", "", "3##.N "]), rng)
+        after += _fill(rng.choice(["", "", " N#####"]), rng)
     span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
     return {"text": f"{before}{value}{after} {_fill('<word>', rng)}", "spans": [span] * is_personal}
 

@@ -42,6 +42,11 @@ def standard_spans(text: str) -> list[tuple]:
     return spans
 
 
+def listing(spans) -> str:
+    ordered = sorted(spans, key=lambda span: (list(STANDARD_FORMS).index(span[0]), span))
+    return ",".join("{}:{}:{}".format(*span) for span in ordered)
+
+
 def redacted(spark, texts: list[str]) -> list[str]:
     rows = redact_personal_data(documents(spark, enumerate(texts))).collect()
     return [row.text for row in sorted(rows)]
@@ -65,6 +70,8 @@ def test_format_and_context_decide_what_is_redacted(spark):
         "Pay with 4111 1111 1111 1111 or 3782 822463 10005.": "Pay with [CARD] or [CARD].",
         "Ask kim [at] example [dot] org or renée.k@example.org": "Ask [EMAIL] or [EMAIL]",
         "Try (202) 555-0100 first": "Try [PHONE] first",
+        "So +1 (202) 555-0100 4111111111111111 192.0.2.7 then": "So [PHONE] [CARD] [IP] then",
+        "So 192.0.2.77 4111111111111111 then": "So [IP] [CARD] then",
         "Her phone: 2025550100": "Her phone: [PHONE]",
         "SSN 219099999 and also 123-45-6789": "SSN [NATIONAL_ID] and also [NATIONAL_ID]",
         "Send it to DE89 3704 0044 0532 0130 00 today": "Send it to [IBAN] today",
@@ -135,8 +142,10 @@ def test_query_counts_and_digests(spark, data_root):
     for row in pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pylist():
         spans = standard_spans(row["text"])
         counts = (sum(span[0] == kind for span in spans) for kind in STANDARD_FORMS)
-        listing = ",".join("{}:{}:{}".format(*span) for span in spans)
-        digest = hashlib.sha256(listing.encode()).hexdigest()
-        expected.add((row["doc_id"], *counts, digest, listing))
+        digest = hashlib.sha256(listing(spans).encode()).hexdigest()
+        # All that the model should add are valid cards which run into another number.
+        numbers = re.finditer(r"\b[0-9]{16}\b", row["text"])
+        cards = {("card", *number.span()) for number in numbers if standard_spans(number[0])}
+        expected.add((row["doc_id"], *counts, digest, listing({*spans, *cards})))
     found = queries.personal_data(spark, str(data_root / "sf0.01")).collect()
     assert set(map(tuple, found)) == expected
