@@ -1,6 +1,7 @@
 """Folders and tables show a change completely or not at all, and never destroy anything."""
 
 import shutil
+import time
 from pathlib import Path
 from unittest.mock import Mock, call, patch
 
@@ -8,7 +9,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from loglake.schemas import LOG_SCHEMA, SchemaMismatchError, no_rows
-from loglake.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, staged
+from loglake.session import (
+    SHARED_FOLDER_SETTING,
+    freeing_shuffles,
+    materialize,
+    scratch_folder,
+    staged,
+)
 from loglake.sources.outputs import ConcurrentChangeError, Increment, RunFolder, replace_folder
 from loglake.sources.storage import Storage
 from loglake.sources.tables import DeltaTable, ParquetTable, open_table
@@ -205,6 +212,23 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     assert list(Path(tmp_path).rglob("*.parquet"))
 
 
+def test_shuffle_files_can_be_freed_as_soon_as_a_step_is_stored(spark):
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def files_left_by_a_step() -> set[Path]:
+        before = {file for disk in disks for file in Path(disk).rglob("shuffle_*.data")}
+        materialize(spark.range(1000).repartition(3))
+        return {file for disk in disks for file in Path(disk).rglob("shuffle_*.data")} - before
+
+    with freeing_shuffles(spark):
+        left = files_left_by_a_step()
+    deadline = time.monotonic() + 5
+    while any(map(Path.exists, left)) and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not any(map(Path.exists, left))
+    assert files_left_by_a_step()
+
+
 def test_a_cluster_without_shared_folder_is_an_error():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
