@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from loglake.sources.storage import Storage, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 JOB_SETTINGS = {
     # Results do not depend on the zone, but times are shown in it and parsed fastest in UTC.
@@ -71,22 +70,6 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, stored.agg(measure).first()[0]
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each step in the block as soon as the step has ended.
-
-    Otherwise they pile up until a garbage collection. A session's own setting is left as it is.
-    """
-    is_ours = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
-    if is_ours:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if is_ours:
-            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them, and free them afterwards."""
