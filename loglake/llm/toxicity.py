@@ -1,10 +1,10 @@
 """Scoring and filtering documents for toxicity with a classifier chain."""
 
-from collections.abc import Mapping
+import pickle
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -13,7 +13,7 @@ from loglake.llm.arrays import byte_slices
 from loglake.llm.classifier_chain import ClassifierChain, fit_chain
 from loglake.llm.documents import ids_and_texts, whole_text
 from loglake.llm.word_bags import WordBags
-from loglake.llm.workers import prepare_workers, release_memory
+from loglake.llm.workers import map_batches, prepare_workers
 
 _TRAINING_SLICE_BYTES = 1 << 20
 
@@ -33,9 +33,15 @@ def fit_toxicity(
     Copies of a text share a fold. A null label is unknown, and of conflicting labels the positive
     one counts. Labels without a document are ignored. With no examples, every probability is 0.5.
     """
-    chain = fit_chain(*_examples(docs, labels, categories, folds, max_examples, max_example_bytes))
-    release_memory()
-    return chain
+    names = list(categories)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        yield [pa.array([pickle.dumps(_fit_on(batches, names))])]
+
+    # The sample is bounded, so one task fits it, and only the small model comes back.
+    examples = _examples(docs, labels, categories, folds, max_examples, max_example_bytes)
+    fitted = map_batches(examples.coalesce(1), fit, "chain binary").collect()
+    return pickle.loads(fitted[0].chain) if fitted else _fit_on([], names)
 
 
 def split_by_language(
@@ -80,8 +86,8 @@ def _examples(
     folds: int,
     max_examples: int,
     max_example_bytes: int,
-) -> tuple[list[WordBags], dict[str, np.ndarray], np.ndarray]:
-    """The word bags, labels and folds of the sample. Its texts are let go before fitting starts."""
+) -> DataFrame:
+    """The ``text``, ``answers`` and ``fold`` of each sampled document."""
     answers = [F.max(label.cast("boolean")).cast("double") for label in categories.values()]
     draw = F.xxhash64("doc_id")
     chosen = (
@@ -92,7 +98,7 @@ def _examples(
     )
     order = [draw, F.xxhash64("text")]
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    examples = (
+    return (
         ids_and_texts(docs)
         .join(F.broadcast(chosen), "doc_id")
         .orderBy(*order)
@@ -100,13 +106,19 @@ def _examples(
         .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
         .where(F.col("bytes") <= max_example_bytes)
         .select("text", "answers", F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"))
-        .toArrow()
     )
-    texts, fold = examples["text"], examples["fold"].to_numpy().copy()
-    columns = pc.list_flatten(examples["answers"]).to_numpy().reshape(-1, len(categories)).T.copy()
-    parts = list(byte_slices(texts, _TRAINING_SLICE_BYTES)) or [slice(0)]
-    bags = [WordBags.of(texts[part].combine_chunks()) for part in parts]
-    return bags, dict(zip(categories, columns)), fold
+
+
+def _fit_on(examples: Iterable[pa.RecordBatch], categories: list[str]) -> ClassifierChain:
+    """Each batch of texts is reduced to its word bags as it arrives."""
+    bags, answers, folds = [WordBags.of(pa.array([], pa.string()))], [[]], [[]]
+    for batch in examples:
+        texts = batch["text"]
+        bags += [WordBags.of(texts[part]) for part in byte_slices(texts, _TRAINING_SLICE_BYTES)]
+        answers.append(batch["answers"].flatten().to_numpy(zero_copy_only=False, writable=True))
+        folds.append(batch["fold"].to_numpy().copy())
+    columns = np.concatenate(answers).reshape(-1, len(categories)).T
+    return fit_chain(bags, dict(zip(categories, columns)), np.concatenate(folds))
 
 
 def _probabilities(spark: SparkSession, chain: ClassifierChain) -> Column:

@@ -1,6 +1,8 @@
 """Running this package's numpy and Arrow code inside Spark tasks."""
 
+import ctypes
 import io
+import platform
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -35,8 +37,11 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def release_memory() -> None:
-    """Hand back what Arrow has freed. A process outlives its task and would otherwise keep it."""
+    """Hand back freed memory. A process outlives its task and would otherwise keep it."""
     pa.default_memory_pool().release_unused()
+    # numpy allocates from the C library, and only glibc can be asked to let go.
+    if platform.system() == "Linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_batches(rows: DataFrame, task: BatchTask, schema: str) -> DataFrame:
