@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.time import DAY, MICROS, MINUTE, WINDOW, slot_of, slot_start
+from loglake.operators.grouping import count_rows, spread, tasks_for
 from loglake.operators.joins import look_up, split_hot_keys
 from loglake.operators.ordering import with_trailing_sum
 from loglake.operators.records import sightings
@@ -166,10 +167,12 @@ def _gap_histogram(logs: DataFrame) -> DataFrame:
 
     The gaps inside a day add up to less than a day, so there are at most 417 different ones.
     """
-    seconds = sightings(logs).groupBy("ip", F.unix_seconds("event_time").alias("second")).count()
+    tasks = tasks_for(logs)
+    moments = sightings(logs).select("ip", F.unix_seconds("event_time").alias("second"))
+    seconds = count_rows(moments, tasks)
     in_day = Window.partitionBy("ip", "block").orderBy("second")
     per_day = (
-        with_trailing_sum(seconds, ["ip"], "second", "count", reach=MINUTE, block_size=DAY)
+        with_trailing_sum(seconds, ["ip"], "second", "count", MINUTE, block_size=DAY, tasks=tasks)
         .withColumn("gap", F.col("second") - F.lag("second").over(in_day))
         .groupBy("ip", "block", "gap")
         .agg(
@@ -188,7 +191,8 @@ def _gap_histogram(logs: DataFrame) -> DataFrame:
         F.struct(F.lit(0).cast("bigint").alias("gap"), F.col("same_second").alias("times")),
     )
     return (
-        per_day.withColumn("gap", gap)
+        spread(per_day, ["ip"], tasks)
+        .withColumn("gap", gap)
         .select("ip", "peak", F.inline(entries))
         .where(F.col("gap").isNotNull() & (F.col("times") > 0))
     )

@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglake.operators.grouping import spread
+
 
 def rows_after_gaps(
     spans: DataFrame, keys: Sequence[str], block: Column, first: str, last: str, wider_than: int
@@ -55,21 +57,29 @@ def with_max_before(
 
 
 def with_trailing_sum(
-    ticks: DataFrame, keys: Sequence[str], position: str, value: str, reach: int, block_size: int
+    ticks: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    reach: int,
+    block_size: int,
+    tasks: int = 1,
 ) -> DataFrame:
     """Add ``trailing_sum``: ``value`` summed over the ``reach`` positions that end at each row.
 
     ``ticks`` has one row per key and whole-numbered position. Rows near the end of a block are
     lent to the next block, so no frame is cut short. The result keeps its ``block`` column and is
-    partitioned by keys and block, which later windows can use without another shuffle.
+    partitioned by keys and block, which later windows can use without another shuffle. With
+    several ``tasks`` there are that many partitions; otherwise Spark chooses.
     """
     if reach > block_size:
         raise ValueError("a frame cannot be longer than a block")
     home = F.floor(F.col(position) / block_size)
     farthest = F.floor((F.col(position) + (reach - 1)) / block_size)
     frame = Window.partitionBy(*keys, "block").orderBy(position).rangeBetween(1 - reach, 0)
+    blocked = ticks.withColumn("block", F.explode(F.sequence(home, farthest)))
     return (
-        ticks.withColumn("block", F.explode(F.sequence(home, farthest)))
+        spread(blocked, [*keys, "block"], tasks)
         .withColumn("trailing_sum", F.sum(value).over(frame))
         .where(F.col("block") == home)
     )
