@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.time import utc_date
+from loglake.operators.grouping import count_rows, tasks_for
 from loglake.operators.records import with_event_time
 from loglake.schemas import LOG_FIELDS
 
@@ -37,5 +38,5 @@ def quality_by_day(logs: DataFrame) -> DataFrame:
 
 def repeated_rows(logs: DataFrame) -> DataFrame:
     """The rows that occur more than once, with their number of ``copies``. Null equals null."""
-    copies = logs.groupBy(*LOG_FIELDS).agg(F.count("*").alias("copies"))
-    return copies.where(F.col("copies") > 1)
+    counts = count_rows(logs.select(*LOG_FIELDS), tasks_for(logs))
+    return counts.where(F.col("count") > 1).withColumnRenamed("count", "copies")

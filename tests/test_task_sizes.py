@@ -1,10 +1,12 @@
 """Steps with nearly as many groups as rows get more tasks for more rows, with the same results."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 
+from loglake.analytics.quality import repeated_rows
 from loglake.analytics.sessions import rate_profile
 from loglake.operators import grouping
 from tests.builders import clock, logs_frame, odd_logs
@@ -68,3 +70,11 @@ def test_rate_profile_sizes_its_tasks_by_rows(spark, shrink_tasks, tasks):
     shrink_tasks()
     assert_rows(rate_profile(skewed), expected)
     assert_dealt_out_first(rate_profile(logs_frame(spark, distinct_logs(tasks * SHARE))), tasks)
+
+
+def test_repeated_rows_are_counted_in_tasks_sized_by_rows(spark, shrink_tasks, tasks):
+    shrink_tasks()
+    rows = skewed_logs()
+    expected = [(*row, copies) for row, copies in Counter(rows).items() if copies > 1]
+    assert_rows(repeated_rows(logs_frame(spark, rows)), expected)
+    assert_dealt_out_first(repeated_rows(logs_frame(spark, distinct_logs(tasks * SHARE))), tasks)
