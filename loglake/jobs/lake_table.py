@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.operators.cleaning import clean, drop_incomplete
+from loglake.operators.cleaning import clean, drop_incomplete, keep_one_copy
 from loglake.operators.membership import rows_not_in
 from loglake.operators.records import between_days, with_date, with_day
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA
@@ -64,7 +64,7 @@ def clean_and_append(table: Table, staged: str) -> None:
 def clean_in_place(table: Table) -> None:
     """Replace the table's content with one copy of each of its complete rows."""
     # Of rows that differ only in their further fields, any one stays, and keeps its own.
-    kept = drop_incomplete(table.read()).drop("event_time", "day").dropDuplicates(LOG_FIELDS)
+    kept = keep_one_copy(drop_incomplete(table.read()).drop("event_time", "day"))
     table.replace(_as_stored(table, kept))
 
 

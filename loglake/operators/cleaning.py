@@ -11,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglake.operators.grouping import reduce_by_key, tasks_for
 from loglake.schemas import LOG_FIELDS
 
 
@@ -21,7 +22,14 @@ def drop_incomplete(logs: DataFrame) -> DataFrame:
 
 def drop_repeats(logs: DataFrame) -> DataFrame:
     """One copy of each distinct log row. Texts compare exactly and null equals null."""
-    return logs.select(*LOG_FIELDS).distinct()
+    return keep_one_copy(logs.select(*LOG_FIELDS))
+
+
+def keep_one_copy(logs: DataFrame) -> DataFrame:
+    """Any one of the rows that agree in their log fields, with its other columns."""
+    return reduce_by_key(
+        logs, LOG_FIELDS, lambda part: part.dropDuplicates(LOG_FIELDS), tasks_for(logs)
+    )
 
 
 def clean(logs: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loglake.analytics.quality import repeated_rows
 from loglake.analytics.sessions import rate_profile
+from loglake.jobs.lake_table import clean_in_place, open_lake_table
 from loglake.operators import grouping
+from loglake.operators.cleaning import drop_repeats
 from tests.builders import clock, logs_frame, odd_logs
 from tests.comparison import assert_rows, rows_of
 from tests.test_execution_plans import executed_plan
@@ -78,3 +81,25 @@ def test_repeated_rows_are_counted_in_tasks_sized_by_rows(spark, shrink_tasks, t
     expected = [(*row, copies) for row, copies in Counter(rows).items() if copies > 1]
     assert_rows(repeated_rows(logs_frame(spark, rows)), expected)
     assert_dealt_out_first(repeated_rows(logs_frame(spark, distinct_logs(tasks * SHARE))), tasks)
+
+
+def test_repeats_are_dropped_in_tasks_sized_by_rows(spark, shrink_tasks, tasks):
+    shrink_tasks()
+    rows = skewed_logs()
+    assert_rows(drop_repeats(logs_frame(spark, rows)), list(set(rows)))
+    assert_dealt_out_first(drop_repeats(logs_frame(spark, distinct_logs(tasks * SHARE))), tasks)
+
+
+def test_a_table_is_cleaned_in_tasks_sized_by_rows(spark, lake, shrink_tasks, tasks):
+    shrink_tasks()
+    rows = skewed_logs() + distinct_logs(tasks * SHARE)
+    further = F.create_map(F.lit("via"), "ip")
+    logs_frame(spark, rows).withColumn("further", further).write.parquet(lake.table)
+    table = open_lake_table(spark, lake.table)
+    clean_in_place(table)
+    assert_rows(
+        table.read().withColumn("further", F.col("further.via")),
+        [(*row, row[1]) for row in set(rows) if None not in row],
+    )
+    per_file = table.read().groupBy(F.input_file_name()).count()
+    assert max(size for _, size in per_file.collect()) <= 2 * SHARE
