@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loglake.functions.time import DAY, HOUR, MINUTE, as_utc, slot_of
 from loglake.learning.features import in_fixed_order, is_night
+from loglake.operators.grouping import reduce_by_key, tasks_for
 from loglake.operators.records import with_event_time
 from loglake.session import cached, materialize_and_measure
 
@@ -71,14 +72,25 @@ def split_verdicts(labels: DataFrame, held_out_from: datetime) -> DataFrame:
 
 
 def address_features(logs: DataFrame) -> DataFrame:
-    """An array of ``measures`` for each non-null address, from one scan of the logs."""
+    """An array of ``measures`` for each non-null address."""
+    addressed = logs.where(F.col("ip").isNotNull())
+    return reduce_by_key(addressed, ["ip"], _measures, tasks_for(logs))
+
+
+def _measures(logs: DataFrame) -> DataFrame:
     lengths = {"minute": MINUTE, "hour": HOUR, "day_no": DAY}
     details = (*lengths, "agent")
+    # Unlike grouping sets, a generator lets rows that lie by address stay where they are.
+    one_detail_each = (
+        F.struct(*(F.when(F.lit(name == kept), F.col(name)).alias(name) for name in details))
+        for kept in details
+    )
     groups = (
-        with_event_time(logs.where(F.col("ip").isNotNull()))
+        with_event_time(logs)
         .withColumns({name: slot_of("event_time", length) for name, length in lengths.items()})
         .fillna({"agent": ""})
-        .groupingSets([["ip", name] for name in details], "ip", *details)
+        .select("ip", F.inline(F.array(*one_detail_each)))
+        .groupBy("ip", *details)
         .count()
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loglake.analytics.quality import repeated_rows
 from loglake.analytics.sessions import rate_profile
 from loglake.jobs.lake_table import clean_in_place, open_lake_table
+from loglake.learning.automation import address_features
 from loglake.operators import grouping
 from loglake.operators.cleaning import drop_repeats
 from tests.builders import clock, logs_frame, odd_logs
@@ -103,3 +104,14 @@ def test_a_table_is_cleaned_in_tasks_sized_by_rows(spark, lake, shrink_tasks, ta
     )
     per_file = table.read().groupBy(F.input_file_name()).count()
     assert max(size for _, size in per_file.collect()) <= 2 * SHARE
+
+
+def test_address_features_are_measured_in_tasks_sized_by_rows(spark, shrink_tasks, tasks):
+    skewed = logs_frame(spark, skewed_logs())
+    expected = sorted(address_features(skewed).collect())
+    # Connections, and the distinct minutes, hours, days and agents.
+    assert dict(expected)["host 0"][:5] == [4, 1, 1, 1, 4]
+    shrink_tasks()
+    found = sorted(address_features(skewed).collect())
+    assert found == [(ip, pytest.approx(measures)) for ip, measures in expected]
+    assert_dealt_out_first(address_features(logs_frame(spark, distinct_logs(tasks * SHARE))), tasks)
