ip_rate_profile: shuffle most addresses once, not three times

Symptom: The rate profile shuffled more than seven times the bytes of the table it read.
Evidence: Over 6.6 million rows, the shuffles by second, by day and by address wrote 96, 97 and 75 MB, because the rows of an ordinary address hardly combine.
Fix: An address with few rows is dealt out once, sorted once and finished with the built-in exact percentile; only busy addresses, found in the scan that counts the rows, are still reduced by second and by day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 734 -> 533 s, shuffle 2.93 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.83 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 194 -> 152 MB; at 6 GB of input CPU 4068 -> 1968 s, shuffle 17.50 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 4.97 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 604 -> 271 MB; with hot keys, at 1 GB of input CPU 785 -> 510 s, shuffle 2.64 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.80 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 194 -> 152 MB.

@@ -1,7 +1,7 @@
 """The timing of each address's connections: sessions, peak rates and regularity.
 
-None of these sorts an address's connections in one task. They are reduced to time slots first, so
-a gateway with a third of all rows brings no more slots than any address that is always on.
+None of these sorts a busy address's connections in one task. They are reduced to time slots first,
+so a gateway with a third of all rows brings no more slots than any address that is always on.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.time import DAY, MICROS, MINUTE, WINDOW, slot_of, slot_start
-from loglake.operators.grouping import count_rows, spread, tasks_for
+from loglake.operators.grouping import count_rows, spread, tasks_and_hot_keys
 from loglake.operators.joins import look_up, split_hot_keys
 from loglake.operators.ordering import with_trailing_sum
 from loglake.operators.records import sightings
@@ -22,6 +22,9 @@ SESSION_GAP = 30 * MINUTE
 # The most pieces of one address that are sorted together.
 MAX_PIECES = 100_000
 
+# An address is busy beyond this share of a task's rows, so that whole addresses fill tasks evenly.
+BUSY_SHARE = 0.05
+
 # A gap counts as regular if it is within this many seconds of the address's median gap.
 REGULAR_WITHIN = 2
 
@@ -106,21 +109,20 @@ def rate_profile(logs: DataFrame) -> DataFrame:
 
     ``peak_per_minute`` is the most connections in any 60 consecutive seconds, ``median_gap`` the
     exact median time between connections, and ``regular_share`` the share of gaps close to it.
-    """
-    by_ip = Window.partitionBy("ip")
-    total = F.col("total")
 
-    def gap_at(position: Column) -> Column:
-        return F.min(F.when(F.col("reached") >= position, F.col("gap"))).over(by_ip)
-
-    middle_two = gap_at(F.floor((total + 1) / 2)) + gap_at(F.floor(total / 2) + 1)
+    Most addresses have few connections, and one shuffle finishes them. Only the busy ones are
+    reduced to seconds and then to days before they are gathered.
+    """
+    moments = sightings(logs).select("ip", F.unix_seconds("event_time").alias("second"))
+    tasks, (is_busy, is_burst) = tasks_and_hot_keys(
+        moments, ["ip"], ["ip", "second"], share=BUSY_SHARE
+    )
+    of_usual = _with_median_gap(_single_gaps(moments.where(~is_busy), tasks))
+    of_busy = _with_median_gap(_gap_histogram(moments.where(is_busy), tasks, is_burst))
     is_regular = F.abs(F.col("gap") - F.col("median_gap")) <= REGULAR_WITHIN
     regular_gaps = F.sum(F.col("times") * is_regular.cast("int"))
     return (
-        _gap_histogram(logs)
-        .withColumn("total", F.sum("times").over(by_ip))
-        .withColumn("reached", F.sum("times").over(by_ip.orderBy("gap")))
-        .withColumn("median_gap", middle_two / 2)
+        of_usual.unionByName(of_busy)
         .groupBy("ip")
         .agg(
             (F.sum("times") + 1).alias("connections"),
@@ -162,14 +164,32 @@ def _session_totals(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _gap_histogram(logs: DataFrame) -> DataFrame:
+def _with_median_gap(gaps: DataFrame) -> DataFrame:
+    """This holds a counter per distinct gap of one address: under 8,000 for a year of logs."""
+    median = F.percentile("gap", 0.5, F.col("times"))
+    return gaps.withColumn("median_gap", median.over(Window.partitionBy("ip")))
+
+
+def _single_gaps(moments: DataFrame, tasks: int) -> DataFrame:
+    """Like ``_gap_histogram``, but with a row for every gap, from one shuffle and one sort."""
+    ticks = spread(moments, ["ip"], tasks).withColumn("times", F.lit(1).cast("bigint"))
+    # Naming the block keeps the order that the trailing sum has left.
+    in_order = Window.partitionBy("ip").orderBy("block", "second")
+    return (
+        with_trailing_sum(ticks, ["ip"], "second", "times", MINUTE, block_size=DAY)
+        .withColumn("gap", F.col("second") - F.lag("second").over(in_order))
+        .where(F.col("gap").isNotNull())
+        .select("ip", F.col("trailing_sum").alias("peak"), "gap", "times")
+    )
+
+
+def _gap_histogram(moments: DataFrame, tasks: int, is_burst: Column) -> DataFrame:
     """Per address and day, how many ``times`` each ``gap`` occurs, and the ``peak`` rate at them.
 
     The gaps inside a day add up to less than a day, so there are at most 417 different ones.
+    ``is_burst`` tells the seconds in which an address has too many rows to send them to one task.
     """
-    tasks = tasks_for(logs)
-    moments = sightings(logs).select("ip", F.unix_seconds("event_time").alias("second"))
-    seconds = count_rows(moments, tasks)
+    seconds = count_rows(moments, tasks, is_burst)
     in_day = Window.partitionBy("ip", "block").orderBy("second")
     per_day = (
         with_trailing_sum(seconds, ["ip"], "second", "count", MINUTE, block_size=DAY, tasks=tasks)
@@ -190,9 +210,9 @@ def _gap_histogram(logs: DataFrame) -> DataFrame:
         F.struct("gap", "times"),
         F.struct(F.lit(0).cast("bigint").alias("gap"), F.col("same_second").alias("times")),
     )
+    gaps = per_day.select("ip", "block", "latest", "peak", F.inline(entries))
     return (
-        spread(per_day, ["ip"], tasks)
-        .withColumn("gap", gap)
-        .select("ip", "peak", F.inline(entries))
-        .where(F.col("gap").isNotNull() & (F.col("times") > 0))
+        spread(gaps.where(F.col("times") > 0), ["ip"], tasks)
+        .select("ip", "peak", gap.alias("gap"), "times")
+        .where(F.col("gap").isNotNull())
     )

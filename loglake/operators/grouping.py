@@ -8,7 +8,7 @@ split needs gigabytes. These operators count the rows and deal them out before t
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
@@ -21,10 +21,20 @@ _STREAMED_PARTITIONS = 200
 # How often a key with a task's share of rows is expected in the sample that finds hot keys.
 _HOT_HITS = 100
 
+# However small the tasks are, this few hits in the sample do not make a key hot.
+_CHANCE_HITS = 10
 
-def tasks_for(rows: DataFrame) -> int:
-    """How many tasks should share ``rows``. Few rows give 1, as does a stream with no count."""
-    count = 0 if rows.isStreaming else rows.count()
+# The driver fetches no more keys than this. Any other has under a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
+
+
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
+    """How many tasks should share ``rows``. Few rows give 1, as does a stream with no count.
+
+    Giving their ``count`` spares a scan.
+    """
+    if count is None:
+        count = 0 if rows.isStreaming else rows.count()
     if count <= ROWS_PER_TASK:
         return 1
     return max(
@@ -34,30 +44,66 @@ def tasks_for(rows: DataFrame) -> int:
     )
 
 
+def tasks_and_hot_keys(
+    rows: DataFrame, *groupings: Sequence[str], share: float = 1.0
+) -> tuple[int, list[Column]]:
+    """From one scan, the tasks for ``rows``, and per grouping the condition that a key is hot.
+
+    A key is hot if it has more than ``share`` of a task's rows. A sample finds those keys, so a
+    condition may choose a row's route, but never a result. Nothing is hot in what fits one task.
+    """
+    keys = {number: F.xxhash64(*columns) for number, columns in enumerate(groupings, 1)}
+    rate = min(_HOT_HITS / (share * ROWS_PER_TASK), 1.0)
+    # Grouping 0 has a single key, which counts all rows. Only the sample counts in the others.
+    unsampled, sampled = F.array(F.lit(0)), F.array(F.lit(0), *keys.values())
+    counted_under = F.when(F.rand(seed=0) < rate, sampled).otherwise(unsampled)
+    frequent = (
+        rows.select(F.posexplode(counted_under).alias("grouping", "key"))
+        .groupBy("grouping", "key")
+        .agg(F.count("*").alias("hits"))
+        .where(F.col("hits") > _CHANCE_HITS)
+        .orderBy(F.desc("hits"))
+        .take(_MAX_HOT_KEYS)
+    )
+    count = frequent[0].hits if frequent else 0
+    tasks = tasks_for(rows, count)
+    hot = [found for found in frequent if tasks > 1 and found.hits / rate > share * count / tasks]
+    return tasks, [
+        key.isin([found.key for found in hot if found.grouping == number])
+        for number, key in keys.items()
+    ]
+
+
 def spread(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """Deal ``rows`` out to ``tasks`` by their keys. What fits one task is left to Spark."""
     return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
 def reduce_by_key(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], tasks: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    tasks: int,
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """``reduce(rows)``, for a reduction that treats each key on its own. Keys may be null.
 
     A key with more rows than a task's share is combined where it is read, so its rows never meet
     in one task. A sample finds those keys. It chooses a row's route, and never changes the result.
+    Giving ``is_hot``, from ``tasks_and_hot_keys``, spares the scan for that sample.
     """
     if tasks == 1:
         return reduce(rows)
-    key = F.xxhash64(*keys)
-    hits = rows.sample(min(_HOT_HITS / ROWS_PER_TASK, 1.0), seed=0).groupBy(key).count()
-    hot = [value for value, _ in hits.where(F.col("count") > _HOT_HITS).collect()]
-    if not hot:
-        return reduce(spread(rows, keys, tasks))
-    is_hot = key.isin(hot)
+    if is_hot is None:
+        key = F.xxhash64(*keys)
+        hits = rows.sample(min(_HOT_HITS / ROWS_PER_TASK, 1.0), seed=0).groupBy(key).count()
+        hot = [value for value, _ in hits.where(F.col("count") > _HOT_HITS).collect()]
+        is_hot = key.isin(hot)
+    # Without hot keys, the planner drops the second part and its scan.
     return reduce(spread(rows.where(~is_hot), keys, tasks)).unionByName(reduce(rows.where(is_hot)))
 
 
-def count_rows(rows: DataFrame, tasks: int) -> DataFrame:
+def count_rows(rows: DataFrame, tasks: int, is_hot: Column | None = None) -> DataFrame:
     """Each distinct row with its ``count``. Null equals null."""
-    return reduce_by_key(rows, rows.columns, lambda part: part.groupBy(part.columns).count(), tasks)
+    keys = rows.columns
+    return reduce_by_key(rows, keys, lambda part: part.groupBy(keys).count(), tasks, is_hot)

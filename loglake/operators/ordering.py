@@ -67,7 +67,7 @@ def with_trailing_sum(
 ) -> DataFrame:
     """Add ``trailing_sum``: ``value`` summed over the ``reach`` positions that end at each row.
 
-    ``ticks`` has one row per key and whole-numbered position. Rows near the end of a block are
+    Positions are whole numbers, and rows of a key may share one. Rows near the end of a block are
     lent to the next block, so no frame is cut short. The result keeps its ``block`` column and is
     partitioned by keys and block, which later windows can use without another shuffle. With
     several ``tasks`` there are that many partitions; otherwise Spark chooses.

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.analytics.quality import repeated_rows
-from loglake.analytics.sessions import rate_profile
+from loglake.analytics.sessions import BUSY_SHARE, rate_profile
 from loglake.jobs.lake_table import clean_in_place, open_lake_table
 from loglake.learning.automation import address_features
 from loglake.operators import grouping
 from loglake.operators.cleaning import drop_repeats
-from tests.builders import clock, logs_frame, odd_logs
-from tests.comparison import assert_rows, rows_of
+from loglake.plans.catalog import expected_sql
+from loglake.plans.reports import ip_rate_profile
+from tests.builders import clock, logs_frame, odd_logs, write_capture
+from tests.comparison import assert_rows, assert_same_table, rows_of, run_sql
 from tests.test_execution_plans import executed_plan
 
 SHARE = 200
@@ -76,6 +78,45 @@ def test_rate_profile_sizes_its_tasks_by_rows(spark, shrink_tasks, tasks):
     assert_dealt_out_first(rate_profile(logs_frame(spark, distinct_logs(tasks * SHARE))), tasks)
 
 
+def test_usual_addresses_are_profiled_with_one_shuffle_and_one_sort(spark, shrink_tasks, tasks):
+    shrink_tasks()
+    plan = executed_plan(rate_profile(logs_frame(spark, distinct_logs(tasks * SHARE))))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_hot_keys_are_found_for_each_grouping(spark, shrink_tasks):
+    shrink_tasks()
+    logs = logs_frame(spark, skewed_logs())
+    tasks, (by_ip, by_row) = grouping.tasks_and_hot_keys(logs, ["ip"], logs.columns)
+    assert tasks == grouping.tasks_for(logs)
+    assert_rows(logs.where(by_ip).select("ip").distinct(), [("gateway",), (None,)])
+    assert_rows(logs.where(by_row).distinct(), [STUCK, (None, None, None)])
+
+
+def test_hot_keys_that_are_not_fetched_only_take_another_route(spark, monkeypatch, shrink_tasks):
+    skewed = logs_frame(spark, skewed_logs())
+    expected = rows_of(rate_profile(skewed))
+    shrink_tasks()
+    monkeypatch.setattr(grouping, "_MAX_HOT_KEYS", 2)
+    assert_rows(rate_profile(skewed), expected)
+
+
+@pytest.mark.parametrize("busy_share", [BUSY_SHARE, 1000], ids=["some busy", "none busy"])
+def test_rate_profile_is_exact_by_either_route(
+    spark, tmp_path, monkeypatch, shrink_tasks, busy_share
+):
+    shrink_tasks()
+    monkeypatch.setattr("loglake.analytics.sessions.BUSY_SHARE", busy_share)
+    # Made-up connections: ties, bursts across midnight, times around 1970 and a lone visit.
+    bursts = [(clock(86_370 + n * n % 70), ip, None) for ip in ("gateway", "") for n in range(40)]
+    early = [(time, "old", "A/1") for time in ("1969-12-31 23:59:59.5", "1970-01-01", "1969-01-01")]
+    few = [(clock(5), ip, "A/1") for ip in ("twice", "twice", "once", None, None)]
+    capture = write_capture(tmp_path, lake_logs=skewed_logs() + bursts + early + few)
+    expected = run_sql(capture, expected_sql("ip_rate_profile"))
+    assert_same_table(ip_rate_profile(spark, capture).toArrow(), expected)
+    assert_rows(rate_profile(logs_frame(spark, [])), [])
+
+
 def test_repeated_rows_are_counted_in_tasks_sized_by_rows(spark, shrink_tasks, tasks):
     shrink_tasks()
     rows = skewed_logs()
