@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglake.operators.grouping import reduce_by_key, tasks_for
+from loglake.operators.grouping import reduce_by_key, tasks_and_hot_keys
 from loglake.schemas import LOG_FIELDS
 
 
@@ -27,8 +27,9 @@ def drop_repeats(logs: DataFrame) -> DataFrame:
 
 def keep_one_copy(logs: DataFrame) -> DataFrame:
     """Any one of the rows that agree in their log fields, with its other columns."""
+    tasks, (is_hot,) = tasks_and_hot_keys(logs, LOG_FIELDS)
     return reduce_by_key(
-        logs, LOG_FIELDS, lambda part: part.dropDuplicates(LOG_FIELDS), tasks_for(logs)
+        logs, LOG_FIELDS, lambda part: part.dropDuplicates(LOG_FIELDS), tasks, is_hot
     )
 
 

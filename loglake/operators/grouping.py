@@ -52,6 +52,8 @@ def tasks_and_hot_keys(
     A key is hot if it has more than ``share`` of a task's rows. A sample finds those keys, so a
     condition may choose a row's route, but never a result. Nothing is hot in what fits one task.
     """
+    if rows.isStreaming:
+        return tasks_for(rows), [F.lit(False)] * len(groupings)
     keys = {number: F.xxhash64(*columns) for number, columns in enumerate(groupings, 1)}
     rate = min(_HOT_HITS / (share * ROWS_PER_TASK), 1.0)
     # Grouping 0 has a single key, which counts all rows. Only the sample counts in the others.

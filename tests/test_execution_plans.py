@@ -1,10 +1,11 @@
 """What decides the cost on a large table: scans, shuffles, pruning, and the fate of a hot key."""
 
 import re
+from collections.abc import Callable
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.analytics import addresses, agents, delivery, networks, quality, sessions, traffic
@@ -51,6 +52,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all scans of ``job`` read together, by Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest = context.statusStore().stageList([], False, False, no_quantiles, []).take(200)
+        stages = map(newest.apply, range(newest.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+    latest = max(by_stage(), default=-1)
+    job()
+    return sum(rows for stage, rows in by_stage().items() if stage > latest)
+
+
 @pytest.mark.parametrize("key, column", [("ip", "ip"), ("agent", "agent"), ("day", "timestamp")])
 def test_a_count_reads_one_column_and_combines_before_its_one_shuffle(logs, key, column):
     plan = executed_plan(count_by(logs, key))

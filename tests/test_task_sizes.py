@@ -15,9 +15,10 @@ from loglake.operators import grouping
 from loglake.operators.cleaning import drop_repeats
 from loglake.plans.catalog import expected_sql
 from loglake.plans.reports import ip_rate_profile
+from loglake.schemas import LOG_SCHEMA
 from tests.builders import clock, logs_frame, odd_logs, write_capture
 from tests.comparison import assert_rows, assert_same_table, rows_of, run_sql
-from tests.test_execution_plans import executed_plan
+from tests.test_execution_plans import executed_plan, rows_read
 
 SHARE = 200
 STUCK = (clock(0), "gateway", "A/1")
@@ -147,6 +148,29 @@ def test_a_table_is_cleaned_in_tasks_sized_by_rows(spark, lake, shrink_tasks, ta
     assert max(size for _, size in per_file.collect()) <= 2 * SHARE
 
 
+@pytest.mark.parametrize("copies, scans", [(2, 2), (1000, 3)], ids=["even", "with a hot row"])
+def test_cleaning_a_table_counts_and_samples_in_one_scan(spark, lake, shrink_tasks, copies, scans):
+    shrink_tasks()
+    rows = [*odd_logs(), *distinct_logs(2000), *[STUCK, (None, None, None)] * copies]
+    logs_frame(spark, rows).coalesce(1).write.parquet(lake.table)
+    table = open_lake_table(spark, lake.table)
+    assert rows_read(spark, lambda: clean_in_place(table)) == scans * len(rows)
+    assert_rows(table.read(), [row for row in set(rows) if None not in row])
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "gateway", None)] * 1000], ids=["none", "incomplete"])
+def test_a_table_without_complete_rows_ends_up_empty(spark, lake, shrink_tasks, rows):
+    shrink_tasks()
+    logs_frame(spark, rows).write.parquet(lake.table)
+    table = open_lake_table(spark, lake.table)
+    clean_in_place(table)
+    assert_rows(table.read(), [])
+
+
+def test_a_stream_is_not_sampled_to_drop_its_repeats(spark, tmp_path):
+    assert drop_repeats(spark.readStream.schema(LOG_SCHEMA).parquet(str(tmp_path))).isStreaming
+
+
 def test_address_features_are_measured_in_tasks_sized_by_rows(spark, shrink_tasks, tasks):
     skewed = logs_frame(spark, skewed_logs())
     expected = sorted(address_features(skewed).collect())
