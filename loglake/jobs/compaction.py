topic_to_lake_end_to_end: count landing rows while writing them

Symptom: Load and compaction each read every new landing file twice.
Evidence: For 1.6 million records the query read 14.5 million rows in 43 stages; four scans of landing files served only to find their names, sizes and line counts.
Fix: Names and sizes come from the file listing, and rows are counted in the last stage of the write, where a retried task counts once; a Delta table keeps a counting scan, and a file with bytes but no line is now retired too.
Effect: at 1 GB of input CPU 791 -> 638 s, shuffle 0.66 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 5.41 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 3288 -> 2489 s, shuffle 3.94 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 50.72 -> 32.49 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 814 -> 639 s, shuffle 0.66 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 5.41 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -31,13 +31,15 @@ def compact_landing(
 
     def write(files: LandedFiles) -> None:
         line, draft = F.col("json_line"), folder.new_draft()
+        malformed = files.tally.flag
         # A carriage return can only stand between tokens, but many readers end a line there.
-        copied = F.when(is_object(line), F.replace(line, F.lit("\r"))).otherwise("{}")
+        copied = F.when(F.col(malformed), "{}").otherwise(F.replace(line, F.lit("\r")))
+        lines = files.lines.withColumn(malformed, ~is_object(line)).select(malformed, copied)
         file_count = math.ceil(files.size_bytes / target_bytes) or 1
-        files.lines.select(copied).coalesce(file_count).write.text(draft.uri)
+        files.tally.counting(lines.coalesce(file_count)).write.text(draft.uri)
         for name in draft.matches("part-*.txt"):
             draft.rename(name, f"{name.removesuffix('.txt')}.json")
-        folder.publish(draft, files.notes)
+        folder.publish(draft, files.tally.added_to(files.notes))
 
     LandingZone(spark, landing).take_new_files(COMPACT, folder, write, without_table, missing_rows)
 

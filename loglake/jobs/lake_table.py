@@ -51,7 +51,9 @@ def load_landing(
 
     def write(files: LandedFiles) -> None:
         parsed = parse_json_lines(files.lines, keep_further=keep_further or _keeps_further(table))
-        table.append(_as_stored(table, parsed.drop(CORRUPT_LINE)), files.notes, files.delivery)
+        is_malformed = F.col(CORRUPT_LINE).isNotNull().alias(files.tally.flag)
+        logs = parsed.select(is_malformed, "*").drop(CORRUPT_LINE)
+        table.append(_as_stored(table, logs), files.notes, files.delivery, files.tally)
 
     LandingZone(table.spark, landing).take_new_files(LOAD, table, write, missing_rows=missing_rows)
 

@@ -15,19 +15,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.functions.json_lines import is_blank, is_object
+from loglake.functions.json_lines import is_blank
 from loglake.schemas import LOG_FIELDS, LOG_SCHEMA, no_rows
 from loglake.session import cached
 from loglake.sources.folders import parse_json_lines, read_lines
-from loglake.sources.outputs import Increment, Notes, Output, RunFolder
+from loglake.sources.outputs import Increment, Notes, Output, RunFolder, Tally
 from loglake.sources.storage import Storage, join, literal_path
 from loglake.streaming.runner import drain
 
 COMPACT, LOAD = "compact", "load"
 
 _TAKEN_FILES = "file_name string, sole_consumer boolean"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SOURCE_OPTIONS = {
-    "lineSep": "\n",
     # Files are known by their names, so a lake that has moved does not take them again.
     "fileNameOnly": "true",
     # This switches off the search for partitions, which fails on files of an earlier location.
@@ -39,12 +40,16 @@ _SOURCE_OPTIONS = {
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """The non-blank ``lines`` of some landing files. A job writes ``notes`` together with them."""
+    """The non-blank ``lines`` of some landing files. A job writes ``notes`` together with them.
+
+    The job also flags the malformed lines for the ``tally``, and adds its totals to the notes.
+    """
 
     lines: DataFrame
     size_bytes: int
     delivery: Increment
     notes: Notes
+    tally: Tally
 
 
 class LandingZone:
@@ -85,27 +90,21 @@ class LandingZone:
             return
         location, arrived = self._checked_location(store), max(self._progress())
 
-        def handle(lines: DataFrame, delivery: Increment) -> None:
+        def handle(listing: DataFrame, delivery: Increment) -> None:
             record = self.taken_by(job)
-            with cached(_file_facts(lines)) as files:
-                sums = (F.zeroifnull(F.sum(name)) for name in ("file_size", "rows", "malformed"))
-                size, rows, malformed = files.agg(*sums).first()
+            with cached(listing) as files:
                 if not delivery.is_in(store):
-                    before = self.rows_taken(store)
-                    totals = {self._totals_note: [before[0] + rows, before[1] + malformed]}
-                    notes = {**delivery.note, **location, **totals}
-                    filled = lines.where(~is_blank(lines.json_line))
-                    write(LandedFiles(filled, size, delivery, notes))
+                    filled, size = _lines_and_size(files)
+                    tally = Tally(self._totals_note, "_malformed", self.rows_taken(store))
+                    write(LandedFiles(filled, size, delivery, {**delivery.note, **location}, tally))
                 # After a stop this may note the same files again, which does no harm.
                 names = files.select("file_name", F.lit(sole_consumer).alias("sole_consumer"))
                 reached = max(self.rows_taken(store)[0] + missing_rows, record.notes.get("rows", 0))
-                record.append(names.hint("rebalance"), {"rows": reached})
+                record.append(names.coalesce(1), {"rows": reached})
 
         reader = self._spark.readStream.options(**_SOURCE_OPTIONS)
-        lines = reader.text(literal_path(self.path)).select(
-            "_metadata.file_name", "_metadata.file_size", F.col("value").alias("json_line")
-        )
-        drain(lines, join(store.path, "_checkpoints", self._name), handle, f"landing {self._name}")
+        facts = _file_facts(reader.load(literal_path(self.path), "binaryFile", _BINARY_FILES))
+        drain(facts, join(store.path, "_checkpoints", self._name), handle, f"landing {self._name}")
         if (missing := arrived - self.rows_taken(store)[0]) > missing_rows:
             raise FileNotFoundError(
                 f"{store.path} lacks {missing} rows whose landing files were cleared away;"
@@ -172,9 +171,17 @@ class LandingZone:
         return {subject: here}
 
 
-def _file_facts(lines: DataFrame) -> DataFrame:
-    is_row = ~is_blank(lines.json_line)
-    return lines.groupBy("file_name", "file_size").agg(
-        F.count_if(is_row).alias("rows"),
-        F.count_if(is_row & ~is_object(lines.json_line)).alias("malformed"),
-    )
+def _file_facts(files: DataFrame) -> DataFrame:
+    """The content is left out, so no file is opened."""
+    return files.select("path", "_metadata.file_name", "_metadata.file_size")
+
+
+def _lines_and_size(files: DataFrame) -> tuple[DataFrame, int]:
+    """The non-blank lines of the files that a stream has delivered, and their size in bytes."""
+    # A row per file is collected, no more than the stream holds to keep track of them.
+    spark, listed = files.sparkSession, files.toArrow().to_pydict()
+    # Spark would start a task per path just to look it up. The session is the stream's own copy.
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    paths = listed["path"]
+    lines = read_lines(spark, *paths) if paths else no_rows(spark, "json_line string")
+    return lines.where(~is_blank(lines.json_line)), sum(listed["file_size"])

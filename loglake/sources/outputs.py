@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglake.schemas import no_rows
@@ -97,6 +98,30 @@ class Increment:
         return f"applied {self.source}"
 
 
+class Tally:
+    """Counts the rows of one write as they pass, and those among them that have a ``flag``.
+
+    The flag is a boolean column, which is not stored. The counts go on from the totals ``before``.
+    """
+
+    def __init__(self, subject: str, flag: str, before: list[int]):
+        self.flag = flag
+        self._subject, self._before, self._counts = subject, before, Observation()
+
+    def counting(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without the flag, to be written with no further shuffle.
+
+        Only in a job's last stage does Spark count a task once, however often it had to run.
+        """
+        counts = F.count("*").alias("rows"), F.count_if(self.flag).alias("flagged")
+        return rows.observe(self._counts, *counts).drop(self.flag)
+
+    def added_to(self, notes: Notes | None) -> Notes:
+        """``notes`` and the two new totals. This waits until the counted rows are written."""
+        (rows, flagged), new = self._before, self._counts.get
+        return {**(notes or {}), self._subject: [rows + new["rows"], flagged + new["flagged"]]}
+
+
 class RunFolder(Output):
     """A folder to which each run of a job adds one subfolder: ``run_no=1``, ``run_no=2``, ...
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglake.schemas import no_rows, require_same_columns
-from loglake.sources.outputs import Increment, Notes, Output, RunFolder
+from loglake.sources.outputs import Increment, Notes, Output, RunFolder, Tally
 from loglake.sources.storage import Storage, join, literal_path
 
 TABLE_FORMATS = ("parquet", "delta")
@@ -70,9 +70,16 @@ class Table(Output, ABC):
 
     @abstractmethod
     def append(
-        self, rows: DataFrame, notes: Notes | None = None, delivery: Increment | None = None
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        delivery: Increment | None = None,
+        tally: Tally | None = None,
     ) -> None:
-        """Add rows, perhaps those of a stream's ``delivery``. An absent table is created."""
+        """Add rows, perhaps those of a stream's ``delivery``. An absent table is created.
+
+        With a ``tally``, the rows bring its flag along, and its totals are added to the notes.
+        """
 
     @abstractmethod
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -92,14 +99,16 @@ class Table(Output, ABC):
     def _read(self) -> DataFrame:
         """The rows of a table that exists."""
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, tally: Tally | None = None) -> DataFrameWriter:
         if self.exists:
-            require_same_columns(rows.schema, self.schema, self.path)
-            rows = rows.select(*self.schema.names)
-        if self.partition_by is None:
-            return rows.write
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            unstored = [tally.flag] if tally else []
+            require_same_columns(rows.drop(*unstored).schema, self.schema, self.path)
+            rows = rows.select(*unstored, *self.schema.names)
+        if self.partition_by is not None:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = (tally.counting(rows) if tally else rows).write
+        return writer if self.partition_by is None else writer.partitionBy(self.partition_by)
 
     def _file_receipt(self, draft: Storage, rows: DataFrame, notes: Notes | None, **facts) -> None:
         schema = self.schema or rows.schema.toNullable()
@@ -141,9 +150,13 @@ class ParquetTable(Table):
         return set(map(_partition_value, self._storage.matches(f"{_VISIBLE}=*"))) - {None}
 
     def append(
-        self, rows: DataFrame, notes: Notes | None = None, delivery: Increment | None = None
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        delivery: Increment | None = None,
+        tally: Tally | None = None,
     ) -> None:
-        self._change(rows, [], notes)
+        self._change(rows, [], notes, tally=tally)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self._change(rows, self._storage.matches(_VISIBLE), notes)
@@ -189,11 +202,14 @@ class ParquetTable(Table):
         removes: list[str],
         notes: Notes | None,
         only: Partitions | None = None,
+        tally: Tally | None = None,
     ) -> None:
         if self._storage.exists("_spark_metadata"):
             raise ValueError(f"a stream owns {self.path}; readers would not see other changes")
         draft = self._receipts.new_draft()
-        self._writer(rows).parquet(draft.uri)
+        self._writer(rows, tally).parquet(draft.uri)
+        if tally:
+            rows, notes = rows.drop(tally.flag), tally.added_to(notes)
         adds = draft.matches(join(_VISIBLE, _VISIBLE) if self.partition_by else _VISIBLE)
         if only is not None and (strays := set(map(_partition_value, adds)) - set(only)):
             raise ValueError(f"rows lie outside the partitions being replaced: {strays}")
@@ -232,8 +248,16 @@ class DeltaTable(Table):
         return {value for (value,) in values.dropna().collect()}
 
     def append(
-        self, rows: DataFrame, notes: Notes | None = None, delivery: Increment | None = None
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        delivery: Increment | None = None,
+        tally: Tally | None = None,
     ) -> None:
+        if tally:
+            # Delta skips the write of a repeated delivery, so the rows are counted apart from it.
+            tally.counting(rows).write.format("noop").mode("append").save()
+            rows, notes = rows.drop(tally.flag), tally.added_to(notes)
         once = {"txnAppId": delivery.origin, "txnVersion": delivery.number} if delivery else {}
         self._save(rows, "append", notes, **once)
 

@@ -34,6 +34,7 @@ from tests.builders import (
     write_capture,
 )
 from tests.comparison import assert_rows, rows_of
+from tests.test_execution_plans import rows_read
 
 
 def line(ip: str) -> str:
@@ -176,6 +177,49 @@ def test_files_of_earlier_runs_are_not_opened_again(spark, topic, lake):
     assert ips(table.read()) == ["a", "b"]
 
 
+def test_load_and_compaction_each_read_a_line_once(spark, topic, lake):
+    landing = land(spark, topic, lake, [line("a")] * 100)
+    table, lines_and_names = open_lake_table(spark, lake.table), 100 + len(data_files(landing))
+    assert 100 <= rows_read(spark, lambda: load_landing(table, landing)) <= lines_and_names + 1
+    merging = rows_read(spark, lambda: compact_landing(spark, landing, lake.merged))
+    assert 100 <= merging <= lines_and_names + 1
+
+
+def test_many_files_are_taken_without_changing_the_callers_settings(spark, tmp_path, lake):
+    landing, settings = tmp_path / "plain", spark.conf.getAll
+    landing.mkdir()
+    for number in range(50):
+        (landing / f"{number}.json").write_text('{"ip":"a"}\n')
+    compact_landing(spark, str(landing), lake.merged)
+    assert json_rows(lake.merged) == [{"ip": "a"}] * 50
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_odd_lines_and_files_without_rows_are_counted_exactly(spark, tmp_path, lake, partition_by):
+    landing = tmp_path / "plain"
+    landing.mkdir()
+    zone = LandingZone(spark, str(landing))
+    table = open_table(spark, lake.table, partition_by=partition_by)
+    # Made-up and deliberately damaged files, each with the rows and malformed rows taken so far.
+    arrivals = [
+        (b"", [0, 0]),
+        (b'{"ip":"a"}\r\n{"ip":"a"}\n\n{}\n{"ip":null}\n[1]\n\xff\n{"ip":"torn', [7, 3]),
+        (b" \n\n", [7, 3]),
+        (b'{"ip":"a"}\nnull\n', [9, 4]),
+    ]
+    for number, (content, totals) in enumerate(arrivals):
+        (landing / f"{number}.json").write_bytes(content)
+        load_landing(table, zone.path)
+        compact_landing(spark, zone.path, lake.merged)
+        assert zone.rows_taken(table) == zone.rows_taken(RunFolder(spark, lake.merged)) == totals
+    for stored in (table.read(), read_merged(spark, lake.merged)):
+        assert_rows(stored.select("ip"), [("a",)] * 3 + [(None,)] * 6)
+    columns = ["timestamp", "ip", "agent", *(["event_time", "day"] if partition_by else [])]
+    assert table.read().columns == spark.read.parquet(lake.table).columns == columns
+    assert sorted(Path(path).stem for (path,) in rows_of(zone.retired_files())) == ["1", "2", "3"]
+
+
 def test_load_into_a_table_of_another_schema_is_refused(spark, topic, lake):
     other = open_table(spark, lake.table)
     other.append(spark.range(1))

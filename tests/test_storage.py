@@ -9,7 +9,13 @@ from pyspark.sql import DataFrameWriter
 
 from loglake.schemas import LOG_SCHEMA, SchemaMismatchError, no_rows
 from loglake.session import SHARED_FOLDER_SETTING, materialize, scratch_folder, staged
-from loglake.sources.outputs import ConcurrentChangeError, Increment, RunFolder, replace_folder
+from loglake.sources.outputs import (
+    ConcurrentChangeError,
+    Increment,
+    RunFolder,
+    Tally,
+    replace_folder,
+)
 from loglake.sources.storage import Storage
 from loglake.sources.tables import DeltaTable, ParquetTable, open_table
 from loglake.sources.topics import open_topic
@@ -159,6 +165,30 @@ def test_changes_of_a_delta_table_are_passed_to_its_connector(spark, tmp_path):
     load.assert_called_with(table.path, "delta")
 
 
+def test_a_delivery_that_delta_skips_is_counted_all_the_same(spark, tmp_path):
+    table, save = open_table(spark, str(tmp_path), "delta", "agent"), DataFrameWriter.save
+    rows = logs_frame(spark, [A, B, B]).selectExpr("*", "agent IS NULL AS odd")
+
+    def skip_delta(writer, path=None, file_format=None, *others, **options):
+        if file_format != "delta":
+            save(writer, path, file_format, *others, **options)
+
+    with patch.object(DataFrameWriter, "save", skip_delta):
+        table.append(rows, tally=Tally("totals", "odd", [10, 1]))
+    assert table.notes["totals"] == [13, 3] and "odd" not in table.schema.names
+
+
+def test_rows_are_counted_after_their_shuffle_so_that_no_task_counts_twice(spark, tmp_path):
+    table = open_table(spark, str(tmp_path), partition_by="agent")
+    rows = logs_frame(spark, [A, B, B]).selectExpr("*", "agent IS NULL AS odd")
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as parquet:
+        table.append(rows, tally=Tally("totals", "odd", [10, 1]))
+    plan = parquet.call_args.args[0]._df._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("CollectMetrics") < plan.index("Exchange")
+    assert open_table(spark, str(tmp_path)).notes["totals"] == [13, 3]
+
+
 def test_publishing_to_kafka_sends_keyless_values_with_the_given_options():
     records = Mock()
     open_topic("kafka://broker.example:9092", "web", {"kafka.acks": "all"}).publish(records)
